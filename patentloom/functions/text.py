@@ -1,5 +1,6 @@
 """Cleaning of text cells and composition of names."""
 
+import re
 import string
 from collections.abc import Sequence
 
@@ -35,32 +36,31 @@ WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 def nullify_tokens(name: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """The named column with missing-value spellings turned into null."""
-    if not tokens:
-        return F.col(name)
-    # As SQL text the list reaches the JVM in one call instead of one call per token and column.
-    literals = ", ".join("'" + token.replace("\\", "\\\\").replace("'", "\\'") + "'" for token in tokens)
-    column = "`" + name.replace("`", "``") + "`"
-    return F.expr(f"IF({column} IN ({literals}), NULL, {column})")
-
-
-def strip(text: Column | str) -> Column:
-    """Remove outer Unicode white space; ``trim`` alone would remove only U+0020."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    return _unless_missing(f"`{name}`", tokens, f"`{name}`")
 
 
 def clean(name: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    """Null for a missing cell, else its stripped text. So a padded token survives, and blanks give ''."""
-    return strip(nullify_tokens(name, tokens))
+    """Null for a missing cell, else its text without outer white space.
+
+    So a padded token survives as text, and a cell of white space gives ''.
+    """
+    cell = f"`{name}`"
+    # Trimming by a set of characters decodes the whole cell. Nearly all cells start and end in
+    # visible ASCII, and checking two bytes for that is about three times faster.
+    last_byte = f"substring(binary({cell}), -1)"
+    is_tight = f"{cell} >= '!' AND {cell} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return _unless_missing(cell, tokens, f"IF({is_tight}, {cell}, btrim({cell}, {_sql_string(WHITESPACE)}))")
 
 
 def full_name(first: Column | str, last: Column | str) -> Column:
-    """First and last name joined by a space; '' when there is neither."""
-    return strip(F.concat_ws(" ", first, last))
+    """A cleaned first and last name joined by a space; '' when there is neither."""
+    return F.trim(F.concat_ws(" ", first, last))
 
 
-def assignee_name(organisation: Column | str, first: Column | str, last: Column | str) -> Column:
-    """The organisation or, for a private owner, the person's name; '' when there is neither."""
-    return F.coalesce(F.nullif(strip(organisation), F.lit("")), full_name(first, last))
+def assignee_name(organisation: str, first: str, last: str) -> Column:
+    """The cleaned organisation or, for a private owner, the person's name; '' when there is neither."""
+    named = F.col(organisation)
+    return F.when(named != "", named).otherwise(full_name(first, last))
 
 
 def fill_missing(value: Column | str, text: str) -> Column:
@@ -76,3 +76,13 @@ def ascii_lower(text: Column | str, drop: str = "") -> Column:
 def words(text: Column | str) -> Column:
     """The distinct runs of letters, marks and digits in a text, with A-Z lowered."""
     return F.array_distinct(F.regexp_extract_all(ascii_lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+
+
+def _unless_missing(cell: str, tokens: Sequence[str], value: str) -> Column:
+    # As SQL text, the expression reaches the JVM in one call instead of one per token and column.
+    return F.expr(f"IF({cell} IN ({', '.join(map(_sql_string, tokens))}), NULL, {value})" if tokens else value)
+
+
+def _sql_string(text: str) -> str:
+    """A SQL literal, with all that the parser or its variable substitution could misread as a Unicode escape."""
+    return "'" + re.sub(r"[\\'$\s]", lambda match: f"\\u{ord(match[0]):04X}", text) + "'"

@@ -38,14 +38,14 @@ class Adjacency:
         self._cached.unpersist()
         self._stored.discard()
 
-    def follow(self, nodes: DataFrame, how: str = "inner") -> DataFrame:
+    def follow(self, nodes: DataFrame) -> DataFrame:
         """Send the columns of ``nodes`` along their edges; in the result ``node`` is the receiving end.
 
-        ``nodes`` has one row per ``node``. With ``how="left"`` the edges of other nodes carry nulls.
+        ``nodes`` has one row per ``node``.
         """
         if self._salts:
             nodes = nodes.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
-        return self._cached.join(nodes, self._keys, how).drop(*self._keys).withColumnRenamed("target", "node")
+        return self._cached.join(nodes, self._keys).drop(*self._keys).withColumnRenamed("target", "node")
 
     def _salt_count(self) -> Column:
         salts = F.create_map(*(F.lit(value) for entry in self._salts.items() for value in entry))

@@ -5,9 +5,12 @@ shrinks the graph by a constant factor in expectation, so the number of passes i
 number of nodes however long the chains are.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.graph.remainder import MAX_REMAINDER_EDGES, merge_remainder
 from patentloom.operators.joins import skew_join
 from patentloom.scratch import Snapshot, materialize
 
@@ -18,29 +21,26 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
     return skew_join(members, hubs, group).select(F.col(node).alias("a"), "b").where("a <> b")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, remainder_edges: int = MAX_REMAINDER_EDGES) -> DataFrame:
     """(``node``, ``group_id``, ``group_size``) for the distinct ids in the one column of ``nodes``.
 
     ``edges`` has columns ``a`` and ``b``, both among the nodes. A component is named after its
     smallest member, and a node without edges is a component by itself.
     """
-    labels = nodes.toDF("node").withColumn("label", F.col("node"))
-    graph = Snapshot(edges.select("a", "b").where("a <> b"))
-    contractions = []
-    while graph.count:
+    graph, contractions = Snapshot(edges.select("a", "b")), []
+    while not contractions or graph.count > remainder_edges:
         merged_into = materialize(_lowest_neighbours(graph.rows, seed=len(contractions)))
         contractions.append(merged_into)
         ends = relabel(relabel(graph.rows, "a", merged_into), "b", merged_into).where("a <> b")
         smaller = Snapshot(ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         graph.discard()
         graph = smaller
-    if contractions:
-        # Composed from the last and smallest mapping backwards, so the joins shrink geometrically too.
-        final = contractions.pop()
-        for earlier in reversed(contractions):
-            final = relabel(earlier, "new", final)
-        labels = materialize(relabel(labels, "label", final))
-    return name_groups(labels)
+    if graph.count:
+        contractions.append(merge_remainder(graph.rows))
+
+    # Composed from the last and smallest mapping backwards, so these joins shrink geometrically too.
+    final = reduce(lambda later, earlier: relabel(earlier, "new", later), reversed(contractions))
+    return name_groups(materialize(relabel(nodes.toDF("node").selectExpr("node", "node AS label"), "label", final)))
 
 
 def relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:

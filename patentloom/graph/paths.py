@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.graph.adjacency import Adjacency
-from patentloom.operators.joins import union_all
+from patentloom.graph.remainder import MAX_REMAINDER_EDGES, deepen_remainder
+from patentloom.operators.joins import skew_join, union_all
 from patentloom.scratch import Snapshot
 
 # Steps of the longest-chain search that share one job and one write.
@@ -32,27 +33,34 @@ def nearest_sources(sources: DataFrame, edges: DataFrame, start: str, end: str)
     return state.rows
 
 
-def longest_chains(edges: DataFrame, start: str, end: str) -> DataFrame:
+def longest_chains(edges: DataFrame, start: str, end: str, remainder_edges: int = MAX_REMAINDER_EDGES) -> DataFrame:
     """(``node``, ``depth``): the edges on the longest chain that ends at each node which has one.
 
     The nodes of depth k + 1 or more are the successors of those of depth k or more, a set that
     shrinks with every step. A cycle, on which it would not, is an error.
     """
 
+    def deepest(levels: list[DataFrame]) -> DataFrame:
+        return union_all(levels).groupBy("node").agg(F.max("depth").alias("depth"))
+
     def write(levels: list[DataFrame], depth: int) -> Snapshot:
-        deepest = union_all(levels).groupBy("node").agg(F.max("depth").alias("depth"))
-        return Snapshot(deepest, open=F.count_if(F.col("depth") == depth))
+        return Snapshot(deepest(levels), open=F.count_if(F.col("depth") == depth))
 
     with Adjacency(edges, start, end) as graph:
         depth = 1
         state = write([graph.edges.selectExpr("target AS node", "1 AS depth")], depth)
-        while state.aggregates["open"]:
+        while still_open := state.aggregates["open"]:
             levels, frontier = [state.rows], state.rows.where(F.col("depth") == depth).select("node")
+            if depth > 1 and still_open <= remainder_edges:
+                remainder = Snapshot(skew_join(graph.edges, frontier, "node", "left_semi"))
+                if remainder.count <= remainder_edges:
+                    return deepest([state.rows, deepen_remainder(remainder.rows, depth)])
+                remainder.discard()
             for _ in range(STEPS_PER_WRITE):
                 frontier, depth = graph.follow(frontier).distinct(), depth + 1
                 levels.append(frontier.withColumn("depth", F.lit(depth)))
             following = write(levels, depth)
-            if following.aggregates["open"] == state.aggregates["open"]:
+            if following.aggregates["open"] == still_open:
                 raise ValueError("the edges hold a cycle, so there is no longest chain")
             state.discard()
             state = following

@@ -1,0 +1,57 @@
+"""Finishing the last few edges of a graph that distributed steps have shrunk.
+
+Near the end a step moves almost no data but still costs a whole job, and a thin chain can need
+hundreds of them. So once the edges left have been counted and are few, one task settles them.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from graphlib import TopologicalSorter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegerType, StructType
+
+MAX_REMAINDER_EDGES = 100_000
+
+
+def merge_remainder(edges: DataFrame) -> DataFrame:
+    """(``old``, ``new``): each end of the few undirected ``edges``, with one member of its component."""
+
+    def solve(pairs: Iterable[tuple]) -> dict:
+        members: dict = {}
+        for pair in pairs:
+            smaller, larger = sorted((members.setdefault(node, [node]) for node in pair), key=len)
+            if smaller is not larger:
+                larger.extend(smaller)
+                members.update(dict.fromkeys(smaller, larger))
+        return {node: component[0] for node, component in members.items()}
+
+    node_type = edges.schema[0].dataType
+    return _solve(edges, solve, StructType().add("old", node_type).add("new", node_type))
+
+
+def deepen_remainder(edges: DataFrame, start_depth: int) -> DataFrame:
+    """(``node``, ``depth``) for the ends of the few (from, to) ``edges``, with chains starting at ``start_depth``."""
+
+    def solve(pairs: Iterable[tuple]) -> dict:
+        before: dict = {}
+        for start, end in pairs:
+            before.setdefault(end, []).append(start)
+        depths: dict = {}
+        for node in TopologicalSorter(before).static_order():
+            depths[node] = max((depths[start] + 1 for start in before.get(node, ())), default=start_depth)
+        return depths
+
+    return _solve(edges, solve, StructType().add("node", edges.schema[0].dataType).add("depth", IntegerType()))
+
+
+def _solve(edges: DataFrame, solve: Callable[[Iterable[tuple]], dict], schema: StructType) -> DataFrame:
+    # Only closures go to the task, so executors need not have this package installed.
+    arrow_schema = to_arrow_schema(schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = solve(pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+        yield pa.record_batch([list(values), list(values.values())], schema=arrow_schema)
+
+    return edges.coalesce(1).mapInArrow(task, schema)

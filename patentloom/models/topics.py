@@ -1,63 +1,90 @@
-"""Themes in patent titles, found by latent Dirichlet allocation and followed over the grant years."""
+"""Themes in patent titles, found without the official classes and followed over the grant years.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+Titles are too short for a topic model that mixes topics within a document, so themes are built
+from words instead. Each word is tied to the one word that it meets most surprisingly often, and a
+theme is a connected group of words. Neither the vocabulary nor the number of themes is fixed, and
+nothing is random.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.functions.numbers import percent
+from patentloom.functions.numbers import fixed_point, percent
 from patentloom.functions.text import words
+from patentloom.graph.components import connected_components
 from patentloom.operators.cleaning import drop_blank, drop_nulls
-from patentloom.operators.ranking import top_k
+from patentloom.operators.joins import skew_join
+from patentloom.operators.ranking import top_per_group
 from patentloom.operators.totals import count_by
 from patentloom.register import Register
-from patentloom.scratch import Snapshot
-from patentloom.session import literal_table, shuffle_partitions
-
-# The size of the model, which every task holds, is this times the number of topics.
-VOCABULARY_SIZE = 1 << 16
+from patentloom.scratch import Snapshot, materialize
 
 # A word in a larger share of the titles is drafting language ("method", "for"), not a theme.
 MAX_TITLE_SHARE = 0.03
 
+# Two words meet when they are at most this many distinct words apart.
+CONTEXT_WORDS = 6
+
+# The log-likelihood ratio from which a tie is firm, and not put down to chance; about p < 0.00001.
+FIRM_SURPRISE = 10
+
 TERMS_PER_TOPIC = 5
 
 
-def title_topic_trends(register: Register, topics: int = 20, iterations: int = 10, seed: int = 0) -> DataFrame:
-    """Per grant year and topic, the patents whose title is mostly about it and their share of the year.
+def title_topic_trends(register: Register) -> DataFrame:
+    """Per grant year and theme, the patents whose title is mostly about it and their share of the year.
 
-    ``terms`` are the topic's leading words. Titles without any topical word have a null topic, so
-    a year's shares sum to 100.
+    ``topic`` is the theme's commonest word and ``terms`` its leading words. Titles without a theme
+    have a null topic, so a year's shares sum to 100.
     """
-    spark = register.spark
     titled = drop_blank(drop_nulls(register.grants, "year"), "title")
-    # A fixed layout makes the seeded fit repeatable.
-    spread = titled.repartition(shuffle_partitions(spark), "patent_id").sortWithinPartitions("patent_id")
-    titles = Snapshot(spread.select("year", words("title").alias("words")))
-    vocabulary = _vocabulary(titles)
-    if not vocabulary:
-        labels = literal_table(spark, [], "topic int, terms string")
-        return _yearly_shares(titles.rows.withColumn("topic", F.lit(None).cast("int")), labels)
-
-    bags = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(titles.rows)
-    model = LDA(k=topics, maxIter=iterations, subsamplingRate=0.2, learningOffset=1.0, seed=seed).fit(bags)
-    labels = [
-        (topic.topic, " ".join(vocabulary[index] for index in topic.termIndices))
-        for topic in model.describeTopics(TERMS_PER_TOPIC).collect()
-    ]
-    mixtures = model.transform(bags).select("year", vector_to_array("topicDistribution").alias("mixture"))
-    leading = "IF(array_max(mixture) > 0, CAST(array_position(mixture, array_max(mixture)) - 1 AS INT), NULL)"
-    return _yearly_shares(mixtures.withColumn("topic", F.expr(leading)), literal_table(spark, labels, "topic int, terms string"))
-
-
-def _vocabulary(titles: Snapshot) -> list[str]:
-    frequencies = count_by(titles.rows.select(F.explode("words").alias("word")), "word", name="titles")
-    topical = frequencies.where(F.col("titles").between(2, max(2, titles.count * MAX_TITLE_SHARE)))
-    return [row.word for row in top_k(topical, "titles", "word", VOCABULARY_SIZE).collect()]
-
-
-def _yearly_shares(assigned: DataFrame, labels: DataFrame) -> DataFrame:
-    counts = count_by(assigned, "year", "topic", name="patents").join(labels, "topic", "left")
-    share = percent("patents", F.sum("patents").over(Window.partitionBy("year")))
-    return counts.select("year", "topic", "terms", "patents", share.alias("share_pct"))
+    titles = Snapshot(titled.select("patent_id", "year", words("title").alias("words")))
+    themed = titles.rows.join(title_topics(titles.rows, titles.count), "patent_id", "left")
+    counts = count_by(themed, "year", "topic", "terms", name="patents")
+    return skew_join(counts, count_by(titles.rows, "year", name="titles"), "year").select(
+        *counts.columns, percent("patents", "titles").alias("share_pct")
+    )
+
+
+def title_topics(titles: DataFrame, title_count: int) -> DataFrame:
+    """The ``topic`` and ``terms`` of each (``patent_id``, ``words``) row that has one.
+
+    Rare words weigh most, and loosely tied words decide only where no word is firmly tied.
+    """
+    occurrences = titles.select("patent_id", F.explode("words").alias("word"))
+    frequencies = count_by(occurrences, "word", name="titles")
+    vocabulary = materialize(frequencies.where(F.col("titles").between(2, title_count * MAX_TITLE_SHARE)))
+    members = materialize(_themes(_strongest_ties(titles, vocabulary, title_count)).join(vocabulary, "word"))
+
+    leading = top_per_group(members, "group_id", "titles", "word", TERMS_PER_TOPIC)
+    terms = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    labels = leading.groupBy("group_id").agg(terms[0].alias("topic"), F.array_join(terms, " ").alias("terms"))
+    chosen = (
+        skew_join(occurrences, members.withColumn("rarity", F.log(title_count / F.col("titles"))), "word")
+        .groupBy("patent_id", "group_id", "is_firm")
+        .agg(F.sum(fixed_point("rarity")).alias("weight"))
+        .groupBy("patent_id")
+        .agg(F.expr("max_by(group_id, (is_firm, weight, group_id)) AS group_id"))
+    )
+    return skew_join(chosen, labels, "group_id").drop("group_id")
+
+
+def _strongest_ties(titles: DataFrame, vocabulary: DataFrame, title_count: int) -> DataFrame:
+    """For each word ``a`` that meets another repeatedly and above chance, its most surprising partner ``b``."""
+    placed = titles.select("words", F.posexplode("words").alias("index", "word"))
+    nearby = placed.select("word", F.explode(F.slice("words", F.col("index") + 2, CONTEXT_WORDS)).alias("later"))
+    pairs = nearby.selectExpr("least(word, later) AS a", "greatest(word, later) AS b")
+    met = count_by(pairs, "a", "b", name="met").where("met > 1").selectExpr("stack(2, a, b, b, a) AS (a, b)", "met")
+    for side in "ab":
+        met = skew_join(met, vocabulary.toDF(side, f"titles_{side}"), side)
+    observed, expected = F.col("met"), F.col("titles_a").cast("double") * F.col("titles_b") / title_count
+    scored = met.where(observed > expected).withColumn("surprise", observed * (F.log(observed / expected) - 1) + expected)
+    strongest = top_per_group(scored, "a", "surprise", "b")
+    return materialize(strongest.select("a", "b", (F.col("surprise") >= FIRM_SURPRISE).alias("is_firm")))
+
+
+def _themes(ties: DataFrame) -> DataFrame:
+    """(``word``, ``is_firm``, ``group_id``). A loose tie may be chance, so it never leads into a firm theme."""
+    tied = ties.select(F.col("a").alias("word"), "is_firm")
+    among_equals = skew_join(ties, tied.toDF("b", "is_firm"), ["b", "is_firm"], "left_semi")
+    return tied.join(connected_components(tied.select("word"), among_equals).withColumnRenamed("node", "word"), "word")

@@ -1,8 +1,8 @@
 """Cell cleaning and ordered de-duplication."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.text import MISSING_TOKENS, clean, nullify_tokens
@@ -27,16 +27,17 @@ def drop_blank(rows: DataFrame, column: str) -> DataFrame:
 
 
 def keep_first(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """The whole row with the lowest ``order`` for each non-null key, without the order column."""
-    return _keep_one(rows, key, order, F.min_by)
+    """For each non-null key, the whole row that is lowest in the unique column ``order``, without that column."""
+    return _keep_one(rows, key, order, "min_by")
 
 
 def keep_last(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """The whole row with the highest ``order`` for each non-null key, without the order column."""
-    return _keep_one(rows, key, order, F.max_by)
+    """For each non-null key, the whole row that is highest in the unique column ``order``, without that column."""
+    return _keep_one(rows, key, order, "max_by")
 
 
-def _keep_one(rows: DataFrame, key: str, order: str, pick: Callable[[Column, str], Column]) -> DataFrame:
+def _keep_one(rows: DataFrame, key: str, order: str, pick: str) -> DataFrame:
     # An aggregate, not a window: each task sends at most one row per key, however hot the key is.
-    payload = F.struct(*(name for name in rows.columns if name not in (key, order)))
-    return drop_nulls(rows, key).groupBy(key).agg(pick(payload, order).alias("kept")).select(key, "kept.*")
+    # Columns are picked one by one, so those that nobody uses are pruned down to the scan.
+    picks = (F.expr(f"{pick}(`{name}`, `{order}`) AS `{name}`") for name in rows.columns if name not in (key, order))
+    return drop_nulls(rows, key).groupBy(key).agg(*picks)

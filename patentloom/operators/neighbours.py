@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import skew_join
+from patentloom.operators.joins import skew_join, union_all
 from patentloom.operators.ranking import top_per_group
-from patentloom.scratch import materialize
+from patentloom.scratch import Snapshot, materialize
 from patentloom.session import shuffle_partitions
 
 
@@ -26,7 +26,7 @@ def unit_vectors(counts: DataFrame, key: str, feature: str, count: str) -> DataF
     return vectors.select(key, F.expr("transform(entries, e -> (e.count / norm AS weight, e.feature AS feature)) AS vector"))
 
 
-def nearest_neighbours(vectors: DataFrame, key: str, k: int, passes: int = 8, window: int = 1024) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, key: str, k: int, passes: int = 6, window: int = 1024) -> DataFrame:
     """Up to ``k`` rows (``position``, ``neighbour``, ``similarity``) for each key of ``unit_vectors``.
 
     Similarities are exact and positive; only the choice of neighbours is approximate. Recall grows
@@ -35,15 +35,22 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int, passes: int = 8, wi
     """
     keyed = materialize(vectors.withColumn("shape", F.unhex(F.sha2(F.to_json("vector"), 224))))
     # k + 1 keys per shape can fill any list, even after a key has removed itself from it.
-    delegates = materialize(top_per_group(keyed.withColumn("tied", F.lit(0)), "shape", "tied", key, k + 1))
-    shapes = delegates.where("position = 1").select("shape", "vector")
-
-    found = _file_by_feature(shapes, k, passes).mapInArrow(
-        _window_search(k, window), "shape binary, other binary, similarity double"
+    delegates = Snapshot(top_per_group(keyed.withColumn("tied", F.lit(0)), "shape", "tied", key, k + 1))
+    shapes = delegates.rows.where("position = 1").select("shape", "vector")
+
+    # Windows do not reach across partitions, so no partition should be only a window or two long.
+    partitions = min(shuffle_partitions(vectors.sparkSession), delegates.count // window + 1)
+    order = ("feature", "companions", "weight", "shape")
+    found = (
+        _file_by_feature(shapes, k, passes)
+        .repartitionByRange(partitions, *order)
+        .sortWithinPartitions(*order)
+        .select("shape", "vector")
+        .mapInArrow(_window_search(k, window), "shape binary, other binary, similarity double")
     )
     itself = shapes.selectExpr("shape", "shape AS other", "1D AS similarity")
     near_shapes = found.unionByName(itself).groupBy("shape", "other").agg(F.max("similarity").alias("similarity"))
-    offers = skew_join(near_shapes, delegates.select(F.col("shape").alias("other"), F.col(key).alias("neighbour")), "other")
+    offers = skew_join(near_shapes, delegates.rows.select(F.col("shape").alias("other"), F.col(key).alias("neighbour")), "other")
     best_first = F.sort_array(F.collect_list(F.struct("similarity", "neighbour")), False)
     shortlists = offers.groupBy("shape").agg(F.slice(best_first, 1, k + 1).alias("shortlist"))
 
@@ -53,14 +60,18 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int, passes: int = 8, wi
 
 
 def _file_by_feature(shapes: DataFrame, k: int, passes: int) -> DataFrame:
-    entries = shapes.select("shape", F.posexplode("vector").alias("rank", "entry")).select("shape", "rank", "entry.*")
+    """Entries with the sort key (``feature``, ``companions``, ``weight``).
+
+    Sorted by companions, the other features from the heaviest down, vectors of the same make-up lie
+    together. Sorted by weight alone, those that are mostly the one feature do, and they are the
+    neighbours of a vector whose other features nobody shares.
+    """
+    entries = shapes.select("shape", F.inline("vector"))
     # A rare feature may be minor in all but one vector, whose only neighbours are then these.
-    strongest = top_per_group(entries.where(F.col("rank") >= passes), "feature", "weight", "shape", k)
-    minor = shapes.join(strongest.select("shape", "feature"), "shape")
-    major = shapes.withColumn("feature", F.explode(F.slice("vector.feature", 1, passes)))
-    order = ("feature", F.array_remove("vector.feature", F.col("feature")), "vector.weight")
-    filed = major.unionByName(minor).repartitionByRange(shuffle_partitions(shapes.sparkSession), *order)
-    return filed.sortWithinPartitions(*order).select("shape", "vector")
+    strongest = top_per_group(entries, "feature", "weight", "shape", k + 1).drop("position").join(shapes, "shape")
+    by_weight = shapes.select("*", F.inline(F.slice("vector", 1, max(1, passes // 2)))).unionByName(strongest)
+    by_companions = shapes.select("*", F.inline(F.slice("vector", 1, passes)))
+    return union_all([by_companions.withColumn("companions", F.expr("array_remove(vector.feature, feature)")), by_weight])
 
 
 def _window_search(k: int, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

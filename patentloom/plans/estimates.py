@@ -18,10 +18,7 @@ QUANTILE_ACCURACY = 1000
 
 def approx_country_counts(register: Register) -> DataFrame:
     """Estimated distinct patents and inventors for every inventor country."""
-    countries = drop_nulls(register.inventors, "country").select("inventor_id", "country")
-    # Sketches ignore repeats, so the links need no de-duplicating shuffle.
-    placed = skew_join(register.inventor_credits, countries, "inventor_id")
-    return placed.groupBy("country").agg(
+    return register.placed_inventors.groupBy("country").agg(
         F.hll_sketch_estimate(_sketch("patent_id")).alias("approx_patents"),
         F.hll_sketch_estimate(_sketch("inventor_id")).alias("approx_inventors"),
     )

@@ -1,13 +1,13 @@
 """The patent register: its loaded tables, and the relations that analyses derive from them."""
 
 from abc import ABC, abstractmethod
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.dates import YearRange
-from patentloom.operators.cleaning import drop_blank, drop_nulls
+from patentloom.operators.cleaning import drop_nulls
 from patentloom.operators.joins import skew_join
 from patentloom.plans import build
 from patentloom.schemas import TABLES
@@ -75,12 +75,12 @@ class Register(ABC):
     @cached_property
     def inventor_ids(self) -> DataFrame:
         """The ids of the loaded inventors."""
-        return self.inventors.select("inventor_id")
+        return self.inventor_names.select("inventor_id")
 
     @cached_property
     def company_ids(self) -> DataFrame:
         """The ids of the loaded companies."""
-        return self.companies.select("company_id")
+        return self.company_names.select("company_id")
 
     @cached_property
     def inventor_credits(self) -> DataFrame:
@@ -109,9 +109,9 @@ class Register(ABC):
 
     @cached_property
     def placed_inventors(self) -> DataFrame:
-        """``patent_inventors`` with the inventor's ``country``, where that is known."""
+        """``inventor_credits`` with the inventor's ``country``, where that is known."""
         countries = drop_nulls(self.inventors, "country").select("inventor_id", "country")
-        return skew_join(self.patent_inventors, countries, "inventor_id")
+        return skew_join(self.inventor_credits, countries, "inventor_id")
 
     @cached_property
     def patent_countries(self) -> DataFrame:
@@ -165,7 +165,7 @@ class BuiltRegister(Register):
 
     def __init__(self, extracts: Extracts):
         super().__init__(extracts.spark)
-        self._cleaned = extracts.cleaned
+        self._cleaned = cache(extracts.cleaned)
 
     def table(self, name: str) -> DataFrame:
         cleaned = self._cleaned
@@ -200,14 +200,6 @@ class BuiltRegister(Register):
     def company_names(self) -> DataFrame:
         return build.first_named(self._company_mentions, "company_id").drop("location_id")
 
-    @cached_property
-    def inventor_ids(self) -> DataFrame:
-        return _named_ids(self._inventor_mentions, "inventor_id")
-
-    @cached_property
-    def company_ids(self) -> DataFrame:
-        return _named_ids(self._company_mentions, "company_id")
-
     @cached_property
     def inventor_credits(self) -> DataFrame:
         return build.inventor_credits(self._inventor_mentions)
@@ -226,10 +218,6 @@ class BuiltRegister(Register):
         return build.company_mentions(self._cleaned("assignees"))
 
 
-def _named_ids(mentions: DataFrame, key: str) -> DataFrame:
-    return drop_nulls(drop_blank(mentions, "name"), key).select(key).distinct()
-
-
 def open_register(spark: SparkSession, folder: str) -> Register:
     """The register in a folder of stored tables, or of raw extracts in either format."""
     store = TableStore(spark, folder)
