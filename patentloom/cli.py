@@ -26,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         arguments.run(spark, arguments)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
         raise SystemExit(f"patentloom: {error}") from error
     finally:
         release_scratch(spark)

@@ -39,3 +39,14 @@ def parse_date(name: str) -> Column:
     text = F.col(name)
     day = text.try_cast("date")
     return F.when(text.rlike(_YEAR_MONTH_DAY) & day.between(EARLIEST_DATE, LATEST_DATE), day)
+
+
+def date_defect(name: str) -> Column:
+    """Why ``parse_date`` gives null for the named column; null for a valid date."""
+    text = F.col(name)
+    return (
+        F.when(text.isNull() | (text == ""), "missing")
+        .when(~text.rlike(_YEAR_MONTH_DAY), "other_format")
+        .when(text.try_cast("date").isNull(), "impossible_day")
+        .when(parse_date(name).isNull(), "implausible_year")
+    )

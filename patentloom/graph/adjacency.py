@@ -1,5 +1,7 @@
 """Edges that are shuffled once and then followed many times."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,26 +9,29 @@ from patentloom.operators.totals import count_by
 from patentloom.scratch import Snapshot
 from patentloom.session import shuffle_partitions
 
-# No node's edges are spread over several partitions unless it has more than this many.
-MIN_HUB_EDGES = 100_000
+# Fewer edges than this are not worth a task of their own.
+MIN_PARTITION_EDGES = 100_000
+
+# Salts land on partitions by hash, so a hub is cut finer than a partition to come out even.
+SALTS_PER_SHARE = 8
 
 
 class Adjacency:
     """Directed edges (``node``, ``target``), cached and partitioned by ``node``; a context manager.
 
     Each step of an iteration then shuffles the nodes to the edges and not the reverse. A hub, a
-    node with more edges than a partition's fair share, is salted over as many partitions as it
-    would fill. The cache is backed by a written table, so a lost executor costs only a re-read.
+    node with more edges than a partition's fair share, is salted over many partitions. The
+    cache is backed by a written table, so a lost executor costs only a re-read.
     """
 
-    def __init__(self, edges: DataFrame, node: str, target: str, min_hub_edges: int = MIN_HUB_EDGES):
+    def __init__(self, edges: DataFrame, node: str, target: str, min_partition_edges: int = MIN_PARTITION_EDGES):
         self._stored = Snapshot(edges.select(F.col(node).alias("node"), F.col(target).alias("target")))
         self.edges = self._stored.rows
-        partitions = shuffle_partitions(edges.sparkSession)
-        fair_share = max(min_hub_edges, -(-self._stored.count // partitions))
+        partitions = min(shuffle_partitions(edges.sparkSession), self._stored.count // min_partition_edges + 1)
+        fair_share = self._stored.count / partitions
         # There are fewer hubs than partitions, since each has more than an equal share of the edges.
         hubs = count_by(self.edges, "node", name="degree").where(F.col("degree") > fair_share).collect()
-        self._salts = {hub.node: -(-hub.degree // fair_share) for hub in hubs}
+        self._salts = {hub.node: math.ceil(SALTS_PER_SHARE * hub.degree / fair_share) for hub in hubs}
         self._keys = ["node", "salt"] if self._salts else ["node"]
         salted = self.edges.withColumn("salt", F.pmod(F.hash("target"), self._salt_count())) if hubs else self.edges
         self._cached = salted.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys).persist()

@@ -36,7 +36,8 @@ def page_lines(register: Register, page: str, settings: PageSettings = PageSetti
         case "inventors":
             lines = _lines(leaders.top_inventors(register, settings.top_n), "inventor", "total_patents", "country")
         case "companies":
-            lines = _lines(leaders.top_companies(register, settings.top_n), "company", "total_patents", "country", "type")
+            companies = leaders.top_companies(register, settings.top_n)
+            lines = _lines(companies, "company", "total_patents", "country", "type")
         case "countries":
             countries = leaders.top_countries(register, settings.top_n, digits=2)
             lines = _lines(countries, "country", "total_patents", "total_inventors", "share_pct")

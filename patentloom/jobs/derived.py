@@ -1,4 +1,4 @@
-"""Results that are kept as tables of their own. Each job replaces its folder and returns the stored rows."""
+"""Results that are kept as tables of their own. Each job replaces its table in ``folder`` and returns it."""
 
 from pyspark.sql import DataFrame
 
@@ -7,23 +7,24 @@ from patentloom.plans.estimates import year_summaries
 from patentloom.plans.quality import rejected_rows
 from patentloom.register import Register
 from patentloom.sources.extracts import Extracts
+from patentloom.sources.files import replacing
 
 
 def store_patent_details(register: Register, folder: str) -> DataFrame:
     """The complete join of patents, inventors and owners as one wide table."""
-    return _publish(all_patent_details(register), folder)
+    return _publish(all_patent_details(register), f"{folder}/patent_details")
 
 
 def store_year_summaries(register: Register, folder: str) -> DataFrame:
     """One row of sketches per grant year, from which ``estimates.year_range_totals`` answers any range."""
-    return _publish(year_summaries(register), folder)
+    return _publish(year_summaries(register), f"{folder}/year_summaries")
 
 
 def quarantine_rejected_rows(extracts: Extracts, folder: str) -> DataFrame:
     """The raw rows that the load ignores, with their cells and the reason."""
-    return _publish(rejected_rows(extracts), folder)
+    return _publish(rejected_rows(extracts), f"{folder}/quarantine")
 
 
 def _publish(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder, mode="overwrite")
+    replacing(rows, folder).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -72,7 +72,8 @@ def table_measures(store: TableStore) -> DataFrame:
     def measure(name: str) -> DataFrame:
         table = store.read(name)
         nulls = " + ".join(f"count_if({column} IS NULL)" for column in table.columns)
-        characters = " + ".join(f"zeroifnull(sum(length({column})))" for column, kind in table.dtypes if kind == "string")
+        texts = [column for column, kind in table.dtypes if kind == "string"]
+        characters = " + ".join(f"zeroifnull(sum(length({column})))" for column in texts)
         return table.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),

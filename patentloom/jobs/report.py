@@ -1,6 +1,7 @@
 """The standard report: six short CSV files, one JSON document and a plain-text page, all from the same figures."""
 
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -106,20 +107,17 @@ def format_report(figures: Row, bar_width: int = 30) -> str:
 
 
 def _align(lines: list[list]) -> str:
-    def text(value: object) -> str:
-        return "N/A" if value is None else str(value)
-
-    def padded(value: object, column: int) -> str:
-        width = max(len(text(line[column])) for line in lines if column < len(line))
-        return text(value).rjust(width) if isinstance(value, (int, float)) else text(value).ljust(width)
-
-    return "\n".join("".join(f"  {padded(value, column)}" for column, value in enumerate(line)).rstrip() for line in lines)
+    """Pad the cells to columns, numbers to the right and text to the left."""
+    known = [["N/A" if cell is None else cell for cell in line] for line in lines]
+    widths = [max(len(str(cell)) for cell in column) for column in zip_longest(*known, fillvalue="")]
+    padded = ("".join(f"  {cell:{width}}" for cell, width in zip(line, widths)) for line in known)
+    return "\n".join(line.rstrip() for line in padded)
 
 
 def _as_records(ordered: DataFrame, ddl: str) -> Column:
     """A short, sorted result as a scalar array of structs."""
-    numbered = with_position(ordered).select(F.struct("position", F.struct(*_column_names(ddl)).alias("record")).alias("entry"))
-    return numbered.agg(F.sort_array(F.collect_list("entry"))["record"]).scalar()
+    entry = F.struct("position", F.struct(*_column_names(ddl)).alias("record"))
+    return with_position(ordered).agg(F.sort_array(F.collect_list(entry))["record"]).scalar()
 
 
 def _column_names(ddl: str) -> list[str]:

@@ -52,8 +52,8 @@ class GrantLagModel:
 
 def grant_lag_model(register: Register) -> DataFrame:
     """Train outside the held-out grant years, and give each held-out patent's true and predicted wait."""
-    classed = register.grant_lags.join(register.lead_classes, "patent_id", "left")
-    patents = materialize(classed.select("patent_id", "filing_date", "lead_class", "lag_days", is_held_out().alias("held_out")))
+    lags = register.grant_lags.select("patent_id", "filing_date", "lag_days", is_held_out().alias("held_out"))
+    patents = materialize(lags.join(register.lead_classes, "patent_id", "left"))
     model = GrantLagModel.fit(patents.where("NOT held_out"))
     return model.predict(patents.where("held_out")).select("patent_id", "lag_days", "predicted_days")
 

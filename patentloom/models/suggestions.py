@@ -54,7 +54,8 @@ def suggest_classes(classed: DataFrame, n: int) -> DataFrame:
     )
     score = F.col("pull") / F.col("total") + fixed_point("popularity") * POPULARITY_WEIGHT
     scored = skew_join(candidates, popularity, "mainclass_id").join(portfolios, "company_id").withColumn("score", score)
-    return top_per_group(scored, "company_id", "score", "mainclass_id", n).select("company_id", "position", "mainclass_id")
+    best = top_per_group(scored, "company_id", "score", "mainclass_id", n)
+    return best.select("company_id", "position", "mainclass_id")
 
 
 def _popularity(holdings: DataFrame) -> DataFrame:

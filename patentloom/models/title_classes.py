@@ -39,8 +39,9 @@ class TitleClassifier:
         totals = together.groupBy("word").agg(F.sum("together").alias("titles"))
         # One imagined title without a class keeps a word that was seen once from being certain.
         likely = together.join(totals, "word").withColumn("likelihood", F.expr("together / (titles + 1)"))
-        votes = skew_join(likely, priors, "lead_class").selectExpr("word", "lead_class", "likelihood - prior AS vote", "prior")
-        return cls(materialize(votes.where(F.col("vote") >= MIN_VOTE)), priors)
+        votes = skew_join(likely, priors, "lead_class").withColumn("vote", F.col("likelihood") - F.col("prior"))
+        strong = votes.where(F.col("vote") >= MIN_VOTE).select("word", "lead_class", "vote", "prior")
+        return cls(materialize(strong), priors)
 
     def predict(self, patents: DataFrame) -> DataFrame:
         """Add ``predicted_class``: the highest prior plus votes, and so the commonest class for unknown words."""

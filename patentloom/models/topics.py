@@ -78,7 +78,8 @@ def _strongest_ties(titles: DataFrame, vocabulary: DataFrame, title_count: int)
     for side in "ab":
         met = skew_join(met, vocabulary.toDF(side, f"titles_{side}"), side)
     observed, expected = F.col("met"), F.col("titles_a").cast("double") * F.col("titles_b") / title_count
-    scored = met.where(observed > expected).withColumn("surprise", observed * (F.log(observed / expected) - 1) + expected)
+    surprise = observed * F.log(observed / expected) - (observed - expected)
+    scored = met.where(observed > expected).withColumn("surprise", surprise)
     strongest = top_per_group(scored, "a", "surprise", "b")
     return materialize(strongest.select("a", "b", (F.col("surprise") >= FIRM_SURPRISE).alias("is_firm")))
 

@@ -21,9 +21,12 @@ from patentloom.session import shuffle_partitions
 
 def unit_vectors(counts: DataFrame, key: str, feature: str, count: str) -> DataFrame:
     """(``key``, ``vector``): positive counts scaled to length 1, as (weight, feature) from the heaviest down."""
-    entries = F.sort_array(F.collect_list(F.struct(F.col(count).alias("count"), F.col(feature).alias("feature"))), False)
-    vectors = counts.groupBy(key).agg(entries.alias("entries"), F.sqrt(F.sum(F.pow(count, 2))).alias("norm"))
-    return vectors.select(key, F.expr("transform(entries, e -> (e.count / norm AS weight, e.feature AS feature)) AS vector"))
+    entry = F.struct(F.col(count).alias("count"), F.col(feature).alias("feature"))
+    vectors = counts.groupBy(key).agg(
+        F.sort_array(F.collect_list(entry), asc=False).alias("entries"), F.sqrt(F.sum(F.pow(count, 2))).alias("norm")
+    )
+    scaled = "transform(entries, entry -> (entry.count / norm AS weight, entry.feature AS feature))"
+    return vectors.select(key, F.expr(scaled).alias("vector"))
 
 
 def nearest_neighbours(vectors: DataFrame, key: str, k: int, passes: int = 6, window: int = 1024) -> DataFrame:
@@ -50,13 +53,14 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int, passes: int = 6, wi
     )
     itself = shapes.selectExpr("shape", "shape AS other", "1D AS similarity")
     near_shapes = found.unionByName(itself).groupBy("shape", "other").agg(F.max("similarity").alias("similarity"))
-    offers = skew_join(near_shapes, delegates.rows.select(F.col("shape").alias("other"), F.col(key).alias("neighbour")), "other")
+    keys_of_other = delegates.rows.select(F.col("shape").alias("other"), F.col(key).alias("neighbour"))
+    offers = skew_join(near_shapes, keys_of_other, "other")
     best_first = F.sort_array(F.collect_list(F.struct("similarity", "neighbour")), False)
     shortlists = offers.groupBy("shape").agg(F.slice(best_first, 1, k + 1).alias("shortlist"))
 
     others = F.slice(F.filter("shortlist", lambda offer: offer["neighbour"] != F.col(key)), 1, k)
     listed = skew_join(keyed, shortlists, "shape").select(key, F.posexplode(others).alias("index", "offer"))
-    return listed.select(key, (F.col("index") + 1).cast("long").alias("position"), "offer.neighbour", "offer.similarity")
+    return listed.select(key, F.expr("index + 1L AS position"), "offer.neighbour", "offer.similarity")
 
 
 def _file_by_feature(shapes: DataFrame, k: int, passes: int) -> DataFrame:
@@ -71,7 +75,8 @@ def _file_by_feature(shapes: DataFrame, k: int, passes: int) -> DataFrame:
     strongest = top_per_group(entries, "feature", "weight", "shape", k + 1).drop("position").join(shapes, "shape")
     by_weight = shapes.select("*", F.inline(F.slice("vector", 1, max(1, passes // 2)))).unionByName(strongest)
     by_companions = shapes.select("*", F.inline(F.slice("vector", 1, passes)))
-    return union_all([by_companions.withColumn("companions", F.expr("array_remove(vector.feature, feature)")), by_weight])
+    companions = F.array_remove("vector.feature", F.col("feature"))
+    return union_all([by_companions.withColumn("companions", companions), by_weight])
 
 
 def _window_search(k: int, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

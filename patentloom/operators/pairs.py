@@ -45,10 +45,9 @@ def co_occurrence(members: DataFrame, group: str, item: str, at_least: int = 1,
     (group, item) once and is read several times.
     """
     totals = count_by(members, item, name="groups").where(F.col("groups") >= at_least)
-    members = members.select(group, item)
     if at_least > 1:
-        frequent = materialize(skew_join(members, totals, item, "left_semi"))
-        shared = _frequent_pairs(frequent.select(F.col(group).alias("group"), F.col(item).alias("item")), at_least, tile)
+        frequent = skew_join(members, totals, item, "left_semi").select(group, item)
+        shared = _frequent_pairs(materialize(frequent.toDF("group", "item")), at_least, tile)
     else:
         shared = count_by(pairs_within(members, group, item, tile), "a", "b", name="shared")
     for side in "ab":

@@ -72,7 +72,8 @@ def _candidates(prefixes: DataFrame, min_jaccard: float, min_shared: int) -> Dat
     entry = F.struct("size", "set", "remaining", "bitmap")
     # The smaller set of a pair must share more of itself, so a shorter prefix is enough for it.
     short = prefixes.where(F.col("remaining") >= _needed(F.col("size") * (2 * share_of_sizes), min_shared))
-    meetings = skew_join(short.select("element", entry.alias("x")), prefixes.select("element", entry.alias("y")), "element")
+    smaller, bigger = short.select("element", entry.alias("x")), prefixes.select("element", entry.alias("y"))
+    meetings = skew_join(smaller, bigger, "element")
 
     sizes = F.expr("x.size + y.size")
     most_shared = F.expr("least(x.remaining, y.remaining, (x.size + y.size - bit_count(x.bitmap ^ y.bitmap)) div 2)")

@@ -29,6 +29,29 @@ def with_subtotal(rows: DataFrame, group: str, part: str, **columns: str) -> Dat
     return counts.withColumn("subtotal", subtotal).where("_whole = 0").drop("_whole")
 
 
+def distribution(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """``count``, ``mean``, ``median``, ``p90`` and ``max`` of a whole-numbered ``value`` per group.
+
+    A percentile is exact: the smallest value that so large a share of the group does not exceed.
+    It is read off a histogram, so a group costs one row per distinct value however large it is.
+    """
+    whole_group = Window.partitionBy(group)
+    histogram = count_by(rows, group, value, name="ties").withColumns(
+        {"up_to": F.sum("ties").over(whole_group.orderBy(value)), "in_group": F.sum("ties").over(whole_group)}
+    )
+
+    def percentile(level: int) -> Column:
+        return F.expr(f"min(`{value}`) FILTER (WHERE 100 * up_to >= {level} * in_group)")
+
+    return histogram.groupBy(group).agg(
+        F.sum("ties").alias("count"),
+        F.expr(f"sum(ties * `{value}`) / sum(ties)").alias("mean"),
+        percentile(50).alias("median"),
+        percentile(90).alias("p90"),
+        F.max(value).alias("max"),
+    )
+
+
 def grand_total(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all rows, usable in any plan without a join or a single-partition window."""
     return rows.agg(aggregate).scalar()

@@ -9,7 +9,7 @@ from patentloom.operators.cleaning import drop_nulls
 from patentloom.operators.joins import skew_join
 from patentloom.operators.pairs import co_occurrence
 from patentloom.operators.ranking import top_k, top_per_group
-from patentloom.operators.totals import count_by, count_distinct_by, distinct_total
+from patentloom.operators.totals import count_distinct_by, distinct_total
 from patentloom.plans.companies import class_counts
 from patentloom.register import Register
 from patentloom.scratch import materialize

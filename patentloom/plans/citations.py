@@ -11,7 +11,7 @@ from patentloom.functions.numbers import or_zero, percent
 from patentloom.operators.cleaning import drop_nulls
 from patentloom.operators.joins import skew_join
 from patentloom.operators.ranking import top_per_group, with_ranks
-from patentloom.operators.totals import count_by
+from patentloom.operators.totals import count_by, distribution
 from patentloom.register import Register
 from patentloom.scratch import materialize
 
@@ -30,7 +30,7 @@ def patent_citation_counts(register: Register, early_years: int = 5) -> DataFram
     edges = register.edge_rows.groupBy("citing", "cited").agg(by_examiner)
     dated = skew_join(edges, years.toDF("citing", "citing_year"), "citing", "left")
     # Each edge is listed under both its ends, so that the citations are read and reduced only once.
-    ends = dated.selectExpr("stack(2, citing, false, cited, true) AS (patent_id, received)", "citing_year", "by_examiner")
+    ends = dated.selectExpr("*", "stack(2, citing, false, cited, true) AS (patent_id, received)")
     per_year = ends.groupBy("patent_id", "citing_year").agg(
         F.expr("count_if(NOT received) AS made"),
         F.expr("count_if(received) AS received"),
@@ -113,6 +113,17 @@ def originality_generality(register: Register) -> DataFrame:
     return measures.fillna(0, ["classed_references", "classed_citers"])
 
 
+def technology_cycle_times(register: Register) -> DataFrame:
+    """How old, in days, the grants are that each lead class's patents cite. A short cycle marks a fast field."""
+    dates = materialize(drop_nulls(register.grants, "grant_date").select("patent_id", "grant_date"))
+    citers = dates.join(register.lead_classes, "patent_id").toDF("citing", "citing_date", "lead_class")
+    dated = skew_join(skew_join(register.edges, dates.toDF("cited", "cited_date"), "cited"), citers, "citing")
+    ages = dated.withColumn("age", F.datediff("citing_date", "cited_date")).where("age >= 0")
+    return distribution(ages, "lead_class", "age").toDF(
+        "lead_class", "citations", "mean_days", "median_days", "p90_days", "max_days"
+    )
+
+
 def company_citation_flows(register: Register) -> DataFrame:
     """Citations between the portfolios of loaded companies, self-citation included, as shares per citing company."""
     owners = materialize(register.company_patents.select("patent_id", "company_id"))

@@ -80,7 +80,7 @@ def assignee_type_mix(register: Register, years: YearRange = REPORT_YEARS) -> Da
     typed = skew_join(register.patent_owners, register.company_names, "company_id", "left")
     types = typed.select("patent_id", fill_missing("type", "unknown").alias("owner_type"))
     linked = register.grant_years(years).join(register.linked_patents, "patent_id", "left_semi")
-    rows = skew_join(linked, types, "patent_id", "left").withColumn("owner_type", fill_missing("owner_type", "unassigned"))
+    rows = skew_join(linked, types, "patent_id", "left").fillna({"owner_type": "unassigned"})
     mix = with_subtotal(rows, "year", "owner_type", patents="patent_id")
     return mix.select("year", "owner_type", "patents", percent("patents", "subtotal").alias("share_pct"))
 
@@ -92,7 +92,8 @@ def company_name_groups(register: Register) -> DataFrame:
     no other gives no row.
     """
     match_name = ascii_lower("name", drop=" .,").alias("match_name")
-    companies = materialize(drop_nulls(register.companies, "country").select("company_id", "name", "country", match_name))
+    placed = drop_nulls(register.companies, "country")
+    companies = materialize(placed.select("company_id", "name", "country", match_name))
     matches = one_edit_edges(companies, "company_id", "match_name", within="country")
     components = connected_components(companies.select("company_id"), matches)
     members = materialize(components.where("group_size > 1").withColumnRenamed("node", "company_id"))

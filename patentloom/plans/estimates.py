@@ -29,7 +29,9 @@ def year_summaries(register: Register) -> DataFrame:
     inventors = skew_join(register.inventor_credits, register.inventor_ids, "inventor_id", "left_semi")
     years = register.grant_years()
     dated = skew_join(union_all([inventors, register.company_patents]), years, "patent_id")
-    sketches = dated.groupBy("year").agg(_sketch("inventor_id").alias("inventors"), _sketch("company_id").alias("companies"))
+    sketches = dated.groupBy("year").agg(
+        _sketch("inventor_id").alias("inventors"), _sketch("company_id").alias("companies")
+    )
     return count_by(years, "year", name="patents").join(sketches, "year", "left")
 
 

@@ -1,16 +1,17 @@
-"""What is wrong with the extracts, what the load silently settles, and how complete the tables are."""
+"""What is wrong with the raw extracts, and what the load silently settles or leaves out."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.functions.dates import parse_date
+from patentloom.functions.dates import date_defect, parse_date
+from patentloom.functions.numbers import percent
 from patentloom.functions.records import is_blank, is_broken, split_fields
 from patentloom.functions.text import clean
 from patentloom.operators.cleaning import drop_nulls
-from patentloom.operators.joins import exclude_seen, skew_join, union_all
-from patentloom.operators.totals import count_by, count_distinct_by
+from patentloom.operators.joins import skew_join, union_all
+from patentloom.operators.totals import count_distinct_by
 from patentloom.plans import build
-from patentloom.register import Register
+from patentloom.register import BuiltRegister, Register
 from patentloom.schemas import EXTRACTS, POSITION
 from patentloom.scratch import materialize
 from patentloom.session import literal_table
@@ -18,83 +19,6 @@ from patentloom.sources.extracts import Extracts, clean_extract
 from patentloom.sources.record_table import RECORD_HEADERS
 
 
-def audit_constraints(register: Register) -> DataFrame:
-    """Violations of the three primary keys, two not-null rules and five foreign keys of the data model.
-
-    The load enforces none of them. Foreign keys count rows, and a null id is valid.
-    """
-    links = register.patent_links
-    nameless = F.count_if(F.col("name").isNull())
-    return union_all(
-        [
-            _key_checks(
-                register.grants.groupBy("patent_id").agg(F.count("*").alias("copies")),
-                "patents_pk",
-                links_patent_fk=links,
-                classifications_patent_fk=register.classifications,
-                citations_patent_fk=register.citations,
-            ),
-            _key_checks(
-                register.inventor_names.groupBy("inventor_id").agg(
-                    F.count("*").alias("copies"), nameless.alias("inventors_name")
-                ),
-                "inventors_pk",
-                links_inventor_fk=links,
-            ),
-            _key_checks(
-                register.company_names.groupBy("company_id").agg(
-                    F.count("*").alias("copies"), nameless.alias("companies_name")
-                ),
-                "companies_pk",
-                links_company_fk=links,
-            ),
-        ]
-    )
-
-
-def _key_checks(parents: DataFrame, primary_check: str, **children: DataFrame) -> DataFrame:
-    """All checks on one key in one aggregation.
-
-    ``parents`` has the key, its number of ``copies``, and a column of violations per further check.
-    """
-    key, _, *row_checks = parents.columns
-    mentions = [count_by(drop_nulls(child, key), key, name=check) for check, child in children.items()]
-    per_key = union_all([parents, *mentions]).groupBy(key).sum().toDF(*parents.columns, *children)
-    surplus = F.col("copies") - F.col(key).isNotNull().cast("long")
-    violations = {
-        primary_check: surplus,
-        **{check: F.col(check) for check in row_checks},
-        **{check: F.when(F.col("copies").isNull(), F.col(check)) for check in children},
-    }
-    totals = per_key.agg(*(F.zeroifnull(F.sum(rows)).alias(check) for check, rows in violations.items()))
-    return totals.unpivot([], list(violations), "check_name", "violations")
-
-
-def yearly_coverage(register: Register) -> DataFrame:
-    """Per grant year, how many patents have a filing date, an inventor, an owner, a class and a citation."""
-    evidence = {
-        "with_inventor": register.inventor_credits,
-        "with_company": register.patent_owners,
-        "with_class": drop_nulls(register.classifications, "mainclass_id"),
-        "with_citation": register.citations,
-    }
-    flags = (
-        union_all(rows.select("patent_id", F.lit(True).alias(name)) for name, rows in evidence.items())
-        .groupBy("patent_id")
-        .agg(*(F.max(name).alias(name) for name in evidence))
-    )
-    return (
-        register.patents.join(flags, "patent_id", "left")
-        .groupBy("year")
-        .agg(
-            F.count("*").alias("patents"),
-            F.count("filing_date").alias("with_filing_date"),
-            F.expr("count_if(filing_date > grant_date)").alias("filed_after_grant"),
-            *(F.count(name).alias(name) for name in evidence),
-        )
-    )
-
-
 def raw_column_profile(extracts: Extracts) -> DataFrame:
     """For every raw column, how many cells cleaning will change and in which way, and what remains."""
     columns = [(name, column) for name, layout in EXTRACTS.items() for column in layout.columns]
@@ -124,6 +48,16 @@ def raw_column_profile(extracts: Extracts) -> DataFrame:
     return labels.join(profiles, "index", "left").drop("index").fillna(0, [*kinds, "distinct_values"])
 
 
+def date_defects(extracts: Extracts) -> DataFrame:
+    """The grant and filing dates that the load reads as null, counted by defect, each with an example."""
+    dates = union_all(
+        extracts.cleaned(name).selectExpr(f"'raw_{name}' AS source", f"{column} AS text")
+        for name, column in (("patents", "patent_date"), ("applications", "filing_date"))
+    )
+    defective = drop_nulls(dates.withColumn("defect", date_defect("text")), "defect")
+    return defective.groupBy("source", "defect").agg(F.count("*").alias("row_count"), F.min("text").alias("example"))
+
+
 def record_shape_audit(records: DataFrame) -> DataFrame:
     """Empty, broken, short, long and well-formed records per file; a tolerant read hides the first four."""
     record = F.col("record")
@@ -184,13 +118,13 @@ def entity_conflicts(extracts: Extracts) -> DataFrame:
         "company": build.company_mentions(extracts.cleaned("assignees")),
     }
     mentions = union_all(
-        rows.selectExpr(f"'{entity}' AS entity", f"{entity}_id AS entity_id", "nullif(name, '') AS name", "location_id", POSITION)
+        rows.withColumnRenamed(f"{entity}_id", "entity_id").withColumn("entity", F.lit(entity))
         for entity, rows in entities.items()
     )
     key = ["entity", "entity_id"]
     versions = materialize(
         drop_nulls(mentions, "entity_id")
-        .groupBy(*key, "name", "location_id")
+        .groupBy(*key, F.expr("IF(name = '', NULL, name) AS name"), "location_id")
         .agg(F.count("*").alias("copies"), F.min(POSITION).alias("first"))
     )
     names = (
@@ -211,6 +145,20 @@ def entity_conflicts(extracts: Extracts) -> DataFrame:
     )
 
 
+def uncredited_ownership(extracts: Extracts) -> DataFrame:
+    """Companies that own patents without any inventor row, which the bridge and so every ranking miss."""
+    register = BuiltRegister(extracts)
+    linked = register.linked_patents.withColumn("is_linked", F.lit(True))
+    counts = (
+        skew_join(build.owner_credits(extracts.cleaned("assignees")), linked, "patent_id", "left")
+        .groupBy("company_id")
+        .agg(F.count("*").alias("owned_patents"), F.expr("count_if(is_linked IS NULL) AS uncredited_patents"))
+    )
+    names = register.company_names.selectExpr("company_id", "name AS company")
+    affected = names.join(counts.where("uncredited_patents > 0"), "company_id")
+    return affected.withColumn("uncredited_pct", percent("uncredited_patents", "owned_patents"))
+
+
 def delivery_diff(register: Register, delivery: Extracts) -> DataFrame:
     """Whether each patent of a delivery is new, changed or unchanged; the load ignores the changed ones."""
     loaded = register.grants.selectExpr("patent_id", "struct(title, grant_date) AS loaded")

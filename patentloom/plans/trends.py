@@ -1,11 +1,13 @@
-"""Grants and waiting times, year by year."""
+"""Grants, waiting times, teams and newcomers, year by year."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions.dates import REPORT_YEARS, YearRange
+from patentloom.functions.numbers import percent
+from patentloom.operators.joins import skew_join, union_all
 from patentloom.operators.ranking import change_from_previous
-from patentloom.operators.totals import count_by
+from patentloom.operators.totals import count_by, distribution
 from patentloom.register import Register
 
 
@@ -27,22 +29,33 @@ def yearly_scaled(register: Register, years: YearRange = REPORT_YEARS, width: in
 
 
 def grant_lag_by_year(register: Register) -> DataFrame:
-    """Mean, exact median, exact 90th percentile and maximum of the days from filing to grant, per grant year.
+    """Mean, exact median, exact 90th percentile and maximum of the days from filing to grant, per grant year."""
+    waits = distribution(register.grant_lags, "year", "lag_days")
+    return waits.toDF("year", "patents", "mean_days", "median_days", "p90_days", "max_days")
 
-    The percentiles are read off a histogram of days, whose size does not depend on the number of patents.
-    """
-    year = Window.partitionBy("year")
-    histogram = count_by(register.grant_lags, "year", "lag_days", name="ties").withColumns(
-        {"up_to": F.sum("ties").over(year.orderBy("lag_days")), "in_year": F.sum("ties").over(year)}
-    )
 
-    def percentile(level: int) -> Column:
-        return F.min(F.when(F.col("up_to") * 100 >= F.col("in_year") * level, F.col("lag_days")))
+def team_size_trends(register: Register) -> DataFrame:
+    """The same statistics of the number of distinct inventors on a linked patent, per grant year."""
+    teams = count_by(register.patent_inventors, "patent_id", name="size").join(register.grant_years(), "patent_id")
+    sizes = distribution(teams, "year", "size")
+    return sizes.toDF("year", "patents", "mean_size", "median_size", "p90_size", "max_size")
+
 
-    return histogram.groupBy("year").agg(
-        F.sum("ties").alias("patents"),
-        F.expr("sum(ties * lag_days) / sum(ties)").alias("mean_days"),
-        percentile(50).alias("median_days"),
-        percentile(90).alias("p90_days"),
-        F.max("lag_days").alias("max_days"),
+def entrants_by_year(register: Register) -> DataFrame:
+    """Per grant year, the loaded inventors and companies that were active, and those active for the first time."""
+    inventors = skew_join(register.inventor_credits, register.inventor_ids, "inventor_id", "left_semi")
+    credits = union_all(
+        rows.selectExpr("patent_id", f"'{entity}' AS entity", f"{entity}_id AS entity_id")
+        for entity, rows in (("inventor", inventors), ("company", register.company_patents))
+    )
+    careers = (
+        skew_join(credits, register.grant_years(), "patent_id")
+        .groupBy("entity", "entity_id")
+        .agg(F.min("year").alias("first_year"), F.collect_set("year").alias("years"))
+    )
+    counts = (
+        careers.withColumn("year", F.explode("years"))
+        .groupBy("entity", "year")
+        .agg(F.count("*").alias("active"), F.expr("count_if(year = first_year) AS entrants"))
     )
+    return counts.withColumn("entrant_pct", percent("entrants", "active"))

@@ -79,6 +79,16 @@ def grant_lag_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return trends.grant_lag_by_year(open_register(spark, folder))
 
 
+def team_size_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact statistics of the number of inventors per patent, per grant year."""
+    return trends.team_size_trends(open_register(spark, folder))
+
+
+def entrants_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Active and first-time inventors and companies, per grant year."""
+    return trends.entrants_by_year(open_register(spark, folder))
+
+
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 largest main classes."""
     return categories.top_categories(open_register(spark, folder))
@@ -209,6 +219,11 @@ def originality_generality(spark: SparkSession, folder: str) -> DataFrame:
     return citations.originality_generality(open_register(spark, folder))
 
 
+def technology_cycle_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact statistics of the age of the patents that each lead class cites."""
+    return citations.technology_cycle_times(open_register(spark, folder))
+
+
 def company_citation_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Citations from each company's patents to each other's, and to its own."""
     return citations.company_citation_flows(open_register(spark, folder))

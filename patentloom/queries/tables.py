@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patentloom.plans import build, quality
+from patentloom.plans import audits, build, quality
 from patentloom.register import open_register
 from patentloom.sources.extracts import Extracts
 from patentloom.sources.record_table import parse_extract_records, read_record_table
@@ -43,6 +43,16 @@ def build_citations(spark: SparkSession, folder: str) -> DataFrame:
     return open_register(spark, folder).citations
 
 
+def earliest_filing(spark: SparkSession, folder: str) -> DataFrame:
+    """The earliest valid filing date of every id that has filings, granted or not."""
+    return build.earliest_filings(Extracts.open(spark, folder).cleaned("applications"))
+
+
+def assignee_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct patent and owner, also those that the bridge lacks for want of an inventor."""
+    return build.owner_credits(Extracts.open(spark, folder).cleaned("assignees"))
+
+
 def parse_patent_records(spark: SparkSession, folder: str) -> DataFrame:
     """Id, title and date from the unparsed patent records, as cleaned text."""
     return parse_extract_records(read_record_table(spark, folder), "patents")
@@ -63,6 +73,16 @@ def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.raw_column_profile(Extracts.open(spark, folder))
 
 
+def date_defects(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusable grant and filing dates, counted by what is wrong with them."""
+    return quality.date_defects(Extracts.open(spark, folder))
+
+
+def uncredited_ownership(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each company's patents go uncounted because they have no inventor row."""
+    return quality.uncredited_ownership(Extracts.open(spark, folder))
+
+
 def entity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Inventors and companies whose raw rows give several names or countries."""
     return quality.entity_conflicts(Extracts.open(spark, folder))
@@ -70,12 +90,17 @@ def entity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of each of the data model's ten constraints."""
-    return quality.audit_constraints(open_register(spark, folder))
+    return audits.audit_constraints(open_register(spark, folder))
+
+
+def orphan_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each id that violates a foreign key, with its number of rows."""
+    return audits.orphan_ids(open_register(spark, folder))
 
 
 def yearly_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How completely each grant year's patents are described by the other tables."""
-    return quality.yearly_coverage(open_register(spark, folder))
+    return audits.yearly_coverage(open_register(spark, folder))
 
 
 def delivery_diff(spark: SparkSession, folder: str) -> DataFrame:

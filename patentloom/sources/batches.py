@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from patentloom.operators.joins import skew_join
-from patentloom.sources.files import matching
+from patentloom.scratch import materialize, scratch_scope
+from patentloom.sources.files import matching, replacing
 
 # Every batch whose number is a multiple of this holds a keyed table in full, which bounds the
 # work of reading it. Folders before the latest such batch can be expired.
@@ -32,7 +33,8 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as the given batch. The signature is the one ``foreachBatch`` expects."""
-        rows.to(self.schema).write.parquet(f"{self.folder}/batch={batch}", mode="overwrite")
+        folder = f"{self.folder}/batch={batch}"
+        replacing(rows.to(self.schema), folder).parquet(folder)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood ``before`` a batch."""
@@ -68,12 +70,10 @@ class KeyedTable(AppendTable):
         if batch % FULL_BATCH_INTERVAL or (batch == 0 and self._base is None):
             super().write(rows, batch)
             return
-        changed = rows.to(self.schema).persist()
-        try:
+        with scratch_scope():
+            changed = materialize(rows.to(self.schema))
             kept = skew_join(self.read(before=batch), changed.select(self.key).distinct(), self.key, "left_anti")
-            super().write(changed.unionByName(kept), batch)
-        finally:
-            changed.unpersist()
+            super().write(kept.unionByName(changed), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         batches = self.batches(before)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from patentloom.sources.files import replacing
+
 # RFC 4180: a header, inner quotes doubled, a backslash plain text, white space kept.
 CSV_DIALECT = {
     "header": True,
@@ -20,8 +22,7 @@ MAX_RECORDS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` by CSV part files, each with a header. Null and '' are both an empty field."""
-    writer = rows.write.options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    writer.csv(folder, mode="overwrite")
+    replacing(rows, folder).options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -32,7 +33,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
 
 def write_json(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` by one JSON object per row, with null fields written as null."""
-    rows.write.json(folder, mode="overwrite", ignoreNullFields=False)
+    replacing(rows, folder).json(folder, ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

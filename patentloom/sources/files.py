@@ -3,7 +3,9 @@
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_OUTPUT_FILES = "{part-*,.*.crc,_SUCCESS,_temporary,_revisions}"
 
 
 class DataFile(NamedTuple):
@@ -52,3 +54,17 @@ def first_line(spark: SparkSession, path: str) -> str:
         return reader.readLine() or ""
     finally:
         reader.close()
+
+
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that may replace ``folder``, provided that all it holds is the output of an earlier write.
+
+    Jobs give their outputs fixed names below the folder they are told. This check keeps a
+    mistyped folder from costing anyone unrelated files that happen to have such a name.
+    """
+    file_system, path = resolve(rows.sparkSession, folder)
+    if file_system.exists(path):
+        written_by_spark = file_system.globStatus(resolve(rows.sparkSession, f"{folder}/{_OUTPUT_FILES}")[1])
+        if len(file_system.listStatus(path)) > len(written_by_spark or ()):
+            raise FileExistsError(f"{folder} holds files that no job wrote, so it is not replaced")
+    return rows.write.mode("overwrite")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.schemas import STORED
 from patentloom.sources.batches import KeyedTable
-from patentloom.sources.files import exists
+from patentloom.sources.files import exists, replacing
 
 # Tables whose rows a delivery can replace, with the column that it replaces them by.
 REVISION_KEYS = {"patent_links": "patent_id"}
@@ -32,7 +32,7 @@ class TableStore:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        rows.to(STORED[name]).write.parquet(self.path(name), mode="overwrite")
+        replacing(rows.to(STORED[name]), self.path(name)).parquet(self.path(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table, leaving its files as they are."""

@@ -30,7 +30,10 @@ def parse_records(
     record = F.col("record")
     unusable = is_blank(record) | is_broken(record) if skip_broken else is_blank(record)
     fields = records.where(~unusable).select(POSITION, split_fields(record).alias("fields"))
-    return fields.select(POSITION, *(unquote(F.get("fields", header.index(name))).alias(name) for name in columns))
+    cells = F.struct(*(unquote(F.get("fields", header.index(name))).alias(name) for name in columns))
+    # Filters are not pushed through a generator. Through a projection they would be, and would
+    # split the record again for every mention of a cell.
+    return fields.select(POSITION, F.inline(F.array(cells)))
 
 
 def read_tsv(

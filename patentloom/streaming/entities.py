@@ -80,5 +80,6 @@ class PatentLinks(StreamJob):
         """The bridge so far. An inventor row is stored at once with a null company, which a first owner voids."""
         stored = self.spark.read.schema(TABLES["patent_links"]).parquet(f"{self.folder}/patent_links")
         owned = drop_nulls(stored, "company_id")
-        unowned = skew_join(stored.where("company_id IS NULL"), owned.select("patent_id").distinct(), "patent_id", "left_anti")
+        provisional = stored.where("company_id IS NULL")
+        unowned = skew_join(provisional, owned.select("patent_id").distinct(), "patent_id", "left_anti")
         return owned.unionByName(unowned)

@@ -50,7 +50,7 @@ def breadth_first(sources, edges):
 def test_a_hub_is_salted_and_still_reaches_each_target_once(spark, configure):
     configure(CLUSTER_LIKE)
     edges = [("hub", f"n{number}") for number in range(300)] + [(f"n{number}", "hub") for number in range(100)]
-    with Adjacency(literal_table(spark, edges, "s string, t string"), "s", "t", min_hub_edges=10) as graph:
+    with Adjacency(literal_table(spark, edges, "s string, t string"), "s", "t", min_partition_edges=10) as graph:
         sent = graph.follow(literal_table(spark, [("hub", 1), ("n1", 2), ("absent", 3)], "node string, gift int"))
         assert_same_rows(rows_of(sent), [(f"n{number}", 1) for number in range(300)] + [("hub", 2)])
         assert sent.where("gift = 1").selectExpr("spark_partition_id()").distinct().count() > 2

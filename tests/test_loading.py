@@ -9,7 +9,7 @@ import pytest
 from patentloom import BuiltRegister, Extracts, StoredRegister, TableStore
 from patentloom.functions.text import MISSING_TOKENS
 from patentloom.jobs import deliveries, load
-from patentloom.plans.quality import audit_constraints
+from patentloom.plans.audits import audit_constraints
 from patentloom.queries import workflows
 from patentloom.schemas import EXTRACTS, STORED, TABLES, text_schema
 from patentloom.session import literal_table
@@ -38,7 +38,7 @@ def history_and_delivery(spark, messy_folder):
     return Extracts.from_parquet(spark, messy_folder), Extracts.from_parquet(spark, messy_folder, "delta")
 
 
-def test_a_reload_of_two_deliveries_leaves_nothing_of_the_earlier_load(spark, small_folder, history_and_delivery, tmp_path):
+def test_a_reload_of_two_deliveries_replaces_everything(spark, small_folder, history_and_delivery, tmp_path):
     tables, exports, messy = str(tmp_path / "tables"), tmp_path / "exports", messy_extracts()
     load.run_load(spark, [small_folder], tables, str(exports))
     first = write_tsv_extracts(tmp_path / "z-first", {name: messy[f"raw_{name}"] for name in EXTRACTS})
@@ -78,6 +78,15 @@ def test_a_token_can_be_kept_as_a_value(spark, small_folder):
     assert BuiltRegister(extracts).inventors.where("city = 'Windhoek'").first().country == "NA"
 
 
+@pytest.mark.parametrize("foreign", ["patents", "patents/notes.txt"])
+def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).write_text("keep")
+    with pytest.raises(FileExistsError):
+        TableStore(spark, str(tmp_path)).create_empty()
+    assert (tmp_path / foreign).read_text() == "keep"
+
+
 def test_a_half_written_table_is_not_read(spark, tmp_path):
     (tmp_path / "patents" / "_temporary").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="incomplete"):

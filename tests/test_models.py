@@ -120,7 +120,8 @@ def test_title_predictions_ignore_case_and_held_out_labels(spark, tmp_path):
 
 
 def test_lag_predictions_beat_the_median(spark, given_folder):
-    lags = loaded_rows(given_folder, "SELECT patent_id, grant_date - filing_date AS days, year FROM patents WHERE days >= 0")
+    waits = "SELECT patent_id, grant_date - filing_date AS days, year FROM patents WHERE days >= 0"
+    lags = loaded_rows(given_folder, waits)
     median = statistics.median(days for _, days, year in lags if year % 5)
     rows = analyses.grant_lag_model(spark, given_folder).collect()
     assert_same_rows([row[:2] for row in rows], [(key, days) for key, days, year in lags if year % 5 == 0])
@@ -209,7 +210,8 @@ def test_people_partition_the_inventors(spark, folder):
     for patent, inventor in loaded_rows(folder, "FROM patent_inventors"):
         patents[person_of.get(inventor)].add(patent)
     sizes = Counter(person_of.values())
-    assert all((row.person_ids, row.person_patents) == (sizes[row.person_id], len(patents[row.person_id])) for row in rows)
+    for row in rows:
+        assert (row.person_ids, row.person_patents) == (sizes[row.person_id], len(patents[row.person_id]))
 
 
 def test_topics_follow_the_official_classes_without_having_seen_them(spark, data_root):

@@ -119,10 +119,13 @@ def test_a_huge_group_is_never_expanded_for_frequent_pairs(spark):
     assert rows_of(found.groupBy(F.expr("b - a"), "shared").count()) == [(1, 3, 50_000)]
 
 
-@pytest.mark.parametrize(("threshold", "min_shared", "piece"), [(0.5, 3, 1000), (0.5, 3, 4), (0.3, 1, 1000), (0.8, 2, 7)])
+@pytest.mark.parametrize(
+    ("threshold", "min_shared", "piece"), [(0.5, 3, 1000), (0.5, 3, 4), (0.3, 1, 1000), (0.8, 2, 7)]
+)
 def test_similar_sets_misses_no_pair(spark, threshold, min_shared, piece):
     sets = random_sets(6, count=120, universe=90)
-    overlaps = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in itertools.combinations(sorted(sets), 2))
+    all_pairs = itertools.combinations(sorted(sets), 2)
+    overlaps = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in all_pairs)
     expected = [(a, b, n, n / union) for a, b, n, union in overlaps if n >= min_shared and n / union >= threshold]
     assert len(expected) > 10
     assert_same_rows(rows_of(similar_sets(as_members(spark, sets), "g", "i", threshold, min_shared, piece)), expected)
@@ -139,7 +142,8 @@ def test_one_edit_edges_connect_exactly_the_chains_of_matches(spark):
     texts = ["", "", "a"] + ["".join(rng.choices("ab:1é\U0001d400", k=rng.randint(3, 6))) for _ in range(300)]
     rows = [(key, text, rng.choice(["US", "", "US:1"])) for key, text in enumerate(texts)]
     matches = {(x[0], y[0]) for x in rows for y in rows if x[2] == y[2] and within_one_edit(x[1], y[1])}
-    edges = rows_of(one_edit_edges(literal_table(spark, rows, "id int, name string, land string"), "id", "name", "land"))
+    table = literal_table(spark, rows, "id int, name string, land string")
+    edges = rows_of(one_edit_edges(table, "id", "name", "land"))
     assert len(edges) > 30
     assert set(edges) <= matches
     assert brute_force_components(range(len(rows)), edges) == brute_force_components(range(len(rows)), matches)

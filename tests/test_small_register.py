@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from patentloom import StoredRegister
 from patentloom.functions.dates import YearRange
 from patentloom.jobs import dashboard, load, report, scripts
-from patentloom.plans import categories, details, leaders, quality, trends
+from patentloom.plans import audits, categories, details, leaders, trends
 from patentloom.queries import analyses
 from tests.support import assert_same_rows, final_plan, rows_of
 
@@ -100,8 +100,8 @@ def test_categories(register):
 
 
 def test_the_audit_finds_the_four_orphans(register):
-    violated = {check: count for check, count in rows_of(quality.audit_constraints(register)) if count}
-    assert violated == dict.fromkeys(["links_patent_fk", "links_inventor_fk", "links_company_fk", "citations_patent_fk"], 1)
+    violated = {check: count for check, count in rows_of(audits.audit_constraints(register)) if count}
+    assert violated == {"links_patent_fk": 1, "links_inventor_fk": 1, "links_company_fk": 1, "citations_patent_fk": 1}
 
 
 def test_filters_and_projections_reach_the_scan(register):

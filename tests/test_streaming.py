@@ -69,7 +69,8 @@ def test_yearly_trends(run, messy_folder):
 
 
 def test_late_grants(run, messy_folder):
-    rows = sorted(loaded_rows(messy_folder, "SELECT file_pos, grant_date FROM patent_rows WHERE grant_date IS NOT NULL"))
+    dated = "SELECT file_pos, grant_date FROM patent_rows WHERE grant_date IS NOT NULL"
+    rows = sorted(loaded_rows(messy_folder, dated))
     delays, newest = defaultdict(list), rows[0][1]
     for _, day in rows:
         newest = max(newest, day)
