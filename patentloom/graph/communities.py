@@ -23,12 +23,10 @@ def team_communities(members: DataFrame, team: str, node: str, min_gain: float =
     """
     members = materialize(members.select(F.col(team).alias("team"), F.col(node).alias("node")))
     sized = skew_join(members, count_by(members, "team", name="size"), "team")
-    start = Snapshot(
-        sized.groupBy("node").agg(
-            F.max(F.struct("size", "team"))["team"].alias("label"), F.sum(F.col("size") - 1.0).alias("volume")
-        ),
-        volume=F.sum("volume"),
-    )
+    # Equals are told apart by hash, here and below. By id, the nodes of a chain would all point the same way.
+    largest_team = F.expr("max_by(team, (size, xxhash64(team), team)) AS label")
+    per_node = sized.groupBy("node").agg(largest_team, F.expr("sum(size - 1D) AS volume"))
+    start = Snapshot(per_node, volume=F.sum("volume"))
     labels, total_volume = start.rows.drop("volume"), start.aggregates["volume"]
     if not total_volume:
         return name_groups(labels)
@@ -71,8 +69,8 @@ def _best_merges(ties: DataFrame, total_volume: float) -> DataFrame:
     for side in "ab":
         between = skew_join(between, volumes.toDF(side, f"volume_{side}"), side)
     gain = (F.col("weight") - F.col("volume_a") * F.col("volume_b") / total_volume) * (2 / total_volume)
-    is_smaller = F.expr("volume_a < volume_b OR (volume_a = volume_b AND a < b)")
-    offer = F.struct(gain.alias("gain"), F.col("b").alias("new"), is_smaller.alias("is_smaller"))
+    is_smaller = F.expr("volume_a < volume_b OR (volume_a = volume_b AND xxhash64(a) < xxhash64(b))")
+    offer = F.struct(gain.alias("gain"), F.xxhash64("b"), F.col("b").alias("new"), is_smaller.alias("is_smaller"))
     best = between.where(gain > 0).groupBy(F.col("a").alias("old")).agg(F.max(offer).alias("best"))
     wishes = best.where("best.is_smaller").select("old", "best.new", "best.gain")
     return skew_join(wishes, wishes.select(F.col("old").alias("new")), "new", "left_anti")

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from patentloom.operators.cleaning import drop_nulls
 from patentloom.operators.joins import skew_join
 from patentloom.register import Register
+from patentloom.scratch import Snapshot, materialize
+
+# How many patents patent_details tries before it falls back to the complete join.
+NEWEST_PATENTS = 500
 
 DETAIL_COLUMNS = (
     "patent_id",
@@ -23,14 +27,26 @@ DETAIL_COLUMNS = (
 
 def all_patent_details(register: Register) -> DataFrame:
     """One row per link whose dated patent, inventor and company are all loaded. Repeated links stay."""
-    companies = register.companies.selectExpr("company_id", "name AS company", "country AS company_country")
-    inventors = register.inventors.selectExpr("inventor_id", "name AS inventor", "country AS inventor_country")
-    named = skew_join(skew_join(register.patent_links, companies, "company_id"), inventors, "inventor_id")
+    named = _with_names(register.patent_links, register)
     # Titles are the widest column, so they are joined last and cross the network only once.
     return skew_join(named, drop_nulls(register.patents, "year"), "patent_id").select(*DETAIL_COLUMNS)
 
 
 def patent_details(register: Register, n: int = 50) -> DataFrame:
-    """The first ``n`` detail rows, newest grant year first and then by the three ids."""
-    newest = all_patent_details(register).orderBy(F.desc("year"), "patent_id", "inventor_id", "company_id")
-    return newest.limit(n).drop("inventor_id", "company_id")
+    """The first ``n`` detail rows, newest grant year first and then by the three ids.
+
+    If the patents that sort first already give ``n`` rows, no other patent can displace one, and
+    the large tables are only scanned. Otherwise the complete join decides.
+    """
+    newest = drop_nulls(register.patents, "year").orderBy(F.desc("year"), "patent_id").limit(NEWEST_PATENTS)
+    their_links = materialize(register.patent_links.join(F.broadcast(newest), "patent_id"))
+    shortcut = Snapshot(_with_names(their_links, register).select(*DETAIL_COLUMNS))
+    rows = shortcut.rows if shortcut.count >= n else all_patent_details(register)
+    ordered = rows.orderBy(F.desc("year"), "patent_id", "inventor_id", "company_id")
+    return ordered.limit(n).drop("inventor_id", "company_id")
+
+
+def _with_names(links: DataFrame, register: Register) -> DataFrame:
+    inventors = register.inventors.selectExpr("inventor_id", "name AS inventor", "country AS inventor_country")
+    companies = register.companies.selectExpr("company_id", "name AS company", "country AS company_country")
+    return skew_join(skew_join(links, inventors, "inventor_id"), companies, "company_id")

@@ -80,10 +80,10 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def assert_matches_statement(frame, folder, statement):
+def assert_matches_statement(columns, rows, folder, statement):
     result = run_duckdb(folder, statement)
-    assert frame.columns == [column[0] for column in result.description]
-    assert_same_rows(rows_of(frame), result.fetchall())
+    assert columns == [column[0] for column in result.description]
+    assert_same_rows(rows, result.fetchall())
 
 
 def brute_force_components(nodes, pairs):

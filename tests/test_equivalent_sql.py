@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows of its statement, and every query copes with no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from patentloom.cli import named_queries
@@ -22,15 +24,34 @@ ROWS_WITHOUT_INPUT = {
 NOT_COUNTS = {"dashboard_pages": {"position", "total_inventors"}, "raw_column_profile": {"max_length"}}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result of each selected case. Queries this small mostly wait, so they run side by side."""
+
+    def run(name, folder):
+        result = QUERIES[name](spark.newSession(), folder)
+        return dict(result.dtypes), result.collect()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (name, data): pool.submit(run, name, request.getfixturevalue(f"{data}_folder"))
+            for name, data in ((case["name"], case["data"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["given", "messy"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, folder, name):
-    assert_matches_statement(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+def test_query_equals_its_statement(request, results, name, data):
+    types, rows = results[name, data].result()
+    assert_matches_statement(list(types), rows, request.getfixturevalue(f"{data}_folder"), STATEMENTS[name])
 
 
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_extracts_give_no_rows_or_zero_counts(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
-    rows = result.collect()
+def test_empty_extracts_give_no_rows_or_zero_counts(results, name, data):
+    types, rows = results[name, data].result()
     assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
-    counts = {column for column, kind in result.dtypes if kind == "bigint"} - NOT_COUNTS.get(name, set())
+    counts = {column for column, kind in types.items() if kind == "bigint"} - NOT_COUNTS.get(name, set())
     assert all(row[column] == 0 for row in rows for column in counts)

@@ -107,6 +107,12 @@ def test_communities_are_close_knit_connected_and_repeatable(spark, given_folder
     assert_same_rows(rows_of(analyses.inventor_communities(spark, given_folder)), rows)
 
 
+def test_a_chain_of_equal_teams_still_falls_into_communities(spark):
+    members = spark.range(500).selectExpr("id AS team", "explode(array(id, id + 1)) AS member")
+    labels = {row.node: row.group_id for row in team_communities(members, "team", "member").collect()}
+    assert modularity([(member, member + 1) for member in range(500)], labels) > 0.8
+
+
 def test_two_huge_teams_with_one_member_in_common_are_two_communities(spark):
     """The common member goes with the larger team. Listing the ties of these teams would take hours."""
     members = spark.range(200_001).selectExpr("id div 100000 AS team", "id").union(spark.sql("SELECT 0L, 100000L"))

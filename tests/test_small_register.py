@@ -94,6 +94,13 @@ def test_details_come_newest_first(register):
     ]
 
 
+@pytest.mark.parametrize(("tried", "n"), [(1, 1), (1, 2), (5, 5), (5, 6)])
+def test_details_are_the_same_whether_or_not_the_newest_patents_suffice(register, monkeypatch, tried, n):
+    expected = rows_of(details.patent_details(register))[:n]
+    monkeypatch.setattr(details, "NEWEST_PATENTS", tried)
+    assert rows_of(details.patent_details(register, n)) == expected
+
+
 def test_categories(register):
     assert rows_of(categories.top_categories(register)) == [("257", 3), ("D14", 2), ("002", 1)]
     assert rows_of(categories.category_shares(register, 2)) == [("257", 3, 60.0), ("D14", 2, 40.0)]
