@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +17,22 @@ from patentloom.scratch import release_scratch
 from patentloom.session import build_session
 from patentloom.sources.extracts import Extracts
 from patentloom.sources.store import TableStore
+from patentloom.streaming.citations import CitationCounts
+from patentloom.streaming.entities import CompanyTotals, LocationUpsert, PatentLinks
+from patentloom.streaming.grants import LateGrants, PatentLoad, YearlyTrends
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+STREAM_JOBS = {
+    "patent_load": PatentLoad,
+    "yearly_trends": YearlyTrends,
+    "late_grants": LateGrants,
+    "location_upsert": LocationUpsert,
+    "company_totals": CompanyTotals,
+    "patent_links": PatentLinks,
+    "citation_counts": CitationCounts,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand, and clear the scratch tables that it made."""
@@ -44,54 +58,55 @@ def named_queries() -> dict[str, Query]:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands; the parsed arguments carry their handler as ``run``."""
+    stored, cleans, shows = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    stored.add_argument("--tables", required=True, metavar="FOLDER", help="the folder of the stored tables")
+    cleans.add_argument("--keep-token", action="append", default=[], metavar="TEXT", help="do not read TEXT as missing")
+    shows.add_argument("--rows", type=int, default=50, help="how many rows to show (default 50)")
+
     parser = argparse.ArgumentParser(prog="patentloom", description="Load and analyse a patent register.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, shows_rows: bool = False, **options: object) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **options)
-        subparser.set_defaults(run=run)
-        subparser.add_argument("--tables", required=True, metavar="FOLDER", help="the folder of the tables")
-        if shows_rows:
-            subparser.add_argument("--rows", type=int, default=50, help="how many rows to show (default 50)")
-        return subparser
-
-    subparser = command("load", _load)
-    subparser.add_argument("deliveries", nargs="+", metavar="DELIVERY", help="folders of extracts, oldest first")
-    subparser.add_argument("--exports", required=True, metavar="FOLDER", help="where the clean CSV exports go")
-    _add_token_option(subparser)
-
-    subparser = command("update", _update)
-    subparser.add_argument("delivery", metavar="DELIVERY", help="the folder of the new delivery")
-    subparser.add_argument("--history", required=True, nargs="+", metavar="DELIVERY", help="all earlier deliveries")
-    _add_token_option(subparser)
-
-    subparser = command("report", _report)
-    subparser.add_argument("--out", required=True, metavar="FOLDER", help="where the reports go")
-
-    subparser = command("page", _page, shows_rows=True)
-    subparser.add_argument("page", choices=dashboard.PAGES)
-    subparser.add_argument("--top", type=int, default=10, metavar="N", help="the length of a leader list")
-    subparser.add_argument("--years", type=int, nargs=2, default=REPORT_YEARS, metavar=("FIRST", "LAST"))
-
-    subparser = command("sql", _sql, shows_rows=True)
-    subparser.add_argument("script", nargs="?", type=argparse.FileType(encoding="utf-8"), help="a file, or - for stdin")
-    subparser.add_argument("--set", action="append", nargs=2, default=[], metavar=("NAME", "VALUE"), help="a :NAME")
-
-    catalogue = "\n".join(f"  {name}: {query.__doc__}" for name, query in named_queries().items())
-    subparser = command(
-        "query", _query, shows_rows=True, epilog=f"queries:\n{catalogue}", formatter_class=argparse.RawTextHelpFormatter
-    )
-    subparser.add_argument("name", choices=named_queries(), metavar="NAME")
-    subparser.add_argument("--out", metavar="FOLDER", help="write the whole result to this new Parquet folder")
+    def add_command(name: str, run: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=options)
+        added.set_defaults(run=run)
+        return added
+
+    command = add_command("load", _load, stored, cleans)
+    command.add_argument("deliveries", nargs="+", metavar="DELIVERY", help="folders of extracts, oldest first")
+    command.add_argument("--exports", required=True, metavar="FOLDER", help="where the clean CSV exports go")
+
+    command = add_command("update", _update, stored, cleans)
+    command.add_argument("delivery", metavar="DELIVERY", help="the folder of the new delivery")
+    command.add_argument("--history", required=True, nargs="+", metavar="DELIVERY", help="all earlier deliveries")
+
+    command = add_command("stream", _stream, shows)
+    command.add_argument("job", choices=STREAM_JOBS)
+    command.add_argument("--inbox", required=True, metavar="FOLDER", help="has a folder of Parquet files per feed")
+    command.add_argument("--out", required=True, metavar="FOLDER", help="where the job keeps its table and state")
+    command.add_argument("--static", metavar="DELIVERY", help="has the static extracts, if the job needs any")
+    command.add_argument("--interval", help='keep running and look for new files this often, such as "10 minutes"')
+
+    command = add_command("report", _report, stored)
+    command.add_argument("--out", required=True, metavar="FOLDER", help="where the reports go")
+
+    command = add_command("page", _page, stored, shows)
+    command.add_argument("page", choices=dashboard.PAGES)
+    command.add_argument("--top", type=int, default=10, metavar="N", help="the length of a leader list")
+    command.add_argument("--years", type=int, nargs=2, default=REPORT_YEARS, metavar=("FIRST", "LAST"))
+
+    command = add_command("sql", _sql, stored, shows)
+    command.add_argument("script", nargs="?", type=Path, help="a file of SQL statements")
+    command.add_argument("--set", action="append", nargs=2, default=[], metavar=("NAME", "VALUE"), help="bind :NAME")
+
+    command = add_command("query", _query, shows)
+    command.add_argument("name", choices=named_queries(), metavar="NAME", help="one of the queries below")
+    command.add_argument("folder", metavar="FOLDER", help="raw extracts or, for most analyses, stored tables")
+    command.add_argument("--out", metavar="FOLDER", help="write the whole result to this new Parquet folder")
+    command.epilog = "queries:" + "".join(f"\n  {name:30}{query.__doc__}" for name, query in named_queries().items())
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 
-def _add_token_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument(
-        "--keep-token", action="append", default=[], metavar="TEXT", help="do not read TEXT, such as NA, as missing"
-    )
-
-
 def _tokens(arguments: argparse.Namespace) -> list[str]:
     return [token for token in MISSING_TOKENS if token not in arguments.keep_token]
 
@@ -113,6 +128,13 @@ def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
     deliveries.apply_delivery(TableStore(spark, arguments.tables), reduce(Extracts.followed_by, history), delivery)
 
 
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Take in the files that have arrived on a job's feeds, and show its current result."""
+    job = STREAM_JOBS[arguments.job](spark, arguments.out, arguments.interval)
+    job.run(arguments.inbox, Extracts.open(spark, arguments.static) if arguments.static else None)
+    job.read().show(arguments.rows, truncate=False)
+
+
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write the CSV and JSON reports, and print their figures."""
     print(report.format_report(report.run_report(_stored(spark, arguments), arguments.out).first()))
@@ -126,14 +148,14 @@ def _page(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a SQL script against the stored tables, by default the seven standard analyses."""
-    script = arguments.script.read() if arguments.script else scripts.standard_script()
+    script = arguments.script.read_text("utf-8") if arguments.script else scripts.standard_script()
     for result in scripts.run_script(_stored(spark, arguments), script, dict(arguments.set)):
         result.show(arguments.rows, truncate=False)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named query on stored tables or on raw extracts."""
-    result = named_queries()[arguments.name](spark, arguments.tables)
+    result = named_queries()[arguments.name](spark, arguments.folder)
     if arguments.out:
         result.write.parquet(arguments.out)
     else:

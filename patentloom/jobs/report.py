@@ -117,7 +117,8 @@ def _align(lines: list[list]) -> str:
 def _as_records(ordered: DataFrame, ddl: str) -> Column:
     """A short, sorted result as a scalar array of structs."""
     entry = F.struct("position", F.struct(*_column_names(ddl)).alias("record"))
-    return with_position(ordered).agg(F.sort_array(F.collect_list(entry))["record"]).scalar()
+    numbered = ordered.withColumn("position", F.monotonically_increasing_id())
+    return numbered.agg(F.sort_array(F.collect_list(entry))["record"]).scalar()
 
 
 def _column_names(ddl: str) -> list[str]:

@@ -16,7 +16,9 @@ from patentloom.streaming.feeds import StreamJob
 class CitationCounts(StreamJob):
     """Appends arriving citations to their table and keeps each cited patent's counts current."""
 
-    def start(self, citations: DataFrame) -> tuple[StreamingQuery, StreamingQuery]:
+    feeds = ("citations",)
+
+    def start(self, citations: DataFrame) -> list[StreamingQuery]:
         """Start one query for the table and one for the counts."""
         rows = build.build_citations(citations)
         cited = drop_nulls(rows, "citation_patent_id")
@@ -27,7 +29,7 @@ class CitationCounts(StreamJob):
             .groupBy("citation_patent_id")
             .agg(F.expr("count_if(patent_id IS NULL) AS citation_rows"), F.count("patent_id").alias("citing_patents"))
         )
-        return self._append_to(rows, "citations"), self._on_updates(counts, "counts", self._counts.write)
+        return [self._append_to(rows, "citations"), self._on_updates(counts, "counts", self._counts.write)]
 
     def read(self) -> DataFrame:
         """Per cited patent, all its ``citation_rows`` and its distinct other ``citing_patents`` so far."""

@@ -17,13 +17,15 @@ from patentloom.streaming.feeds import StreamJob
 class LocationUpsert(StreamJob):
     """Keeps the last version of each place."""
 
-    def start(self, locations: DataFrame) -> StreamingQuery:
+    feeds = ("locations",)
+
+    def start(self, locations: DataFrame) -> list[StreamingQuery]:
         """Upsert the feed; a new version replaces a row whole, nulls included."""
         versions = build.location_versions(drop_nulls(locations, "location_id")).groupBy("location_id")
         latest = versions.agg(
             F.max_by(F.struct("city", "state", "country"), POSITION).alias("place"), F.count("*").alias("versions")
         )
-        return self._on_updates(latest.select("location_id", "place.*", "versions"), "locations", self._table.write)
+        return [self._on_updates(latest.select("location_id", "place.*", "versions"), "locations", self._table.write)]
 
     def read(self) -> DataFrame:
         """The current places, each with the number of ``versions`` seen."""
@@ -38,7 +40,10 @@ class LocationUpsert(StreamJob):
 class CompanyTotals(StreamJob):
     """Keeps every company's number of patents current, for the leaderboard."""
 
-    def start(self, assignees: DataFrame, inventors: DataFrame) -> StreamingQuery:
+    feeds = ("assignees",)
+    static = ("inventors",)
+
+    def start(self, assignees: DataFrame, inventors: DataFrame) -> list[StreamingQuery]:
         """Count the ``assignees`` feed. Only patents with a row in the cleaned, static ``inventors`` count."""
         mentions = drop_nulls(build.company_mentions(assignees), "company_id")
         names = drop_blank(mentions, "name").select("company_id", "name", POSITION)
@@ -48,8 +53,9 @@ class CompanyTotals(StreamJob):
             union_all([names, earned])
             .groupBy("company_id")
             .agg(F.min_by("name", POSITION).alias("company"), F.count("patent_id").alias("total_patents"))
+            .where("company IS NOT NULL AND total_patents > 0")
         )
-        return self._on_updates(totals.where("company IS NOT NULL AND total_patents > 0"), "totals", self._table.write)
+        return [self._on_updates(totals, "totals", self._table.write)]
 
     def read(self) -> DataFrame:
         """The totals so far, for the companies that have both a name and a patent."""
@@ -64,7 +70,9 @@ class CompanyTotals(StreamJob):
 class PatentLinks(StreamJob):
     """Keeps the bridge current while inventor rows and assignee rows arrive independently."""
 
-    def start(self, inventors: DataFrame, assignees: DataFrame, salts: int = 4) -> StreamingQuery:
+    feeds = ("inventors", "assignees")
+
+    def start(self, inventors: DataFrame, assignees: DataFrame, salts: int = 4) -> list[StreamingQuery]:
         """Join the two feeds, either of which may run ahead of the other by any distance.
 
         A patent's inventor rows are spread over ``salts`` partitions of the join state, and its
@@ -74,7 +82,7 @@ class PatentLinks(StreamJob):
         salted = credits.select("patent_id", "inventor_id", F.pmod(F.hash(POSITION), F.lit(salts)).alias("salt"))
         owners = build.owner_credits(assignees).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         links = union_all([salted, salted.join(owners, ["patent_id", "salt"])])
-        return self._append_to(links.drop("salt"), "patent_links")
+        return [self._append_to(links.drop("salt"), "patent_links")]
 
     def read(self) -> DataFrame:
         """The bridge so far. An inventor row is stored at once with a null company, which a first owner voids."""

@@ -5,35 +5,69 @@ carries on where it stopped. No job has a watermark, because no row is ever too
 state keeps one small entry per id, so use the RocksDB state store, as ``build_session`` does.
 """
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from patentloom.functions.text import MISSING_TOKENS
 from patentloom.schemas import EXTRACTS
-from patentloom.sources.extracts import clean_extract
+from patentloom.sources.extracts import Extracts, clean_extract
 
 
-def read_feed(spark: SparkSession, folder: str, extract: str, files_per_batch: int | None = None) -> DataFrame:
-    """The cleaned rows of the Parquet files that arrive in ``folder``, oldest file first."""
+def read_feed(
+    spark: SparkSession,
+    inbox: str,
+    extract: str,
+    files_per_batch: int | None = None,
+    tokens: Sequence[str] = MISSING_TOKENS,
+) -> DataFrame:
+    """The cleaned rows of the Parquet files that arrive in ``<inbox>/<extract>``, oldest file first."""
     reader = spark.readStream.schema(EXTRACTS[extract].schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return clean_extract(reader.parquet(folder), extract)
+    return clean_extract(reader.parquet(f"{inbox}/{extract}"), extract, tokens)
 
 
-class StreamJob:
-    """A job's folder and trigger.
+class StreamJob(ABC):
+    """A result that is kept current in ``folder``.
 
     Without ``interval`` the job takes in what has arrived and stops; with one, such as
     ``"10 minutes"``, it keeps looking for more.
     """
 
+    # The extracts that ``start`` takes, in order: first those that stream, then the static ones.
+    feeds: tuple[str, ...]
+    static: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         self.spark = spark
         self.folder = folder
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
+    @abstractmethod
+    def start(self, *extracts: DataFrame) -> list[StreamingQuery]:
+        """Start the job's queries on cleaned extracts from any source."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last complete batch."""
+
+    def run(self, inbox: str, extracts: Extracts | None = None, files_per_batch: int | None = None) -> None:
+        """Run on the feeds in ``inbox`` until the queries end. If one fails, stop the others and raise its error."""
+        if self.static and extracts is None:
+            raise ValueError(f"this job also needs the static extract of {' and '.join(self.static)}")
+        tokens = extracts.tokens if extracts else MISSING_TOKENS
+        streams = [read_feed(self.spark, inbox, name, files_per_batch, tokens) for name in self.feeds]
+        queries = running = self.start(*streams, *(extracts.cleaned(name) for name in self.static))
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            for query in queries:
+                query.stop()
+
     def _on_updates(self, stream: DataFrame, name: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Pass the rows that each batch changed to ``write``, which must be safe to repeat."""
         return self._writer(stream, name).outputMode("update").foreachBatch(write).start()
@@ -45,14 +79,3 @@ class StreamJob:
     def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
         checkpoint = f"{self.folder}/checkpoints/{name}"
         return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**self._trigger)
-
-
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all queries end. If one fails, stop the others and raise its error."""
-    try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()

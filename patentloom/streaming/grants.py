@@ -36,7 +36,10 @@ def first_arrivals(patents: DataFrame) -> DataFrame:
 class PatentLoad(StreamJob):
     """Keeps the patents table current, never loading an id twice."""
 
-    def start(self, patents: DataFrame, applications: DataFrame) -> StreamingQuery:
+    feeds = ("patents",)
+    static = ("applications",)
+
+    def start(self, patents: DataFrame, applications: DataFrame) -> list[StreamingQuery]:
         """Load the ``patents`` feed, with filing dates from the cleaned, static ``applications``."""
 
         def append(grants: DataFrame, batch: int) -> None:
@@ -46,7 +49,7 @@ class PatentLoad(StreamJob):
                 filings = build.earliest_filings(skew_join(applications, new, "patent_id", "left_semi"))
                 self._table.write(build.with_filing_date(new, filings), batch)
 
-        return self._on_updates(first_arrivals(patents), "patents", append)
+        return [self._on_updates(first_arrivals(patents), "patents", append)]
 
     def read(self) -> DataFrame:
         """The patents loaded so far."""
@@ -60,7 +63,9 @@ class PatentLoad(StreamJob):
 class YearlyTrends(StreamJob):
     """Keeps the number of patents per grant year current."""
 
-    def start(self, patents: DataFrame) -> StreamingQuery:
+    feeds = ("patents",)
+
+    def start(self, patents: DataFrame) -> list[StreamingQuery]:
         """Count each patent of the feed once, in the year of its first row."""
 
         def add(grants: DataFrame, batch: int) -> None:
@@ -68,7 +73,7 @@ class YearlyTrends(StreamJob):
             counts = ones.unionByName(self._table.read(before=batch)).groupBy("year")
             self._table.write(counts.agg(F.sum("total_patents").alias("total_patents")), batch)
 
-        return self._on_updates(first_arrivals(patents).select("year"), "years", add)
+        return [self._on_updates(first_arrivals(patents).select("year"), "years", add)]
 
     def read(self, years: YearRange = REPORT_YEARS) -> DataFrame:
         """The counts so far."""
@@ -82,7 +87,9 @@ class YearlyTrends(StreamJob):
 class LateGrants(StreamJob):
     """Counts, per grant month, the rows that arrive far behind the newest grant date seen before them."""
 
-    def start(self, patents: DataFrame, tolerated_days: int = 28) -> StreamingQuery:
+    feeds = ("patents",)
+
+    def start(self, patents: DataFrame, tolerated_days: int = 28) -> list[StreamingQuery]:
         """Watch the feed. A row is late if it is more than ``tolerated_days`` behind; it still counts."""
 
         def add(rows: DataFrame, batch: int) -> None:
@@ -102,7 +109,7 @@ class LateGrants(StreamJob):
                 self._table.write(arrivals.unionByName(months).groupBy("grant_month").agg(*totals, *peaks), batch)
 
         dated = drop_nulls(build.grant_rows(patents), "grant_date").select(POSITION, "grant_date")
-        return self._on_updates(dated, "months", add)
+        return [self._on_updates(dated, "months", add)]
 
     def read(self) -> DataFrame:
         """Rows, late rows and the longest delay per grant month so far."""

@@ -3,33 +3,47 @@
 import pytest
 
 from patentloom.cli import main
-from tests.support import rows_of, write_tsv_extracts
+from patentloom.schemas import EXTRACTS
+from tests.samples import SMALL_REGISTER
+from tests.support import rows_of, write_positioned, write_tsv_extracts
 
 
 @pytest.fixture
-def run(spark, tmp_path, capsys):
-    def command(name, *arguments):
-        main([name, *map(str, arguments), "--tables", str(tmp_path / "tables")])
+def run(spark, capsys):
+    """Run a command and return its output without spaces."""
+
+    def command(*arguments):
+        main([str(argument) for argument in arguments])
         return capsys.readouterr().out.replace(" ", "")
 
     return command
 
 
 def test_load_update_and_ask(spark, run, small_folder, tmp_path):
-    assert "|patent_links|13|" in run("load", small_folder, "--exports", tmp_path / "exports", "--keep-token", "NA")
-    assert "ShilongoNA1" in run("report", "--out", tmp_path / "reports")
+    tables = "--tables", tmp_path / "tables"
+    assert "|patent_links|13|" in run("load", small_folder, *tables, "--exports", tmp_path, "--keep-token", "NA")
+    assert "ShilongoNA1" in run("report", *tables, "--out", tmp_path / "reports")
 
     delivery = {"patents": [("P9", "Cog", "2023-05-02")], "inventors": [], "assignees": [("P9", "C1", *[None] * 5)]}
-    run("update", write_tsv_extracts(tmp_path / "delivery", delivery), "--history", small_folder)
-    assert "|1|2023|1|" in run("page", "trends", "--years", 2023, 2024)
+    run("update", write_tsv_extracts(tmp_path / "delivery", delivery), *tables, "--history", small_folder)
+    assert "|1|2023|1|" in run("page", "trends", *tables, "--years", 2023, 2024)
 
     (tmp_path / "script.sql").write_text("SELECT title FROM patents WHERE year = :year;")
-    assert "|Cog|" in run("sql", tmp_path / "script.sql", "--set", "year", 2023)
+    assert "|Cog|" in run("sql", tmp_path / "script.sql", *tables, "--set", "year", 2023)
 
-    run("query", "top_companies", "--out", tmp_path / "result")
+    run("query", "top_companies", tmp_path / "tables", "--out", tmp_path / "result")
     assert rows_of(spark.read.parquet(str(tmp_path / "result")))[0] == ("C1", "Acme", "US", "2", 3)
 
 
-def test_asking_before_loading_is_explained(run):
+def test_stream(run, small_folder, tmp_path):
+    (tmp_path / "patents").mkdir()
+    write_positioned(tmp_path / "patents" / "first.parquet", EXTRACTS["patents"].columns, SMALL_REGISTER["patents"])
+    command = "stream", "patent_load", "--inbox", tmp_path, "--out", tmp_path / "live"
+    with pytest.raises(SystemExit, match="static extract of applications"):
+        run(*command)
+    assert "|P1|Widget|2017-03-02|2019-01-08|2019|" in run(*command, "--static", small_folder)
+
+
+def test_asking_before_loading_is_explained(run, tmp_path):
     with pytest.raises(SystemExit, match="run the load first"):
-        run("page", "overview")
+        run("page", "overview", "--tables", tmp_path)

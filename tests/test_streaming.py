@@ -10,7 +10,6 @@ from patentloom import Extracts
 from patentloom.schemas import EXTRACTS
 from patentloom.streaming.citations import CitationCounts
 from patentloom.streaming.entities import CompanyTotals, LocationUpsert, PatentLinks
-from patentloom.streaming.feeds import read_feed, wait_for
 from patentloom.streaming.grants import LateGrants, PatentLoad, YearlyTrends
 from tests.samples import messy_extracts
 from tests.support import assert_same_rows, loaded_rows, rows_of, write_positioned
@@ -19,11 +18,10 @@ from tests.support import assert_same_rows, loaded_rows, rows_of, write_position
 class Feed:
     """Hands out the rows of a messy extract file by file."""
 
-    def __init__(self, spark, root, extract):
-        self.folder, self.extract = root / extract, extract
+    def __init__(self, inbox, extract):
+        self.folder, self.extract = inbox / extract, extract
         self.folder.mkdir()
         self.rows, self.sent = messy_extracts()[f"raw_{extract}"], 0
-        self.stream = read_feed(spark, str(self.folder), extract, files_per_batch=1)
 
     def send_up_to(self, fraction):
         end = int(len(self.rows) * fraction)
@@ -34,19 +32,18 @@ class Feed:
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def run(spark, tmp_path, messy_folder):
     """Run a job over whole feeds, with a crash just before the second batch is committed."""
 
-    def run_job(kind, extracts, *static):
-        feeds = [Feed(spark, tmp_path, extract) for extract in extracts]
+    def run_job(kind):
+        feeds = [Feed(tmp_path, extract) for extract in kind.feeds]
 
         def take_in(*fractions):
             for feed in feeds:
                 for fraction in fractions:
                     feed.send_up_to(fraction)
             job = kind(spark, str(tmp_path / "job"))
-            queries = job.start(*(feed.stream for feed in feeds), *static)
-            wait_for(*queries if isinstance(queries, tuple) else [queries])
+            job.run(str(tmp_path), Extracts.open(spark, messy_folder), files_per_batch=1)
             return job
 
         assert take_in(0.1, 0.6).read().count() > 0
@@ -58,14 +55,14 @@ def run(spark, tmp_path):
     return run_job
 
 
-def test_patent_load(spark, run, messy_folder):
-    job = run(PatentLoad, ["patents"], Extracts.open(spark, messy_folder).cleaned("applications"))
+def test_patent_load(run, messy_folder):
+    job = run(PatentLoad)
     assert_same_rows(rows_of(job.read()), loaded_rows(messy_folder, "FROM patents"))
 
 
 def test_yearly_trends(run, messy_folder):
     expected = loaded_rows(messy_folder, "SELECT year, total_patents FROM report_years")
-    assert_same_rows(rows_of(run(YearlyTrends, ["patents"]).read()), expected)
+    assert_same_rows(rows_of(run(YearlyTrends).read()), expected)
 
 
 def test_late_grants(run, messy_folder):
@@ -76,23 +73,23 @@ def test_late_grants(run, messy_folder):
         newest = max(newest, day)
         delays[day.replace(day=1)].append((newest - day).days)
     expected = [(month, len(days), sum(delay > 28 for delay in days), max(days)) for month, days in delays.items()]
-    assert_same_rows(rows_of(run(LateGrants, ["patents"]).read()), expected)
+    assert_same_rows(rows_of(run(LateGrants).read()), expected)
 
 
 def test_location_upsert(run, messy_folder):
     versions = "SELECT location_id, count(*) FROM location_rows GROUP BY 1"
     expected = loaded_rows(messy_folder, f"FROM locations JOIN ({versions}) USING (location_id)")
-    assert_same_rows(rows_of(run(LocationUpsert, ["locations"]).read()), expected)
+    assert_same_rows(rows_of(run(LocationUpsert).read()), expected)
 
 
-def test_company_totals(spark, run, messy_folder):
-    job = run(CompanyTotals, ["assignees"], Extracts.open(spark, messy_folder).cleaned("inventors"))
+def test_company_totals(run, messy_folder):
+    job = run(CompanyTotals)
     expected = loaded_rows(messy_folder, "SELECT company_id, company, total_patents FROM ranked_companies")
     assert_same_rows(rows_of(job.read()), expected)
 
 
 def test_patent_links(run, messy_folder):
-    job = run(PatentLinks, ["inventors", "assignees"])
+    job = run(PatentLinks)
     assert_same_rows(rows_of(job.read()), loaded_rows(messy_folder, "FROM patent_links"))
 
 
@@ -101,6 +98,6 @@ def test_citation_counts(run, messy_folder):
     for citing, cited, _ in citations:
         citers[cited].append(citing)
     expected = [(cited, len(ids), len(set(ids) - {None, cited})) for cited, ids in citers.items() if cited is not None]
-    job = run(CitationCounts, ["citations"])
+    job = run(CitationCounts)
     assert_same_rows(rows_of(job.read()), expected)
     assert_same_rows(rows_of(job.read_citations()), citations)
