@@ -5,52 +5,73 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.totals import count_by
 from patentloom.scratch import Snapshot
 from patentloom.session import shuffle_partitions
 
+# Steps of an iteration that share one job, after which its lineage is cut by a write.
+STEPS_PER_WRITE = 5
+
 # Fewer edges than this are not worth a task of their own.
-MIN_PARTITION_EDGES = 100_000
+MIN_PARTITION_EDGES = 25_000
 
 # Salts land on partitions by hash, so a hub is cut finer than a partition to come out even.
 SALTS_PER_SHARE = 8
 
 
 class Adjacency:
-    """Directed edges (``node``, ``target``), cached and partitioned by ``node``; a context manager.
+    """A directed graph whose edges are cached, partitioned and sorted by their start; a context manager.
+
+    A step, ``follow(state).groupBy("node")``, leaves the state partitioned like the edges, so a
+    chain of steps shuffles only the messages. A hub, a node with more edges than a partition's
+    fair share, is salted over many partitions. The cache is backed by written tables, so a lost
+    executor costs only a re-read.
 
-    Each step of an iteration then shuffles the nodes to the edges and not the reverse. A hub, a
-    node with more edges than a partition's fair share, is salted over many partitions. The
-    cache is backed by a written table, so a lost executor costs only a re-read.
+    ``edges`` is (``node``, ``target``). ``nodes`` is (``node``, ``degree``) for both ends, and stays
+    readable after the context is left.
     """
 
-    def __init__(self, edges: DataFrame, node: str, target: str, min_partition_edges: int = MIN_PARTITION_EDGES):
-        self._stored = Snapshot(edges.select(F.col(node).alias("node"), F.col(target).alias("target")))
-        self.edges = self._stored.rows
-        partitions = min(shuffle_partitions(edges.sparkSession), self._stored.count // min_partition_edges + 1)
-        fair_share = self._stored.count / partitions
-        # There are fewer hubs than partitions, since each has more than an equal share of the edges.
-        hubs = count_by(self.edges, "node", name="degree").where(F.col("degree") > fair_share).collect()
-        self._salts = {hub.node: math.ceil(SALTS_PER_SHARE * hub.degree / fair_share) for hub in hubs}
+    def __init__(self, edges: DataFrame, start: str, end: str, min_partition_edges: int = MIN_PARTITION_EDGES):
+        self.edges = Snapshot(edges.select(start, end).toDF("node", "target"))
+        ends = self.edges.rows.selectExpr("stack(2, node, 1L, target, 0L) AS (node, degree)")
+        self.nodes = Snapshot(
+            ends.groupBy("node").agg(F.sum("degree").alias("degree")),
+            highest_degree=F.zeroifnull(F.max("degree")),
+            dead_ends=F.expr("count_if(degree = 0)"),
+        )
+        partitions = min(shuffle_partitions(edges.sparkSession), self.edges.count // min_partition_edges + 1)
+        self._salts = self._hub_salts(fair_share=self.edges.count / partitions)
         self._keys = ["node", "salt"] if self._salts else ["node"]
-        salted = self.edges.withColumn("salt", F.pmod(F.hash("target"), self._salt_count())) if hubs else self.edges
-        self._cached = salted.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys).persist()
+
+        loops = self.nodes.rows.selectExpr("node", "node AS target", "true AS stays")
+        routes = self.edges.rows.selectExpr("*", "false AS stays").union(loops)
+        if self._salts:
+            routes = routes.withColumn("salt", F.pmod(F.hash("target"), self._salt_count()))
+        self._routes = routes.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys).persist()
+        self._routes.count()
 
     def __enter__(self) -> "Adjacency":
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._cached.unpersist()
-        self._stored.discard()
+        self._routes.unpersist()
+        self.edges.discard()
 
-    def follow(self, nodes: DataFrame) -> DataFrame:
-        """Send the columns of ``nodes`` along their edges; in the result ``node`` is the receiving end.
+    def follow(self, state: DataFrame) -> DataFrame:
+        """Send each row of ``state``, one per ``node``, along the node's edges and also to itself.
 
-        ``nodes`` has one row per ``node``.
+        In the result ``node`` is the receiver, and ``stays`` marks the row that it sent to itself.
         """
         if self._salts:
-            nodes = nodes.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
-        return self._cached.join(nodes, self._keys).drop(*self._keys).withColumnRenamed("target", "node")
+            state = state.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+        sent = self._routes.join(state.hint("merge"), self._keys)
+        return sent.drop(*self._keys).withColumnRenamed("target", "node")
+
+    def _hub_salts(self, fair_share: float) -> dict[object, int]:
+        if self.nodes.aggregates["highest_degree"] <= fair_share:
+            return {}
+        # There are fewer hubs than partitions, since each has more than an equal share of the edges.
+        hubs = self.nodes.rows.where(F.col("degree") > fair_share).collect()
+        return {hub.node: math.ceil(SALTS_PER_SHARE * hub.degree / fair_share) for hub in hubs}
 
     def _salt_count(self) -> Column:
         salts = F.create_map(*(F.lit(value) for entry in self._salts.items() for value in entry))

@@ -38,9 +38,7 @@ def team_communities(members: DataFrame, team: str, node: str, min_gain: float =
             break
         labels, gain = relabel(labels, "label", merges.rows), merges.aggregates["gain"]
         if gain >= min_gain:
-            merged = Snapshot(_sum_ties(relabel(relabel(ties.rows, "a", merges.rows), "b", merges.rows)))
-            ties.discard()
-            ties = merged
+            ties = ties.replaced_by(_sum_ties(relabel(relabel(ties.rows, "a", merges.rows), "b", merges.rows)))
     return name_groups(materialize(labels))
 
 

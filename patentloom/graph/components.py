@@ -32,9 +32,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, remainder_edges: in
         merged_into = materialize(_lowest_neighbours(graph.rows, seed=len(contractions)))
         contractions.append(merged_into)
         ends = relabel(relabel(graph.rows, "a", merged_into), "b", merged_into).where("a <> b")
-        smaller = Snapshot(ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        graph.discard()
-        graph = smaller
+        graph = graph.replaced_by(ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     if graph.count:
         contractions.append(merge_remainder(graph.rows))
 

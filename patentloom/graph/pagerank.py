@@ -1,38 +1,57 @@
-"""PageRank by power iteration."""
+"""PageRank as a weighted sum of walks.
 
-from pyspark.sql import Column, DataFrame
+Power iteration needs a grand total in every step, the score of the dead ends, and so a job per
+step. But a step is linear: it moves the scores along the edges and adds the same amount to all
+nodes. If ``walk_j`` is a score of 1 on every node moved j times, the scores after any number of
+steps are a weighted sum of the walks. The walks need no total and are computed several to a job;
+their weights follow afterwards from one number per walk.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.graph.adjacency import Adjacency
+from patentloom.graph.adjacency import STEPS_PER_WRITE, Adjacency
+from patentloom.operators.joins import union_all
 from patentloom.scratch import Snapshot
 
 
-def pagerank(edges: DataFrame, source: str, target: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def pagerank(edges: DataFrame, start: str, end: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """(``node``, ``score``) for both ends of the distinct ``edges``, after exactly ``iterations`` steps.
 
-    Scores start equal and always sum to 1: what nodes without outgoing edges hold is spread over
-    all nodes. That amount is measured while a step is written, so a step is a single job.
+    Scores start equal and always sum to 1: what the dead ends hold is spread over all nodes.
     """
+    with Adjacency(edges, start, end) as graph:
+        walks = graph.nodes.rows.withColumn("walk_0", F.lit(1.0))
+        tables, at_dead_ends = {range(1): walks}, [graph.nodes.aggregates["dead_ends"]]
+        for first in range(1, iterations + 1, STEPS_PER_WRITE):
+            lengths = range(first, iterations + 1)[:STEPS_PER_WRITE]
+            written = _longer_walks(graph, walks, lengths)
+            walks = tables[lengths] = written.rows
+            at_dead_ends += [written.aggregates[f"walk_{length}"] for length in lengths]
+
+    weights = _walk_weights(at_dead_ends, max(graph.nodes.count, 1), damping)
+    parts = union_all(
+        table.select("node", sum(F.col(f"walk_{length}") * weights[length] for length in lengths).alias("score"))
+        for lengths, table in tables.items()
+    )
+    return parts.groupBy("node").agg(F.sum("score").alias("score"))
+
+
+def _longer_walks(graph: Adjacency, walks: DataFrame, lengths: range) -> Snapshot:
+    """The walks of the given ``lengths`` from the one before them, and how much of each is at dead ends."""
+    kept = ["degree"]
+    for length in lengths:
+        moved = f"sum(IF(stays, 0, walk_{length - 1} / degree)) AS walk_{length}"
+        own = (f"max(IF(stays, {name}, NULL)) AS {name}" for name in kept)
+        walks = graph.follow(walks).groupBy("node").agg(*map(F.expr, own), F.expr(moved))
+        kept.append(f"walk_{length}")
+    return Snapshot(walks, **{name: F.expr(f"zeroifnull(sum(IF(degree = 0, {name}, 0)))") for name in kept[1:]})
+
 
-    def step(nodes: DataFrame, score: Column) -> Snapshot:
-        stranded = F.sum(F.when(F.col("degree") == 0, F.col("score")).otherwise(0.0))
-        return Snapshot(nodes.select("node", "degree", score.alias("score")), stranded=stranded)
-
-    with Adjacency(edges, source, target) as graph:
-        ends = graph.edges.selectExpr("stack(2, node, 1L, target, 0L) AS (node, degree)")
-        # Scores are kept at a mean of 1 and are scaled down at the end.
-        state = step(ends.groupBy("node").agg(F.sum("degree").alias("degree")), F.lit(1.0))
-        node_count = state.count
-        for _ in range(iterations if node_count else 0):
-            sent = graph.follow(state.rows.where("degree > 0").selectExpr("node", "score / degree AS inflow"))
-            received = (
-                state.rows.selectExpr("node", "degree", "0D AS inflow")
-                .unionByName(sent, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("degree").alias("degree"), F.sum("inflow").alias("inflow"))
-            )
-            everyone = 1 - damping + damping * state.aggregates["stranded"] / node_count
-            following = step(received, F.col("inflow") * damping + everyone)
-            state.discard()
-            state = following
-    return state.rows.select("node", (F.col("score") / max(node_count, 1)).alias("score"))
+def _walk_weights(at_dead_ends: list[float], nodes: int, damping: float) -> list[float]:
+    """Power iteration on the weights: each step makes every walk one longer and starts a new one."""
+    weights = [1 / nodes]
+    for _ in at_dead_ends[1:]:
+        stranded = sum(weight * amount for weight, amount in zip(weights, at_dead_ends))
+        weights = [(1 - damping + damping * stranded) / nodes, *(damping * weight for weight in weights)]
+    return weights

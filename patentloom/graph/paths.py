@@ -1,67 +1,59 @@
 """Shortest and longest chains. Neither has a depth limit: both run until nothing changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.graph.adjacency import Adjacency
+from patentloom.graph.adjacency import STEPS_PER_WRITE, Adjacency
 from patentloom.graph.remainder import MAX_REMAINDER_EDGES, deepen_remainder
 from patentloom.operators.joins import skew_join, union_all
 from patentloom.scratch import Snapshot
 
-# Steps of the longest-chain search that share one job and one write.
-STEPS_PER_WRITE = 4
+# A graph that is still open after this many steps may have a long, thin tail.
+TAIL_DEPTH = 20
 
 
 def nearest_sources(sources: DataFrame, edges: DataFrame, start: str, end: str) -> DataFrame:
-    """Breadth-first search from the distinct ids in the one column of ``sources``.
+    """Breadth-first search from the distinct ids in the one column of ``sources``, which is read twice.
 
-    Gives (``node``, ``hops``, ``source``) for all that edges from ``start`` to ``end`` reach.
-    Among the sources that are equally near, the smallest is named.
+    Gives (``node``, ``hops``, ``source``) for the sources and all that edges from ``start`` to ``end``
+    reach. Among the sources that are equally near, the smallest is named.
     """
-
-    def write(reached: DataFrame) -> Snapshot:
-        return Snapshot(reached, farthest=F.max("hops"))
-
+    origins = sources.toDF("node").selectExpr("node", "0 AS hops", "node AS source", "true AS changed")
+    nearest = F.expr("min((hops + IF(stays, 0, 1) AS hops, source, NOT stays AS changed))")
     with Adjacency(edges, start, end) as graph:
-        state, hops = write(sources.toDF("node").selectExpr("node", "0 AS hops", "node AS source")), 0
-        while state.aggregates["farthest"] == hops:
-            offers = graph.follow(state.rows.where(F.col("hops") == hops)).withColumn("hops", F.lit(hops + 1))
-            best = state.rows.unionByName(offers).groupBy("node").agg(F.min(F.struct("hops", "source")).alias("best"))
-            following = write(best.select("node", "best.*"))
-            state.discard()
-            state, hops = following, hops + 1
-    return state.rows
+        state = Snapshot(origins, changed=F.count("*"))
+        while state.aggregates["changed"]:
+            state = _propagate(graph, state, *(nearest[name].alias(name) for name in ("hops", "source", "changed")))
+    # A source without any edge is not in the graph.
+    return origins.unionByName(state.rows.where("hops > 0")).drop("changed")
 
 
 def longest_chains(edges: DataFrame, start: str, end: str, remainder_edges: int = MAX_REMAINDER_EDGES) -> DataFrame:
-    """(``node``, ``depth``): the edges on the longest chain that ends at each node which has one.
+    """(``node``, ``depth``): the edges on the longest chain that ends at each node of the graph.
 
     The nodes of depth k + 1 or more are the successors of those of depth k or more, a set that
     shrinks with every step. A cycle, on which it would not, is an error.
     """
-
-    def deepest(levels: list[DataFrame]) -> DataFrame:
-        return union_all(levels).groupBy("node").agg(F.max("depth").alias("depth"))
-
-    def write(levels: list[DataFrame], depth: int) -> Snapshot:
-        return Snapshot(deepest(levels), open=F.count_if(F.col("depth") == depth))
-
+    deepest = F.expr("max(depth + IF(stays, 0, 1)) AS depth"), F.expr("any(NOT stays) AS changed")
     with Adjacency(edges, start, end) as graph:
-        depth = 1
-        state = write([graph.edges.selectExpr("target AS node", "1 AS depth")], depth)
-        while still_open := state.aggregates["open"]:
-            levels, frontier = [state.rows], state.rows.where(F.col("depth") == depth).select("node")
-            if depth > 1 and still_open <= remainder_edges:
-                remainder = Snapshot(skew_join(graph.edges, frontier, "node", "left_semi"))
+        state = Snapshot(graph.nodes.rows.selectExpr("node", "0 AS depth", "true AS changed"), changed=F.count("*"))
+        depth = 0
+        while still_open := state.aggregates["changed"]:
+            if depth >= TAIL_DEPTH and still_open <= remainder_edges:
+                remainder = Snapshot(skew_join(graph.edges.rows, state.rows.where("changed"), "node", "left_semi"))
                 if remainder.count <= remainder_edges:
-                    return deepest([state.rows, deepen_remainder(remainder.rows, depth)])
+                    both = union_all([state.rows, deepen_remainder(remainder.rows, depth)])
+                    return both.groupBy("node").agg(F.max("depth").alias("depth"))
                 remainder.discard()
-            for _ in range(STEPS_PER_WRITE):
-                frontier, depth = graph.follow(frontier).distinct(), depth + 1
-                levels.append(frontier.withColumn("depth", F.lit(depth)))
-            following = write(levels, depth)
-            if following.aggregates["open"] == still_open:
+            state, depth = _propagate(graph, state, *deepest), depth + STEPS_PER_WRITE
+            if state.aggregates["changed"] == still_open:
                 raise ValueError("the edges hold a cycle, so there is no longest chain")
-            state.discard()
-            state = following
-    return state.rows
+    return state.rows.drop("changed")
+
+
+def _propagate(graph: Adjacency, state: Snapshot, *update: Column) -> Snapshot:
+    """A few steps in which the nodes that just ``changed`` pass their state on, and all nodes ``update`` theirs."""
+    rows = state.rows
+    for _ in range(STEPS_PER_WRITE):
+        rows = graph.follow(rows).where("stays OR changed").groupBy("node").agg(*update)
+    return state.replaced_by(rows, changed=F.count_if("changed"))

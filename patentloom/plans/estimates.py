@@ -1,5 +1,7 @@
 """Quick estimates from mergeable sketches, whose size is fixed however large a group is."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ SKETCH_BITS = 14
 # Quantile positions are off by at most 1 / QUANTILE_ACCURACY of a group's size.
 QUANTILE_ACCURACY = 1000
 
+# So many average buckets make up one heavy share, and a bucket is hardly ever heavy by chance.
+BUCKETS_PER_HEAVY_SHARE = 16
+
 
 def approx_country_counts(register: Register) -> DataFrame:
     """Estimated distinct patents and inventors for every inventor country."""
@@ -64,20 +69,17 @@ def approx_grant_lag_quantiles(register: Register) -> DataFrame:
 def approx_heavily_cited(register: Register, min_share: float = 0.001) -> DataFrame:
     """The patents named on at least ``min_share`` of all citation rows that name one.
 
-    A Misra-Gries summary finds at most 2 / ``min_share`` candidates and misses none; a second scan
-    counts only those. Neither scan shuffles more than that many rows per task.
+    A one-row count-min sketch finds the hash buckets that are heavy enough to hold such a patent,
+    of which there are at most 1 / ``min_share``. A second scan counts only the ids in those
+    buckets, so the answer is exact although hardly any id is shuffled.
     """
-    cited = drop_nulls(register.citations, "citation_patent_id").select("citation_patent_id")
-    summary = cited.freqItems(["citation_patent_id"], min_share / 2).toDF("ids")
-    candidates = summary.select(F.explode("ids").alias("citation_patent_id")).withColumn("is_candidate", F.lit(True))
-    # All other ids fall into one null group, which completes the total.
-    counts = (
-        cited.join(F.broadcast(candidates), "citation_patent_id", "left")
-        .groupBy(F.expr("IF(is_candidate, citation_patent_id, NULL)").alias("citation_patent_id"))
-        .agg(F.count("*").alias("approx_rows"))
-    )
-    is_heavy = F.col("approx_rows") / F.sum("approx_rows").over(Window.partitionBy()) >= min_share
-    return drop_nulls(counts.withColumn("is_heavy", is_heavy).where("is_heavy"), "citation_patent_id").drop("is_heavy")
+    bucket = F.pmod(F.hash("citation_patent_id"), F.lit(math.ceil(BUCKETS_PER_HEAVY_SHARE / min_share)))
+    cited = drop_nulls(register.citations, "citation_patent_id").withColumn("bucket", bucket)
+    total = F.sum("in_bucket").over(Window.partitionBy())
+    sketch = count_by(cited, "bucket", name="in_bucket").withColumn("total", total)
+    heavy_buckets = F.broadcast(sketch.where(F.col("in_bucket") / F.col("total") >= min_share))
+    counts = count_by(cited.join(heavy_buckets, "bucket"), "citation_patent_id", "total", name="approx_rows")
+    return counts.where(F.col("approx_rows") / F.col("total") >= min_share).drop("total")
 
 
 def _sketch(name: str) -> Column:

@@ -82,6 +82,12 @@ class Snapshot:
         self.aggregates = observation.get
         self.count: int = self.aggregates["count"]
 
+    def replaced_by(self, rows: DataFrame, **aggregates: Column) -> "Snapshot":
+        """Write the next state of an iteration, and then discard this one."""
+        following = Snapshot(rows, **aggregates)
+        self.discard()
+        return following
+
     def discard(self) -> None:
         """Remove the files that this snapshot wrote, once a later step has superseded it."""
         _remove_own(self.rows.sparkSession, self._folder)

@@ -52,7 +52,8 @@ def test_a_hub_is_salted_and_still_reaches_each_target_once(spark, configure):
     edges = [("hub", f"n{number}") for number in range(300)] + [(f"n{number}", "hub") for number in range(100)]
     with Adjacency(literal_table(spark, edges, "s string, t string"), "s", "t", min_partition_edges=10) as graph:
         sent = graph.follow(literal_table(spark, [("hub", 1), ("n1", 2), ("absent", 3)], "node string, gift int"))
-        assert_same_rows(rows_of(sent), [(f"n{number}", 1) for number in range(300)] + [("hub", 2)])
+        from_hub = [(f"n{number}", False, 1) for number in range(300)]
+        assert_same_rows(rows_of(sent), [*from_hub, ("hub", True, 1), ("hub", False, 2), ("n1", True, 2)])
         assert sent.where("gift = 1").selectExpr("spark_partition_id()").distinct().count() > 2
 
 
@@ -148,7 +149,7 @@ def test_generations_of_a_chosen_company(spark, small_folder):
 @pytest.mark.parametrize(("length", "remainder_edges"), [(25, 0), (3000, 10_000)])
 def test_the_longest_chain_ignores_shortcuts(spark, length, remainder_edges):
     edges = spark.range(length).selectExpr("id AS s", "explode(array(id + 1, -1)) AS t")
-    expected = [(node, node) for node in range(1, length + 1)] + [(-1, length)]
+    expected = [(node, node) for node in range(length + 1)] + [(-1, length)]
     assert_same_rows(rows_of(longest_chains(edges, "s", "t", remainder_edges)), expected)
 
 
