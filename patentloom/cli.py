@@ -13,7 +13,6 @@ from patentloom.functions.text import MISSING_TOKENS
 from patentloom.jobs import dashboard, deliveries, load, report, scripts
 from patentloom.queries import analyses, tables, workflows
 from patentloom.register import StoredRegister
-from patentloom.scratch import release_scratch
 from patentloom.session import build_session
 from patentloom.sources.extracts import Extracts
 from patentloom.sources.store import TableStore
@@ -35,15 +34,13 @@ STREAM_JOBS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one subcommand, and clear the scratch tables that it made."""
+    """Run one subcommand; a fault in its input ends the program with a message instead of a traceback."""
     arguments = build_parser().parse_args(argv)
     spark = build_session()
     try:
         arguments.run(spark, arguments)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         raise SystemExit(f"patentloom: {error}") from error
-    finally:
-        release_scratch(spark)
 
 
 def named_queries() -> dict[str, Query]:

@@ -44,8 +44,11 @@ def run_load(
 def store_tables(extracts: Extracts, folder: str, names: Collection[str] = tuple(STORED)) -> TableStore:
     """Build the named tables and replace them in ``folder``, side by side."""
     register, store = BuiltRegister(extracts), TableStore(extracts.spark, folder)
-    tables = {name: register.table(name) for name in names}
-    run_together(store.spark, (partial(store.replace, name, rows) for name, rows in tables.items()))
+
+    def build_and_store(name: str) -> None:
+        store.replace(name, register.table(name))
+
+    run_together(store.spark, (partial(build_and_store, name) for name in names))
     return store
 
 

@@ -28,7 +28,8 @@ def company_segments(register: Register, segments: int = 12, seed: int = 0) -> D
     vocabulary = Snapshot(classed.select("mainclass_id").distinct().withColumn("index", index))
     counts = count_by(classed, "company_id", "mainclass_id", name="patents")
     profiles = unit_vectors(skew_join(counts, vocabulary.rows, "mainclass_id"), "company_id", "index", "patents")
-    distances = _distances_to_means(_cluster(materialize(profiles), vocabulary.count, segments, seed))
+    assigned = _cluster(materialize(profiles), vocabulary.count, segments, seed)
+    distances = _distances_to_means(materialize(assigned))
     return count_distinct_by(classed, "company_id", classed_patents="patent_id").join(distances, "company_id")
 
 
@@ -46,7 +47,7 @@ def _cluster(profiles: DataFrame, dimensions: int, segments: int, seed: int) ->
     parsed = F.from_json(F.to_json(F.struct(sparse.alias("features"))), StructType().add("features", VectorUDT()))
     points = profiles.withColumn("features", parsed["features"])
     model = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-3).fit(points)
-    return materialize(model.transform(points).drop("features"))
+    return model.transform(points).drop("features")
 
 
 def _distances_to_means(assigned: DataFrame) -> DataFrame:

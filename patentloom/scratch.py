@@ -34,11 +34,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own part of the shared folder."""
+    """An unused path inside this application's own part of the shared folder, which goes when it exits."""
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _run_folders:
-            _run_folders[application] = f"{shared_folder(spark).rstrip('/')}/patentloom-{uuid.uuid4().hex}"
+            _run_folders[application] = _make_run_folder(spark)
         folder = f"{_run_folders[application]}/{label}-{uuid.uuid4().hex}"
     if (made := _made_in_scope.get()) is not None:
         made.append((spark, folder))
@@ -59,7 +59,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this application made. Call it once all results are consumed."""
+    """Remove this application's scratch folder early. Results that are not yet consumed go with it."""
     with _lock:
         folder = _run_folders.pop(spark.sparkContext.applicationId, None)
     if folder:
@@ -93,6 +93,14 @@ class Snapshot:
         _remove_own(self.rows.sparkSession, self._folder)
 
 
+def _make_run_folder(spark: SparkSession) -> str:
+    folder = f"{shared_folder(spark).rstrip('/')}/patentloom-{uuid.uuid4().hex}"
+    file_system, path = resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

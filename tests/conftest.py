@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from patentloom import build_session
-from patentloom.scratch import release_scratch
 from tests.samples import SMALL_REGISTER, messy_extracts
 from tests.support import write_parquet_extracts, write_tsv_extracts
 
@@ -15,13 +14,14 @@ from tests.support import write_parquet_extracts, write_tsv_extracts
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A plan that holds a Cartesian product fails its test.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    release_scratch(session)
+    return session
 
 
 @pytest.fixture

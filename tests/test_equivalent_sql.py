@@ -4,8 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from patentloom import Extracts
 from patentloom.cli import named_queries
 from patentloom.equivalent_sql import equivalent_statements
+from patentloom.jobs.load import store_tables
+from patentloom.queries import analyses
 from tests.support import assert_matches_statement
 
 QUERIES = named_queries()
@@ -24,6 +27,11 @@ ROWS_WITHOUT_INPUT = {
 NOT_COUNTS = {"dashboard_pages": {"position", "total_inventors"}, "raw_column_profile": {"max_length"}}
 
 
+@pytest.fixture(scope="module")
+def stored_folder(spark, messy_folder, tmp_path_factory):
+    return store_tables(Extracts.open(spark, messy_folder), str(tmp_path_factory.mktemp("tables"))).root
+
+
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The future result of each selected case. Queries this small mostly wait, so they run side by side."""
@@ -48,6 +56,13 @@ def test_query_equals_its_statement(request, results, name, data):
     assert_matches_statement(list(types), rows, request.getfixturevalue(f"{data}_folder"), STATEMENTS[name])
 
 
+@pytest.mark.parametrize("data", ["stored"])
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if hasattr(analyses, name)])
+def test_stored_tables_give_the_same_analysis_as_their_extracts(results, messy_folder, name, data):
+    types, rows = results[name, data].result()
+    assert_matches_statement(list(types), rows, messy_folder, STATEMENTS[name])
+
+
 @pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_extracts_give_no_rows_or_zero_counts(results, name, data):

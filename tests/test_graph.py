@@ -4,12 +4,14 @@ import itertools
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from patentloom import open_register
 from patentloom.graph.adjacency import Adjacency
 from patentloom.graph.communities import team_communities
 from patentloom.graph.components import connected_components
-from patentloom.graph.paths import longest_chains
+from patentloom.graph.pagerank import pagerank
+from patentloom.graph.paths import longest_chains, nearest_sources
 from patentloom.plans import citation_network
 from patentloom.queries import analyses
 from patentloom.session import literal_table
@@ -134,6 +136,17 @@ def test_pagerank(spark, folder):
     assert_same_rows(rows_of(analyses.citation_pagerank(spark, folder)), scores.items())
 
 
+def test_pagerank_of_a_star_whose_hub_is_salted(spark):
+    leaves = 60_000
+    scores = pagerank(spark.range(leaves).selectExpr("-1L AS s", "id AS t"), "s", "t", iterations=7)
+    hub = 1 / (leaves + 1)
+    for _ in range(7):
+        hub = (0.15 + 0.85 * (1 - hub)) / (leaves + 1)
+    leaf = (1 - hub) / leaves
+    summary = scores.groupBy(F.col("node") < 0).agg(F.count("*"), F.min("score"), F.max("score"))
+    assert_same_rows(rows_of(summary), [(True, 1, hub, hub), (False, leaves, leaf, leaf)])
+
+
 def test_generations_start_from_the_leading_company(spark, folder):
     leading = "SELECT patent_id FROM patent_owners JOIN ranked_companies USING (company_id) WHERE position = 1"
     expected = breadth_first([row[0] for row in loaded_rows(folder, leading)], loaded_rows(folder, "FROM edges"))
@@ -141,6 +154,12 @@ def test_generations_start_from_the_leading_company(spark, folder):
     assert_same_rows(rows_of(analyses.citation_generations(spark, folder)), expected)
 
 
+def test_a_search_goes_all_the_way_along_a_ring_and_keeps_a_lone_source(spark):
+    ring = spark.range(12).selectExpr("id AS s", "(id + 1) % 12 AS t")
+    reached = nearest_sources(spark.range(0, 100, 99), ring, "s", "t")
+    assert_same_rows(rows_of(reached), [(node, node, 0) for node in range(12)] + [(99, 0, 99)])
+
+
 def test_generations_of_a_chosen_company(spark, small_folder):
     descendants = citation_network.citation_generations(open_register(spark, small_folder), "C2")
     assert_same_rows(rows_of(descendants), [("P1", 0, "P1"), ("P2", 1, "P1"), ("P9", 1, "P1")])

@@ -8,7 +8,7 @@ import pytest
 
 from patentloom import BuiltRegister, Extracts, StoredRegister, TableStore
 from patentloom.functions.text import MISSING_TOKENS
-from patentloom.jobs import deliveries, load
+from patentloom.jobs import deliveries, derived, load
 from patentloom.plans.audits import audit_constraints
 from patentloom.queries import workflows
 from patentloom.schemas import EXTRACTS, STORED, TABLES, text_schema
@@ -132,6 +132,14 @@ def test_a_delivery_of_other_extracts_is_refused(spark, history_and_delivery, tm
         deliveries.apply_delivery(TableStore(spark, str(tmp_path)), history, history)
 
 
+def test_the_quarantine_keeps_the_raw_cells(spark, small_folder, tmp_path):
+    quarantine = derived.quarantine_rejected_rows(Extracts.open(spark, small_folder), str(tmp_path))
+    assert rows_of(quarantine.where("source = 'raw_patents'").orderBy("file_pos").select("reason", "cells")) == [
+        ("duplicate_id", {"patent_id": "P1", "patent_title": "Duplicate", "patent_date": "2001-01-02"}),
+        ("missing_id", {"patent_id": "", "patent_title": "No key", "patent_date": "2020-01-07"}),
+    ]
+
+
 def test_a_keyed_table_survives_replays_and_compacts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "FULL_BATCH_INTERVAL", 3)
     table = batches.KeyedTable(spark, str(tmp_path), text_schema("key", "value"), "key")

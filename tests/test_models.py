@@ -25,7 +25,7 @@ def unit_profiles(folder):
     return matrix.div(np.linalg.norm(matrix, axis=1), axis=0)
 
 
-def test_rivals_are_the_truly_nearest_companies(spark, folder):
+def test_rivals_among_few_companies_are_the_truly_nearest(spark, folder):
     profiles = unit_profiles(folder)
     cosines = profiles @ profiles.T - 2 * np.eye(len(profiles))
     found = defaultdict(list)
@@ -37,6 +37,16 @@ def test_rivals_are_the_truly_nearest_companies(spark, folder):
         assert found[company] == pytest.approx(similarities[similarities > 0].nlargest(5).tolist())
 
 
+def test_rivals_are_nearly_all_found_among_more_companies_than_one_window_holds(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    profiles = unit_profiles(folder)
+    cosines = profiles.values @ profiles.values.T - 2 * np.eye(len(profiles))
+    best_five = np.sort(cosines, axis=1)[:, -5:]
+    rivals = analyses.similar_company_portfolios(spark, folder).toPandas()
+    fifth_best = pd.Series(best_five[:, 0], profiles.index)[rivals.company_id].values
+    assert (rivals.similarity >= fifth_best - 1e-9).sum() >= 0.99 * (best_five > 0).sum()
+
+
 def test_segments_are_tight_and_stable(spark, folder):
     profiles = unit_profiles(folder)
     result = analyses.company_segments(spark, folder).toPandas().set_index("company_id")
