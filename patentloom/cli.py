@@ -121,6 +121,8 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Apply a later delivery of patents, inventors and assignees to the stored tables."""
     folders = [*arguments.history, arguments.delivery]
+    if len({folder.rstrip("/") for folder in folders}) < len(folders):
+        raise ValueError("a delivery is named twice, which would double its links")
     *history, delivery = (Extracts.open(spark, folder, _tokens(arguments)) for folder in folders)
     deliveries.apply_delivery(TableStore(spark, arguments.tables), reduce(Extracts.followed_by, history), delivery)
 

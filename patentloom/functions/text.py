@@ -78,6 +78,11 @@ def words(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(ascii_lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
+def digest(text: Column) -> Column:
+    """128 bits of a text's SHA-256, to group long texts by without shuffling them."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def _unless_missing(cell: str, tokens: Sequence[str], value: str) -> Column:
     # As SQL text, the expression reaches the JVM in one call instead of one per token and column.
     return F.expr(f"IF({cell} IN ({', '.join(map(_sql_string, tokens))}), NULL, {value})" if tokens else value)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions.numbers import fixed_point
-from patentloom.operators.joins import skew_join
+from patentloom.operators.joins import skew_join, union_all
 from patentloom.operators.pairs import pairs_within
 from patentloom.operators.ranking import top_per_group
 from patentloom.operators.totals import count_by
 from patentloom.register import Register
 from patentloom.scratch import materialize
+from patentloom.session import shuffle_partitions
 
 POPULARITY_WEIGHT = 0.3
 
@@ -36,24 +37,28 @@ def company_class_suggestions(register: Register, cutoff_year: int = 2015, n: in
 
 def suggest_classes(classed: DataFrame, n: int) -> DataFrame:
     """Each company's ``n`` best classes that only others hold, from distinct (company, patent, class) rows."""
-    holdings = materialize(count_by(classed, "company_id", "mainclass_id", name="patents"))
-    portfolios = holdings.groupBy("company_id").agg(F.count("*").alias("held"), F.sum("patents").alias("total"))
-    popularity = _popularity(holdings)
-
-    pulled = skew_join(holdings, _class_steps(classed), "mainclass_id").select(
-        "company_id", F.col("neighbour").alias("mainclass_id"), (F.col("patents") * fixed_point("chance")).alias("pull")
+    counts = materialize(count_by(classed, "company_id", "mainclass_id", name="patents"))
+    popularity = _popularity(counts)
+    # A company has at most one row per class. The rows are spread out because each becomes many.
+    portfolio = Window.partitionBy("company_id")
+    holdings = counts.repartition(shuffle_partitions(classed.sparkSession), "company_id").withColumn(
+        "share", F.col("patents") / F.sum("patents").over(portfolio)
+    )
+    pulled = skew_join(holdings, _class_steps(classed), "mainclass_id").selectExpr(
+        "company_id", "neighbour AS mainclass_id", "share * chance AS pull"
     )
     # Without any pull, a class can only be among the best n if it is among the n + held most popular.
-    slots = portfolios.select("company_id", F.explode(F.sequence(F.lit(1), F.col("held") + n)).alias("rank"))
-    popular = skew_join(slots, popularity, "rank").select("company_id", "mainclass_id", F.lit(0).alias("pull"))
+    ranks = F.explode(F.sequence(F.lit(1), F.col("held") + n))
+    slots = count_by(counts, "company_id", name="held").withColumn("rank", ranks)
+    popular = skew_join(slots, popularity, "rank").select("company_id", "mainclass_id")
     candidates = (
-        pulled.unionByName(popular)
+        union_all([pulled, popular, counts])
         .groupBy("company_id", "mainclass_id")
-        .agg(F.sum("pull").alias("pull"))
-        .join(holdings, ["company_id", "mainclass_id"], "left_anti")
+        .agg(F.zeroifnull(F.sum(fixed_point("pull"))).alias("pull"), F.count("patents").alias("held"))
+        .where("held = 0")
     )
-    score = F.col("pull") / F.col("total") + fixed_point("popularity") * POPULARITY_WEIGHT
-    scored = skew_join(candidates, popularity, "mainclass_id").join(portfolios, "company_id").withColumn("score", score)
+    score = F.col("pull") + fixed_point("popularity") * POPULARITY_WEIGHT
+    scored = skew_join(candidates, popularity, "mainclass_id").withColumn("score", score)
     best = top_per_group(scored, "company_id", "score", "mainclass_id", n)
     return best.select("company_id", "position", "mainclass_id")
 
@@ -71,9 +76,10 @@ def _popularity(holdings: DataFrame) -> DataFrame:
 
 
 def _class_steps(classed: DataFrame) -> DataFrame:
+    """The ``chance`` that another class on a patent of ``mainclass_id`` is ``neighbour``."""
     pairs = pairs_within(classed.select("patent_id", "mainclass_id").distinct(), "patent_id", "mainclass_id")
     meetings = count_by(pairs, "a", "b", name="meetings").selectExpr(
         "stack(2, a, b, b, a) AS (mainclass_id, neighbour)", "meetings"
     )
     chance = F.col("meetings") / (F.sum("meetings").over(Window.partitionBy("mainclass_id")) + SMOOTHING)
-    return meetings.withColumn("chance", chance).where(F.col("chance") >= MIN_STEP_CHANCE)
+    return materialize(meetings.withColumn("chance", chance).where(F.col("chance") >= MIN_STEP_CHANCE))

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.functions.text import digest
 from patentloom.operators.joins import skew_join, union_all
 from patentloom.operators.ranking import top_per_group
 from patentloom.scratch import Snapshot, materialize
@@ -33,10 +34,10 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int, passes: int = 6, wi
     """Up to ``k`` rows (``position``, ``neighbour``, ``similarity``) for each key of ``unit_vectors``.
 
     Similarities are exact and positive; only the choice of neighbours is approximate. Recall grows
-    with ``passes``, the features a vector is filed under, and with ``window``. Equal vectors are
-    searched once, so a large group of copies costs no more than a single vector.
+    with ``passes``, the features a vector is filed under, and with ``window``. Equal vectors have
+    one ``shape`` and are searched once, so a large group of copies costs no more than one vector.
     """
-    keyed = materialize(vectors.withColumn("shape", F.unhex(F.sha2(F.to_json("vector"), 224))))
+    keyed = materialize(vectors.withColumn("shape", digest(F.to_json("vector"))))
     # k + 1 keys per shape can fill any list, even after a key has removed itself from it.
     delegates = Snapshot(top_per_group(keyed.withColumn("tied", F.lit(0)), "shape", "tied", key, k + 1))
     shapes = delegates.rows.where("position = 1").select("shape", "vector")
@@ -55,7 +56,7 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int, passes: int = 6, wi
     near_shapes = found.unionByName(itself).groupBy("shape", "other").agg(F.max("similarity").alias("similarity"))
     keys_of_other = delegates.rows.select(F.col("shape").alias("other"), F.col(key).alias("neighbour"))
     offers = skew_join(near_shapes, keys_of_other, "other")
-    best_first = F.sort_array(F.collect_list(F.struct("similarity", "neighbour")), False)
+    best_first = F.sort_array(F.collect_list(F.struct("similarity", "neighbour")), asc=False)
     shortlists = offers.groupBy("shape").agg(F.slice(best_first, 1, k + 1).alias("shortlist"))
 
     others = F.slice(F.filter("shortlist", lambda offer: offer["neighbour"] != F.col(key)), 1, k)

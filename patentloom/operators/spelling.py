@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.functions.text import digest
 from patentloom.graph.components import star_edges
 from patentloom.scratch import materialize
+from patentloom.session import shuffle_partitions
 
 
 def one_edit_edges(rows: DataFrame, key: str, text: str, within: str) -> DataFrame:
@@ -17,11 +19,12 @@ def one_edit_edges(rows: DataFrame, key: str, text: str, within: str) -> DataFra
     """
     value, at, gap = F.col(text), F.col("_at"), F.col("_gap")
     cuts = (
-        rows.withColumn("_gap", F.explode(F.array(F.lit(0), F.lit(1))))
+        rows.repartition(shuffle_partitions(rows.sparkSession), key)
+        .withColumn("_gap", F.explode(F.array(F.lit(0), F.lit(1))))
         .where(F.length(value) >= gap)
         .withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(value) - gap)))
     )
-    # A digest keeps the shuffle linear in the length of a text.
+    # With the lengths in front, no two cuts are spelt alike, whatever characters they hold.
     scope = F.col(within).cast("string")
     cut = F.concat_ws(":", F.length(scope), scope, at, F.left(value, at), F.substr(value, at + gap + 1))
-    return star_edges(materialize(cuts.select(key, F.unhex(F.sha2(cut, 224)).alias("cut"))), "cut", key)
+    return star_edges(materialize(cuts.select(key, digest(cut).alias("cut"))), "cut", key)

@@ -13,18 +13,18 @@ from patentloom.register import Register
 
 def yearly_trends(register: Register, years: YearRange = REPORT_YEARS) -> DataFrame:
     """Patents per grant year, ascending. Years without a patent are absent."""
-    return count_by(register.grant_years(years), "year", name="total_patents").orderBy("year")
+    return _grants_per_year(register, years).orderBy("year")
 
 
 def yearly_change(register: Register, years: YearRange = REPORT_YEARS) -> DataFrame:
     """``yearly_trends`` with the change from the nearest earlier year in the result."""
     change = change_from_previous("total_patents", "year")
-    return yearly_trends(register, years).withColumn("yoy_change", change).orderBy("year")
+    return _grants_per_year(register, years).withColumn("yoy_change", change).orderBy("year")
 
 
 def yearly_scaled(register: Register, years: YearRange = REPORT_YEARS, width: int = 30) -> DataFrame:
     """``yearly_trends`` with the length of each year's histogram bar; the peak year's is ``width``."""
-    series = yearly_trends(register, years).withColumn("peak", F.max("total_patents").over(Window.partitionBy()))
+    series = _grants_per_year(register, years).withColumn("peak", F.max("total_patents").over(Window.partitionBy()))
     return series.selectExpr("year", "total_patents", f"{width:d} * total_patents div peak AS bar_len").orderBy("year")
 
 
@@ -59,3 +59,8 @@ def entrants_by_year(register: Register) -> DataFrame:
         .agg(F.count("*").alias("active"), F.expr("count_if(year = first_year) AS entrants"))
     )
     return counts.withColumn("entrant_pct", percent("entrants", "active"))
+
+
+def _grants_per_year(register: Register, years: YearRange) -> DataFrame:
+    """At most one row per year of the range, so windows over all of it are small."""
+    return count_by(register.grant_years(years), "year", name="total_patents")

@@ -57,7 +57,7 @@ class SummaryTable(AppendTable):
 class KeyedTable(AppendTable):
     """A table in which a batch replaces all earlier rows of the keys it holds.
 
-    ``base`` is what the table held before its first batch.
+    A table that already has rows is given them as ``base``, which stands in for batch 0.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str, base: DataFrame | None = None):
@@ -67,7 +67,7 @@ class KeyedTable(AppendTable):
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Upsert ``rows`` as the given batch."""
-        if batch % FULL_BATCH_INTERVAL or (batch == 0 and self._base is None):
+        if batch == 0 or batch % FULL_BATCH_INTERVAL:
             super().write(rows, batch)
             return
         with scratch_scope():
@@ -77,9 +77,12 @@ class KeyedTable(AppendTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         batches = self.batches(before)
-        full = [batch for batch in batches if batch % FULL_BATCH_INTERVAL == 0][-1:]
-        base = self._scan(full).drop("batch") if full or self._base is None else self._base
-        later = [batch for batch in batches if not full or batch > full[0]]
+        last_full = max((batch for batch in batches if batch % FULL_BATCH_INTERVAL == 0), default=0)
+        if last_full == 0 and self._base is not None:
+            base = self._base
+        else:
+            base = self._scan([batch for batch in batches if batch == last_full]).drop("batch")
+        later = [batch for batch in batches if batch > last_full]
         if not later:
             return base
         changes = self._scan(later)

@@ -44,6 +44,11 @@ def test_stream(run, small_folder, tmp_path):
     assert "|P1|Widget|2017-03-02|2019-01-08|2019|" in run(*command, "--static", small_folder)
 
 
+def test_a_delivery_cannot_be_its_own_history(run, small_folder, tmp_path):
+    with pytest.raises(SystemExit, match="named twice"):
+        run("update", small_folder, "--tables", tmp_path, "--history", f"{small_folder}/")
+
+
 def test_asking_before_loading_is_explained(run, tmp_path):
     with pytest.raises(SystemExit, match="run the load first"):
         run("page", "overview", "--tables", tmp_path)
