@@ -15,71 +15,25 @@ def audit_constraints(register: Register) -> DataFrame:
 
     The load enforces none of them. Foreign keys count rows, and a null id is valid.
     """
-    links = register.patent_links
-    nameless = F.count_if(F.col("name").isNull())
-    return union_all(
-        [
-            _key_checks(
-                count_by(register.grants, "patent_id", name="copies"),
-                "patents_pk",
-                links_patent_fk=links,
-                classifications_patent_fk=register.classifications,
-                citations_patent_fk=register.citations,
-            ),
-            _key_checks(
-                register.inventor_names.groupBy("inventor_id").agg(
-                    F.count("*").alias("copies"), nameless.alias("inventors_name")
-                ),
-                "inventors_pk",
-                links_inventor_fk=links,
-            ),
-            _key_checks(
-                register.company_names.groupBy("company_id").agg(
-                    F.count("*").alias("copies"), nameless.alias("companies_name")
-                ),
-                "companies_pk",
-                links_company_fk=links,
-            ),
-        ]
-    )
-
-
-def _key_checks(parents: DataFrame, primary_check: str, **children: DataFrame) -> DataFrame:
-    """All checks on one key in one aggregation.
-
-    ``parents`` has the key, its number of ``copies``, and a column of violations per further check.
-    """
-    key, _, *row_checks = parents.columns
-    mentions = [count_by(drop_nulls(child, key), key, name=check) for check, child in children.items()]
-    per_key = union_all([parents, *mentions]).groupBy(key).sum().toDF(*parents.columns, *children)
-    surplus = F.col("copies") - F.col(key).isNotNull().cast("long")
-    violations = {
-        primary_check: surplus,
-        **{check: F.col(check) for check in row_checks},
-        **{check: F.when(F.col("copies").isNull(), F.col(check)) for check in children},
+    copies, nameless = F.count("*").alias("copies"), F.count_if(F.col("name").isNull())
+    parents = {
+        "patents_pk": register.grants.groupBy("patent_id").agg(copies),
+        "inventors_pk": register.inventor_names.groupBy("inventor_id").agg(copies, nameless.alias("inventors_name")),
+        "companies_pk": register.company_names.groupBy("company_id").agg(copies, nameless.alias("companies_name")),
     }
-    totals = per_key.agg(*(F.zeroifnull(F.sum(rows)).alias(check) for check, rows in violations.items()))
-    return totals.unpivot([], list(violations), "check_name", "violations")
+    foreign_keys = _foreign_keys(register)
+    return union_all(_key_checks(table, check, foreign_keys[table.columns[0]]) for check, table in parents.items())
 
 
 def orphan_ids(register: Register) -> DataFrame:
-    """The ids behind the audit's foreign-key violations, with their rows and whether they are merely padded."""
-    patents, links = register.grants.select("patent_id"), register.patent_links
-    foreign_keys = {
-        "links_patent_fk": (links, patents),
-        "links_inventor_fk": (links, register.inventor_ids),
-        "links_company_fk": (links, register.company_ids),
-        "classifications_patent_fk": (register.classifications, patents),
-        "citations_patent_fk": (register.citations, patents),
-    }
-
-    def orphans(check: str, child: DataFrame, parents: DataFrame) -> DataFrame:
-        (key,) = parents.columns
-        unmatched = exclude_seen(count_by(drop_nulls(child, key), key, name="row_count"), parents, key)
-        return unmatched.selectExpr(f"'{check}' AS check_name", f"{key} AS orphan_id", "row_count")
-
-    found = union_all(orphans(check, *tables) for check, tables in foreign_keys.items())
-    return found.withColumn("is_padded", clean("orphan_id", tokens=()) != F.col("orphan_id"))
+    """The ids behind the audit's foreign-key violations, with their rows and whether they are padded."""
+    parents = {"patent_id": register.grants, "inventor_id": register.inventor_ids, "company_id": register.company_ids}
+    orphans = union_all(
+        exclude_seen(uses, parents[key], key).selectExpr(f"'{check}' AS check_name", f"{key} AS orphan_id", "row_count")
+        for key, checks in _foreign_keys(register).items()
+        for check, uses in checks.items()
+    )
+    return orphans.withColumn("is_padded", clean("orphan_id", tokens=()) != F.col("orphan_id"))
 
 
 def yearly_coverage(register: Register) -> DataFrame:
@@ -105,3 +59,38 @@ def yearly_coverage(register: Register) -> DataFrame:
             *(F.count(name).alias(name) for name in evidence),
         )
     )
+
+
+def _foreign_keys(register: Register) -> dict[str, dict[str, DataFrame]]:
+    """By key and check, the ``row_count`` of each non-null id in the referring table."""
+
+    def per_patent(rows: DataFrame) -> DataFrame:
+        return count_by(drop_nulls(rows, "patent_id"), "patent_id", name="row_count")
+
+    return {
+        "patent_id": {
+            "links_patent_fk": register.links_per("patent_id"),
+            "classifications_patent_fk": per_patent(register.classifications),
+            "citations_patent_fk": per_patent(register.citations),
+        },
+        "inventor_id": {"links_inventor_fk": register.links_per("inventor_id")},
+        "company_id": {"links_company_fk": register.links_per("company_id")},
+    }
+
+
+def _key_checks(parents: DataFrame, primary_check: str, foreign_keys: dict[str, DataFrame]) -> DataFrame:
+    """All checks on one key in one aggregation.
+
+    ``parents`` has the key, its number of ``copies``, and a column of violations per further check.
+    """
+    key, _, *row_checks = parents.columns
+    uses = [rows.withColumnRenamed("row_count", check) for check, rows in foreign_keys.items()]
+    per_key = union_all([parents, *uses]).groupBy(key).sum().toDF(*parents.columns, *foreign_keys)
+    surplus = F.col("copies") - F.col(key).isNotNull().cast("long")
+    violations = {
+        primary_check: surplus,
+        **{check: F.col(check) for check in row_checks},
+        **{check: F.when(F.col("copies").isNull(), F.col(check)) for check in foreign_keys},
+    }
+    totals = per_key.agg(*(F.zeroifnull(F.sum(rows)).alias(check) for check, rows in violations.items()))
+    return totals.unpivot([], list(violations), "check_name", "violations")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from patentloom.operators.cleaning import drop_nulls
 from patentloom.operators.joins import skew_join
 from patentloom.register import Register
-from patentloom.scratch import Snapshot, materialize
+from patentloom.scratch import Snapshot
 
 # How many patents patent_details tries before it falls back to the complete join.
 NEWEST_PATENTS = 500
@@ -36,10 +36,10 @@ def patent_details(register: Register, n: int = 50) -> DataFrame:
     """The first ``n`` detail rows, newest grant year first and then by the three ids.
 
     If the patents that sort first already give ``n`` rows, no other patent can displace one, and
-    the large tables are only scanned. Otherwise the complete join decides.
+    patents and links are only scanned. Otherwise the complete join decides.
     """
     newest = drop_nulls(register.patents, "year").orderBy(F.desc("year"), "patent_id").limit(NEWEST_PATENTS)
-    their_links = materialize(register.patent_links.join(F.broadcast(newest), "patent_id"))
+    their_links = register.patent_links.join(F.broadcast(newest), "patent_id")
     shortcut = Snapshot(_with_names(their_links, register).select(*DETAIL_COLUMNS))
     rows = shortcut.rows if shortcut.count >= n else all_patent_details(register)
     ordered = rows.orderBy(F.desc("year"), "patent_id", "inventor_id", "company_id")

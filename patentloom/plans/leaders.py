@@ -15,18 +15,18 @@ from patentloom.operators.totals import count_by, count_distinct_by, one_row, ro
 from patentloom.register import Register
 from patentloom.scratch import materialize
 
-# Each headline total, and the narrowest relation with as many rows as the table it counts.
-HEADLINE_TOTALS: dict[str, Callable[[Register], DataFrame]] = {
-    "total_patents": lambda register: register.grants,
-    "total_inventors": lambda register: register.inventor_ids,
-    "total_companies": lambda register: register.company_ids,
-    "total_links": lambda register: register.patent_links,
+# Each headline total, as a scalar column over a register.
+HEADLINE_TOTALS: dict[str, Callable[[Register], Column]] = {
+    "total_patents": lambda register: row_count(register.grants),
+    "total_inventors": lambda register: row_count(register.inventor_ids),
+    "total_companies": lambda register: row_count(register.company_ids),
+    "total_links": lambda register: register.link_count,
 }
 
 
 def table_sizes(register: Register, *totals: str) -> list[Column]:
-    """The named ``HEADLINE_TOTALS`` as scalar columns."""
-    return [row_count(HEADLINE_TOTALS[name](register)).alias(name) for name in totals]
+    """The named ``HEADLINE_TOTALS``."""
+    return [HEADLINE_TOTALS[name](register).alias(name) for name in totals]
 
 
 def table_summary(register: Register) -> DataFrame:

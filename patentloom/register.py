@@ -3,12 +3,13 @@
 from abc import ABC, abstractmethod
 from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.dates import YearRange
 from patentloom.operators.cleaning import drop_nulls
 from patentloom.operators.joins import skew_join
+from patentloom.operators.totals import count_by, grand_total, row_count
 from patentloom.plans import build
 from patentloom.schemas import TABLES
 from patentloom.sources.extracts import Extracts
@@ -16,7 +17,7 @@ from patentloom.sources.store import TableStore
 
 
 class Register(ABC):
-    """What every analysis reads. Each attribute is a lazy DataFrame, set up when it is first used."""
+    """What every analysis reads. Each attribute is lazy, and is set up when it is first used."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -140,10 +141,19 @@ class Register(ABC):
         """The patents filed on or before their grant, with the wait as ``lag_days``."""
         return self.patents.withColumn("lag_days", F.datediff("grant_date", "filing_date")).where("lag_days >= 0")
 
+    @property
+    def link_count(self) -> Column:
+        """The number of bridge rows, as a scalar."""
+        return row_count(self.patent_links)
+
     def grant_years(self, years: YearRange | None = None) -> DataFrame:
         """(patent_id, year) of the dated patents, optionally within a range."""
         return self.grants.where(years.covers() if years else "year IS NOT NULL").select("patent_id", "year")
 
+    def links_per(self, key: str) -> DataFrame:
+        """The number of bridge rows, as ``row_count``, for each non-null value of one of its three ids."""
+        return count_by(drop_nulls(self.patent_links, key), key, name="row_count")
+
 
 class StoredRegister(Register):
     """The register as a load stored it."""
@@ -209,6 +219,21 @@ class BuiltRegister(Register):
         owners = build.owner_credits(self._cleaned("assignees"))
         return skew_join(owners, self.linked_patents, "patent_id", "left_semi")
 
+    @property
+    def link_count(self) -> Column:
+        return grand_total(self.links_per("patent_id"), F.zeroifnull(F.sum("row_count")))
+
+    def links_per(self, key: str) -> DataFrame:
+        # A patent's links are its inventor rows times its owners, so they are counted without being formed.
+        credits, owners = self.inventor_credits, build.owner_credits(self._cleaned("assignees"))
+        if key == "company_id":
+            links = skew_join(owners, count_by(credits, "patent_id", name="links"), "patent_id")
+        else:
+            copies = count_by(credits, *dict.fromkeys(["patent_id", key]), name="copies")
+            owned = skew_join(copies, count_by(owners, "patent_id", name="owners"), "patent_id", "left")
+            links = owned.selectExpr(key, "copies * coalesce(owners, 1) AS links")
+        return links.groupBy(key).agg(F.sum("links").alias("row_count"))
+
     @cached_property
     def _inventor_mentions(self) -> DataFrame:
         return build.inventor_mentions(self._cleaned("inventors"))

@@ -6,17 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from patentloom import BuiltRegister, Extracts, StoredRegister, TableStore
+from patentloom import BuiltRegister, Extracts, StoredRegister, TableStore, open_register
 from patentloom.functions.text import MISSING_TOKENS
 from patentloom.jobs import deliveries, derived, load
 from patentloom.plans.audits import audit_constraints
-from patentloom.queries import workflows
+from patentloom.queries import analyses, workflows
 from patentloom.schemas import EXTRACTS, STORED, TABLES, text_schema
 from patentloom.session import literal_table
 from patentloom.sources import batches
 from patentloom.sources.tsv import MissingColumnError
 from tests.samples import SMALL_REGISTER, messy_extracts
-from tests.support import assert_same_rows, loaded_rows, rows_of, write_tsv, write_tsv_extracts
+from tests.support import assert_same_rows, loaded_rows, rows_of, write_parquet_extracts, write_tsv, write_tsv_extracts
 
 
 def assert_store_equals(store, register):
@@ -102,6 +102,19 @@ def test_the_audit_measures_what_is_stored(spark, tmp_path):
     assert violated == {"inventors_pk": 2, "inventors_name": 2}
 
 
+def test_links_are_counted_without_forming_them(spark, tmp_path):
+    """This one patent has ten billion."""
+    ids = [str(number) for number in range(100_000)]
+    folder = write_parquet_extracts(
+        tmp_path,
+        raw_inventors=[("P", key, None, None, None) for key in ids],
+        raw_assignees=[("P", key, "Firm", None, None, None, None) for key in ids],
+    )
+    assert rows_of(analyses.table_summary(spark, folder)) == [(0, 0, 100_000, 10**10)]
+    violated = {check: count for check, count in rows_of(audit_constraints(open_register(spark, folder))) if count}
+    assert violated == {"links_patent_fk": 10**10, "links_inventor_fk": 10**10}
+
+
 def test_a_delivery_equals_a_rebuild_however_often_it_is_applied(history_and_delivery, tmp_path):
     history, delivery = history_and_delivery
     store = load.store_tables(history, str(tmp_path))
