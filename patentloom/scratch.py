@@ -7,15 +7,18 @@ size, so joins against it are broadcast only when it really is small.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.sources.files import resolve
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[str, str] = {}
 _lock = threading.Lock()
 _made_in_scope: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("made_in_scope", default=None)
@@ -58,6 +61,29 @@ def scratch_scope() -> Iterator[None]:
             _remove_own(spark, folder)
 
 
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make ``job`` materialize its result and then remove the scratch tables that led to it."""
+
+    @wraps(job)
+    def tidy_job(*args, **kwargs) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(materialize, job(*args, **kwargs))
+
+    return tidy_job
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove this application's scratch folder early. Results that are not yet consumed go with it."""
     with _lock:

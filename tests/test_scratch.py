@@ -30,6 +30,20 @@ def test_a_scope_removes_only_what_was_made_inside(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_job_can_keep_only_its_result(spark):
+    steps = []
+
+    @scratch.keeps_only_result
+    def job():
+        steps.append(scratch.materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    with scratch.scratch_scope():
+        result = job()
+        assert result.count() == 2 and not folder_of(steps[0]).exists()
+    assert not folder_of(result).exists()
+
+
 def test_releasing_leaves_the_shared_folder_itself(spark):
     table = folder_of(scratch.materialize(spark.range(1)))
     scratch.release_scratch(spark)
