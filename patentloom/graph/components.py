@@ -10,9 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.graph.remainder import MAX_REMAINDER_EDGES, merge_remainder
 from patentloom.operators.joins import skew_join
-from patentloom.scratch import Snapshot, materialize
+from patentloom.scratch import Snapshot, keeps_only_result, materialize
 
 
 def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
@@ -21,24 +20,29 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
     return skew_join(members, hubs, group).select(F.col(node).alias("a"), "b").where("a <> b")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, remainder_edges: int = MAX_REMAINDER_EDGES) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(``node``, ``group_id``, ``group_size``) for the distinct ids in the one column of ``nodes``.
 
     ``edges`` has columns ``a`` and ``b``, both among the nodes. A component is named after its
     smallest member, and a node without edges is a component by itself.
     """
+    alone = nodes.toDF("node").selectExpr("node", "node AS label")
+    return name_groups(materialize(relabel(alone, "label", component_labels(edges))))
+
+
+@keeps_only_result
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(``old``, ``new``): each end of the edges (``a``, ``b``), with the member that stands for its component."""
     graph, contractions = Snapshot(edges.select("a", "b")), []
-    while not contractions or graph.count > remainder_edges:
-        merged_into = materialize(_lowest_neighbours(graph.rows, seed=len(contractions)))
+    while graph.count:
+        merged_into = _contraction(graph.rows, seed=len(contractions))
         contractions.append(merged_into)
         ends = relabel(relabel(graph.rows, "a", merged_into), "b", merged_into).where("a <> b")
         graph = graph.replaced_by(ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    if graph.count:
-        contractions.append(merge_remainder(graph.rows))
-
+    if not contractions:
+        return graph.rows.toDF("old", "new")
     # Composed from the last and smallest mapping backwards, so these joins shrink geometrically too.
-    final = reduce(lambda later, earlier: relabel(earlier, "new", later), reversed(contractions))
-    return name_groups(materialize(relabel(nodes.toDF("node").selectExpr("node", "node AS label"), "label", final)))
+    return reduce(lambda later, earlier: relabel(earlier, "new", later), reversed(contractions))
 
 
 def relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
@@ -53,8 +57,12 @@ def name_groups(labels: DataFrame) -> DataFrame:
     return skew_join(labels, groups, "label").drop("label")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each node to whichever of itself and its neighbours comes first in a pseudo-random order."""
-    first = F.expr(f"IF(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b)")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("old"), first.alias("new"))
-    return offers.groupBy("old").agg(F.min_by("new", F.xxhash64("new", F.lit(seed))).alias("new"))
+def _contraction(edges: DataFrame, seed: int) -> DataFrame:
+    """Map each node to the lowest node around its lowest neighbour, in a pseudo-random order.
+
+    The second hop folds a star of any size in one pass, where a single hop would only halve it.
+    """
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (old, new)")
+    lowest = both_ways.groupBy("old").agg(F.expr(f"min_by(new, xxhash64(new, {seed})) AS new"))
+    or_itself = lowest.withColumn("new", F.expr(f"IF(xxhash64(old, {seed}) < xxhash64(new, {seed}), old, new)"))
+    return materialize(relabel(lowest, "new", or_itself))

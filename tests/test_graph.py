@@ -59,11 +59,10 @@ def test_a_hub_is_salted_and_still_reaches_each_target_once(spark, configure):
         assert sent.where("gift = 1").selectExpr("spark_partition_id()").distinct().count() > 2
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 500])
-def test_components_of_a_long_path_take_few_passes(spark, remainder_edges):
+def test_components_of_a_long_path_take_few_passes(spark):
     nodes = spark.range(3000)
     edges = spark.range(2998).where("id <> 999").selectExpr("id + 1 AS a", "id AS b")
-    sizes = connected_components(nodes, edges, remainder_edges).groupBy("group_id", "group_size").count()
+    sizes = connected_components(nodes, edges).groupBy("group_id", "group_size").count()
     assert_same_rows(rows_of(sizes), [(0, 1000, 1000), (1000, 1999, 1999), (2999, 1, 1)])
 
 
