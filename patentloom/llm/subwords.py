@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from patentloom.llm.batches import GOLDEN, ranges, split_words, starts_of, utf8_bytes
+from patentloom.llm.batches import GOLDEN, ranges, scramble, split_words, starts_of, utf8_bytes
 
 BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS
@@ -81,6 +81,12 @@ def _gram_buckets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     for length in range(1, GRAM_LENGTHS.stop):
         window = (window << np.uint64(8)) | padded[length - 1 : length - 1 + len(data)]
         if length in GRAM_LENGTHS:
-            buckets = ((window * GOLDEN) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
-            rows.append(np.where(bytes_left >= length, buckets, NO_GRAM))
+            rows.append(np.where(bytes_left >= length, _bucket(window), NO_GRAM))
+    # No n-gram starts at the last byte of a word, which leaves that place for the word as a whole.
+    placed_bytes = scramble(bytes_left.astype(np.uint64) << np.uint64(8) | data)
+    rows[0][offsets[1:] - 1] = _bucket(np.add.reduceat(placed_bytes, offsets[:-1]))
     return np.stack(rows)
+
+
+def _bucket(values: np.ndarray) -> np.ndarray:
+    return ((values * GOLDEN) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)

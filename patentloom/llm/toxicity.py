@@ -29,16 +29,24 @@ SHARD_BYTES = 8 << 20
 # Imagined documents, in the proportion of the classes, that are added to the counts of every n-gram.
 PRIOR_DOCUMENTS = 20
 
+# The scale of the most telling n-gram: about the words in a passage, so that one word can decide it.
+LARGEST_SCALE = 24
+
 
 @dataclass(frozen=True)
 class Training:
-    """At most ``examples_per_class`` labelled documents of each class are learned from, whole."""
+    """At most ``examples_per_class`` labelled documents of each class are learned from, whole.
+
+    ``label_noise`` is the chance that a harmless text is labelled toxic. It keeps the model from learning
+    such texts by heart.
+    """
 
     examples_per_class: int = 5000
-    dimensions: int = 8
-    epochs: int = 80
-    learning_rate: float = 0.1
+    dimensions: int = 4
+    epochs: int = 50
+    learning_rate: float = 0.2
     weight_decay: float = 1e-6
+    label_noise: float = 0.01
     seed: int = 0
 
 
@@ -53,7 +61,7 @@ class ToxicityModel:
         """The probability of the toxic class for the worst passage of each text."""
         passages = Passages(texts)
         worst = np.maximum.reduceat(passages.average(self.log_odds), passages.text_passages[:-1])
-        return np.exp(-np.logaddexp(0, -worst - self.bias))
+        return _sigmoid(worst + self.bias)
 
 
 def fit_toxicity_model(
@@ -124,7 +132,9 @@ def _train(passages: Passages, labels: np.ndarray, buckets: int, training: Train
         direction = output @ contrast
         margins = passages.average(scales * (embeddings @ direction))
         worst = np.maximum.reduceat(margins, firsts)
-        errors = (np.exp(-np.logaddexp(0, -worst - bias @ contrast)) - labels) / len(labels)
+        log_odds = worst + bias @ contrast
+        truly_toxic = labels * _sigmoid(log_odds - math.log(training.label_noise))
+        errors = (_sigmoid(log_odds) - truly_toxic) / len(labels)
         # Passages share the blame by softmax: evenly at first, and later nearly all on the worst one.
         blame = np.exp(margins - np.repeat(worst, counts))
         blame *= np.repeat(errors / np.add.reduceat(blame, firsts), counts)
@@ -146,7 +156,11 @@ def _evidence_scales(passages: Passages, labels: np.ndarray, buckets: int) -> np
     clean, toxic = counts / documents[:, None] + PRIOR_DOCUMENTS / len(labels)
     scales = np.log(toxic / clean) ** 2
     scales[NO_GRAM] = 0
-    return (scales / max(scales.max(), 1e-12)).astype(np.float32)
+    return (LARGEST_SCALE * scales / max(scales.max(), 1e-12)).astype(np.float32)
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 class _Adam:
