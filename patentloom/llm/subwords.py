@@ -13,6 +13,9 @@ BUCKETS = 1 << BUCKET_BITS
 GRAM_LENGTHS = range(3, 7)
 PASSAGE_WORDS = 24
 
+# A smaller bag is padded with zero vectors, so that one n-gram weighs no more in a very short text.
+SMALLEST_BAG = 8 * PASSAGE_WORDS
+
 # The bucket of an n-gram that would run past the end of its word. It takes no part in any bag.
 NO_GRAM = 0
 
@@ -39,7 +42,7 @@ class Passages:
         place = ranges(np.zeros_like(counts), counts)
         lengths = (np.repeat(sizes, counts) + place) // np.repeat(counts, counts)
         self._passage_of_word = np.repeat(np.arange(len(place), dtype=np.int32), lengths)
-        self._bag_sizes = np.maximum(self._totals((self.grams != NO_GRAM).sum(axis=0)), 1)
+        self._bag_sizes = np.maximum(self._totals((self.grams != NO_GRAM).sum(axis=0)), SMALLEST_BAG)
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """The mean over each passage's bag of a value per bucket, which must be 0 for ``NO_GRAM``."""
