@@ -1,59 +1,101 @@
-"""Shortest and longest chains. Neither has a depth limit: both run until nothing changes."""
+"""Shortest and longest chains. Neither has a depth limit.
+
+Both advance a frontier a few steps per job. Only the frontier is joined with the edges, the nodes
+that it has passed are written out and not touched again, and the edges shrink at every write.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.graph.adjacency import STEPS_PER_WRITE, Adjacency
-from patentloom.graph.remainder import MAX_REMAINDER_EDGES, deepen_remainder
+from patentloom.graph.adjacency import STEPS_PER_WRITE
 from patentloom.operators.joins import skew_join, union_all
-from patentloom.scratch import Snapshot
-
-# A graph that is still open after this many steps may have a long, thin tail.
-TAIL_DEPTH = 20
+from patentloom.scratch import Snapshot, keeps_only_result, materialize
 
 
+@keeps_only_result
 def nearest_sources(sources: DataFrame, edges: DataFrame, start: str, end: str) -> DataFrame:
-    """Breadth-first search from the distinct ids in the one column of ``sources``, which is read twice.
+    """Breadth-first search from the distinct ids in the one column of ``sources``.
 
     Gives (``node``, ``hops``, ``source``) for the sources and all that edges from ``start`` to ``end``
     reach. Among the sources that are equally near, the smallest is named.
     """
-    origins = sources.toDF("node").selectExpr("node", "0 AS hops", "node AS source", "true AS changed")
-    nearest = F.expr("min((hops + IF(stays, 0, 1) AS hops, source, NOT stays AS changed))")
-    with Adjacency(edges, start, end) as graph:
-        state = Snapshot(origins, changed=F.count("*"))
-        while state.aggregates["changed"]:
-            state = _propagate(graph, state, *(nearest[name].alias(name) for name in ("hops", "source", "changed")))
-    # A source without any edge is not in the graph.
-    return origins.unionByName(state.rows.where("hops > 0")).drop("changed")
+    origins = sources.toDF("node").selectExpr("node", "(0 AS hops, node AS source) AS value", "true AS is_frontier")
+    reached = [Snapshot(origins, frontier=F.count("*"))]
+    unexplored = edges.select(start, end).toDF("node", "target")
+    one_further = F.expr("(value.hops + 1 AS hops, value.source AS source)")
+    graph = None
+    while reached[-1].aggregates["frontier"]:
+        unexplored = skew_join(unexplored, reached[-1].rows.selectExpr("node AS target"), "target", "left_anti")
+        graph = graph.replaced_by(unexplored) if graph else Snapshot(unexplored)
+        unexplored = graph.rows
+        reached.append(_advance(reached[-1].rows, unexplored, one_further, F.min))
+    return _union(reached).select("node", "value.*")
 
 
-def longest_chains(edges: DataFrame, start: str, end: str, remainder_edges: int = MAX_REMAINDER_EDGES) -> DataFrame:
+@keeps_only_result
+def longest_chains(edges: DataFrame, start: str, end: str) -> DataFrame:
     """(``node``, ``depth``): the edges on the longest chain that ends at each node of the graph.
 
-    The nodes of depth k + 1 or more are the successors of those of depth k or more, a set that
-    shrinks with every step. A cycle, on which it would not, is an error.
+    Stretches without a junction are first folded into single, longer edges. The nodes at the end of
+    k + 1 edges are then the successors of those at the end of k, a frontier that shrinks with every
+    step. A cycle, on which it would not, is an error.
+    """
+    edges = materialize(edges.select(start, end).toDF("node", "target"))
+    stems = _stems(edges)
+    junctions = stems.where("length = 0")
+    into_junctions = skew_join(edges, junctions.selectExpr("node AS target"), "target", "left_semi")
+    graph = Snapshot(skew_join(into_junctions, stems, "node").selectExpr("root AS node", "target", "length + 1 AS length"))
+
+    reached = [Snapshot(junctions.selectExpr("node", "0 AS value", "true AS is_frontier"), frontier=F.count("*"))]
+    while graph.count:
+        reached.append(_advance(reached[-1].rows, graph.rows, F.col("value") + F.col("length"), F.max))
+        if reached[-1].aggregates["frontier"] == reached[-2].aggregates["frontier"]:
+            raise _cycle_error()
+        graph = graph.replaced_by(skew_join(graph.rows, reached[-1].rows.where("is_frontier"), "node", "left_semi"))
+    depths = _union(reached).groupBy(F.col("node").alias("root")).agg(F.max("value").alias("value"))
+    return skew_join(stems, depths, "root").selectExpr("node", "value + length AS depth")
+
+
+def _advance(reached: DataFrame, edges: DataFrame, offer: Column, best: Callable[..., Column]) -> Snapshot:
+    """The nodes that the frontier of ``reached`` passes in a few steps, each with the ``best`` value offered to it.
+
+    The new frontier is the nodes for which the ``best`` of those steps is the last.
     """
-    deepest = F.expr("max(depth + IF(stays, 0, 1)) AS depth"), F.expr("any(NOT stays) AS changed")
-    with Adjacency(edges, start, end) as graph:
-        state = Snapshot(graph.nodes.rows.selectExpr("node", "0 AS depth", "true AS changed"), changed=F.count("*"))
-        depth = 0
-        while still_open := state.aggregates["changed"]:
-            if depth >= TAIL_DEPTH and still_open <= remainder_edges:
-                remainder = Snapshot(skew_join(graph.edges.rows, state.rows.where("changed"), "node", "left_semi"))
-                if remainder.count <= remainder_edges:
-                    both = union_all([state.rows, deepen_remainder(remainder.rows, depth)])
-                    return both.groupBy("node").agg(F.max("depth").alias("depth"))
-                remainder.discard()
-            state, depth = _propagate(graph, state, *deepest), depth + STEPS_PER_WRITE
-            if state.aggregates["changed"] == still_open:
-                raise ValueError("the edges hold a cycle, so there is no longest chain")
-    return state.rows.drop("changed")
-
-
-def _propagate(graph: Adjacency, state: Snapshot, *update: Column) -> Snapshot:
-    """A few steps in which the nodes that just ``changed`` pass their state on, and all nodes ``update`` theirs."""
-    rows = state.rows
-    for _ in range(STEPS_PER_WRITE):
-        rows = graph.follow(rows).where("stays OR changed").groupBy("node").agg(*update)
-    return state.replaced_by(rows, changed=F.count_if("changed"))
+    frontier, passed = reached.where("is_frontier"), []
+    for step in range(1, STEPS_PER_WRITE + 1):
+        offers = skew_join(edges, frontier, "node")
+        frontier = offers.groupBy(F.col("target").alias("node")).agg(best(offer).alias("value"))
+        passed.append(frontier.withColumn("is_frontier", F.lit(step == STEPS_PER_WRITE)))
+    nodes = union_all(passed).groupBy("node").agg(*(best(name).alias(name) for name in ("value", "is_frontier")))
+    return Snapshot(nodes, frontier=F.count_if("is_frontier"))
+
+
+def _stems(edges: DataFrame) -> DataFrame:
+    """(``node``, ``root``, ``length``): the way back from each node to the first without exactly one predecessor.
+
+    Every pass doubles the distance that is looked back, so a stretch of n edges takes log n passes.
+    """
+    ends = edges.selectExpr("stack(2, target, node, node, NULL) AS (node, before)").groupBy("node")
+    stems = ends.agg(F.min("before").alias("before"), (F.count("before") == 1).alias("is_open")).selectExpr(
+        "node", "IF(is_open, before, node) AS root", "int(is_open) AS length", "is_open"
+    )
+    state = Snapshot(stems, open=F.count_if("is_open"))
+    while still_open := state.aggregates["open"]:
+        further = state.rows.toDF("root", "further_root", "further_length", "is_open")
+        doubled = skew_join(state.rows.drop("is_open"), further, "root").selectExpr(
+            "node", "further_root AS root", "length + further_length AS length", "is_open"
+        )
+        state = state.replaced_by(doubled, open=F.count_if("is_open"))
+        if state.aggregates["open"] == still_open:
+            raise _cycle_error()
+    return state.rows
+
+
+def _union(tables: list[Snapshot]) -> DataFrame:
+    return union_all(table.rows for table in tables)
+
+
+def _cycle_error() -> ValueError:
+    return ValueError("the edges hold a cycle, so there is no longest chain")

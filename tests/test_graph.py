@@ -164,13 +164,20 @@ def test_generations_of_a_chosen_company(spark, small_folder):
     assert_same_rows(rows_of(descendants), [("P1", 0, "P1"), ("P2", 1, "P1"), ("P9", 1, "P1")])
 
 
-@pytest.mark.parametrize(("length", "remainder_edges"), [(25, 0), (3000, 10_000)])
-def test_the_longest_chain_ignores_shortcuts(spark, length, remainder_edges):
+@pytest.mark.parametrize("length", [25, 3000])
+def test_the_longest_chain_ignores_shortcuts(spark, length):
     edges = spark.range(length).selectExpr("id AS s", "explode(array(id + 1, -1)) AS t")
     expected = [(node, node) for node in range(length + 1)] + [(-1, length)]
-    assert_same_rows(rows_of(longest_chains(edges, "s", "t", remainder_edges)), expected)
+    assert_same_rows(rows_of(longest_chains(edges, "s", "t")), expected)
 
 
-def test_a_cycle_has_no_longest_chain(spark):
+def test_the_longest_chain_where_every_node_is_a_junction(spark):
+    ladder = spark.range(30).selectExpr("id AS s", "explode(array(id + 1, id + 2)) AS t").where("t <= 30")
+    assert_same_rows(rows_of(longest_chains(ladder, "s", "t")), [(node, node) for node in range(31)])
+
+
+@pytest.mark.parametrize("strides", ["1", "1, 2"])
+def test_a_cycle_has_no_longest_chain(spark, strides):
+    edges = spark.range(3).selectExpr("id AS s", f"explode(array({strides})) AS stride")
     with pytest.raises(ValueError, match="cycle"):
-        longest_chains(spark.range(3).selectExpr("id AS s", "(id + 1) % 3 AS t"), "s", "t")
+        longest_chains(edges.selectExpr("s", "(s + stride) % 3 AS t"), "s", "t")
