@@ -1,9 +1,8 @@
 """Linking texts that are at most one edit apart, without comparing any two of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patentloom.functions.text import digest
 from patentloom.graph.components import star_edges
 from patentloom.scratch import materialize
 from patentloom.session import shuffle_partitions
@@ -16,15 +15,28 @@ def one_edit_edges(rows: DataFrame, key: str, text: str, within: str) -> DataFra
     deleting or replacing one code point. Each text is cut into a head and a tail around every gap
     of zero or one code points. Two texts match exactly when they have a cut in common, and a star
     over the rows that share a cut connects them just as all their pairs would.
+
+    A head is known by the XOR of 64-bit hashes of its code points with their places, and a tail
+    likewise with places counted from the end. Running XORs give all cuts in time linear in the length.
     """
-    value, at, gap = F.col(text), F.col("_at"), F.col("_gap")
-    cuts = (
-        rows.repartition(shuffle_partitions(rows.sparkSession), key)
-        .withColumn("_gap", F.explode(F.array(F.lit(0), F.lit(1))))
-        .where(F.length(value) >= gap)
-        .withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(value) - gap)))
+    letters = F.array_append(F.regexp_extract_all(text, F.lit("(?s)."), 0), "")
+    spelt = rows.repartition(shuffle_partitions(rows.sparkSession), key).select(
+        key,
+        F.xxhash64(within).alias("_scope"),
+        F.length(text).alias("_length"),
+        letters.alias("_letters"),
+    )
+    placed = spelt.select("*", F.posexplode("_letters").alias("_at", "_letter")).drop("_letters")
+    in_head = F.xxhash64("_scope", "_letter", "_at")
+    in_tail = F.xxhash64("_scope", "_letter", F.col("_at") - F.col("_length") - 1)
+    whole = Window.partitionBy(key)
+    so_far = whole.orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    around = placed.select(
+        key,
+        F.bit_xor(in_head).over(so_far).bitwiseXOR(in_head).alias("head"),
+        F.bit_xor(in_tail).over(whole).bitwiseXOR(F.bit_xor(in_tail).over(so_far)).alias("after"),
+        in_tail.alias("own"),
+        (F.col("_letter") != "").alias("is_letter"),
     )
-    # With the lengths in front, no two cuts are spelt alike, whatever characters they hold.
-    scope = F.col(within).cast("string")
-    cut = F.concat_ws(":", F.length(scope), scope, at, F.left(value, at), F.substr(value, at + gap + 1))
-    return star_edges(materialize(cuts.select(key, digest(cut).alias("cut"))), "cut", key)
+    cuts = around.selectExpr(key, "head", "explode(array(after ^ own, IF(is_letter, after, NULL))) AS tail")
+    return star_edges(materialize(cuts.where("tail IS NOT NULL").selectExpr(key, "(head, tail) AS cut")), "cut", key)
