@@ -1,18 +1,9 @@
-"""Metadata access through Hadoop's file system API, so any path that Spark can read works here too."""
-
-from typing import NamedTuple
+"""File access through Hadoop's file system API, so any path that Spark can read works here too."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-_OUTPUT_FILES = "{part-*,.*.crc,_SUCCESS,_temporary,_revisions}"
-
-
-class DataFile(NamedTuple):
-    """A file and its size in bytes."""
-
-    path: str
-    size: int
+_OUTPUT_FILES = "{part-*,.*.crc,_SUCCESS,_temporary,.spark-staging-*,bucket=*}"
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -33,27 +24,19 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
-def data_files(spark: SparkSession, path: str) -> list[DataFile]:
-    """The file at ``path``, or the files in that folder apart from markers and checksums."""
-    file_system, hadoop_path = resolve(spark, path)
-    if not file_system.exists(hadoop_path):
-        raise FileNotFoundError(path)
-    return [
-        DataFile(status.getPath().toString(), status.getLen())
-        for status in file_system.listStatus(hadoop_path)
-        if status.isFile() and not status.getPath().getName().startswith(("_", "."))
-    ]
-
-
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 text file without its line end; '' for an empty file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short ``text`` the whole content of one plain UTF-8 file."""
     file_system, hadoop_path = resolve(spark, path)
-    java_io = spark._jvm.java.io
-    reader = java_io.BufferedReader(java_io.InputStreamReader(file_system.open(hadoop_path), "UTF-8"))
+    if file_system.isDirectory(hadoop_path):
+        raise FileExistsError(f"{path} is a folder, so it is not replaced")
+    if file_system.getScheme() == "file":
+        # The checked local file system would leave a hidden checksum file beside each one.
+        file_system = file_system.getRawFileSystem()
+    stream = file_system.create(hadoop_path, True)
     try:
-        return reader.readLine() or ""
+        stream.write(text.encode())
     finally:
-        reader.close()
+        stream.close()
 
 
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:

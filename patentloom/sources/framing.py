@@ -1,117 +1,128 @@
 """Cutting tab-separated files into records when a quoted field may hold line breaks.
 
-Spark's ``multiLine`` CSV mode reads each file in one task. Here only small files are read that
-way. Large ones are read as lines, in parallel, and the few records that span lines are put
-together afterwards, also where they cross from one split into the next.
+Spark's ``multiLine`` CSV mode reads each file in one task. Here files of any size are read as lines,
+in parallel. A first scan reduces every split to one summary row. The summaries tell which lines
+belong to a record with line breaks, also where it crosses from one split into the next. Only those
+lines are grouped, however many a record has, and nothing else of the input is copied.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from patentloom.functions.records import closes_quote, opens_quote, reopens_quote, split_records
-from patentloom.operators.joins import union_all
-from patentloom.operators.running import OrderedRows
+from patentloom.operators.joins import skew_join
 from patentloom.schemas import POSITION
-from patentloom.scratch import materialize
-from patentloom.sources.files import DataFile
-
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-WHOLE_FILE_BYTES = 8 << 20
-
-# A quote that stays open for longer is taken for a stray one. Its lines remain separate records.
-MAX_RECORD_LINES = 100_000
-
-
-def read_records(
-    spark: SparkSession, files: Sequence[DataFile], header: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """``file_pos`` and ``record`` for everything below the ``header`` line that all ``files`` start with."""
-    small = [file.path for file in files if file.size <= whole_file_bytes]
-    large = [file.path for file in files if file.size > whole_file_bytes]
-    parts = [_whole_file_records(spark, small)] if small else []
-    if large:
-        parts.append(_split_file_records(spark, large, header))
-    return union_all(parts).select(
-        F.struct("file", "split", "line").alias(POSITION), F.rtrim("text", F.lit("\r")).alias("record")
-    )
+from patentloom.scratch import Snapshot, materialize
 
+_MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
 
-def _whole_file_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    records = F.posexplode(split_records(F.col("value"))).alias("line", "text")
-    return spark.read.text(paths, wholetext=True).select(*_file_and_split(), records).where("line > 0")
+# In place of a line number: the record that was open before is still open.
+_STILL_OPEN = -1
 
 
-def _split_file_records(spark: SparkSession, paths: list[str], header: str) -> DataFrame:
-    lines = spark.read.text(paths, lineSep="\n").select(
-        *_file_and_split(), F.monotonically_increasing_id().alias("line"), F.col("value").alias("text")
-    )
-    text = F.col("text")
-    is_header = text.isin([mark + header + end for mark in ("", BYTE_ORDER_MARK) for end in ("", "\r")])
-    open_lines, headers = lines.agg(F.count_if(opens_quote(text)), F.count_if(is_header)).first()
-    if open_lines == 0 and headers == len(paths):
-        return lines.where(~is_header)
-    return _stitch(_number_within_file(materialize(lines))).where("line > 0").withColumn("split", F.lit(0))
+class TextFiles:
+    """A file, or a folder of files, that has been scanned once.
 
+    ``splits`` has one row per split, with its ``file``, that file's ``header`` line, and the ``marks``:
+    those of its lines that can open or close a quote.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, **aggregates: Column):
+        # Unless it is fixed, this follows the number of executors, and two scans could split the files differently.
+        spark.conf.set(_MIN_PARTITIONS, spark.conf.get(_MIN_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+        self._lines = spark.read.text(path, lineSep="\n").selectExpr(
+            "_metadata.file_name AS file",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS id",
+            "value AS text",
+        )
+        opening = F.expr("count_if(exists(marks, mark -> mark.opens))")
+        self.splits = Snapshot(_summaries(self._lines), opening=opening, **aggregates)
+
+    def records(self, layout: Column) -> DataFrame:
+        """``file_pos``, ``record`` and ``layout``, an expression over the ``header``, for all below the headers."""
+        splits = self.splits.rows.select("file", "split", "first_id", "last_id", "shift", layout.alias("layout"))
+        line = F.when(F.col("id").between(F.col("first_id"), F.col("last_id")), F.col("id") + F.col("shift")).otherwise(
+            F.raise_error("the files, or the settings that split them, changed while they were being read")
+        )
+        lines = skew_join(self._lines, splits, ["split", "file"], "left").select("file", "layout", line.alias("line"), "text")
+        if self.splits.aggregates["opening"]:
+            lines = _stitch(lines, _spans(self.splits.rows))
+        return lines.where("line > 0").select(
+            F.struct("file", "line").alias(POSITION), F.rtrim("text", F.lit("\r")).alias("record"), "layout"
+        )
+
+
+def _summaries(lines: DataFrame) -> DataFrame:
+    """One row per split. Ids are consecutive within it, and adding its ``shift`` makes them line numbers from 0."""
+    text = F.col("text")
+    opens, closes = opens_quote(text), closes_quote(text)
+    mark = F.struct("id", opens.alias("opens"), closes.alias("closes"), reopens_quote(text).alias("reopens"))
+    splits = lines.groupBy("file", "split").agg(
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        F.min_by("text", "id").alias("header"),
+        F.sort_array(F.collect_list(F.when(opens | closes, mark))).alias("marks"),
+    )
+    in_file = Window.partitionBy("file").orderBy("split")
+    shift = F.expr("sum(last_id - first_id + 1)").over(in_file) - 1 - F.col("last_id")
+    return splits.withColumns({"shift": shift, "header": F.first("header").over(in_file)})
 
-def _file_and_split() -> tuple[Column, Column]:
-    return F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("split")
 
+def _spans(splits: DataFrame) -> DataFrame:
+    """The ``start`` and ``end`` line of each record that has several.
 
-def _number_within_file(lines: DataFrame) -> DataFrame:
-    """Replace ids that are consecutive only within a split by line numbers from 0."""
-    lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
-    shifts = (
-        lines.groupBy("file", "split")
-        .agg(F.min("line").alias("first"), F.count("*").alias("lines"))
-        .select("file", "split", (lines_before - F.col("first")).alias("shift"))
+    The state between two lines is the start of the open record, if any. Like each mark, a whole split
+    turns one state into another. So the state is first carried over the splits of a file, and then
+    over the marks within each split.
+    """
+    steps = f"""transform(filter(marks, mark -> mark.id + shift > 0), mark -> (
+        mark.id + shift AS line,
+        IF(mark.opens, mark.id + shift, NULL) AS if_closed,
+        CASE WHEN mark.closes THEN NULL WHEN mark.reopens THEN {_STILL_OPEN} ELSE mark.id + shift END AS if_open
+    ))"""
+
+    def state_after(entry: str) -> str:
+        step = f"CASE WHEN state IS NULL THEN step.if_closed WHEN step.if_open = {_STILL_OPEN} THEN state ELSE step.if_open END"
+        return f"aggregate(steps, bigint({entry}), (state, step) -> {step})"
+
+    stepped = splits.selectExpr("file", "split", f"{steps} AS steps")
+    wholes = stepped.selectExpr(
+        "file", "split", f"{state_after('NULL')} AS if_closed", f"{state_after(str(_STILL_OPEN))} AS if_open"
+    )
+    entries = _with_open_record(wholes, Window.partitionBy("file").orderBy("split"))
+    marks = stepped.select("file", "split", F.inline("steps")).union(
+        entries.selectExpr("file", "split", "0 AS line", "start AS if_closed", "start AS if_open")
     )
-    numbered = lines.join(materialize(shifts), ["file", "split"], "left")
-    return numbered.select("file", (F.col("line") + F.col("shift")).alias("line"), "text")
+    followed = _with_open_record(marks, Window.partitionBy("file", "split").orderBy("line"))
+    return followed.where("start IS NOT NULL AND if_open IS NULL").selectExpr("file", "start", "line AS end")
 
 
-def _stitch(lines: DataFrame) -> DataFrame:
-    """Join the lines of each multi-line record; all other lines pass through ungrouped."""
-    spanned = materialize(_spans(lines).select("file", "start", F.explode(F.sequence("start", "end")).alias("line")))
+def _with_open_record(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add ``start``, the state before each step, given the state after it ``if_closed`` and ``if_open`` before.
+
+    A step settles whether a record is open, leaves that as it is, or flips it, as a lone quote does.
+    So a record is open if it was last settled so and has been flipped an even number of times since.
+    """
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open = F.col("if_closed").isNotNull(), F.col("if_open").isNotNull()
+    flipped = steps.withColumn("flips", F.count_if(opens & ~stays_open).over(before))
+    settled = F.last(F.when(opens == stays_open, opens.cast("int") + F.col("flips")), ignorenulls=True).over(before)
+    known = flipped.withColumn("is_open", (F.zeroifnull(settled) + F.col("flips")) % 2 == 1)
+    latest_start = F.last(F.expr(f"nullif(IF(is_open, if_open, if_closed), {_STILL_OPEN})"), ignorenulls=True)
+    return known.withColumn("start", F.when(F.col("is_open"), latest_start.over(before)))
+
+
+def _stitch(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """Join the lines of each span; all other lines pass through ungrouped."""
+    spanned = materialize(spans.select("file", "start", F.explode(F.sequence("start", "end")).alias("line")))
     pieces = F.sort_array(F.collect_list(F.struct("line", "text")))
     joined = (
         lines.join(spanned, ["file", "line"])
-        .groupBy("file", "start")
+        .groupBy("file", "layout", "start")
         .agg(F.array_join(pieces["text"], "\n").alias("span"))
         # A span between two stray quotes is no valid record, and falls apart into its lines again.
-        .select("file", "start", F.posexplode(split_records(F.col("span"))).alias("offset", "text"))
-        .select("file", (F.col("start") + F.col("offset")).alias("line"), "text")
+        .select("file", "layout", "start", F.posexplode(split_records(F.col("span"))).alias("offset", "text"))
+        .selectExpr("file", "layout", "start + offset AS line", "text")
     )
     return lines.join(spanned, ["file", "line"], "left_anti").unionByName(joined)
-
-
-def _spans(lines: DataFrame) -> DataFrame:
-    """The ``start`` and ``end`` line of each record that has several.
-
-    Only lines that can open or close a quote matter. One that can do just one of the two settles
-    whether the next line starts inside quotes; one that can do both, such as a lone quote, flips
-    the answer. So the state before a line is the last settled state, flipped once per flip since.
-    """
-    text, is_first = F.col("text"), F.col("line") == 0
-    marks = lines.where(is_first | opens_quote(text) | closes_quote(text)).select(
-        "file",
-        "line",
-        (~is_first & opens_quote(text)).alias("opens"),
-        (is_first | closes_quote(text)).alias("closes"),
-        reopens_quote(text).alias("reopens"),
-    )
-    opens, closes = F.col("opens"), F.col("closes")
-    settles = F.struct("file", "line", (opens.cast("int") + F.col("flips")).alias("parity"))
-    inside = (F.col("settled.parity") + F.col("flips")) % 2 == 1
-    starts_record = opens & ~(inside & (closes | F.col("reopens")))
-    scanned = (
-        OrderedRows.of(materialize(marks), "file", "line")
-        .sum_before("flips", (opens & closes).cast("int"))
-        .max_before("settled", F.when(opens != closes, settles))
-        .max_before("opened", F.when(starts_record, F.struct("file", "line")))
-    )
-    spans = scanned.rows.where(inside & closes & ~is_first).select(
-        "file", F.col("opened.line").alias("start"), F.col("line").alias("end")
-    )
-    return spans.where(F.col("end") - F.col("start") < MAX_RECORD_LINES)

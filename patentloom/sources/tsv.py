@@ -1,23 +1,24 @@
 """A tolerant reader for ragged, partly quoted tab-separated files."""
 
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.records import is_blank, is_broken, split_fields, unquote
-from patentloom.operators.joins import union_all
 from patentloom.schemas import POSITION
-from patentloom.session import run_together
-from patentloom.sources.files import data_files, first_line
-from patentloom.sources.framing import BYTE_ORDER_MARK, WHOLE_FILE_BYTES, read_records
+from patentloom.sources.files import exists
+from patentloom.sources.framing import TextFiles
+
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 class MissingColumnError(ValueError):
     """A wanted column is not in the header."""
 
+    def __init__(self, source: str, missing: Sequence[str]):
+        super().__init__(f"{source} lacks the columns {', '.join(missing)}")
+
 
 def parse_records(
     records: DataFrame, header: Sequence[str], columns: Sequence[str], skip_broken: bool = False
@@ -26,45 +27,38 @@ def parse_records(
 
     Blank records give no row, short ones are filled with null, and surplus fields are ignored.
     """
-    _require(columns, header, "the header")
-    record = F.col("record")
-    unusable = is_blank(record) | is_broken(record) if skip_broken else is_blank(record)
-    fields = records.where(~unusable).select(POSITION, split_fields(record).alias("fields"))
-    cells = F.struct(*(unquote(F.get("fields", header.index(name))).alias(name) for name in columns))
-    # Filters are not pushed through a generator. Through a projection they would be, and would
-    # split the record again for every mention of a cell.
-    return fields.select(POSITION, F.inline(F.array(cells)))
+    if missing := [name for name in columns if name not in header]:
+        raise MissingColumnError("the header", missing)
+    return _parse(records, {name: header.index(name) for name in columns}, skip_broken)
 
 
-def read_tsv(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    skip_broken: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, columns: Sequence[str], skip_broken: bool = False) -> DataFrame:
     """Read a file, or a folder of files in name order, as ``parse_records`` reads records.
 
-    Every file has its own header, so their column order may differ. ``file_pos`` sorts the rows
-    in file order however the files are split.
+    Every file has its own header, so their column order may differ. ``file_pos`` is the file's name
+    and the number of the record's first line, however the files are split.
     """
-    files = data_files(spark, path)
-    if not files:
-        raise FileNotFoundError(f"{path} holds no data file")
-    by_header = defaultdict(list)
-    for file, line in zip(files, run_together(spark, (partial(first_line, spark, file.path) for file in files))):
-        by_header[line.removeprefix(BYTE_ORDER_MARK)].append(file)
-
-    parts = []
-    for line, group in by_header.items():
-        header = [name.strip('"') for name in line.split("\t")]
-        _require(columns, header, group[0].path)
-        records = read_records(spark, group, line, whole_file_bytes)
-        parts.append(parse_records(records, header, columns, skip_broken))
-    return union_all(parts)
-
-
-def _require(columns: Sequence[str], header: Sequence[str], source: str) -> None:
-    missing = [name for name in columns if name not in header]
-    if missing:
-        raise MissingColumnError(f"{source} lacks the columns {', '.join(missing)}")
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
+    header = F.split(F.btrim("header", F.lit(f"{BYTE_ORDER_MARK}\r")), "\t")
+    names, wanted = F.transform(header, lambda name: F.btrim(name, F.lit('"'))), F.lit(list(columns))
+    lacking = F.array_except(wanted, names)
+    files = TextFiles(spark, path, fault=F.min(F.when(F.size(lacking) > 0, F.array_join(F.array_prepend(lacking, F.col("file")), "\t"))))
+    if not files.splits.count:
+        raise MissingColumnError(path, columns)
+    if fault := files.splits.aggregates["fault"]:
+        file, *missing = fault.split("\t")
+        raise MissingColumnError(f"{path}: {file}", missing)
+
+    records = files.records(layout=F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int")))
+    return _parse(records, {name: F.get("layout", index) for index, name in enumerate(columns)}, skip_broken)
+
+
+def _parse(records: DataFrame, places: Mapping[str, Column | int], skip_broken: bool) -> DataFrame:
+    record = F.col("record")
+    unusable = is_blank(record) | is_broken(record) if skip_broken else is_blank(record)
+    fields = records.where(~unusable).withColumn("fields", split_fields(record))
+    cells = F.struct(*(unquote(F.get("fields", place)).alias(name) for name, place in places.items()))
+    # Filters are not pushed through a generator. Through a projection they would be, and would
+    # split the record again for every mention of a cell.
+    return fields.select(POSITION, F.inline(F.array(cells)))

@@ -4,23 +4,21 @@ import csv
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from patentloom.sources import framing
 from patentloom.sources.tsv import MissingColumnError, read_tsv
 from tests.samples import AWKWARD_TEXTS
-from tests.support import CLUSTER_LIKE, rows_of, write_tsv
+from tests.support import CLUSTER_LIKE, final_plan, rows_of, write_tsv
 
 
 @pytest.fixture(params=["whole", "split"])
 def read(request, spark, configure):
-    """Read the rows of a path in file order, as a small file or in splits of a few hundred bytes."""
-    options = {}
+    """Read the rows of a path in file order, as one split or in splits of a few hundred bytes."""
     if request.param == "split":
         configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0", **CLUSTER_LIKE})
-        options["whole_file_bytes"] = 0
 
     def run(path, columns=("a", "b"), **more):
-        return rows_of(read_tsv(spark, str(path), columns, **options, **more).orderBy("file_pos").drop("file_pos"))
+        return rows_of(read_tsv(spark, str(path), columns, **more).orderBy("file_pos").drop("file_pos"))
 
     return run
 
@@ -77,10 +75,25 @@ def test_files_of_a_folder_follow_by_name_each_with_its_own_header(read, tmp_pat
     assert read(tmp_path, skip_broken=True) == [("1", "w"), ("3", "y"), ('4"', "z")]
 
 
-def test_a_quote_that_stays_open_too_long_swallows_nothing(spark, file_with, monkeypatch):
-    monkeypatch.setattr(framing, "MAX_RECORD_LINES", 3)
-    path = file_with('a\tb\n1\t"stray\n2\tx\n3\tx\n4\t5"\n')
-    assert sorted(row.a for row in read_tsv(spark, str(path), "ab", whole_file_bytes=0).collect()) == list("1234")
+@pytest.mark.parametrize("split_bytes", ["20k", "128m"])
+def test_a_field_of_any_number_of_lines_is_one_record(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    rows = [("1", "x\ty\n" * 100_001), ("2", "last")]
+    assert sorted(rows_of(read_tsv(spark, write_tsv(tmp_path / "long.tsv", "ab", rows), "ab").drop("file_pos"))) == rows
+
+
+def test_plain_lines_are_neither_copied_nor_shuffled(spark, file_with):
+    path = file_with('a\tb\n1\t"two\nlines"\n' + "2\tplain\n" * 100)
+    rows = read_tsv(spark, str(path), "ab")
+    assert path.as_uri() in rows.inputFiles()
+    assert final_plan(rows).count("Exchange hashpartitioning") == 1
+
+
+def test_a_file_that_is_split_anew_between_scans_is_an_error(spark, configure, file_with):
+    rows = read_tsv(spark, str(file_with("a\tb\n" + "1\t2\n" * 200)), "ab")
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    with pytest.raises(SparkRuntimeException, match="changed while"):
+        rows.collect()
 
 
 def test_missing_columns_and_files_are_errors(spark, file_with, tmp_path):
