@@ -1,10 +1,11 @@
 """Predicting the wait from filing to grant.
 
-The model is a median polish: the median wait of the filing period, plus the median remainder of
-the lead class. Medians minimise the absolute error and are not thrown by mistyped dates. They are
+The model is a median polish: a wait per filing period plus an effect per lead class, each refitted in
+turn to what the other leaves. Medians minimise the absolute error and are not thrown by mistyped dates. They are
 exact, and their state is a count per distinct number of days, however large a group is.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,12 +16,12 @@ from patentloom.models.holdout import is_held_out
 from patentloom.operators.cleaning import drop_nulls
 from patentloom.operators.joins import skew_join
 from patentloom.register import Register
-from patentloom.scratch import materialize
+from patentloom.scratch import Snapshot, keeps_only_result, materialize
 
 PERIOD_YEARS = 5
 
-# No technology shifts the wait by more; a larger remainder in a small class is a wrong date.
-MAX_CLASS_EFFECT_DAYS = 1500
+# The polish ends with the sweep that lowers the training error by less than this share.
+MIN_GAIN = 0.005
 
 
 @dataclass(frozen=True)
@@ -33,14 +34,27 @@ class GrantLagModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> "GrantLagModel":
         """Learn from rows with ``filing_date``, ``lead_class`` and ``lag_days``."""
-        examples = examples.withColumn("period", _period())
-        periods = materialize(_fill_gaps(examples.groupBy("period").agg(F.median("lag_days").alias("period_days"))))
-        remainder = F.median(F.col("lag_days") - F.col("period_days"))
-        bounded = F.greatest(F.least(remainder, F.lit(MAX_CLASS_EFFECT_DAYS)), F.lit(-MAX_CLASS_EFFECT_DAYS))
-        # A small class is drawn towards no effect.
-        effect = bounded * F.count("*") / (F.count("*") + 1)
-        classed = skew_join(drop_nulls(examples, "lead_class"), periods, "period")
-        return cls(periods, materialize(classed.groupBy("lead_class").agg(effect.alias("class_days"))))
+        waits = materialize(examples.groupBy(_period().alias("period"), "lead_class", "lag_days").count())
+        # A plain median would sit on one of two equally large classes that lie far apart, and stay there.
+        midhinge = F.expr("(percentile(lag_days, 0.25, count) + percentile(lag_days, 0.75, count)) / 2 AS period_days")
+        periods, error = waits.groupBy("period").agg(midhinge), math.inf
+        while True:
+            # A small class is drawn towards no effect.
+            effect = F.expr("percentile(lag_days - period_days, 0.5, count) * sum(count) / (sum(count) + 1) AS class_days")
+            classed = skew_join(drop_nulls(waits, "lead_class"), periods, "period")
+            classes = materialize(classed.groupBy("lead_class").agg(effect))
+            rests = skew_join(waits, classes, "lead_class", "left").selectExpr(
+                "period", "count", "lag_days - zeroifnull(class_days) AS rest"
+            )
+            medians = rests.groupBy("period").agg(F.expr("percentile(rest, 0.5, count) AS period_days"))
+            errors = skew_join(rests, medians, "period").groupBy(*medians.columns)
+            fitted = Snapshot(
+                errors.agg(F.expr("sum(count * abs(rest - period_days)) AS error")), error=F.zeroifnull(F.sum("error"))
+            )
+            periods, earlier_error, error = fitted.rows.drop("error"), error, fitted.aggregates["error"]
+            # An error under a day is rounding, and could go on shrinking for ever.
+            if error >= (1 - MIN_GAIN) * earlier_error - 1:
+                return cls(materialize(_fill_gaps(periods)), classes)
 
     def predict(self, patents: DataFrame) -> DataFrame:
         """Add ``predicted_days``, which is never negative, and null only if there was nothing to learn from."""
@@ -50,6 +64,7 @@ class GrantLagModel:
         return skew_join(timed, self.classes, "lead_class", "left").select(*patents.columns, predicted)
 
 
+@keeps_only_result
 def grant_lag_model(register: Register) -> DataFrame:
     """Train outside the held-out grant years, and give each held-out patent's true and predicted wait."""
     lags = register.grant_lags.select("patent_id", "filing_date", "lag_days", is_held_out().alias("held_out"))

@@ -14,10 +14,13 @@ from patentloom.register import Register
 from patentloom.scratch import Snapshot, materialize
 
 
-def similar_company_portfolios(register: Register, k: int = 5) -> DataFrame:
-    """Each company's ``k`` closest technological rivals, by the cosine of their patents per class."""
+def similar_company_portfolios(register: Register, k: int = 5, window: int = 1024) -> DataFrame:
+    """Each company's ``k`` closest technological rivals, by the cosine of their patents per class.
+
+    In each of its classes, a company is compared with at least the ``window`` most alike on either side of it.
+    """
     profiles = unit_vectors(class_counts(register), "company_id", "mainclass_id", "patents")
-    return nearest_neighbours(profiles, "company_id", k).withColumnRenamed("neighbour", "rival_id")
+    return nearest_neighbours(profiles, "company_id", k, window).withColumnRenamed("neighbour", "rival_id")
 
 
 def company_segments(register: Register, segments: int = 12, seed: int = 0) -> DataFrame:

@@ -13,7 +13,7 @@ from patentloom.operators.pairs import pairs_within
 from patentloom.operators.ranking import top_per_group
 from patentloom.operators.totals import count_by
 from patentloom.register import Register
-from patentloom.scratch import materialize
+from patentloom.scratch import keeps_only_result, materialize
 from patentloom.session import shuffle_partitions
 
 POPULARITY_WEIGHT = 0.3
@@ -21,10 +21,8 @@ POPULARITY_WEIGHT = 0.3
 # Imagined meetings with no class in particular, which keep a rare class from having sure neighbours.
 SMOOTHING = 20
 
-# Less likely steps are noise. It follows that a class has at most 1 / MIN_STEP_CHANCE neighbours.
-MIN_STEP_CHANCE = 0.01
-
 
+@keeps_only_result
 def company_class_suggestions(register: Register, cutoff_year: int = 2015, n: int = 5) -> DataFrame:
     """``n`` new classes per company from the grants before ``cutoff_year``, and whether it ``entered`` them since."""
     dated = skew_join(register.company_patents, register.grant_years(), "patent_id")
@@ -82,4 +80,4 @@ def _class_steps(classed: DataFrame) -> DataFrame:
         "stack(2, a, b, b, a) AS (mainclass_id, neighbour)", "meetings"
     )
     chance = F.col("meetings") / (F.sum("meetings").over(Window.partitionBy("mainclass_id")) + SMOOTHING)
-    return materialize(meetings.withColumn("chance", chance).where(F.col("chance") >= MIN_STEP_CHANCE))
+    return materialize(meetings.withColumn("chance", chance))

@@ -1,12 +1,13 @@
 """Proposing a technology class from a patent's title.
 
 The model is a table of votes, so its vocabulary is as large as the data make it. A word votes for a
-class by how much likelier the class is given the word than overall.
+class by how much likelier the class is given the word than overall. All counts vote, and a word carries its
+votes as one vector, so a word that is in every kind of title adds no rows to any shuffle.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions.numbers import fixed_point
@@ -14,18 +15,16 @@ from patentloom.functions.text import words
 from patentloom.models.holdout import is_held_out
 from patentloom.operators.cleaning import drop_blank
 from patentloom.operators.joins import skew_join
+from patentloom.operators.ranking import top_per_group
 from patentloom.operators.totals import count_by, grand_total, row_count
 from patentloom.register import Register
-from patentloom.scratch import materialize
-
-# Weaker votes are noise. A word's votes sum to at most 1, so it has at most 1 / MIN_VOTE of them,
-# and a word that is in every kind of title has none.
-MIN_VOTE = 0.04
+from patentloom.scratch import keeps_only_result, materialize
+from patentloom.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
 class TitleClassifier:
-    """``votes`` is (word, lead_class, vote, prior); ``priors`` is (lead_class, prior)."""
+    """``votes`` is (word, certainty, classes), with a likelihood per class; ``priors`` is (lead_class, prior)."""
 
     votes: DataFrame
     priors: DataFrame
@@ -36,26 +35,35 @@ class TitleClassifier:
         sizes = count_by(examples, "lead_class", name="examples")
         priors = materialize(sizes.select("lead_class", (F.col("examples") / row_count(examples)).alias("prior")))
         together = count_by(examples.select("lead_class", _each_word()), "word", "lead_class", name="together")
-        totals = together.groupBy("word").agg(F.sum("together").alias("titles"))
+        entry = F.struct("lead_class", "together", "prior")
+        vectors = skew_join(together, priors, "lead_class").groupBy("word").agg(
+            F.collect_list(entry).alias("seen"), F.sum("together").alias("titles")
+        )
         # One imagined title without a class keeps a word that was seen once from being certain.
-        likely = together.join(totals, "word").withColumn("likelihood", F.expr("together / (titles + 1)"))
-        votes = skew_join(likely, priors, "lead_class").withColumn("vote", F.col("likelihood") - F.col("prior"))
-        strong = votes.where(F.col("vote") >= MIN_VOTE).select("word", "lead_class", "vote", "prior")
-        return cls(materialize(strong), priors)
+        classes = "transform(seen, c -> (c.lead_class AS lead_class, c.together / (titles + 1) AS likelihood, c.prior AS prior))"
+        votes = vectors.selectExpr("word", "titles / (titles + 1) AS certainty", f"{classes} AS classes")
+        return cls(materialize(votes), priors)
 
     def predict(self, patents: DataFrame) -> DataFrame:
         """Add ``predicted_class``: the highest prior plus votes, and so the commonest class for unknown words."""
+        known = skew_join(patents.select("patent_id", _each_word()), self.votes, "word")
+        ballots = known.repartition(shuffle_partitions(patents.sparkSession), "patent_id").withColumn(
+            "certainties", F.sum(fixed_point("certainty")).over(Window.partitionBy("patent_id")) / 1_000_000
+        )
+        # Each word adds its likelihood to a class, and takes away the prior as far as it is certain.
         scores = (
-            skew_join(patents.select("patent_id", _each_word()), self.votes, "word")
+            ballots.select("patent_id", "certainties", F.inline("classes"))
+            .withColumn("baseline", F.col("prior") * (1 - F.col("certainties")))
             .groupBy("patent_id", "lead_class")
-            .agg((F.sum(fixed_point("vote")) + F.max(fixed_point("prior"))).alias("score"))
+            .agg((F.sum(fixed_point("likelihood")) + F.max(fixed_point("baseline"))).alias("score"))
         )
-        voted = scores.groupBy("patent_id").agg(F.max(F.struct("score", "lead_class")).alias("voted"))
-        commonest = grand_total(self.priors, F.max(F.struct(fixed_point("prior").alias("score"), "lead_class")))
-        best = F.greatest("voted", commonest)["lead_class"]
-        return patents.join(voted, "patent_id", "left").withColumn("predicted_class", best).drop("voted")
+        voted = top_per_group(scores, "patent_id", "score", "lead_class").selectExpr("patent_id", "lead_class AS voted")
+        commonest = grand_total(self.priors, F.max(F.struct("prior", "lead_class")))["lead_class"]
+        predicted = F.coalesce("voted", commonest).alias("predicted_class")
+        return patents.join(voted, "patent_id", "left").select(*patents.columns, predicted)
 
 
+@keeps_only_result
 def title_class_model(register: Register) -> DataFrame:
     """Train on the classed patents outside the held-out years, and predict for the held-out and unclassed ones."""
     split = F.when(F.col("lead_class").isNull(), "unlabelled").when(is_held_out(), "holdout").otherwise("train")

@@ -2,90 +2,104 @@
 
 Titles are too short for a topic model that mixes topics within a document, so themes are built
 from words instead. Each word is tied to the one word that it meets most surprisingly often, and a
-theme is a connected group of words. Neither the vocabulary nor the number of themes is fixed, and
-nothing is random.
+connected group of words is a subtheme. The same step, applied to subthemes, joins them into themes.
+Every word takes part, however common or rare. Drafting language such as "for" meets all words alike,
+so its tie is weak and it weighs next to nothing. Nothing is random.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.numbers import fixed_point, percent
 from patentloom.functions.text import words
-from patentloom.graph.components import connected_components
+from patentloom.graph.components import component_labels, connected_components, relabel
 from patentloom.operators.cleaning import drop_blank, drop_nulls
 from patentloom.operators.joins import skew_join
-from patentloom.operators.ranking import top_per_group
-from patentloom.operators.totals import count_by
+from patentloom.operators.pairs import pairs_within
+from patentloom.operators.ranking import top_k, top_per_group
+from patentloom.operators.totals import count_by, grand_total
 from patentloom.register import Register
-from patentloom.scratch import Snapshot, materialize
-
-# A word in a larger share of the titles is drafting language ("method", "for"), not a theme.
-MAX_TITLE_SHARE = 0.03
-
-# Two words meet when they are at most this many distinct words apart.
-CONTEXT_WORDS = 6
-
-# The log-likelihood ratio from which a tie is firm, and not put down to chance; about p < 0.00001.
-FIRM_SURPRISE = 10
+from patentloom.scratch import Snapshot, keeps_only_result, materialize
 
 TERMS_PER_TOPIC = 5
 
 
-def title_topic_trends(register: Register) -> DataFrame:
-    """Per grant year and theme, the patents whose title is mostly about it and their share of the year.
+@keeps_only_result
+def title_topic_trends(register: Register, topics: int = 20) -> DataFrame:
+    """Per grant year, the patents whose title is mostly about each of the largest themes, and their share.
 
-    ``topic`` is the theme's commonest word and ``terms`` its leading words. Titles without a theme
-    have a null topic, so a year's shares sum to 100.
+    ``topic`` is the theme's most telling word and ``terms`` its leading words. The titles of smaller themes,
+    or of none, count under a null topic, so a year's shares sum to 100.
     """
     titled = drop_blank(drop_nulls(register.grants, "year"), "title")
     titles = Snapshot(titled.select("patent_id", "year", words("title").alias("words")))
-    themed = titles.rows.join(title_topics(titles.rows, titles.count), "patent_id", "left")
-    counts = count_by(themed, "year", "topic", "terms", name="patents")
-    return skew_join(counts, count_by(titles.rows, "year", name="titles"), "year").select(
+    themed = titles.rows.join(title_topics(titles.rows, titles.count, levels=2), "patent_id", "left")
+    by_theme = materialize(count_by(themed, "year", "topic", "terms", name="patents"))
+
+    patents = F.sum("patents").alias("patents")
+    largest = top_k(drop_nulls(by_theme, "topic").groupBy("topic", "terms").agg(patents), "patents", "topic", topics)
+    named = by_theme.drop("terms").join(F.broadcast(largest.drop("patents")), "topic", "left")
+    counts = named.groupBy("year", F.expr("IF(terms IS NULL, NULL, topic) AS topic"), "terms").agg(patents)
+    return counts.join(count_by(titles.rows, "year", name="titles"), "year").select(
         *counts.columns, percent("patents", "titles").alias("share_pct")
     )
 
 
-def title_topics(titles: DataFrame, title_count: int) -> DataFrame:
+def title_topics(titles: DataFrame, title_count: int, levels: int = 1) -> DataFrame:
     """The ``topic`` and ``terms`` of each (``patent_id``, ``words``) row that has one.
 
-    Rare words weigh most, and loosely tied words decide only where no word is firmly tied.
+    One level gives subthemes, about as narrow as the official classes, and each further level joins related ones.
+    A word weighs by the strength of its tie, and loosely tied words decide only where no word is firmly tied.
     """
-    occurrences = titles.select("patent_id", F.explode("words").alias("word"))
-    frequencies = count_by(occurrences, "word", name="titles")
-    vocabulary = materialize(frequencies.where(F.col("titles").between(2, title_count * MAX_TITLE_SHARE)))
-    members = materialize(_themes(_strongest_ties(titles, vocabulary, title_count)).join(vocabulary, "word"))
-
-    leading = top_per_group(members, "group_id", "titles", "word", TERMS_PER_TOPIC)
+    occurrences = titles.select("patent_id", F.size("words").alias("length"), F.explode("words").alias("word"))
+    members = materialize(_subthemes(_strongest_ties(occurrences, max(title_count, 1))))
+    for _ in range(1, levels):
+        mentions = skew_join(occurrences, members, "word").selectExpr("patent_id", "length", "group_id AS word")
+        related = _strongest_ties(materialize(mentions.distinct()), max(title_count, 1))
+        members = materialize(relabel(members, "group_id", component_labels(related)))
+
+    leading = top_per_group(members, "group_id", "surprise", "word", TERMS_PER_TOPIC)
     terms = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
     labels = leading.groupBy("group_id").agg(terms[0].alias("topic"), F.array_join(terms, " ").alias("terms"))
     chosen = (
-        skew_join(occurrences, members.withColumn("rarity", F.log(title_count / F.col("titles"))), "word")
+        skew_join(occurrences, members, "word")
         .groupBy("patent_id", "group_id", "is_firm")
-        .agg(F.sum(fixed_point("rarity")).alias("weight"))
+        .agg(F.sum(fixed_point("strength")).alias("weight"))
         .groupBy("patent_id")
         .agg(F.expr("max_by(group_id, (is_firm, weight, group_id)) AS group_id"))
     )
     return skew_join(chosen, labels, "group_id").drop("group_id")
 
 
-def _strongest_ties(titles: DataFrame, vocabulary: DataFrame, title_count: int) -> DataFrame:
-    """For each word ``a`` that meets another repeatedly and above chance, its most surprising partner ``b``."""
-    placed = titles.select("words", F.posexplode("words").alias("index", "word"))
-    nearby = placed.select("word", F.explode(F.slice("words", F.col("index") + 2, CONTEXT_WORDS)).alias("later"))
-    pairs = nearby.selectExpr("least(word, later) AS a", "greatest(word, later) AS b")
-    met = count_by(pairs, "a", "b", name="met").where("met > 1").selectExpr("stack(2, a, b, b, a) AS (a, b)", "met")
+def _strongest_ties(occurrences: DataFrame, title_count: int) -> DataFrame:
+    """For each word ``a`` that meets another above chance, its most surprising partner ``b``.
+
+    ``surprise`` is the log-likelihood ratio of their meetings, and ``strength`` the square of their pointwise
+    mutual information. A tie is firm if it is more surprising than any single meeting can be.
+    """
+    frequencies = materialize(count_by(occurrences, "word", name="titles"))
+    # In a long title, any two words meet more easily.
+    usual_length = grand_total(frequencies, F.sum("titles")) / title_count
+    pairs = pairs_within(occurrences, "patent_id", "word").withColumn("worth", F.least(usual_length / F.col("length"), F.lit(1)))
+    met = pairs.groupBy("a", "b").agg((F.sum(fixed_point("worth")) / 1_000_000).alias("met"))
     for side in "ab":
-        met = skew_join(met, vocabulary.toDF(side, f"titles_{side}"), side)
+        met = skew_join(met, frequencies.toDF(side, f"titles_{side}"), side)
+
     observed, expected = F.col("met"), F.col("titles_a").cast("double") * F.col("titles_b") / title_count
-    surprise = observed * F.log(observed / expected) - (observed - expected)
-    scored = met.where(observed > expected).withColumn("surprise", surprise)
-    strongest = top_per_group(scored, "a", "surprise", "b")
-    return materialize(strongest.select("a", "b", (F.col("surprise") >= FIRM_SURPRISE).alias("is_firm")))
+    information = F.log(observed / expected)
+    scored = met.where(observed > expected).select(
+        F.expr("stack(2, a, b, b, a) AS (a, b)"),
+        (observed * information - (observed - expected)).alias("surprise"),
+        (information**2).alias("strength"),
+    )
+    strongest = top_per_group(scored, "a", "surprise", "b").drop("position")
+    return materialize(strongest.withColumn("is_firm", F.col("surprise") >= math.log(title_count)))
 
 
-def _themes(ties: DataFrame) -> DataFrame:
-    """(``word``, ``is_firm``, ``group_id``). A loose tie may be chance, so it never leads into a firm theme."""
-    tied = ties.select(F.col("a").alias("word"), "is_firm")
-    among_equals = skew_join(ties, tied.toDF("b", "is_firm"), ["b", "is_firm"], "left_semi")
+def _subthemes(ties: DataFrame) -> DataFrame:
+    """Each tied ``word`` with its ``group_id``. A loose tie may be chance, so it never leads into a firm group."""
+    tied = ties.drop("b").withColumnRenamed("a", "word")
+    among_equals = skew_join(ties, tied.selectExpr("word AS b", "is_firm"), ["b", "is_firm"], "left_semi")
     return tied.join(connected_components(tied.select("word"), among_equals).withColumnRenamed("node", "word"), "word")

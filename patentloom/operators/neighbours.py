@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by cosine, for sparse vectors over a vocabulary of moderate size.
 
 This is a multi-pass sorted-neighbourhood search (Hernández and Stolfo, 1995). A vector is filed
-under each of its heaviest features, the entries are sorted so that vectors with the same leading
+under each of its features, the entries are sorted so that vectors with the same leading
 features lie together, and each entry is compared with a fixed number of entries around it. The
 work is linear in the number of vectors, and even over tasks however popular one feature is.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.text import digest
-from patentloom.operators.joins import skew_join, union_all
+from patentloom.operators.joins import skew_join
 from patentloom.operators.ranking import top_per_group
 from patentloom.scratch import Snapshot, materialize
 from patentloom.session import shuffle_partitions
@@ -30,11 +30,11 @@ def unit_vectors(counts: DataFrame, key: str, feature: str, count: str) -> DataF
     return vectors.select(key, F.expr(scaled).alias("vector"))
 
 
-def nearest_neighbours(vectors: DataFrame, key: str, k: int, passes: int = 6, window: int = 1024) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, key: str, k: int, window: int = 1024) -> DataFrame:
     """Up to ``k`` rows (``position``, ``neighbour``, ``similarity``) for each key of ``unit_vectors``.
 
     Similarities are exact and positive; only the choice of neighbours is approximate. Recall grows
-    with ``passes``, the features a vector is filed under, and with ``window``. Equal vectors have
+    with ``window``: two entries that are fewer places apart are always compared. Equal vectors have
     one ``shape`` and are searched once, so a large group of copies costs no more than one vector.
     """
     keyed = materialize(vectors.withColumn("shape", digest(F.to_json("vector"))))
@@ -46,7 +46,7 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int, passes: int = 6, wi
     partitions = min(shuffle_partitions(vectors.sparkSession), delegates.count // window + 1)
     order = ("feature", "companions", "weight", "shape")
     found = (
-        _file_by_feature(shapes, k, passes)
+        _file_by_feature(shapes)
         .repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
         .select("shape", "vector")
@@ -64,20 +64,16 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int, passes: int = 6, wi
     return listed.select(key, F.expr("index + 1L AS position"), "offer.neighbour", "offer.similarity")
 
 
-def _file_by_feature(shapes: DataFrame, k: int, passes: int) -> DataFrame:
+def _file_by_feature(shapes: DataFrame) -> DataFrame:
     """Entries with the sort key (``feature``, ``companions``, ``weight``).
 
     Sorted by companions, the other features from the heaviest down, vectors of the same make-up lie
     together. Sorted by weight alone, those that are mostly the one feature do, and they are the
     neighbours of a vector whose other features nobody shares.
     """
-    entries = shapes.select("shape", F.inline("vector"))
-    # A rare feature may be minor in all but one vector, whose only neighbours are then these.
-    strongest = top_per_group(entries, "feature", "weight", "shape", k + 1).drop("position").join(shapes, "shape")
-    by_weight = shapes.select("*", F.inline(F.slice("vector", 1, max(1, passes // 2)))).unionByName(strongest)
-    by_companions = shapes.select("*", F.inline(F.slice("vector", 1, passes)))
+    entries = shapes.select("*", F.inline("vector"))
     companions = F.array_remove("vector.feature", F.col("feature"))
-    return union_all([by_companions.withColumn("companions", companions), by_weight])
+    return entries.withColumn("companions", F.explode(F.array(companions, F.lit(None))))
 
 
 def _window_search(k: int, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

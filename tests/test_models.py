@@ -1,9 +1,11 @@
 """The models on held-out data, against their plain baselines."""
 
+import itertools
 import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -12,8 +14,10 @@ import pytest
 from patentloom import open_register
 from patentloom.functions.text import words
 from patentloom.models import topics
+from patentloom.models.suggestions import suggest_classes
 from patentloom.queries import analyses
 from patentloom.scratch import Snapshot
+from patentloom.session import literal_table
 from tests.support import assert_same_rows, loaded_rows, rows_of, write_parquet_extracts
 
 CLASSED = "patent_owners JOIN companies USING (company_id) JOIN patent_classes USING (patent_id)"
@@ -129,6 +133,33 @@ def test_title_predictions_ignore_case_and_held_out_labels(spark, tmp_path):
     )
 
 
+def test_hundreds_of_classes_are_learnt_from_words_that_each_say_little(spark, tmp_path):
+    titles = [f"w{first} w{second}" for first, second in itertools.combinations(range(27), 2)]
+    patents = [(f"{title} {year}", title, f"{year}-01-04") for title in titles for year in (2000, 2001, 2002)]
+    folder = write_parquet_extracts(tmp_path, raw_patents=patents, raw_classes=[(key, title, None) for key, title, _ in patents])
+    rows = analyses.title_class_model(spark, folder).collect()
+    assert [row.predicted_class for row in rows] == [row.lead_class for row in rows] and len(rows) == 351
+
+
+@pytest.mark.parametrize("slow_share", [0.1, 0.5])
+def test_classes_whose_waits_lie_far_apart_are_both_predicted(spark, tmp_path, slow_share):
+    rng, tables = random.Random(3), defaultdict(list)
+    for number in range(3000):
+        filed, wait = date(1980, 1, 1) + timedelta(rng.randrange(9000)), 6400 if rng.random() < slow_share else 400
+        tables["raw_patents"].append((str(number), None, str(filed + timedelta(wait + rng.randrange(9)))))
+        tables["raw_applications"].append((str(number), str(filed)))
+        tables["raw_classes"].append((str(number), str(wait), None))
+    rows = analyses.grant_lag_model(spark, write_parquet_extracts(tmp_path, **tables)).collect()
+    assert statistics.mean(abs(row.predicted_days - row.lag_days) for row in rows) < 10
+
+
+def test_a_class_with_very_many_equal_neighbours_still_leads_to_them(spark):
+    rows = [("wide", f"P{n}", code) for n in range(200) for code in ("hub", f"near{n}")]
+    rows += [("narrow", "Q", "hub"), *((f"other{n}", f"R{n}", "popular") for n in range(2))]
+    suggested = suggest_classes(literal_table(spark, rows, "company_id string, patent_id string, mainclass_id string"), 1)
+    assert suggested.where("company_id = 'narrow'").first().mainclass_id == "near0"
+
+
 def test_lag_predictions_beat_the_median(spark, given_folder):
     waits = "SELECT patent_id, grant_date - filing_date AS days, year FROM patents WHERE days >= 0"
     lags = loaded_rows(given_folder, waits)
@@ -165,6 +196,7 @@ def test_topic_shares_cover_every_dated_title(spark, folder):
     titles = dict(loaded_rows(folder, "SELECT year, count(*) FROM patents WHERE title <> '' AND year > 0 GROUP BY 1"))
     assert trends.groupby("year").patents.sum().to_dict() == titles
     assert np.allclose(trends.groupby("year").share_pct.sum(), 100)
+    assert trends.topic.nunique() <= 20
 
 
 def test_topics_recover_themes_that_were_planted_in_different_years(spark, tmp_path):
@@ -183,7 +215,15 @@ def test_topics_recover_themes_that_were_planted_in_different_years(spark, tmp_p
     assert all(on_theme[year] > 90 for year in themes)
 
 
-def test_split_identities_are_merged_and_namesakes_are_not(spark, tmp_path):
+def test_five_plain_themes_of_a_fifth_each_are_all_found(spark, tmp_path):
+    themes = ["anode battery lithium", "blade turbine wind", "fibre laser optic", "gene protein vector", "cache disk memory"]
+    patents = [(f"P{number}", f"Method for a {themes[number % 5]}", "2001-03-05") for number in range(2000)]
+    register = open_register(spark, write_parquet_extracts(tmp_path, raw_patents=patents))
+    assert_same_rows([row[2:] for row in topics.title_topic_trends(register).collect()], [(t, 400, 20.0) for t in themes])
+
+
+@pytest.mark.parametrize("respell", [str.upper, lambda first: f"{first[0]}.", lambda first: None], ids=["case", "initial", "half"])
+def test_split_identities_are_merged_and_namesakes_are_not(spark, tmp_path, respell):
     # Made-up people: ten to each name, and every fourth one filed under two ids.
     rng = random.Random(2)
     inventors, assignees, classes = [], [], []
@@ -192,7 +232,7 @@ def test_split_identities_are_merged_and_namesakes_are_not(spark, tmp_path):
         home, firm, field = rng.randrange(200), rng.randrange(100), rng.randrange(30)
         for number in range(4):
             patent, alias = f"P{person}-{number}", "b" if person % 4 == 0 and number > 1 else "a"
-            spelling = first.upper() if alias == "b" else first
+            spelling = respell(first) if alias == "b" else first
             place = home if rng.random() < 0.9 else rng.randrange(200)
             inventors.append((patent, f"{person}{alias}", spelling, rng.choice(["Lee", "Lee, Jr."]), f"L{place}"))
             inventors.append((patent, f"colleague of {person}", None, None, None))
@@ -224,10 +264,11 @@ def test_people_partition_the_inventors(spark, folder):
         assert (row.person_ids, row.person_patents) == (sizes[row.person_id], len(patents[row.person_id]))
 
 
-def test_topics_follow_the_official_classes_without_having_seen_them(spark, data_root):
+@pytest.mark.parametrize(("levels", "purity"), [(1, 0.6), (2, 0.33)], ids=["subthemes", "themes of several classes"])
+def test_topics_follow_the_official_classes_without_having_seen_them(spark, data_root, levels, purity):
     register = open_register(spark, str(data_root / "sf0.1"))
     titles = Snapshot(register.grants.select("patent_id", words("title").alias("words")))
-    themed = topics.title_topics(titles.rows, titles.count).join(register.lead_classes, "patent_id").toPandas()
+    themed = topics.title_topics(titles.rows, titles.count, levels).join(register.lead_classes, "patent_id").toPandas()
     in_commonest_class = pd.crosstab(themed.topic, themed.lead_class).max(axis=1).sum()
     assert len(themed) > 0.5 * titles.count
-    assert in_commonest_class > 0.6 * len(themed)
+    assert in_commonest_class > purity * len(themed)
