@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is always free to split over many tasks.
+    """An equi-join whose hot keys adaptive execution can split over many tasks.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     above the join relies on its partitioning. That fails in the commonest case, where ``other``
     was just aggregated by the join key. Joining on a digest of the key as well changes no result,
     but gives the join shuffles of its own.
+
+    An inner join can be split on either side, the others only on the left. There ``other`` must
+    have few rows per key.
     """
     keys = [on] if isinstance(on, str) else list(on)
     digest = F.expr(f"hash(CAST(`{keys[0]}` AS STRING))")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patentloom.functions.dates import parse_date
 from patentloom.functions.text import assignee_name, full_name
 from patentloom.operators.cleaning import drop_blank, drop_nulls, keep_first, keep_last
-from patentloom.operators.joins import skew_join
+from patentloom.operators.joins import skew_join, union_all
 from patentloom.schemas import POSITION, TABLES
 
 
@@ -107,9 +107,26 @@ def owner_credits(assignees: DataFrame) -> DataFrame:
     return pairs.select("patent_id", F.col("assignee_id").alias("company_id")).distinct()
 
 
+def build_credits(inventors: DataFrame, assignees: DataFrame) -> DataFrame:
+    """All that the bridge is made of: each row that has both ids, with an ``inventor_id`` or a ``company_id``."""
+    owners = drop_nulls(assignees, "patent_id", "assignee_id").selectExpr("patent_id", "assignee_id AS company_id")
+    return union_all([inventor_credits(inventors), owners])
+
+
 def build_patent_links(inventors: DataFrame, assignees: DataFrame) -> DataFrame:
     """The bridge: each inventor row once per owner of its patent, or once with a null company."""
-    return skew_join(inventor_credits(inventors), owner_credits(assignees), "patent_id", "left")
+    return _link(inventor_credits(inventors), owner_credits(assignees))
+
+
+def link_credits(credits: DataFrame) -> DataFrame:
+    """The bridge from the rows of ``build_credits``."""
+    return build_patent_links(credits, credits.withColumnRenamed("company_id", "assignee_id"))
+
+
+def _link(credits: DataFrame, owners: DataFrame) -> DataFrame:
+    # Not a left join, whose right side Spark cannot split for a patent with very many owners.
+    unowned = skew_join(credits, owners.select("patent_id").distinct(), "patent_id", "left_anti")
+    return union_all([skew_join(credits, owners, "patent_id"), unowned])
 
 
 def build_classifications(classes: DataFrame) -> DataFrame:

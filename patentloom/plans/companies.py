@@ -78,7 +78,7 @@ def assignee_type_mix(register: Register, years: YearRange = REPORT_YEARS) -> Da
     A patent without an owner is ``unassigned``, and an owner without a loaded type is ``unknown``.
     """
     typed = skew_join(register.patent_owners, register.company_names, "company_id", "left")
-    types = typed.select("patent_id", fill_missing("type", "unknown").alias("owner_type"))
+    types = typed.select("patent_id", fill_missing("type", "unknown").alias("owner_type")).distinct()
     linked = register.grant_years(years).join(register.linked_patents, "patent_id", "left_semi")
     rows = skew_join(linked, types, "patent_id", "left").fillna({"owner_type": "unassigned"})
     mix = with_subtotal(rows, "year", "owner_type", patents="patent_id")

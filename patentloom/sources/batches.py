@@ -4,11 +4,11 @@ Each batch is a folder ``batch=N`` that counts once Spark has marked it complete
 again replaces that folder, so replaying a batch after a failure doubles nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from patentloom.operators.joins import skew_join
+from patentloom.operators.joins import skew_join, union_all
 from patentloom.scratch import materialize, scratch_scope
 from patentloom.sources.files import matching, replacing
 
@@ -16,6 +16,24 @@ from patentloom.sources.files import matching, replacing
 # work of reading it. Folders before the latest such batch can be expired.
 FULL_BATCH_INTERVAL = 16
 
+# The folders over which a table of patents is spread. The number must stay the same for the life of a table.
+BUCKETS = 16
+
+
+def patent_bucket() -> Column:
+    """The bucket of a ``patent_id``. Ids that differ only in their last five digits share one, as new grants do."""
+    return F.expr(f"int(pmod(xxhash64(left(patent_id, length(patent_id) - 5)), {BUCKETS}))")
+
+
+def in_buckets_of(rows: DataFrame) -> Column:
+    """A filter that prunes a bucketed table to the folders in which the patents of ``rows`` lie."""
+    return F.col("bucket").isin([bucket for (bucket,) in rows.select(patent_bucket()).distinct().collect()])
+
+
+def by_bucket(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces ``folder`` by one subfolder per bucket. A large bucket is written by several tasks."""
+    return replacing(rows.withColumn("bucket", patent_bucket()).hint("rebalance", "bucket"), folder).partitionBy("bucket")
+
 
 class AppendTable:
     """A table whose batches only add rows."""
@@ -40,13 +58,37 @@ class AppendTable:
         """The current rows, or the rows as they stood ``before`` a batch."""
         return self._scan(self.batches(before)).drop("batch")
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._scan([batch]).drop("batch")
+
     def _scan(self, batches: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, StructField("batch", LongType())]))
+        reader = self.spark.read.schema(StructType([*self.schema]).add("batch", "long"))
         if batches:
             reader = reader.option("basePath", self.folder)
         return reader.parquet(*(f"{self.folder}/batch={batch}" for batch in batches))
 
 
+class PatentLog(AppendTable):
+    """Facts about patents, bucketed by ``patent_id`` so that a batch reads only the history of its own buckets."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        super().__init__(spark, folder, StructType([*schema]).add("bucket", "integer"))
+        self._facts = schema
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        folder = f"{self.folder}/batch={batch}"
+        by_bucket(rows.to(self._facts), folder).parquet(folder)
+
+    def add_unseen(self, rows: DataFrame, batch: int, *keys: str) -> DataFrame:
+        """Store and return the distinct rows whose ``keys``, by default all columns, no earlier batch holds."""
+        facts, keys = materialize(rows.select(self._facts.names).distinct()), list(keys or self._facts.names)
+        # Narrowed to the batch first, the history is scanned but not shuffled.
+        seen = self.read(before=batch).where(in_buckets_of(facts)).join(facts, keys, "left_semi")
+        self.write(facts.join(seen, keys, "left_anti"), batch)
+        return self.read_batch(batch).drop("bucket")
+
+
 class SummaryTable(AppendTable):
     """A table of a few rows, such as one per year, that every batch writes in full."""
 
@@ -55,15 +97,16 @@ class SummaryTable(AppendTable):
 
 
 class KeyedTable(AppendTable):
-    """A table in which a batch replaces all earlier rows of the keys it holds.
+    """A table in which a batch replaces all earlier rows of the keys it holds."""
 
-    A table that already has rows is given them as ``base``, which stands in for batch 0.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str, base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str):
         super().__init__(spark, folder, schema)
         self.key = key
-        self._base = base
+
+    def merge(self, gains: DataFrame, batch: int, *aggregates: Column) -> None:
+        """Upsert the ``aggregates`` over ``gains`` and the earlier rows of the same keys."""
+        earlier = self.read(before=batch).join(gains.select(self.key).distinct(), self.key, "left_semi")
+        self.write(union_all([earlier, gains]).groupBy(self.key).agg(*aggregates), batch)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Upsert ``rows`` as the given batch."""
@@ -78,10 +121,7 @@ class KeyedTable(AppendTable):
     def read(self, before: int | None = None) -> DataFrame:
         batches = self.batches(before)
         last_full = max((batch for batch in batches if batch % FULL_BATCH_INTERVAL == 0), default=0)
-        if last_full == 0 and self._base is not None:
-            base = self._base
-        else:
-            base = self._scan([batch for batch in batches if batch == last_full]).drop("batch")
+        base = self._scan([batch for batch in batches if batch == last_full]).drop("batch")
         later = [batch for batch in batches if batch > last_full]
         if not later:
             return base

@@ -7,9 +7,10 @@ from pyspark.sql.types import StructType
 
 from patentloom.operators.cleaning import drop_nulls
 from patentloom.operators.joins import union_all
+from patentloom.operators.totals import count_by
 from patentloom.plans import build
-from patentloom.schemas import TABLES
-from patentloom.sources.batches import KeyedTable
+from patentloom.schemas import TABLES, text_schema
+from patentloom.sources.batches import AppendTable, KeyedTable, PatentLog
 from patentloom.streaming.feeds import StreamJob
 
 
@@ -18,18 +19,22 @@ class CitationCounts(StreamJob):
 
     feeds = ("citations",)
 
-    def start(self, citations: DataFrame) -> list[StreamingQuery]:
-        """Start one query for the table and one for the counts."""
-        rows = build.build_citations(citations)
-        cited = drop_nulls(rows, "citation_patent_id")
-        # A new pair passes once more, with its citing id, beside the row that brought it.
-        new_pairs = cited.where("patent_id <> citation_patent_id").select("citation_patent_id", "patent_id").distinct()
-        counts = (
-            union_all([cited.select("citation_patent_id"), new_pairs])
-            .groupBy("citation_patent_id")
-            .agg(F.expr("count_if(patent_id IS NULL) AS citation_rows"), F.count("patent_id").alias("citing_patents"))
-        )
-        return [self._append_to(rows, "citations"), self._on_updates(counts, "counts", self._counts.write)]
+    def start(self, citations: DataFrame) -> StreamingQuery:
+        """Store each batch, and add its rows and its unseen pairs to the counts of the patents it cites."""
+        pairs = PatentLog(self.spark, f"{self.folder}/pairs", text_schema("patent_id", "citation_patent_id"))
+
+        def add(rows: DataFrame, batch: int) -> None:
+            self._citations.write(rows, batch)
+            cited = drop_nulls(self._citations.read_batch(batch), "citation_patent_id")
+            new_pairs = pairs.add_unseen(cited.where("patent_id <> citation_patent_id"), batch)
+            gains = [
+                count_by(cited, "citation_patent_id", name="citation_rows"),
+                count_by(new_pairs, "citation_patent_id", name="citing_patents"),
+            ]
+            totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("citation_rows", "citing_patents"))
+            self._counts.merge(union_all(gains), batch, *totals)
+
+        return self._on_updates(build.build_citations(citations), "citations", add)
 
     def read(self) -> DataFrame:
         """Per cited patent, all its ``citation_rows`` and its distinct other ``citing_patents`` so far."""
@@ -37,7 +42,11 @@ class CitationCounts(StreamJob):
 
     def read_citations(self) -> DataFrame:
         """The citations table so far."""
-        return self.spark.read.schema(TABLES["citations"]).parquet(f"{self.folder}/citations")
+        return self._citations.read()
+
+    @property
+    def _citations(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/citations", TABLES["citations"])
 
     @property
     def _counts(self) -> KeyedTable:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from patentloom.operators.cleaning import drop_blank, drop_nulls
+from patentloom.operators.cleaning import drop_nulls
 from patentloom.operators.joins import skew_join, union_all
+from patentloom.operators.totals import count_by
 from patentloom.plans import build
-from patentloom.schemas import LOOKUPS, POSITION, TABLES
+from patentloom.schemas import LOOKUPS, POSITION, TABLES, text_schema
 from patentloom.scratch import materialize
-from patentloom.sources.batches import KeyedTable
+from patentloom.sources.batches import KeyedTable, PatentLog, by_bucket, in_buckets_of
 from patentloom.streaming.feeds import StreamJob
 
 
@@ -19,13 +20,13 @@ class LocationUpsert(StreamJob):
 
     feeds = ("locations",)
 
-    def start(self, locations: DataFrame) -> list[StreamingQuery]:
+    def start(self, locations: DataFrame) -> StreamingQuery:
         """Upsert the feed; a new version replaces a row whole, nulls included."""
         versions = build.location_versions(drop_nulls(locations, "location_id")).groupBy("location_id")
         latest = versions.agg(
             F.max_by(F.struct("city", "state", "country"), POSITION).alias("place"), F.count("*").alias("versions")
         )
-        return [self._on_updates(latest.select("location_id", "place.*", "versions"), "locations", self._table.write)]
+        return self._on_updates(latest.select("location_id", "place.*", "versions"), "locations", self._table.write)
 
     def read(self) -> DataFrame:
         """The current places, each with the number of ``versions`` seen."""
@@ -43,23 +44,26 @@ class CompanyTotals(StreamJob):
     feeds = ("assignees",)
     static = ("inventors",)
 
-    def start(self, assignees: DataFrame, inventors: DataFrame) -> list[StreamingQuery]:
+    def start(self, assignees: DataFrame, inventors: DataFrame) -> StreamingQuery:
         """Count the ``assignees`` feed. Only patents with a row in the cleaned, static ``inventors`` count."""
-        mentions = drop_nulls(build.company_mentions(assignees), "company_id")
-        names = drop_blank(mentions, "name").select("company_id", "name", POSITION)
-        linked = materialize(build.inventor_credits(inventors).select("patent_id").distinct())
-        earned = build.owner_credits(assignees).join(linked, "patent_id", "left_semi")
-        totals = (
-            union_all([names, earned])
-            .groupBy("company_id")
-            .agg(F.min_by("name", POSITION).alias("company"), F.count("patent_id").alias("total_patents"))
-            .where("company IS NOT NULL AND total_patents > 0")
-        )
-        return [self._on_updates(totals, "totals", self._table.write)]
+        linked = self._lookup(build.inventor_credits(inventors).select("patent_id").distinct(), "linked_patents")
+        pairs = PatentLog(self.spark, f"{self.folder}/pairs", text_schema("patent_id", "company_id"))
+
+        def add(rows: DataFrame, batch: int) -> None:
+            new_pairs = pairs.add_unseen(build.owner_credits(rows), batch)
+            own_linked = linked.where(in_buckets_of(new_pairs))
+            gains = [
+                count_by(skew_join(new_pairs, own_linked, "patent_id"), "company_id", name="total_patents"),
+                build.first_named(build.company_mentions(rows), "company_id").select("company_id", "name"),
+            ]
+            name = F.coalesce(F.max("company"), F.max("name")).alias("company")
+            self._table.merge(union_all(gains), batch, name, F.sum("total_patents").alias("total_patents"))
+
+        return self._on_updates(assignees, "totals", add)
 
     def read(self) -> DataFrame:
         """The totals so far, for the companies that have both a name and a patent."""
-        return self._table.read()
+        return drop_nulls(self._table.read(), "company", "total_patents")
 
     @property
     def _table(self) -> KeyedTable:
@@ -72,22 +76,24 @@ class PatentLinks(StreamJob):
 
     feeds = ("inventors", "assignees")
 
-    def start(self, inventors: DataFrame, assignees: DataFrame, salts: int = 4) -> list[StreamingQuery]:
-        """Join the two feeds, either of which may run ahead of the other by any distance.
+    def start(self, inventors: DataFrame, assignees: DataFrame) -> StreamingQuery:
+        """Store the credits of both feeds, either of which may run ahead of the other by any distance.
 
-        A patent's inventor rows are spread over ``salts`` partitions of the join state, and its
-        owners are copied to each. The number must stay the same for the life of the job's folder.
+        Each batch then relinks the buckets that it names, so the folder ``patent_links`` is the plain, current bridge.
         """
-        credits = drop_nulls(inventors, "patent_id", "inventor_id")
-        salted = credits.select("patent_id", "inventor_id", F.pmod(F.hash(POSITION), F.lit(salts)).alias("salt"))
-        owners = build.owner_credits(assignees).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        links = union_all([salted, salted.join(owners, ["patent_id", "salt"])])
-        return [self._append_to(links.drop("salt"), "patent_links")]
+        credits = PatentLog(self.spark, f"{self.folder}/credits", TABLES["patent_links"])
+
+        def relink(rows: DataFrame, batch: int) -> None:
+            credits.write(rows, batch)
+            links = build.link_credits(credits.read().where(in_buckets_of(credits.read_batch(batch))))
+            by_bucket(links, self._bridge).option("partitionOverwriteMode", "dynamic").parquet(self._bridge)
+
+        return self._on_updates(build.build_credits(inventors, assignees), "patent_links", relink)
 
     def read(self) -> DataFrame:
-        """The bridge so far. An inventor row is stored at once with a null company, which a first owner voids."""
-        stored = self.spark.read.schema(TABLES["patent_links"]).parquet(f"{self.folder}/patent_links")
-        owned = drop_nulls(stored, "company_id")
-        provisional = stored.where("company_id IS NULL")
-        unowned = skew_join(provisional, owned.select("patent_id").distinct(), "patent_id", "left_anti")
-        return owned.unionByName(unowned)
+        """The bridge so far."""
+        return self.spark.read.schema(TABLES["patent_links"]).parquet(self._bridge).drop("bucket")
+
+    @property
+    def _bridge(self) -> str:
+        return f"{self.folder}/patent_links"

@@ -1,18 +1,21 @@
 """Reading an extract as a stream, and running a stream into a table.
 
 Each job owns a folder with its table and its checkpoint. Started again on the same folder, it
-carries on where it stopped. No job has a watermark, because no row is ever too late to count: the
-state keeps one small entry per id, so use the RocksDB state store, as ``build_session`` does.
+carries on where it stopped. No job has a watermark, because no row is ever too late to count. What a
+job must remember of earlier batches lies in its own tables, so a batch is an ordinary Spark job in which
+repeats are combined before any shuffle and hot keys are split.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from patentloom.functions.text import MISSING_TOKENS
 from patentloom.schemas import EXTRACTS
+from patentloom.scratch import scratch_scope
+from patentloom.sources.batches import PatentLog
 from patentloom.sources.extracts import Extracts, clean_extract
 
 
@@ -47,35 +50,37 @@ class StreamJob(ABC):
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     @abstractmethod
-    def start(self, *extracts: DataFrame) -> list[StreamingQuery]:
-        """Start the job's queries on cleaned extracts from any source."""
+    def start(self, *extracts: DataFrame) -> StreamingQuery:
+        """Start the job on cleaned extracts from any source."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last complete batch."""
 
     def run(self, inbox: str, extracts: Extracts | None = None, files_per_batch: int | None = None) -> None:
-        """Run on the feeds in ``inbox`` until the queries end. If one fails, stop the others and raise its error."""
+        """Run on the feeds in ``inbox`` until the query ends, and raise its error if it fails."""
         if self.static and extracts is None:
             raise ValueError(f"this job also needs the static extract of {' and '.join(self.static)}")
         tokens = extracts.tokens if extracts else MISSING_TOKENS
         streams = [read_feed(self.spark, inbox, name, files_per_batch, tokens) for name in self.feeds]
-        queries = running = self.start(*streams, *(extracts.cleaned(name) for name in self.static))
+        query = self.start(*streams, *(extracts.cleaned(name) for name in self.static))
         try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
     def _on_updates(self, stream: DataFrame, name: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Pass the rows that each batch changed to ``write``, which must be safe to repeat."""
-        return self._writer(stream, name).outputMode("update").foreachBatch(write).start()
 
-    def _append_to(self, stream: DataFrame, name: str) -> StreamingQuery:
-        """Append to a Parquet table through Spark's file sink, whose log makes each batch count once."""
-        return self._writer(stream, name).format("parquet").start(f"{self.folder}/{name}")
+        def write_tidily(rows: DataFrame, batch: int) -> None:
+            with scratch_scope():
+                write(rows, batch)
 
-    def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
-        checkpoint = f"{self.folder}/checkpoints/{name}"
-        return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**self._trigger)
+        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+        return writer.trigger(**self._trigger).outputMode("update").foreachBatch(write_tidily).start()
+
+    def _lookup(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store what the job needs of a static extract once per start, bucketed by ``patent_id``."""
+        table = PatentLog(self.spark, f"{self.folder}/{name}", rows.schema)
+        table.write(rows, 0)
+        return table.read()

@@ -7,57 +7,39 @@ from pyspark.sql.types import StructType
 
 from patentloom.functions.dates import REPORT_YEARS, YearRange
 from patentloom.operators.cleaning import drop_nulls
-from patentloom.operators.joins import skew_join
 from patentloom.operators.running import OrderedRows
 from patentloom.operators.totals import grand_total
 from patentloom.plans import build
-from patentloom.schemas import POSITION, TABLES
-from patentloom.scratch import materialize, scratch_scope
-from patentloom.sources.batches import AppendTable, SummaryTable
+from patentloom.schemas import POSITION, TABLES, text_schema
+from patentloom.scratch import materialize
+from patentloom.sources.batches import PatentLog, SummaryTable, in_buckets_of
 from patentloom.streaming.feeds import StreamJob
 
 
-def first_arrivals(patents: DataFrame) -> DataFrame:
-    """An update stream with each patent's first row, in the batch that first names the patent.
-
-    ``dropDuplicates`` would keep an arbitrary row of that batch. Instead the state holds the
-    lowest-placed row, and a patent is new while all its rows carry the same batch timestamp,
-    which a replayed batch keeps.
-    """
-    rows = build.grant_rows(drop_nulls(patents, "patent_id")).withColumn("batch_time", F.current_timestamp())
-    state = rows.groupBy("patent_id").agg(
-        F.min_by("title", POSITION).alias("title"),
-        F.min_by("grant_date", POSITION).alias("grant_date"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-    )
-    return state.where("is_new").select("patent_id", "title", "grant_date", F.year("grant_date").alias("year"))
-
-
 class PatentLoad(StreamJob):
     """Keeps the patents table current, never loading an id twice."""
 
     feeds = ("patents",)
     static = ("applications",)
 
-    def start(self, patents: DataFrame, applications: DataFrame) -> list[StreamingQuery]:
+    def start(self, patents: DataFrame, applications: DataFrame) -> StreamingQuery:
         """Load the ``patents`` feed, with filing dates from the cleaned, static ``applications``."""
+        filings = self._lookup(build.earliest_filings(applications), "filings")
 
-        def append(grants: DataFrame, batch: int) -> None:
-            with scratch_scope():
-                new = materialize(grants)
-                # Only the batch's own filings are shuffled.
-                filings = build.earliest_filings(skew_join(applications, new, "patent_id", "left_semi"))
-                self._table.write(build.with_filing_date(new, filings), batch)
+        def append(rows: DataFrame, batch: int) -> None:
+            grants = materialize(build.first_grants(rows))
+            own_filings = filings.where(in_buckets_of(grants)).join(grants, "patent_id", "left_semi")
+            self._table.add_unseen(build.with_filing_date(grants, own_filings), batch, "patent_id")
 
-        return [self._on_updates(first_arrivals(patents), "patents", append)]
+        return self._on_updates(patents, "patents", append)
 
     def read(self) -> DataFrame:
         """The patents loaded so far."""
-        return self._table.read()
+        return self._table.read().drop("bucket")
 
     @property
-    def _table(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/patents", TABLES["patents"])
+    def _table(self) -> PatentLog:
+        return PatentLog(self.spark, f"{self.folder}/patents", TABLES["patents"])
 
 
 class YearlyTrends(StreamJob):
@@ -65,15 +47,17 @@ class YearlyTrends(StreamJob):
 
     feeds = ("patents",)
 
-    def start(self, patents: DataFrame) -> list[StreamingQuery]:
+    def start(self, patents: DataFrame) -> StreamingQuery:
         """Count each patent of the feed once, in the year of its first row."""
+        counted = PatentLog(self.spark, f"{self.folder}/counted", text_schema("patent_id").add("year", "integer"))
 
-        def add(grants: DataFrame, batch: int) -> None:
-            ones = drop_nulls(grants, "year").withColumn("total_patents", F.lit(1))
+        def add(rows: DataFrame, batch: int) -> None:
+            grants = counted.add_unseen(build.first_grants(rows), batch, "patent_id")
+            ones = drop_nulls(grants, "year").selectExpr("year", "1 AS total_patents")
             counts = ones.unionByName(self._table.read(before=batch)).groupBy("year")
             self._table.write(counts.agg(F.sum("total_patents").alias("total_patents")), batch)
 
-        return [self._on_updates(first_arrivals(patents).select("year"), "years", add)]
+        return self._on_updates(patents, "years", add)
 
     def read(self, years: YearRange = REPORT_YEARS) -> DataFrame:
         """The counts so far."""
@@ -89,27 +73,26 @@ class LateGrants(StreamJob):
 
     feeds = ("patents",)
 
-    def start(self, patents: DataFrame, tolerated_days: int = 28) -> list[StreamingQuery]:
+    def start(self, patents: DataFrame, tolerated_days: int = 28) -> StreamingQuery:
         """Watch the feed. A row is late if it is more than ``tolerated_days`` behind; it still counts."""
 
         def add(rows: DataFrame, batch: int) -> None:
             months = self._table.read(before=batch)
-            with scratch_scope():
-                seen = OrderedRows.of(rows, POSITION).max_before("newest", F.col("grant_date")).rows
-                newest = F.greatest("grant_date", "newest", grand_total(months, F.max("newest_date")))
-                arrivals = seen.withColumn("delay", F.datediff(newest, "grant_date")).select(
-                    F.trunc("grant_date", "month").alias("grant_month"),
-                    F.lit(1).alias("row_count"),
-                    (F.col("delay") > tolerated_days).cast("int").alias("late_rows"),
-                    F.col("delay").alias("max_delay_days"),
-                    F.col("grant_date").alias("newest_date"),
-                )
-                totals = [F.sum(name).alias(name) for name in ("row_count", "late_rows")]
-                peaks = [F.max(name).alias(name) for name in ("max_delay_days", "newest_date")]
-                self._table.write(arrivals.unionByName(months).groupBy("grant_month").agg(*totals, *peaks), batch)
+            seen = OrderedRows.of(rows, POSITION).max_before("newest", F.col("grant_date")).rows
+            newest = F.greatest("grant_date", "newest", grand_total(months, F.max("newest_date")))
+            arrivals = seen.withColumn("delay", F.datediff(newest, "grant_date")).select(
+                F.trunc("grant_date", "month").alias("grant_month"),
+                F.lit(1).alias("row_count"),
+                (F.col("delay") > tolerated_days).cast("int").alias("late_rows"),
+                F.col("delay").alias("max_delay_days"),
+                F.col("grant_date").alias("newest_date"),
+            )
+            totals = [F.sum(name).alias(name) for name in ("row_count", "late_rows")]
+            peaks = [F.max(name).alias(name) for name in ("max_delay_days", "newest_date")]
+            self._table.write(arrivals.unionByName(months).groupBy("grant_month").agg(*totals, *peaks), batch)
 
         dated = drop_nulls(build.grant_rows(patents), "grant_date").select(POSITION, "grant_date")
-        return [self._on_updates(dated, "months", add)]
+        return self._on_updates(dated, "months", add)
 
     def read(self) -> DataFrame:
         """Rows, late rows and the longest delay per grant month so far."""

@@ -16,6 +16,7 @@ from patentloom.operators.ranking import top_per_group, with_ranks
 from patentloom.operators.running import OrderedRows
 from patentloom.operators.set_similarity import similar_sets
 from patentloom.operators.spelling import one_edit_edges
+from patentloom.plans.build import build_patent_links
 from patentloom.session import literal_table
 from tests.support import (
     CLUSTER_LIKE,
@@ -26,6 +27,11 @@ from tests.support import (
     within_one_edit,
 )
 
+EAGER_SKEW_HANDLING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
+}
+
 
 @pytest.fixture(autouse=True)
 def cluster_like(configure):
@@ -54,12 +60,7 @@ def test_first_and_last_rows_are_taken_whole(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_when_the_other_side_is_an_aggregate(spark, configure, how):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1kb",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
-        }
-    )
+    configure(EAGER_SKEW_HANDLING)
     facts = spark.range(0, 20_000, numPartitions=8).selectExpr("IF(id % 10 < 8, 0, id) AS key", "hash(id) AS payload")
     totals = spark.range(10_000).selectExpr("id * 2 AS key").groupBy("key").count()
     plain, split = facts.join(totals, "key", how), skew_join(facts, totals, "key", how)
@@ -68,6 +69,18 @@ def test_a_hot_key_is_split_even_when_the_other_side_is_an_aggregate(spark, conf
     assert_same_rows(rows_of(split), rows_of(plain))
 
 
+@pytest.mark.parametrize("crowded", ["inventor_id", "assignee_id"])
+def test_the_bridge_splits_a_patent_with_very_many_inventors_or_owners(spark, configure, crowded):
+    configure(EAGER_SKEW_HANDLING)
+
+    def side(key):
+        patent = "IF(id % 10 < 8, 0, id)" if key == crowded else "id"
+        return spark.range(0, 20_000, numPartitions=8).selectExpr(f"{patent} AS patent_id", f"md5(string(id)) AS {key}")
+
+    plan = final_plan(build_patent_links(side("inventor_id"), side("assignee_id")))
+    assert any("skew=true" in line and "Inner" in line for line in plan.splitlines())
+
+
 def test_leaders_are_cut_before_the_shuffle(spark):
     rows = spark.range(0, 100, numPartitions=4).selectExpr("id", "id % 2 AS g", "id div 10 AS v")
     leaders = top_per_group(rows, "g", "v", "id", 2)
@@ -149,6 +162,14 @@ def test_one_edit_edges_connect_exactly_the_chains_of_matches(spark):
     assert brute_force_components(range(len(rows)), edges) == brute_force_components(range(len(rows)), matches)
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    """Spelling out all their cuts would take sixty billion characters."""
+    text = "".join(random.Random(8).choices("abcdef", k=100_000))
+    rows = [(0, text, ""), (1, text[:-9] + text[-8:], ""), (2, text[:-2] + "xy", "")]
+    edges = one_edit_edges(literal_table(spark, rows, "id int, name string, land string"), "id", "name", "land")
+    assert set(rows_of(edges)) == {(1, 0)}
+
+
 def test_neighbours_have_high_recall_with_a_window_far_smaller_than_the_data(spark):
     rng = np.random.default_rng(8)
     popularity = 1 / np.arange(1, 121)

@@ -88,9 +88,34 @@ def test_company_totals(run, messy_folder):
     assert_same_rows(rows_of(job.read()), expected)
 
 
+def assert_stores_the_bridge(job, messy_folder):
+    expected = loaded_rows(messy_folder, "FROM patent_links")
+    assert_same_rows(rows_of(job.read()), expected)
+    assert_same_rows(rows_of(job.spark.read.parquet(f"{job.folder}/patent_links").drop("bucket")), expected)
+
+
 def test_patent_links(run, messy_folder):
-    job = run(PatentLinks)
-    assert_same_rows(rows_of(job.read()), loaded_rows(messy_folder, "FROM patent_links"))
+    assert_stores_the_bridge(run(PatentLinks), messy_folder)
+
+
+@pytest.mark.parametrize("order", [PatentLinks.feeds, PatentLinks.feeds[::-1]], ids=["owners last", "owners first"])
+def test_either_side_of_the_bridge_can_arrive_whole_before_the_other(spark, tmp_path, messy_folder, order):
+    job = PatentLinks(spark, str(tmp_path / "job"))
+    for feed in [Feed(tmp_path, extract) for extract in order]:
+        feed.send_up_to(1.0)
+        job.run(str(tmp_path))
+    assert_stores_the_bridge(job, messy_folder)
+
+
+def test_a_batch_leaves_the_links_of_other_buckets_alone(spark, tmp_path):
+    job, feeds = PatentLinks(spark, str(tmp_path / "job")), [Feed(tmp_path, extract) for extract in PatentLinks.feeds]
+    files = []
+    for number, patents in enumerate([range(0, 2_000_000, 100_000), [7]]):
+        rows = [(f"{patent:08}", "I", None, None, None) for patent in patents]
+        write_positioned(feeds[0].folder / f"{number}.parquet", EXTRACTS["inventors"].columns, rows)
+        job.run(str(tmp_path))
+        files.append(set(job.read().inputFiles()))
+    assert job.read().count() == 21 and len(files[0] - files[1]) == 1 < len(files[0])
 
 
 def test_citation_counts(run, messy_folder):
