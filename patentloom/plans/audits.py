@@ -5,35 +5,43 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.text import clean
 from patentloom.operators.cleaning import drop_nulls
-from patentloom.operators.joins import exclude_seen, union_all
-from patentloom.operators.totals import count_by
+from patentloom.operators.joins import union_all
 from patentloom.register import Register
 
+PRIMARY_KEYS = {"patents_pk": "patent_id", "inventors_pk": "inventor_id", "companies_pk": "company_id"}
+NAME_RULES = {"inventors_name": "inventor_id", "companies_name": "company_id"}
+
+# Each foreign key, with the key that it refers to and the table that refers to it.
+FOREIGN_KEYS = {
+    "links_patent_fk": ("patent_id", "links"),
+    "classifications_patent_fk": ("patent_id", "classifications"),
+    "citations_patent_fk": ("patent_id", "citations"),
+    "links_inventor_fk": ("inventor_id", "links"),
+    "links_company_fk": ("company_id", "links"),
+}
+
 
 def audit_constraints(register: Register) -> DataFrame:
     """Violations of the three primary keys, two not-null rules and five foreign keys of the data model.
 
     The load enforces none of them. Foreign keys count rows, and a null id is valid.
     """
-    copies, nameless = F.count("*").alias("copies"), F.count_if(F.col("name").isNull())
-    parents = {
-        "patents_pk": register.grants.groupBy("patent_id").agg(copies),
-        "inventors_pk": register.inventor_names.groupBy("inventor_id").agg(copies, nameless.alias("inventors_name")),
-        "companies_pk": register.company_names.groupBy("company_id").agg(copies, nameless.alias("companies_name")),
+    violations = {
+        **{check: (key, "copies - int(id IS NOT NULL)") for check, key in PRIMARY_KEYS.items()},
+        **{check: (key, "nameless") for check, key in NAME_RULES.items()},
+        **{check: (key, f"IF(copies IS NULL, {table}, 0)") for check, (key, table) in FOREIGN_KEYS.items()},
     }
-    foreign_keys = _foreign_keys(register)
-    return union_all(_key_checks(table, check, foreign_keys[table.columns[0]]) for check, table in parents.items())
+    totals = (f"zeroifnull(sum(IF(key = '{key}', {rows}, 0))) AS {check}" for check, (key, rows) in violations.items())
+    return _id_uses(register).selectExpr(*totals).unpivot([], list(violations), "check_name", "violations")
 
 
 def orphan_ids(register: Register) -> DataFrame:
     """The ids behind the audit's foreign-key violations, with their rows and whether they are padded."""
-    parents = {"patent_id": register.grants, "inventor_id": register.inventor_ids, "company_id": register.company_ids}
-    orphans = union_all(
-        exclude_seen(uses, parents[key], key).selectExpr(f"'{check}' AS check_name", f"{key} AS orphan_id", "row_count")
-        for key, checks in _foreign_keys(register).items()
-        for check, uses in checks.items()
-    )
-    return orphans.withColumn("is_padded", clean("orphan_id", tokens=()) != F.col("orphan_id"))
+    counts = (f"IF(key = '{key}', {table}, NULL) AS {check}" for check, (key, table) in FOREIGN_KEYS.items())
+    orphans = _id_uses(register).where("copies IS NULL").selectExpr("id AS orphan_id", *counts)
+    listed = drop_nulls(orphans.unpivot("orphan_id", list(FOREIGN_KEYS), "check_name", "row_count"), "row_count")
+    is_padded = clean("orphan_id", tokens=()) != F.col("orphan_id")
+    return listed.select("check_name", "orphan_id", "row_count", is_padded.alias("is_padded"))
 
 
 def yearly_coverage(register: Register) -> DataFrame:
@@ -61,36 +69,22 @@ def yearly_coverage(register: Register) -> DataFrame:
     )
 
 
-def _foreign_keys(register: Register) -> dict[str, dict[str, DataFrame]]:
-    """By key and check, the ``row_count`` of each non-null id in the referring table."""
-
-    def per_patent(rows: DataFrame) -> DataFrame:
-        return count_by(drop_nulls(rows, "patent_id"), "patent_id", name="row_count")
-
-    return {
-        "patent_id": {
-            "links_patent_fk": register.links_per("patent_id"),
-            "classifications_patent_fk": per_patent(register.classifications),
-            "citations_patent_fk": per_patent(register.citations),
-        },
-        "inventor_id": {"links_inventor_fk": register.links_per("inventor_id")},
-        "company_id": {"links_company_fk": register.links_per("company_id")},
-    }
-
-
-def _key_checks(parents: DataFrame, primary_check: str, foreign_keys: dict[str, DataFrame]) -> DataFrame:
-    """All checks on one key in one aggregation.
-
-    ``parents`` has the key, its number of ``copies``, and a column of violations per further check.
-    """
-    key, _, *row_checks = parents.columns
-    uses = [rows.withColumnRenamed("row_count", check) for check, rows in foreign_keys.items()]
-    per_key = union_all([parents, *uses]).groupBy(key).sum().toDF(*parents.columns, *foreign_keys)
-    surplus = F.col("copies") - F.col(key).isNotNull().cast("long")
-    violations = {
-        primary_check: surplus,
-        **{check: F.col(check) for check in row_checks},
-        **{check: F.when(F.col("copies").isNull(), F.col(check)) for check in foreign_keys},
-    }
-    totals = per_key.agg(*(F.zeroifnull(F.sum(rows)).alias(check) for check, rows in violations.items()))
-    return totals.unpivot([], list(violations), "check_name", "violations")
+def _id_uses(register: Register) -> DataFrame:
+    """Per ``key`` and ``id``, in one aggregation: its ``copies`` and ``nameless`` rows, and those that refer to it."""
+    parents = [
+        register.grants.selectExpr("'patent_id' AS key", "patent_id AS id", "1 AS copies"),
+        *(
+            names.selectExpr(f"'{key}' AS key", f"{key} AS id", "1 AS copies", "int(name IS NULL) AS nameless")
+            for key, names in (("inventor_id", register.inventor_names), ("company_id", register.company_names))
+        ),
+    ]
+    ends = ", ".join(f"'{key}', {key}" for key in PRIMARY_KEYS.values())
+    references = [
+        register.link_weights.selectExpr(f"stack(3, {ends}) AS (key, id)", "links"),
+        *(
+            register.table(table).selectExpr("'patent_id' AS key", "patent_id AS id", f"1 AS {table}")
+            for table in ("classifications", "citations")
+        ),
+    ]
+    uses = union_all([*parents, drop_nulls(union_all(references), "id")])
+    return uses.groupBy("key", "id").sum().toDF(*uses.columns)

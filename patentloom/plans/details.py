@@ -6,10 +6,6 @@ from pyspark.sql import functions as F
 from patentloom.operators.cleaning import drop_nulls
 from patentloom.operators.joins import skew_join
 from patentloom.register import Register
-from patentloom.scratch import Snapshot
-
-# How many patents patent_details tries before it falls back to the complete join.
-NEWEST_PATENTS = 500
 
 DETAIL_COLUMNS = (
     "patent_id",
@@ -27,7 +23,8 @@ DETAIL_COLUMNS = (
 
 def all_patent_details(register: Register) -> DataFrame:
     """One row per link whose dated patent, inventor and company are all loaded. Repeated links stay."""
-    named = _with_names(register.patent_links, register)
+    with_inventors = skew_join(register.patent_links, _inventors(register), "inventor_id")
+    named = skew_join(with_inventors, _companies(register), "company_id")
     # Titles are the widest column, so they are joined last and cross the network only once.
     return skew_join(named, drop_nulls(register.patents, "year"), "patent_id").select(*DETAIL_COLUMNS)
 
@@ -35,18 +32,20 @@ def all_patent_details(register: Register) -> DataFrame:
 def patent_details(register: Register, n: int = 50) -> DataFrame:
     """The first ``n`` detail rows, newest grant year first and then by the three ids.
 
-    If the patents that sort first already give ``n`` rows, no other patent can displace one, and
-    patents and links are only scanned. Otherwise the complete join decides.
+    The rows are chosen on their ids alone, and only those ``n`` get a title and names.
     """
-    newest = drop_nulls(register.patents, "year").orderBy(F.desc("year"), "patent_id").limit(NEWEST_PATENTS)
-    their_links = register.patent_links.join(F.broadcast(newest), "patent_id")
-    shortcut = Snapshot(_with_names(their_links, register).select(*DETAIL_COLUMNS))
-    rows = shortcut.rows if shortcut.count >= n else all_patent_details(register)
-    ordered = rows.orderBy(F.desc("year"), "patent_id", "inventor_id", "company_id")
-    return ordered.limit(n).drop("inventor_id", "company_id")
-
-
-def _with_names(links: DataFrame, register: Register) -> DataFrame:
-    inventors = register.inventors.selectExpr("inventor_id", "name AS inventor", "country AS inventor_country")
-    companies = register.companies.selectExpr("company_id", "name AS company", "country AS company_country")
-    return skew_join(skew_join(links, inventors, "inventor_id"), companies, "company_id")
+    order = F.desc("year"), "patent_id", "inventor_id", "company_id"
+    owned = skew_join(register.patent_links, register.company_ids, "company_id", "left_semi")
+    loaded = skew_join(owned, register.inventor_ids, "inventor_id", "left_semi")
+    rows = skew_join(loaded, register.grant_years(), "patent_id").orderBy(*order).limit(n)
+    for table in (register.patents.drop("year"), _inventors(register), _companies(register)):
+        rows = table.join(F.broadcast(rows), table.columns[0])
+    return rows.orderBy(*order).limit(n).select(*DETAIL_COLUMNS).drop("inventor_id", "company_id")
+
+
+def _inventors(register: Register) -> DataFrame:
+    return register.inventors.selectExpr("inventor_id", "name AS inventor", "country AS inventor_country")
+
+
+def _companies(register: Register) -> DataFrame:
+    return register.companies.selectExpr("company_id", "name AS company", "country AS company_country")

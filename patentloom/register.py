@@ -150,9 +150,10 @@ class Register(ABC):
         """(patent_id, year) of the dated patents, optionally within a range."""
         return self.grants.where(years.covers() if years else "year IS NOT NULL").select("patent_id", "year")
 
-    def links_per(self, key: str) -> DataFrame:
-        """The number of bridge rows, as ``row_count``, for each non-null value of one of its three ids."""
-        return count_by(drop_nulls(self.patent_links, key), key, name="row_count")
+    @cached_property
+    def link_weights(self) -> DataFrame:
+        """The columns of the bridge and ``links``, whose sum over any non-null id is that id's number of bridge rows."""
+        return self.patent_links.selectExpr("*", "1L AS links")
 
 
 class StoredRegister(Register):
@@ -196,6 +197,10 @@ class BuiltRegister(Register):
                 return build.build_locations(cleaned("locations"))
             case "lead_classes":
                 return build.build_lead_classes(cleaned("classes"))
+            case "filings":
+                return build.earliest_filings(cleaned("applications"))
+            case "credits":
+                return build.build_credits(cleaned("inventors"), cleaned("assignees")).selectExpr("*", "0L AS delivery")
         raise KeyError(name)
 
     @cached_property
@@ -221,18 +226,27 @@ class BuiltRegister(Register):
 
     @property
     def link_count(self) -> Column:
-        return grand_total(self.links_per("patent_id"), F.zeroifnull(F.sum("row_count")))
+        return grand_total(self._patent_sides, F.expr("zeroifnull(sum(inventor_rows * greatest(owners, 1)))"))
 
-    def links_per(self, key: str) -> DataFrame:
+    @cached_property
+    def link_weights(self) -> DataFrame:
         # A patent's links are its inventor rows times its owners, so they are counted without being formed.
-        credits, owners = self.inventor_credits, build.owner_credits(self._cleaned("assignees"))
-        if key == "company_id":
-            links = skew_join(owners, count_by(credits, "patent_id", name="links"), "patent_id")
-        else:
-            copies = count_by(credits, *dict.fromkeys(["patent_id", key]), name="copies")
-            owned = skew_join(copies, count_by(owners, "patent_id", name="owners"), "patent_id", "left")
-            links = owned.selectExpr(key, "copies * coalesce(owners, 1) AS links")
-        return links.groupBy(key).agg(F.sum("links").alias("row_count"))
+        return skew_join(self._credit_copies, self._patent_sides, "patent_id").selectExpr(
+            "IF(company_id IS NULL, patent_id, NULL) AS patent_id",
+            "inventor_id",
+            "IF(inventor_rows > 0, company_id, NULL) AS company_id",
+            "IF(company_id IS NULL, copies * greatest(owners, 1), inventor_rows) AS links",
+        )
+
+    @cached_property
+    def _credit_copies(self) -> DataFrame:
+        return count_by(self.table("credits"), "patent_id", "inventor_id", "company_id", name="copies")
+
+    @cached_property
+    def _patent_sides(self) -> DataFrame:
+        return self._credit_copies.groupBy("patent_id").agg(
+            F.expr("sum(IF(company_id IS NULL, copies, 0)) AS inventor_rows"), F.count("company_id").alias("owners")
+        )
 
     @cached_property
     def _inventor_mentions(self) -> DataFrame:

@@ -81,10 +81,13 @@ TABLES = {
     "citations": text_schema("patent_id", "citation_patent_id", "category"),
 }
 
-# Stored beside the tables because they depend on file order, which the tables do not keep.
+# Stored beside the tables, which keep neither file order nor the filings and owners of patents that are yet to come.
+# A credit's delivery is 0 if it came with the load, and otherwise a fingerprint of its delivery.
 LOOKUPS = {
     "locations": text_schema("location_id", "city", "state", "country"),
     "lead_classes": text_schema("patent_id", "lead_class"),
+    "filings": text_schema("patent_id").add("filing_date", DateType()),
+    "credits": text_schema("patent_id", "inventor_id", "company_id").add("delivery", LongType()),
 }
 
 STORED = {**TABLES, **LOOKUPS}
