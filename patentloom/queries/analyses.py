@@ -9,6 +9,7 @@ from patentloom.plans import (
     citations,
     companies,
     details,
+    disruption,
     estimates,
     geography,
     inventors,
@@ -244,6 +245,11 @@ def citation_chain_depth(spark: SparkSession, folder: str) -> DataFrame:
     return citation_network.citation_chain_depth(open_register(spark, folder))
 
 
+def disruption_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the next five years' patents cite each patent instead of its references, or along with them."""
+    return disruption.disruption_index(open_register(spark, folder))
+
+
 def cocited_patents(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of patents that at least three others cite together."""
     return citation_network.cocited_patents(open_register(spark, folder))
@@ -295,7 +301,7 @@ def grant_lag_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_topic_trends(spark: SparkSession, folder: str) -> DataFrame:
-    """Twenty themes found in the titles, with each one's share per grant year."""
+    """The twenty largest themes in the titles, with each one's share per grant year."""
     return topics.title_topic_trends(open_register(spark, folder))
 
 
