@@ -3,7 +3,6 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +73,6 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add_command("update", _update, stored, cleans)
     command.add_argument("delivery", metavar="DELIVERY", help="the folder of the new delivery")
-    command.add_argument("--history", required=True, nargs="+", metavar="DELIVERY", help="all earlier deliveries")
 
     command = add_command("stream", _stream, shows)
     command.add_argument("job", choices=STREAM_JOBS)
@@ -120,11 +118,8 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _update(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Apply a later delivery of patents, inventors and assignees to the stored tables."""
-    folders = [*arguments.history, arguments.delivery]
-    if len({folder.rstrip("/") for folder in folders}) < len(folders):
-        raise ValueError("a delivery is named twice, which would double its links")
-    *history, delivery = (Extracts.open(spark, folder, _tokens(arguments)) for folder in folders)
-    deliveries.apply_delivery(TableStore(spark, arguments.tables), reduce(Extracts.followed_by, history), delivery)
+    delivery = Extracts.open(spark, arguments.delivery, _tokens(arguments))
+    deliveries.apply_delivery(TableStore(spark, arguments.tables), delivery)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -136,7 +131,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write the CSV and JSON reports, and print their figures."""
-    print(report.format_report(report.run_report(_stored(spark, arguments), arguments.out).first()))
+    print(report.format_report(report.run_report(_stored(spark, arguments), arguments.out)))
 
 
 def _page(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -1,17 +1,19 @@
 """Applying a later delivery to the stored tables without rebuilding them.
 
 Each step leaves its table as a full load over all deliveries would, and can be repeated, also
-after a stop, without doubling anything. ``history`` is all earlier deliveries, without this one.
+after a stop, without doubling anything. No step reads an earlier delivery: what it needs of
+them is in the stored lookups.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from patentloom.operators.cleaning import drop_nulls
 from patentloom.operators.joins import exclude_seen, skew_join, union_all
 from patentloom.plans import build
-from patentloom.scratch import materialize
+from patentloom.schemas import EXTRACTS
+from patentloom.scratch import keeps_only_result, materialize
 from patentloom.session import run_together
 from patentloom.sources.extracts import Extracts
 from patentloom.sources.store import TableStore
@@ -20,22 +22,23 @@ from patentloom.sources.store import TableStore
 INCREMENTAL_EXTRACTS = ("patents", "inventors", "assignees")
 
 
-def apply_delivery(store: TableStore, history: Extracts, delivery: Extracts) -> None:
+def apply_delivery(store: TableStore, delivery: Extracts) -> None:
     """Bring patents, inventors, companies and the bridge up to date with a delivery of those three extracts."""
     if sorted(delivery.names()) != sorted(INCREMENTAL_EXTRACTS):
         raise ValueError(f"a delivery must hold exactly {', '.join(INCREMENTAL_EXTRACTS)}; others need a full load")
     steps = [
-        partial(append_new_patents, store, history, delivery),
+        partial(append_new_patents, store, delivery),
         partial(merge_new_entities, store, delivery),
-        partial(refresh_patent_links, store, history, delivery),
+        partial(refresh_patent_links, store, delivery),
     ]
     run_together(store.spark, steps)
 
 
-def append_new_patents(store: TableStore, history: Extracts, delivery: Extracts) -> DataFrame:
+def append_new_patents(store: TableStore, delivery: Extracts) -> DataFrame:
     """Append the delivery's unseen patents and return them. Its corrections of stored patents are ignored."""
-    delivered = build.build_patents(delivery.cleaned("patents"), history.cleaned("applications"))
-    return _insert_unseen(store, "patents", "patent_id", delivered)
+    grants = materialize(build.first_grants(delivery.cleaned("patents")))
+    filings = store.read("filings").join(grants, "patent_id", "left_semi")
+    return _insert_unseen(store, "patents", "patent_id", build.with_filing_date(grants, filings))
 
 
 def merge_new_entities(store: TableStore, delivery: Extracts) -> tuple[DataFrame, DataFrame]:
@@ -51,29 +54,48 @@ def merge_new_entities(store: TableStore, delivery: Extracts) -> tuple[DataFrame
     return new_inventors, new_companies
 
 
-def refresh_patent_links(store: TableStore, history: Extracts, delivery: Extracts) -> DataFrame:
+@keeps_only_result
+def refresh_patent_links(store: TableStore, delivery: Extracts) -> DataFrame:
     """Relink the patents that the delivery names, and return each link whose number of copies changed.
 
-    Their links are derived afresh from all their raw rows. The stored bridge would not do: it has
-    no trace of the owners of a patent that had no inventor so far.
+    Their links are derived afresh from their stored credits. The links of all other patents are copied,
+    so the bridge's folder is always the plain, current table.
     """
-    sides = ("inventors", "assignees")
-    named = union_all(drop_nulls(delivery.cleaned(side), "patent_id").select("patent_id") for side in sides)
-    touched = materialize(named.distinct())
+    touched = materialize(_record_credits(store, delivery).select("patent_id").distinct())
 
     def of_touched(rows: DataFrame) -> DataFrame:
         return skew_join(rows, touched, "patent_id", "left_semi")
 
-    before = of_touched(store.read("patent_links"))
-    everything = history.followed_by(delivery)
-    store.revise("patent_links", build.build_patent_links(*(of_touched(everything.cleaned(side)) for side in sides)))
-    after = of_touched(store.read("patent_links"))
+    # A stop in the middle of the last step leaves no bridge, but the credits hold all of it.
+    bridge = store.read("patent_links") if "patent_links" in store else build.link_credits(store.read("credits"))
+    parts = (
+        of_touched(bridge),
+        build.link_credits(of_touched(store.read("credits"))),
+        skew_join(bridge, touched, "patent_id", "left_anti"),
+    )
+    before, after, untouched = map(materialize, parts)
+    store.replace("patent_links", untouched.unionByName(after))
 
     both = before.selectExpr("*", "1 AS was", "0 AS now").unionByName(after.selectExpr("*", "0 AS was", "1 AS now"))
     copies = both.groupBy(*before.columns).sum("was", "now").toDF(*before.columns, "copies_before", "copies_after")
     return copies.where("copies_before <> copies_after")
 
 
+def _record_credits(store: TableStore, delivery: Extracts) -> DataFrame:
+    """Return the delivery's credits, after storing those that an earlier attempt has not stored.
+
+    An inventor row that is sent again counts again, so a repeated delivery is known by a fingerprint of all its rows.
+    """
+    sides = ("inventors", "assignees")
+    hashes = union_all(delivery.raw(side).select(F.xxhash64(*EXTRACTS[side].columns).alias("hash")) for side in sides)
+    (total,) = hashes.selectExpr("zeroifnull(sum(CAST(hash AS DECIMAL(38, 0))))").first()
+    fingerprint = F.lit(int(total) % 2**63).cast("long")
+
+    credits = materialize(build.build_credits(*map(delivery.cleaned, sides)).withColumn("delivery", fingerprint))
+    store.append("credits", credits.exceptAll(store.read("credits").where(F.col("delivery") == fingerprint)))
+    return credits
+
+
 def _insert_unseen(store: TableStore, table: str, key: str, rows: DataFrame) -> DataFrame:
     # Narrowing the stored ids to the delivered ones first means the large table is scanned, not shuffled.
     delivered = materialize(rows)

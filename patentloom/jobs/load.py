@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from patentloom.functions.text import MISSING_TOKENS
 from patentloom.operators.joins import union_all
 from patentloom.register import BuiltRegister
-from patentloom.schemas import EXTRACTS, STORED, TABLES, text_schema
+from patentloom.schemas import STORED, TABLES, text_schema
+from patentloom.scratch import scratch_scope
 from patentloom.session import run_together
 from patentloom.sources.exports import read_csv, write_csv
 from patentloom.sources.extracts import Extracts
@@ -21,6 +22,9 @@ from patentloom.sources.store import TableStore
 
 EXPORTED_TABLES = ("patents", "inventors", "companies")
 
+# The extracts that feed more than one stored table.
+SHARED_EXTRACTS = ("locations", "applications", "inventors", "assignees", "classes")
+
 
 def run_load(
     spark: SparkSession,
@@ -35,8 +39,8 @@ def run_load(
     anything is replaced.
     """
     extracts = reduce(Extracts.followed_by, (Extracts.open(spark, folder, tokens) for folder in deliveries))
-    run_together(spark, (partial(extracts.raw, name) for name in EXTRACTS))
-    store = store_tables(extracts, tables_folder)
+    with scratch_scope():
+        store = store_tables(extracts.parsed_once(SHARED_EXTRACTS), tables_folder)
     export_clean_csv(store, exports_folder)
     return store
 

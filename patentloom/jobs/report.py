@@ -1,19 +1,19 @@
 """The standard report: six short CSV files, one JSON document and a plain-text page, all from the same figures."""
 
-from functools import partial
+import json
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.operators.joins import union_all
-from patentloom.operators.ranking import with_position
+from patentloom.operators.ranking import top_k, with_position
 from patentloom.operators.totals import one_row
 from patentloom.plans import categories, leaders, trends
 from patentloom.register import Register
-from patentloom.scratch import materialize
-from patentloom.session import run_together
-from patentloom.sources.exports import read_csv, read_json, write_csv, write_json
+from patentloom.scratch import materialize, scratch_scope
+from patentloom.sources.exports import csv_text, read_csv, read_json
+from patentloom.sources.files import write_text
 
 # The CSV files of the report and their columns.
 CSV_REPORTS = {
@@ -36,52 +36,57 @@ DOCUMENT_SCHEMA = """
 """
 
 
-def run_report(register: Register, folder: str) -> DataFrame:
-    """Write all reports into ``folder``, replacing earlier or partial ones, and return their figures."""
-    figures = materialize(report_figures(register))
-    # The figures are a single row, so each report is one file with its records in order.
-    writes = [partial(write_csv, figures.select(F.inline(name)), f"{folder}/{name}.csv") for name in CSV_REPORTS]
-    run_together(register.spark, [*writes, partial(write_document, figures, folder)])
+def run_report(register: Register, folder: str) -> Row:
+    """Write the seven reports into ``folder`` as plain files, replacing earlier ones, and return their figures."""
+    figures = report_figures(register)
+    for name, ddl in CSV_REPORTS.items():
+        write_text(register.spark, f"{folder}/{name}.csv", csv_text([_column_names(ddl), *figures[name]]))
+    write_document(register.spark, figures, folder)
     return figures
 
 
-def report_figures(register: Register) -> DataFrame:
-    """One row: the ``summary``, and each of ``CSV_REPORTS`` as an array of its records in order."""
-    short_name = {"total_patents": "patents"}
-    reports = {
-        "top_inventors": leaders.top_inventors(register, 10).withColumnsRenamed(short_name),
-        "top_companies": leaders.top_companies(register, 10).withColumnsRenamed(short_name),
-        "country_trends": leaders.top_countries(register, 15),
-        "yearly_trends": trends.yearly_trends(register),
-        "top_categories": categories.top_categories(register, 10),
-        "inventor_ranking": leaders.inventor_ranking(register, 20).withColumnsRenamed(short_name),
+def report_figures(register: Register) -> Row:
+    """The ``summary``, and each of ``CSV_REPORTS`` as a list of its records in order: at most 100 records in all."""
+    with scratch_scope():
+        inventors = materialize(leaders.inventor_totals(register))
+        short_name = {"total_patents": "patents"}
+        reports = {
+            "top_inventors": top_k(inventors, "total_patents", "inventor_id", 10).withColumnsRenamed(short_name),
+            "top_companies": leaders.top_companies(register, 10).withColumnsRenamed(short_name),
+            "country_trends": leaders.top_countries(register, 15),
+            "yearly_trends": trends.yearly_trends(register),
+            "top_categories": categories.top_categories(register, 10),
+            "inventor_ranking": leaders.rank_leading_inventors(inventors, 20).withColumnsRenamed(short_name),
+        }
+        summary = F.struct(*leaders.table_sizes(register, "total_patents", "total_inventors", "total_companies"))
+        sections = (_as_records(rows, CSV_REPORTS[name]).alias(name) for name, rows in reports.items())
+        return one_row(register.spark, summary.alias("summary"), *sections).first()
+
+
+def write_document(spark: SparkSession, figures: Row, folder: str) -> None:
+    """Write the figures, apart from the inventor ranking, as one indented JSON object."""
+    sections = figures.asDict(recursive=True)
+
+    def ranked(report: str) -> list[dict]:
+        return [
+            {"rank": rank, "name": name, "country": country, "patents": patents}
+            for rank, (name, country, patents) in enumerate(figures[report], 1)
+        ]
+
+    document = {
+        "summary": sections["summary"],
+        "top_inventors": ranked("top_inventors"),
+        "top_companies": ranked("top_companies"),
+        "top_countries": sections["country_trends"],
+        "yearly_trends": sections["yearly_trends"],
+        "top_categories": sections["top_categories"],
     }
-    summary = F.struct(*leaders.table_sizes(register, "total_patents", "total_inventors", "total_companies"))
-    sections = (_as_records(rows, CSV_REPORTS[name]).alias(name) for name, rows in reports.items())
-    return one_row(register.spark, summary.alias("summary"), *sections)
-
-
-def write_document(figures: DataFrame, folder: str) -> None:
-    """Write the figures, apart from the inventor ranking, as one JSON object."""
-
-    def ranked(report: str, name: str) -> str:
-        entry = f"(index + 1L AS rank, leader.{name} AS name, leader.country AS country, leader.patents AS patents)"
-        return f"transform({report}, (leader, index) -> {entry}) AS {report}"
-
-    document = figures.selectExpr(
-        "summary",
-        ranked("top_inventors", "inventor"),
-        ranked("top_companies", "company"),
-        "country_trends AS top_countries",
-        "yearly_trends",
-        "top_categories",
-    )
-    write_json(document, f"{folder}/{DOCUMENT_NAME}")
+    write_text(spark, f"{folder}/{DOCUMENT_NAME}", json.dumps(document, indent=2))
 
 
 def read_document(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON document as one nested row."""
-    return read_json(spark, f"{folder}/{DOCUMENT_NAME}", DOCUMENT_SCHEMA)
+    return read_json(spark, f"{folder}/{DOCUMENT_NAME}", DOCUMENT_SCHEMA, one_per_file=True)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:

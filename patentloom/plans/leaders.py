@@ -79,7 +79,12 @@ def inventor_ranking(register: Register, n: int = 30) -> DataFrame:
 
     The percentage is of the summed counts of all such inventors, not only those returned.
     """
-    eligible = drop_nulls(inventor_totals(register), "country")
+    return rank_leading_inventors(inventor_totals(register), n)
+
+
+def rank_leading_inventors(totals: DataFrame, n: int) -> DataFrame:
+    """``inventor_ranking`` from ``inventor_totals`` that are already at hand."""
+    eligible = drop_nulls(totals, "country")
     ranked = top_k(eligible, "total_patents", "inventor_id", n).withColumns(
         {
             "global_rank": rank_among_leaders("total_patents"),

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.dates import REGISTER_YEARS
-from patentloom.jobs import dashboard, deliveries, derived, load, report, scripts
+from patentloom.jobs import dashboard, deliveries, derived, dossiers, load, report, scripts
+from patentloom.jobs.leaderboards import Leaderboards
 from patentloom.operators.joins import union_all
 from patentloom.plans.estimates import year_range_totals
 from patentloom.register import StoredRegister, open_register
@@ -38,10 +39,17 @@ def report_run(spark: SparkSession, folder: str) -> DataFrame:
     return report.read_reports(spark, reports)
 
 
+def publish_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the whole report, and return the text of each of its seven plain files."""
+    reports = new_folder(spark, "reports")
+    report.run_report(StoredRegister(_first_load(spark, folder, REPORTED_TABLES)), reports)
+    return spark.read.text(reports, wholetext=True).selectExpr("_metadata.file_name", "value AS content")
+
+
 def report_json_document(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report's JSON document, and read it back as one nested row."""
     reports = new_folder(spark, "reports")
-    report.write_document(report.report_figures(open_register(spark, folder)), reports)
+    report.write_document(spark, report.report_figures(open_register(spark, folder)), reports)
     return report.read_document(spark, reports)
 
 
@@ -58,8 +66,8 @@ def dashboard_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_new_patents(spark: SparkSession, folder: str) -> DataFrame:
     """The stored patents after the later delivery; ``is_new`` marks those that it added."""
-    store = _first_load(spark, folder, ["patents"])
-    added = deliveries.append_new_patents(store, Extracts.open(spark, folder), _later_delivery(spark, folder))
+    store = _first_load(spark, folder, ["patents", "filings"])
+    added = deliveries.append_new_patents(store, _later_delivery(spark, folder))
     return _mark_new(store.read("patents"), added, "patent_id")
 
 
@@ -80,8 +88,25 @@ def merge_new_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_patent_links(spark: SparkSession, folder: str) -> DataFrame:
     """The links whose number of copies in the stored bridge the later delivery changes."""
-    store = _first_load(spark, folder, ["patent_links"])
-    return deliveries.refresh_patent_links(store, Extracts.open(spark, folder), _later_delivery(spark, folder))
+    store = _first_load(spark, folder, ["patent_links", "credits"])
+    return deliveries.refresh_patent_links(store, _later_delivery(spark, folder))
+
+
+def refresh_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every inventor, company and country with its patents and rank before and after the later delivery."""
+    store = _first_load(spark, folder, ["inventors", "companies", "locations", "patent_links", "credits"])
+    boards_folder, delivery = new_folder(spark, "boards"), _later_delivery(spark, folder)
+    Leaderboards(StoredRegister(store), boards_folder).create()
+    deliveries.merge_new_entities(store, delivery)
+    deliveries.refresh_patent_links(store, delivery)
+    boards = Leaderboards(StoredRegister(store), boards_folder)
+    boards.refresh(delivery, revision=1)
+    return boards.moves(revision=1)
+
+
+def patent_dossier_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export one JSON record per patent with its inventors, owners, classes and references, and read them back."""
+    return dossiers.export_dossiers(StoredRegister(_first_load(spark, folder, TABLES)), new_folder(spark, "exports"))
 
 
 def patent_details_full(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove on exit the scratch tables that this thread made inside, as a long-running stream must."""
+    """Remove on exit the scratch tables that were made inside, as a long-running stream must."""
     made: list[tuple[SparkSession, str]] = []
     token = _made_in_scope.set(made)
     try:

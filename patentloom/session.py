@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ SETTINGS = {
     # Hot join keys are split at run time; see operators.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The streams remember every id they have seen, which is more than fits on the heap.
+    # The stream of places remembers every id it has seen, which can be more than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -46,7 +47,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions side by side, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
 
 

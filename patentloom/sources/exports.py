@@ -1,5 +1,7 @@
 """CSV and JSON exports in the dialects that other tools read without loss."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,16 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     replacing(rows, folder).options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=MAX_RECORDS_PER_FILE).csv(folder)
 
 
+def csv_text(records: Iterable[Sequence]) -> str:
+    """A few records in the same dialect, quoted only where they must be."""
+
+    def field(value: object) -> str:
+        text = "" if value is None else str(value)
+        return '"' + text.replace('"', '""') + '"' if any(special in text for special in ',"\r\n') else text
+
+    return "".join(",".join(map(field, record)) + "\n" for record in records)
+
+
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read an export back. An empty field is null, and a header that differs from ``schema`` is an error."""
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
@@ -36,6 +48,6 @@ def write_json(rows: DataFrame, folder: str) -> None:
     replacing(rows, folder).json(folder, ignoreNullFields=False)
 
 
-def read_json(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read an export back."""
-    return spark.read.json(folder, schema=schema, mode="FAILFAST")
+def read_json(spark: SparkSession, path: str, schema: StructType | str, one_per_file: bool = False) -> DataFrame:
+    """Read an export back, with one object per line or per file."""
+    return spark.read.json(path, schema=schema, mode="FAILFAST", multiLine=one_per_file)

@@ -1,7 +1,7 @@
 """The raw extracts of one or more deliveries."""
 
-from collections.abc import Callable, Sequence
-from functools import cache
+from collections.abc import Callable, Collection, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from patentloom.functions.text import MISSING_TOKENS
 from patentloom.operators.cleaning import clean_cells
 from patentloom.operators.joins import union_all
 from patentloom.schemas import EXTRACTS, POSITION
+from patentloom.scratch import materialize
+from patentloom.session import run_together
 from patentloom.sources.files import exists
 from patentloom.sources.tsv import read_tsv
 
@@ -73,6 +75,18 @@ class Extracts:
         """These extracts and a later delivery in the same format, whose rows all come after these."""
         return Extracts(self.spark, self._deliveries + later._deliveries, self.tokens)
 
+    def parsed_once(self, names: Collection[str]) -> "Extracts":
+        """These extracts, with the named ones kept in scratch tables for their several readers.
+
+        All seven are opened, side by side, so a missing file or column shows at once.
+        """
+
+        def prepare(name: str) -> DataFrame:
+            return materialize(self.raw(name)) if name in names else self.raw(name)
+
+        prepared = run_together(self.spark, (partial(prepare, name) for name in EXTRACTS))
+        return Extracts(self.spark, [dict(zip(EXTRACTS, prepared)).get], self.tokens)
+
     def names(self) -> list[str]:
         """The extracts that at least one delivery includes."""
         return [name for name in EXTRACTS if any(read(name) is not None for read in self._deliveries)]

@@ -83,7 +83,14 @@ def assert_same_rows(actual, expected):
 def assert_matches_statement(columns, rows, folder, statement):
     result = run_duckdb(folder, statement)
     assert columns == [column[0] for column in result.description]
-    assert_same_rows(rows, result.fetchall())
+    assert_same_rows(map(_as_tuples, rows), map(_as_tuples, result.fetchall()))
+
+
+def _as_tuples(value):
+    """Spark gives a struct as a row and DuckDB as a dict."""
+    if isinstance(value, dict):
+        return _as_tuples(list(value.values()))
+    return tuple(map(_as_tuples, value)) if isinstance(value, (list, tuple)) else value
 
 
 def brute_force_components(nodes, pairs):

@@ -25,7 +25,7 @@ def test_load_update_and_ask(spark, run, small_folder, tmp_path):
     assert "ShilongoNA1" in run("report", *tables, "--out", tmp_path / "reports")
 
     delivery = {"patents": [("P9", "Cog", "2023-05-02")], "inventors": [], "assignees": [("P9", "C1", *[None] * 5)]}
-    run("update", write_tsv_extracts(tmp_path / "delivery", delivery), *tables, "--history", small_folder)
+    run("update", write_tsv_extracts(tmp_path / "delivery", delivery), *tables)
     assert "|1|2023|1|" in run("page", "trends", *tables, "--years", 2023, 2024)
 
     (tmp_path / "script.sql").write_text("SELECT title FROM patents WHERE year = :year;")
@@ -44,9 +44,9 @@ def test_stream(run, small_folder, tmp_path):
     assert "|P1|Widget|2017-03-02|2019-01-08|2019|" in run(*command, "--static", small_folder)
 
 
-def test_a_delivery_cannot_be_its_own_history(run, small_folder, tmp_path):
-    with pytest.raises(SystemExit, match="named twice"):
-        run("update", small_folder, "--tables", tmp_path, "--history", f"{small_folder}/")
+def test_a_whole_load_cannot_be_applied_as_a_delivery(run, small_folder, tmp_path):
+    with pytest.raises(SystemExit, match="full load"):
+        run("update", small_folder, "--tables", tmp_path)
 
 
 def test_asking_before_loading_is_explained(run, tmp_path):

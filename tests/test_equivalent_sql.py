@@ -20,6 +20,7 @@ ROWS_WITHOUT_INPUT = {
     "raw_column_profile": 27,
     "dashboard_pages": 4,
     "report_json_document": 1,
+    "publish_report_files": 7,
     "approx_year_range_totals": 1225,
 }
 

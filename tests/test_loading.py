@@ -1,6 +1,8 @@
 """Loads, exports and deliveries: repeatable, safe after a stop, and equal to a rebuild."""
 
 import csv
+import io
+import json
 import shutil
 from pathlib import Path
 
@@ -14,6 +16,7 @@ from patentloom.queries import analyses, workflows
 from patentloom.schemas import EXTRACTS, STORED, TABLES, text_schema
 from patentloom.session import literal_table
 from patentloom.sources import batches
+from patentloom.sources.exports import csv_text
 from patentloom.sources.tsv import MissingColumnError
 from tests.samples import SMALL_REGISTER, messy_extracts
 from tests.support import assert_same_rows, loaded_rows, rows_of, write_parquet_extracts, write_tsv, write_tsv_extracts
@@ -22,7 +25,8 @@ from tests.support import assert_same_rows, loaded_rows, rows_of, write_parquet_
 def assert_store_equals(store, register):
     for name in STORED:
         assert store.read(name).schema == STORED[name]
-        assert_same_rows(rows_of(store.read(name)), rows_of(register.table(name)))
+        plain = store.spark.read.parquet(store.path(name))
+        assert_same_rows(rows_of(plain.drop("delivery")), rows_of(register.table(name).drop("delivery")))
 
 
 def exported_records(folder):
@@ -118,10 +122,10 @@ def test_links_are_counted_without_forming_them(spark, tmp_path):
 def test_a_delivery_equals_a_rebuild_however_often_it_is_applied(history_and_delivery, tmp_path):
     history, delivery = history_and_delivery
     store = load.store_tables(history, str(tmp_path))
-    stored_files = set(tmp_path.glob("*/part-*"))
+    stored_files = set(tmp_path.glob("*/part-*")) - set(tmp_path.glob("patent_links/*"))
     deliveries.merge_new_entities(store, delivery)
     for _ in range(2):
-        deliveries.apply_delivery(store, history, delivery)
+        deliveries.apply_delivery(store, delivery)
     assert_store_equals(store, BuiltRegister(history.followed_by(delivery)))
     assert stored_files <= set(tmp_path.glob("*/part-*"))
 
@@ -131,18 +135,38 @@ def test_a_delivery_equals_a_rebuild_however_often_it_is_applied(history_and_del
 def test_files_left_by_a_killed_delivery_never_become_rows(history_and_delivery, tmp_path):
     history, delivery = history_and_delivery
     store = load.store_tables(history, str(tmp_path))
-    leftovers = {"patents": "_temporary/0/task_202001010000_0001_m_000000", "patent_links": "_revisions/batch=1"}
-    for table, place in leftovers.items():
+    place = "_temporary/0/task_202001010000_0001_m_000000"
+    for table in ("patents", "credits", "patent_links"):
         (tmp_path / table / place).mkdir(parents=True)
         shutil.copy(next((tmp_path / table).glob("part-*")), tmp_path / table / place / "part-stale.parquet")
-    deliveries.apply_delivery(store, history, delivery)
+    deliveries.apply_delivery(store, delivery)
     assert_store_equals(store, BuiltRegister(history.followed_by(delivery)))
 
 
+def test_a_delivery_that_stopped_while_replacing_the_bridge_can_be_repeated(history_and_delivery, tmp_path):
+    history, delivery = history_and_delivery
+    store = load.store_tables(history, str(tmp_path))
+    deliveries.refresh_patent_links(store, delivery)
+    for file in [*tmp_path.glob("patent_links/part-*"), tmp_path / "patent_links" / "_SUCCESS"]:
+        file.unlink()
+    deliveries.apply_delivery(store, delivery)
+    assert_store_equals(store, BuiltRegister(history.followed_by(delivery)))
+
+
+def test_published_reports_are_plain_files_that_other_tools_read(spark, messy_folder):
+    files = dict(workflows.publish_report_files(spark, messy_folder).collect())
+    leaders = loaded_rows(messy_folder, "SELECT company, country, total_patents FROM ranked_companies ORDER BY position")
+    records = list(csv.reader(io.StringIO(files["top_companies.csv"], newline="")))
+    assert len(files) == 7
+    assert records[1:] == [[name, country or "", str(patents)] for name, country, patents in leaders[:10]]
+    assert [entry["name"] for entry in json.loads(files["patent_report.json"])["top_companies"]] == [r[0] for r in records[1:]]
+    assert csv_text([["a b", 'say "x"', "c,d", "e\rf", "", None, 0.0001]]) == 'a b,"say ""x""","c,d","e\rf",,,0.0001\n'
+
+
 def test_a_delivery_of_other_extracts_is_refused(spark, history_and_delivery, tmp_path):
     history, _ = history_and_delivery
     with pytest.raises(ValueError, match="full load"):
-        deliveries.apply_delivery(TableStore(spark, str(tmp_path)), history, history)
+        deliveries.apply_delivery(TableStore(spark, str(tmp_path)), history)
 
 
 def test_the_quarantine_keeps_the_raw_cells(spark, small_folder, tmp_path):

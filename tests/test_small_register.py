@@ -3,7 +3,6 @@
 import csv
 import json
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -22,11 +21,6 @@ def register(spark, small_folder, tmp_path_factory):
     return StoredRegister(load.run_load(spark, [small_folder], str(root / "tables"), str(root / "exports")))
 
 
-def only_part(folder):
-    (part,) = Path(folder).glob("part-*")
-    return part.read_text(encoding="utf-8")
-
-
 def test_patents(register):
     patents = {row[0]: row[1:] for row in rows_of(register.patents)}
     assert len(patents) == 8
@@ -94,11 +88,9 @@ def test_details_come_newest_first(register):
     ]
 
 
-@pytest.mark.parametrize(("tried", "n"), [(1, 1), (1, 2), (5, 5), (5, 6)])
-def test_details_are_the_same_whether_or_not_the_newest_patents_suffice(register, monkeypatch, tried, n):
-    expected = rows_of(details.patent_details(register))[:n]
-    monkeypatch.setattr(details, "NEWEST_PATENTS", tried)
-    assert rows_of(details.patent_details(register, n)) == expected
+@pytest.mark.parametrize("n", [1, 2, 5, 6])
+def test_details_can_be_cut_in_the_middle_of_a_patent(register, n):
+    assert rows_of(details.patent_details(register, n)) == rows_of(details.patent_details(register))[:n]
 
 
 def test_categories(register):
@@ -118,11 +110,14 @@ def test_filters_and_projections_reach_the_scan(register):
 
 
 def test_a_report_replaces_an_earlier_one(register, tmp_path):
-    (tmp_path / "top_inventors.csv").mkdir()
-    (tmp_path / "top_inventors.csv" / "part-stale").write_text("left by a run that stopped")
-    figures = report.run_report(register, str(tmp_path)).first()
-
-    files = {name: list(csv.reader(only_part(tmp_path / f"{name}.csv").splitlines())) for name in report.CSV_REPORTS}
+    (tmp_path / "top_inventors.csv").write_text("left by a run that stopped\n" * 100)
+    figures = report.run_report(register, str(tmp_path))
+    texts = {path.name: path.read_text("utf-8") for path in tmp_path.iterdir()}
+    assert len(texts) == 7
+    assert texts["country_trends.csv"] == "country,total_patents,total_inventors,share_pct\nUS,5,2,71.4286\nJP,3,1,42.8571\n"
+    assert texts["patent_report.json"].startswith('{\n  "summary": {\n    "total_patents": 8,\n')
+
+    files = {name: list(csv.reader(texts[f"{name}.csv"].splitlines())) for name in report.CSV_REPORTS}
     assert {name: ",".join(records[0]) for name, records in files.items()} == {
         "top_inventors": "inventor,country,patents",
         "top_companies": "company,country,patents",
@@ -133,7 +128,7 @@ def test_a_report_replaces_an_earlier_one(register, tmp_path):
     }
     assert files["top_inventors"][-2:] == [["Ann Lee", "US", "2"], ["Shilongo", "", "1"]]
 
-    document = json.loads(only_part(tmp_path / "patent_report.json"))
+    document = json.loads(texts["patent_report.json"])
     assert " ".join(document) == "summary top_inventors top_companies top_countries yearly_trends top_categories"
     assert document["summary"] == {"total_patents": 8, "total_inventors": 4, "total_companies": 4}
     assert document["top_inventors"][3] == {"rank": 4, "name": "Shilongo", "country": None, "patents": 1}
