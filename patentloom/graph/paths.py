@@ -46,7 +46,8 @@ def longest_chains(edges: DataFrame, start: str, end: str) -> DataFrame:
     stems = _stems(edges)
     junctions = stems.where("length = 0")
     into_junctions = skew_join(edges, junctions.selectExpr("node AS target"), "target", "left_semi")
-    graph = Snapshot(skew_join(into_junctions, stems, "node").selectExpr("root AS node", "target", "length + 1 AS length"))
+    folded = skew_join(into_junctions, stems, "node")
+    graph = Snapshot(folded.selectExpr("root AS node", "target", "length + 1 AS length"))
 
     reached = [Snapshot(junctions.selectExpr("node", "0 AS value", "true AS is_frontier"), frontier=F.count("*"))]
     while graph.count:

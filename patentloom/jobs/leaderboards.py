@@ -38,7 +38,8 @@ class Leaderboards:
         register = self._register
         inventors, assignees = delivery.cleaned("inventors"), delivery.cleaned("assignees")
         # A patent's first inventor row also credits the owners that it had before.
-        old_owners = skew_join(register.patent_links, inventors.select("patent_id").distinct(), "patent_id", "left_semi")
+        staffed = inventors.select("patent_id").distinct()
+        old_owners = skew_join(register.patent_links, staffed, "patent_id", "left_semi")
         homes = register.inventors.join(inventors.select("inventor_id").distinct(), "inventor_id", "left_semi")
         named = [
             _entries(inventors, "inventor", "inventor_id"),
@@ -74,4 +75,5 @@ class Leaderboards:
 
 
 def _entries(rows: DataFrame, board: str, key: str) -> DataFrame:
-    return drop_nulls(rows, key).withColumn("entry", F.struct(F.lit(board).alias("board"), F.col(key).alias("entity_id")))
+    entry = F.struct(F.lit(board).alias("board"), F.col(key).alias("entity_id"))
+    return drop_nulls(rows, key).withColumn("entry", entry)

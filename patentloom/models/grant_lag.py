@@ -40,9 +40,9 @@ class GrantLagModel:
         periods, error = waits.groupBy("period").agg(midhinge), math.inf
         while True:
             # A small class is drawn towards no effect.
-            effect = F.expr("percentile(lag_days - period_days, 0.5, count) * sum(count) / (sum(count) + 1) AS class_days")
+            effect = F.expr("percentile(lag_days - period_days, 0.5, count) * sum(count) / (sum(count) + 1)")
             classed = skew_join(drop_nulls(waits, "lead_class"), periods, "period")
-            classes = materialize(classed.groupBy("lead_class").agg(effect))
+            classes = materialize(classed.groupBy("lead_class").agg(effect.alias("class_days")))
             rests = skew_join(waits, classes, "lead_class", "left").selectExpr(
                 "period", "count", "lag_days - zeroifnull(class_days) AS rest"
             )

@@ -40,8 +40,8 @@ class TitleClassifier:
             F.collect_list(entry).alias("seen"), F.sum("together").alias("titles")
         )
         # One imagined title without a class keeps a word that was seen once from being certain.
-        classes = "transform(seen, c -> (c.lead_class AS lead_class, c.together / (titles + 1) AS likelihood, c.prior AS prior))"
-        votes = vectors.selectExpr("word", "titles / (titles + 1) AS certainty", f"{classes} AS classes")
+        classes = F.transform("seen", lambda seen: seen.withField("likelihood", seen.together / (F.col("titles") + 1)))
+        votes = vectors.select("word", F.expr("titles / (titles + 1) AS certainty"), classes.alias("classes"))
         return cls(materialize(votes), priors)
 
     def predict(self, patents: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ def _strongest_ties(occurrences: DataFrame, title_count: int) -> DataFrame:
     frequencies = materialize(count_by(occurrences, "word", name="titles"))
     # In a long title, any two words meet more easily.
     usual_length = grand_total(frequencies, F.sum("titles")) / title_count
-    pairs = pairs_within(occurrences, "patent_id", "word").withColumn("worth", F.least(usual_length / F.col("length"), F.lit(1)))
+    worth = F.least(usual_length / F.col("length"), F.lit(1))
+    pairs = pairs_within(occurrences, "patent_id", "word").withColumn("worth", worth)
     met = pairs.groupBy("a", "b").agg((F.sum(fixed_point("worth")) / 1_000_000).alias("met"))
     for side in "ab":
         met = skew_join(met, frequencies.toDF(side, f"titles_{side}"), side)

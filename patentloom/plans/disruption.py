@@ -32,7 +32,9 @@ def disruption_index(register: Register, years: int = 5, hubs: int = HUBS) -> Da
     bits = materialize(most_cited.selectExpr("cited", "shiftleft(1, int(position) - 1) AS bit"))
     references = references.join(F.broadcast(bits), "cited", "left")
     citers = materialize(
-        references.groupBy("patent_id", "grant_date").agg(F.expr("zeroifnull(bit_or(bit)) AS pattern"), F.count("*").alias("degree"))
+        references.groupBy("patent_id", "grant_date").agg(
+            F.zeroifnull(F.bit_or("bit")).alias("pattern"), F.count("*").alias("degree")
+        )
     )
 
     cited_dates = dates.toDF("cited", "cited_date")
@@ -76,7 +78,8 @@ def _citing_both(followings: DataFrame, references: DataFrame, citers: DataFrame
 def _coupled_by_hubs(citers: DataFrame, years: int, hubs: int) -> DataFrame:
     """The followers that share a hub with a patent. Each window sees one row per day."""
     daily = count_by(citers, "pattern", "grant_date", name="patents").withColumnRenamed("pattern", "own")
-    overlapping = daily.withColumn("pattern", F.explode(F.sequence(F.lit(0), F.lit(2**hubs - 1)))).where("own & pattern > 0")
+    patterns = F.explode(F.sequence(F.lit(0), F.lit(2**hubs - 1)))
+    overlapping = daily.withColumn("pattern", patterns).where("own & pattern > 0")
     timelines = overlapping.groupBy("pattern", "grant_date").agg(F.sum("patents").alias("patents"))
     same_pattern = Window.partitionBy("pattern")
     to_horizon = same_pattern.orderBy(F.year("grant_date")).rangeBetween(Window.unboundedPreceding, years)

@@ -152,7 +152,7 @@ class Register(ABC):
 
     @cached_property
     def link_weights(self) -> DataFrame:
-        """The columns of the bridge and ``links``, whose sum over any non-null id is that id's number of bridge rows."""
+        """The columns of the bridge and ``links``, whose sum over a non-null id is its number of bridge rows."""
         return self.patent_links.selectExpr("*", "1L AS links")
 
 

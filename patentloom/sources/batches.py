@@ -32,7 +32,8 @@ def in_buckets_of(rows: DataFrame) -> Column:
 
 def by_bucket(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces ``folder`` by one subfolder per bucket. A large bucket is written by several tasks."""
-    return replacing(rows.withColumn("bucket", patent_bucket()).hint("rebalance", "bucket"), folder).partitionBy("bucket")
+    bucketed = rows.withColumn("bucket", patent_bucket()).hint("rebalance", "bucket")
+    return replacing(bucketed, folder).partitionBy("bucket")
 
 
 class AppendTable:

@@ -45,7 +45,8 @@ class TextFiles:
         line = F.when(F.col("id").between(F.col("first_id"), F.col("last_id")), F.col("id") + F.col("shift")).otherwise(
             F.raise_error("the files, or the settings that split them, changed while they were being read")
         )
-        lines = skew_join(self._lines, splits, ["split", "file"], "left").select("file", "layout", line.alias("line"), "text")
+        placed = skew_join(self._lines, splits, ["split", "file"], "left")
+        lines = placed.select("file", "layout", line.alias("line"), "text")
         if self.splits.aggregates["opening"]:
             lines = _stitch(lines, _spans(self.splits.rows))
         return lines.where("line > 0").select(
@@ -83,7 +84,7 @@ def _spans(splits: DataFrame) -> DataFrame:
     ))"""
 
     def state_after(entry: str) -> str:
-        step = f"CASE WHEN state IS NULL THEN step.if_closed WHEN step.if_open = {_STILL_OPEN} THEN state ELSE step.if_open END"
+        step = f"IF(state IS NULL, step.if_closed, IF(step.if_open = {_STILL_OPEN}, state, step.if_open))"
         return f"aggregate(steps, bigint({entry}), (state, step) -> {step})"
 
     stepped = splits.selectExpr("file", "split", f"{steps} AS steps")

@@ -43,7 +43,7 @@ def read_tsv(spark: SparkSession, path: str, columns: Sequence[str], skip_broken
     header = F.split(F.btrim("header", F.lit(f"{BYTE_ORDER_MARK}\r")), "\t")
     names, wanted = F.transform(header, lambda name: F.btrim(name, F.lit('"'))), F.lit(list(columns))
     lacking = F.array_except(wanted, names)
-    files = TextFiles(spark, path, fault=F.min(F.when(F.size(lacking) > 0, F.array_join(F.array_prepend(lacking, F.col("file")), "\t"))))
+    files = TextFiles(spark, path, fault=F.min(F.when(F.size(lacking) > 0, F.concat_ws("\t", "file", lacking))))
     if not files.splits.count:
         raise MissingColumnError(path, columns)
     if fault := files.splits.aggregates["fault"]:

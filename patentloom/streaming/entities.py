@@ -10,7 +10,6 @@ from patentloom.operators.joins import skew_join, union_all
 from patentloom.operators.totals import count_by
 from patentloom.plans import build
 from patentloom.schemas import LOOKUPS, POSITION, TABLES, text_schema
-from patentloom.scratch import materialize
 from patentloom.sources.batches import KeyedTable, PatentLog, by_bucket, in_buckets_of
 from patentloom.streaming.feeds import StreamJob
 

@@ -155,11 +155,13 @@ def test_a_delivery_that_stopped_while_replacing_the_bridge_can_be_repeated(hist
 
 def test_published_reports_are_plain_files_that_other_tools_read(spark, messy_folder):
     files = dict(workflows.publish_report_files(spark, messy_folder).collect())
-    leaders = loaded_rows(messy_folder, "SELECT company, country, total_patents FROM ranked_companies ORDER BY position")
+    ranking = "SELECT company, country, total_patents FROM ranked_companies ORDER BY position"
+    leaders = loaded_rows(messy_folder, ranking)
     records = list(csv.reader(io.StringIO(files["top_companies.csv"], newline="")))
     assert len(files) == 7
     assert records[1:] == [[name, country or "", str(patents)] for name, country, patents in leaders[:10]]
-    assert [entry["name"] for entry in json.loads(files["patent_report.json"])["top_companies"]] == [r[0] for r in records[1:]]
+    document = json.loads(files["patent_report.json"])
+    assert [entry["name"] for entry in document["top_companies"]] == [name for name, *_ in leaders[:10]]
     assert csv_text([["a b", 'say "x"', "c,d", "e\rf", "", None, 0.0001]]) == 'a b,"say ""x""","c,d","e\rf",,,0.0001\n'
 
 

@@ -136,7 +136,8 @@ def test_title_predictions_ignore_case_and_held_out_labels(spark, tmp_path):
 def test_hundreds_of_classes_are_learnt_from_words_that_each_say_little(spark, tmp_path):
     titles = [f"w{first} w{second}" for first, second in itertools.combinations(range(27), 2)]
     patents = [(f"{title} {year}", title, f"{year}-01-04") for title in titles for year in (2000, 2001, 2002)]
-    folder = write_parquet_extracts(tmp_path, raw_patents=patents, raw_classes=[(key, title, None) for key, title, _ in patents])
+    classes = [(key, title, None) for key, title, _ in patents]
+    folder = write_parquet_extracts(tmp_path, raw_patents=patents, raw_classes=classes)
     rows = analyses.title_class_model(spark, folder).collect()
     assert [row.predicted_class for row in rows] == [row.lead_class for row in rows] and len(rows) == 351
 
@@ -156,7 +157,8 @@ def test_classes_whose_waits_lie_far_apart_are_both_predicted(spark, tmp_path, s
 def test_a_class_with_very_many_equal_neighbours_still_leads_to_them(spark):
     rows = [("wide", f"P{n}", code) for n in range(200) for code in ("hub", f"near{n}")]
     rows += [("narrow", "Q", "hub"), *((f"other{n}", f"R{n}", "popular") for n in range(2))]
-    suggested = suggest_classes(literal_table(spark, rows, "company_id string, patent_id string, mainclass_id string"), 1)
+    classed = literal_table(spark, rows, "company_id string, patent_id string, mainclass_id string")
+    suggested = suggest_classes(classed, 1)
     assert suggested.where("company_id = 'narrow'").first().mainclass_id == "near0"
 
 
@@ -216,13 +218,16 @@ def test_topics_recover_themes_that_were_planted_in_different_years(spark, tmp_p
 
 
 def test_five_plain_themes_of_a_fifth_each_are_all_found(spark, tmp_path):
-    themes = ["anode battery lithium", "blade turbine wind", "fibre laser optic", "gene protein vector", "cache disk memory"]
+    themes = ["anode battery lithium", "blade rotor wind", "fibre laser optic", "cell gene virus", "cache disk memory"]
     patents = [(f"P{number}", f"Method for a {themes[number % 5]}", "2001-03-05") for number in range(2000)]
     register = open_register(spark, write_parquet_extracts(tmp_path, raw_patents=patents))
-    assert_same_rows([row[2:] for row in topics.title_topic_trends(register).collect()], [(t, 400, 20.0) for t in themes])
+    trends = topics.title_topic_trends(register).collect()
+    assert_same_rows([row[2:] for row in trends], [(theme, 400, 20.0) for theme in themes])
 
 
-@pytest.mark.parametrize("respell", [str.upper, lambda first: f"{first[0]}.", lambda first: None], ids=["case", "initial", "half"])
+@pytest.mark.parametrize(
+    "respell", [str.upper, lambda first: f"{first[0]}.", lambda first: None], ids=["case", "initial", "half"]
+)
 def test_split_identities_are_merged_and_namesakes_are_not(spark, tmp_path, respell):
     # Made-up people: ten to each name, and every fourth one filed under two ids.
     rng = random.Random(2)
