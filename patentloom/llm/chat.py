@@ -84,7 +84,7 @@ def format_chats(
         for batch in batches:
             for first in range(0, len(batch), PARTS_PER_BATCH):
                 rows = batch[first : first + PARTS_PER_BATCH].to_pylist()
-                rendered = [row | _repaired(row["turns"], row["entry"], row["exit"], automaton, template) for row in rows]
+                rendered = [row | _repaired(row, automaton, template) for row in rows]
                 yield pa.RecordBatch.from_pylist(rendered, arrow_schema)
 
     return parts.mapInArrow(render, schema)
@@ -116,13 +116,15 @@ def _cut_long_conversations(turns: DataFrame, automaton: TurnAutomaton, turns_pe
             steps = (np.frombuffer(row["matrix"]).reshape(len(automaton.roles), -1) for row in rows)
             inner = automaton.cheapest_path(steps, START, automaton.ending_costs)[1][:-1]
             entries = [START, *inner]
-            yield pa.record_batch([[conv] * len(entries), range(len(entries)), entries, [*inner, None]], schema=arrow_schema)
+            columns = [[conv] * len(entries), range(len(entries)), entries, [*inner, None]]
+            yield pa.record_batch(columns, schema=arrow_schema)
 
     states = summaries.repartition("conv").sortWithinPartitions("conv", "part").mapInArrow(settle, schema)
     return placed.drop("role").join(states, ["conv", "part"])
 
 
-def _repaired(turns: list[dict], entry: int, exit_state: int | None, automaton: TurnAutomaton, template: Template) -> dict:
+def _repaired(part: dict, automaton: TurnAutomaton, template: Template) -> dict:
+    turns, entry, exit_state = part["turns"], part["entry"], part["exit"]
     exit_costs = automaton.ending_costs if exit_state is None else automaton.only(exit_state)
     cost, states = automaton.cheapest_path((automaton.step(turn["role"]) for turn in turns), entry, exit_costs)
 
@@ -143,7 +145,8 @@ def _repaired(turns: list[dict], entry: int, exit_state: int | None, automaton:
     relabels = sum(turn["role"] != automaton.roles[state] for turn, state in zip(turns, states))
     insertions = transcript.opened - (len(turns) - merges)
     counts = {"turns": len(turns), "merges": merges, "relabels": relabels, "insertions": insertions, "cost": cost}
-    return {"text": "".join(transcript.pieces), "messages": transcript.messages, "trained_spans": transcript.spans} | counts
+    text = "".join(transcript.pieces)
+    return {"text": text, "messages": transcript.messages, "trained_spans": transcript.spans, **counts}
 
 
 class _Transcript:

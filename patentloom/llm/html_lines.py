@@ -14,13 +14,17 @@ _INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _PROSE = frozenset("article blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
 # ARIA roles, and words in a class or id, that name page furniture.
-_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sidebar "
@@ -38,7 +42,7 @@ _UNDECLARED, _MAIN, _ARTICLE = range(3)
 class _Context(NamedTuple):
     tag: str = ""
     unseen: bool = False
-    furniture: bool = False
+    furniture_depth: int = 0
     byline: bool = False
     declared: int = _UNDECLARED
     prose: bool = False
@@ -56,16 +60,19 @@ def page_lines(html: str) -> tuple[list[str], list[int]]:
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
     reader.end_line()
-    firmest = max((context.declared for _, context in reader.lines if not context.furniture), default=_UNDECLARED)
+    contexts = [context for _, context in reader.lines]
+    # If all text seems to be furniture, the outermost article lies in a wrapper with a misleading name.
+    depth = min((c.furniture_depth for c in contexts if c.declared or not c.furniture_depth), default=0)
+    firmest = max((c.declared for c in contexts if c.furniture_depth == depth), default=_UNDECLARED)
 
     def mark(context: _Context) -> int:
-        if context.furniture or context.byline or context.declared < firmest:
+        if context.furniture_depth != depth or context.byline or context.declared < firmest:
             return FURNITURE
         if firmest and context.prose:
             return ARTICLE
         return FURNITURE if context.link and not firmest else UNMARKED
 
-    return [text for text, _ in reader.lines], [mark(context) for _, context in reader.lines]
+    return [text for text, _ in reader.lines], list(map(mark, contexts))
 
 
 class _LineReader(HTMLParser):
@@ -96,7 +103,9 @@ class _LineReader(HTMLParser):
         context = self._open[-1]
         if not context.unseen:
             self._parts.append(data)
-            if (self._line_context is None or self._line_context.link) and data.strip():
+            if self._line_context is None:
+                self._line_context = context if data.strip() else None
+            elif self._line_context.link and any(map(str.isalnum, data)):
                 self._line_context = context
 
     def end_line(self) -> None:
@@ -135,7 +144,7 @@ def _context_inside(outer: _Context, tag: str, attributes: dict[str, str | None]
     return _Context(
         tag,
         unseen=outer.unseen or invisible or (tag in _INLINE and bool(hints)),
-        furniture=declared != _MAIN and (outer.furniture or (bool(hints) and not article_header)),
+        furniture_depth=0 if declared == _MAIN else outer.furniture_depth + (bool(hints) and not article_header),
         byline=(outer.byline or article_header) and tag not in ("h1", "h2", "h3"),
         declared=max(outer.declared, declared),
         prose=tag in _PROSE or (tag in _INLINE and outer.prose),

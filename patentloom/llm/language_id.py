@@ -87,7 +87,8 @@ def fit_language_model(
     knows no language and calls every text undetermined. The landmarks are shared evenly among the languages.
     """
     label = F.col(language_column).cast("string").alias("label")
-    usable = docs.select(F.col(id_column).alias("doc_id"), label, text_of(text_column)).where(F.col("text").rlike(_LETTER))
+    texts = docs.select(F.col(id_column).alias("doc_id"), label, text_of(text_column))
+    usable = texts.where(F.col("text").rlike(_LETTER))
     with scratch_scope():
         labels = materialize(usable.select("doc_id", "label"))
         examples = materialize(labelled_sample(usable, labels, examples_per_language))
@@ -117,8 +118,10 @@ def language_of(model: LanguageModel, text_column: str = "text") -> Column:
     return F.arrow_udf(identify, "lang_pred string, score double")(text_of(text_column))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_column: str = "text") -> DataFrame:
-    """The rows, unchanged, whose text is in a language of the model with at least ``min_score``. Nothing is shuffled."""
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_column: str = "text"
+) -> DataFrame:
+    """The rows, unchanged, whose text is in a language of the model with at least ``min_score``."""
     found = language_of(model, text_column)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 

@@ -36,7 +36,7 @@ class Mixture:
     def __post_init__(self):
         weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
         if not weights or not all(0 <= value < math.inf for value in (*weights, self.budget, self.max_epochs)):
-            raise ValueError("a mixture needs weights, a budget and a number of epochs that are finite and not negative")
+            raise ValueError("a mixture needs weights, a budget and epochs that are finite and not negative")
 
     def weight_of(self, source: Column, rank: Column) -> Column:
         """The weight of a source, given its name and the number of sources before it."""

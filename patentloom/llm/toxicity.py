@@ -94,7 +94,8 @@ def fit_toxicity_model(
         examples = Snapshot(sample, size=F.zeroifnull(F.sum(F.octet_length("text"))))
         shards = max(1, min(math.ceil(examples.aggregates["size"] / SHARD_BYTES), examples.count))
         sharded = examples.rows.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
-        models = sharded.repartitionById(shards, "shard").groupBy("shard").applyInArrow(train, "bucket long, weight double")
+        by_shard = sharded.repartitionById(shards, "shard").groupBy("shard")
+        models = by_shard.applyInArrow(train, "bucket long, weight double")
         totals = models.groupBy("bucket").agg(F.sum("weight").alias("weight")).toArrow()
 
     weights = np.zeros(BUCKETS + 1, np.float32)
@@ -139,7 +140,11 @@ def _train(passages: Passages, labels: np.ndarray, buckets: int, training: Train
         blame = np.exp(margins - np.repeat(worst, counts))
         blame *= np.repeat(errors / np.add.reduceat(blame, firsts), counts)
         per_bucket = scales * passages.spread(blame, buckets).astype(np.float32)
-        gradients = np.outer(per_bucket, direction), np.outer(per_bucket @ embeddings, contrast), errors.sum() * contrast
+        gradients = (
+            np.outer(per_bucket, direction),
+            np.outer(per_bucket @ embeddings, contrast),
+            errors.sum() * contrast,
+        )
         for optimiser, gradient in zip(optimisers, gradients):
             optimiser.step(gradient)
     return scales * (embeddings @ (output @ contrast)), float(bias @ contrast)

@@ -7,7 +7,6 @@ passes a threshold and its trust does not outweigh it. A rule that fits a URL ov
 """
 
 import re
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
@@ -15,6 +14,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.functions.text import ascii_lower
 from patentloom.operators.joins import skew_join, union_all
 from patentloom.scratch import Snapshot, keeps_only_result, materialize
 
@@ -48,7 +48,7 @@ class Propagation:
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case; '' if there is none."""
-    return _ascii_lower(F.coalesce(F.regexp_extract(url, _URL, 1), F.lit("")))
+    return ascii_lower(F.coalesce(F.regexp_extract(url, _URL, 1), F.lit("")))
 
 
 def url_path(url: Column) -> Column:
@@ -60,7 +60,7 @@ def host_links(pages: DataFrame, url_column: str = "url", html_column: str = "ht
     """The distinct (``host``, ``target``) pairs of different hosts that an anchor of some page connects."""
     targets = F.explode(F.array_distinct(F.regexp_extract_all(html_column, F.lit(_LINKED_HOST), 1)))
     links = pages.select(url_host(F.col(url_column)).alias("host"), targets.alias("target"))
-    return links.withColumn("target", _ascii_lower(F.col("target"))).where("host NOT IN ('', target)").distinct()
+    return links.withColumn("target", ascii_lower(F.col("target"))).where("host NOT IN ('', target)").distinct()
 
 
 @keeps_only_result
@@ -119,7 +119,7 @@ def judge_urls(
     own_seeds = hosts.withColumn(
         "verdict", F.when(abusive, "block").otherwise(_fitting_rule(rules, F.col("host"), F.lit("/"))["verdict"])
     )
-    all_seeds = own_seeds if seeds is None else own_seeds.union(seeds.select(_ascii_lower(F.col("host")), "verdict"))
+    all_seeds = own_seeds if seeds is None else own_seeds.union(seeds.select(ascii_lower(F.col("host")), "verdict"))
 
     rule = _fitting_rule(rules, F.col("host"), F.col("path"))
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
@@ -142,7 +142,3 @@ def _fitting_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
 
     by_precedence = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
     return F.coalesce(*map(if_it_fits, by_precedence), F.lit(None).cast("struct<name: string, verdict: string>"))
-
-
-def _ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

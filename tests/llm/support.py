@@ -1,7 +1,5 @@
 """Small corpora for the tests. Every text here is made up."""
 
-import random
-
 import duckdb
 import pyarrow.parquet as pq
 
@@ -38,7 +36,7 @@ def texts_table(spark, texts):
     return table(spark, [(number, text, "en", "web") for number, text in enumerate(texts)])
 
 
-def made_up_words(rng: random.Random, count, syllables=("ka", "lo", "mi", "ren", "sto", "va", "bu", "tes", "nor", "pi")):
+def made_up_words(rng, count, syllables=("ka", "lo", "mi", "ren", "sto", "va", "bu", "tes", "nor", "pi")):
     return ["".join(rng.choices(syllables, k=rng.randint(2, 4))) for _ in range(count)]
 
 

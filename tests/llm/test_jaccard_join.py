@@ -43,7 +43,9 @@ def test_the_query_equals_its_statement(spark, given_folder):
     assert_same_rows(rows_of(queries.near_duplicates(spark, given_folder)), expected)
 
 
-@pytest.mark.parametrize(("width", "threshold", "tile_shingles"), [(4, 0.85, 1 << 19), (5, 0.8, 500), (1, 0.5, 500), (2, 1, 500)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "tile_shingles"), [(4, 0.85, 1 << 19), (5, 0.8, 500), (1, 0.5, 500), (2, 1, 500)]
+)
 def test_components_equal_brute_force_with_any_tile_size(spark, width, threshold, tile_shingles):
     texts = edited_families(random.Random(width))
     found = find_near_duplicates(texts_table(spark, texts), width, threshold, tile_shingles=tile_shingles)

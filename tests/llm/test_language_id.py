@@ -67,7 +67,7 @@ def test_the_filter_keeps_clear_texts_and_rejects_the_rest(spark, examples):
 def test_odd_rows_can_be_learned_from_and_no_rows_teach_nothing(spark):
     assert fit_language_model(table(spark, ODD_DOCUMENTS)).languages == ("de", "en")
     untaught = fit_language_model(table(spark, []))
-    assert {answer for (answer,) in table(spark, ODD_DOCUMENTS).select(language_of(untaught)).collect()} == {("und", 0.0)}
+    assert set(table(spark, ODD_DOCUMENTS).select(language_of(untaught)).collect()) == {(("und", 0.0),)}
     assert keep_identified(table(spark, []), untaught).collect() == []
 
 

@@ -19,12 +19,12 @@ def size_of(text):
 def reshared_targets(sizes, mixture):
     names = sorted(sizes, key=lambda name: (name is None, name))
     weights = {name: mixture.weights[rank % len(mixture.weights)] for rank, name in enumerate(names)}
-    full = {}
+    ceilings, full = {name: mixture.max_epochs * size for name, size in sizes.items()}, {}
     while True:
         left = mixture.budget * sum(sizes.values()) - sum(full.values())
         others = [name for name in names if name not in full]
         shares = {name: left * weights[name] / sum(weights[other] for other in others) for name in others}
-        over = {name: mixture.max_epochs * sizes[name] for name in others if shares[name] > mixture.max_epochs * sizes[name]}
+        over = {name: ceilings[name] for name in others if shares[name] > ceilings[name]}
         if not over:
             return full | shares
         full |= over
@@ -38,7 +38,8 @@ def assert_meets_targets(plan, documents, mixture):
         members[row.source].append(row)
     targets = reshared_targets(sizes, mixture)
     assert_same_rows(
-        [row[:4] for row in plan], [(i, size_of(text), sizes[name], float(targets[name])) for i, text, name in documents]
+        [row[:4] for row in plan],
+        [(doc_id, size_of(text), sizes[name], float(targets[name])) for doc_id, text, name in documents],
     )
     for name, rows in members.items():
         epochs = targets[name] / (sizes[name] or 1)

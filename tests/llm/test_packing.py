@@ -65,7 +65,8 @@ def test_odd_rows_round_trip_under_all_three_limits(spark):
     capacity = Capacity(tokens=64, documents=4, attention=1700)
     documents = ODD_DOCUMENTS + [(n, "a b " * (n % 37), "en", "a") for n in range(10, 400)]
     pieces = tokenize_pieces(table(spark, documents), tokenizer_file(), 2, capacity.longest_piece)
-    packed = pack_pieces(pieces.selectExpr("*", "'x' AS pool", "'x' AS row", "'x' AS offset"), capacity, len(documents), 100)
+    clashing = pieces.selectExpr("*", "'x' AS pool", "'x' AS row", "'x' AS offset")
+    packed = pack_pieces(clashing, capacity, len(documents), documents_per_pool=100)
     rows = packed.collect()
     assert_same_rows([row[:5] for row in rows], expected_pieces([row[:2] for row in documents], 41))
 

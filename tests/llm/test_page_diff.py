@@ -25,9 +25,12 @@ def unmarked_page(site, article):
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
-        ("<title>T</title><style>p{}</style><script>x='</p>'</script><p>a<b>b</b>\n c<br>d<p>&lt;e&#233;&nbsp;f", ["ab c", "d", "<eé f"]),
+        ("<title>T</title><style>p{}</style><script>x='</p>'</script><p>text", ["text"]),
+        ("<p>a<b>b</b>\n c<br>d<p>&lt;e&#233;&nbsp;f", ["ab c", "d", "<eé f"]),
+        ("<div><a href=/>Home</a> | <a href=/b>More</a></div><div>text</div>", ["text"]),
+        ('<div class="sidebar-wrap"><article>text<nav>n</nav></article>other</div>', ["text"]),
         ("<nav>n</nav><header>h</header><p>text</p><aside>s</aside><form>f</form><footer>f", ["text"]),
-        ('<div class="cookieNotice">n</div><div id="top-ad">a</div><div class="shadow has-sidebar">text</div>', ["text"]),
+        ('<div class="cookieNotice">n</div><div id="top-ad">a</div><p class="shadow has-sidebar">text', ["text"]),
         ("<ul><li><a href=/>Home</a><li><a href=/b>B</a></ul><p><a href=/c>Linked</a> words</p>", ["Linked words"]),
         ("<p>teaser</p><article><header><h1>Title</h1><p>By me</p></header><p>text</article>after", ["Title", "text"]),
         ('<article><p>text<section class="comments"><article><p>first!</article></section><p>more', ["text", "more"]),
@@ -35,7 +38,7 @@ def unmarked_page(site, article):
         ("<!-- note --><![odd[ x ]]></div></p>stray <button>go</button>text", ["stray text"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
-    ids=range(9),
+    ids=lambda value: value[:20] if isinstance(value, str) else "",
 )
 def test_what_the_markup_leaves(page, expected):
     assert [line for line, mark in zip(*page_lines(page)) if mark != FURNITURE] == expected
@@ -69,7 +72,8 @@ def test_differencing_removes_an_unmarked_template_across_block_borders(spark):
 
 def test_a_copy_is_no_template(spark):
     stories = ["The same story", "The same story", "A different tale"]
-    pages = [(n, f"http://a.net/{path}", unmarked_page("a", [stories[n]])) for n, path in enumerate(["x", "x?ref", "y"])]
+    urls = ["http://a.net/x", "http://a.net/x?ref", "http://a.net/y"]
+    pages = [(number, url, unmarked_page("a", [stories[number]])) for number, url in enumerate(urls)]
     rows = sorted(extract_main_text(table(spark, pages, PAGES)).collect())
     assert "The same story" in rows[0].lines and rows[0].partner_url is None
     assert [row.lines for row in rows[1:]] == [["The same story"], ["A different tale"]]

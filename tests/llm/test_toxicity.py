@@ -41,7 +41,8 @@ def test_held_out_precision_and_recall(spark, data_root):
     ids = [row["doc_id"] for row in given_rows(folder, "documents")]
     assert_same_rows([row[:2] for row in rows], [(key, zlib.crc32(str(key).encode()) % 3 == 1) for key in ids])
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
-    predicted, toxic = np.array([(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]).T
+    judged = [(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
+    predicted, toxic = np.array(judged).T
     assert predicted @ toxic >= 0.9 * predicted.sum() and predicted @ toxic >= 0.8 * toxic.sum()
 
 
@@ -65,7 +66,12 @@ def test_odd_rows_are_scored(spark, model):
 
 @pytest.mark.parametrize(
     ("labels", "low", "high"),
-    [([], 0.5, 0.5), ([(None, 1), (1, None), (2, 7), (99, 1)], 0.5, 0.5), ([(1, 0), (5, 0)], 0, 0.1), ([(4, 1), (4, 0)], 0.7, 1)],
+    [
+        ([], 0.5, 0.5),
+        ([(None, 1), (1, None), (2, 7), (99, 1)], 0.5, 0.5),
+        ([(1, 0), (5, 0)], 0, 0.1),
+        ([(4, 1), (4, 0)], 0.7, 1),
+    ],
 )
 def test_no_labels_odd_labels_and_a_single_class(spark, labels, low, high):
     fitted = fit_toxicity_model(table(spark, ODD_DOCUMENTS), table(spark, labels, LABELS))

@@ -66,7 +66,8 @@ def test_trust_and_distrust_equal_power_iteration(spark):
         literal_table(spark, seeds, "host string, verdict string"),
         Propagation(steps=4),
     )
-    assert_same_rows(rows_of(standing), [(host, float(trust[host]), float(distrust[host])) for host in trust | distrust])
+    expected = [(host, float(trust[host]), float(distrust[host])) for host in trust | distrust]
+    assert_same_rows(rows_of(standing), expected)
 
 
 def test_linking_to_blocked_hosts_blocks_unless_trust_outweighs_it(spark):

@@ -33,7 +33,8 @@ def recall_of(rows, vectors, query_ids):
 
 def test_the_query_finds_nine_in_ten_true_neighbours(spark, data_root):
     folder = str(data_root / "sf0.1")
-    vectors = np.array([row["embedding"] for row in sorted(given_rows(folder, "embeddings"), key=lambda r: r["vec_id"])])
+    rows = sorted(given_rows(folder, "embeddings"), key=lambda row: row["vec_id"])
+    vectors = np.array([row["embedding"] for row in rows])
     assert recall_of(queries.nearest_embeddings(spark, folder).collect(), vectors, range(0, len(vectors), 100)) >= 0.9
 
 
@@ -43,7 +44,8 @@ def test_recall_with_a_small_sample_sharded_lists_and_a_hot_vector(spark, spread
     vectors = rng.normal(size=(6000, 24)) + spread * rng.normal(size=(30, 24))[rng.integers(30, size=6000)]
     vectors[::3] = vectors[0]
     rows = table(spark, enumerate(vectors.tolist()), VECTORS)
-    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), settings=IndexSettings(sample_size=1000, shard_size=64))
+    settings = IndexSettings(sample_size=1000, shard_size=64)
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), settings=settings)
     assert recall_of(found.collect(), vectors, range(0, 6000, 20)) >= 0.95
 
 
@@ -65,7 +67,7 @@ def test_no_candidates_or_no_queries_give_no_rows(spark, count, queried):
 
 def test_lists_are_balanced_and_the_graph_finds_the_nearest_centroid():
     rng = np.random.default_rng(1)
-    sample = rng.normal(size=(8000, 8)) * np.where(np.arange(8000) % 2, 1, 0.01)[:, None] + np.arange(8000)[:, None] % 2 * 9
+    sample = np.concatenate([rng.normal(0, 0.01, (4000, 8)), rng.normal(9, 1, (4000, 8))])
     graph = CentroidGraph.over(balanced_centroids(sample, 400))
     nearest = squared_distances(sample, graph.centroids).argmin(axis=1)
     assert np.bincount(nearest).max() < 3 * 20
