@@ -73,7 +73,9 @@ def find_near_duplicates(
         classes = materialize(
             rows.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min(claim).alias("claim"))
         )
-        suspects = _pass_hash_order(rows.join(classes, "node", "left_semi"), least)
+        # Every side of a join here grows with the corpus, so the hints fix one plan for all sizes.
+        # Hashing the ids spares the wide side, prefixes or texts, a sort.
+        suspects = _pass_hash_order(rows.join(classes.hint("shuffle_hash"), "node", "left_semi"), least)
         sets = _rarest_first(texts, suspects, width, least)
         labelled = classes.withColumn("label", F.col("node"))
         for labels in _connect(sets, least, tile_shingles):
@@ -139,11 +141,11 @@ def _rarest_first(texts: DataFrame, suspects: DataFrame, width: int, threshold:
         for batch in bounded_batches(batches, BATCH_BYTES):
             yield pa.record_batch({"node": batch["node"], "shingles": list_array(shingle_sets(batch["text"], width))})
 
-    chosen = texts.join(suspects, "row_key").dropDuplicates(["row_key"]).select("node", "text")
+    chosen = texts.join(suspects.hint("shuffle_hash"), "row_key").dropDuplicates(["row_key"]).select("node", "text")
     whole = materialize(chosen.mapInArrow(shingle, "node long, shingles array<long>"))
     postings = whole.select("node", F.explode("shingles").alias("shingle"))
     frequencies = materialize(postings.groupBy("shingle").count().where("count > 1"))
-    ranked = skew_join(postings, frequencies, "shingle").groupBy("node").agg(
+    ranked = skew_join(postings, frequencies.hint("merge"), "shingle").groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared")
     )
     sized = whole.select("node", F.size("shingles").cast("long").alias("size")).join(ranked, "node")
@@ -191,7 +193,8 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     buckets = entries.groupBy("shingle").agg(
         F.min("node").alias("pivot"), F.expr("count(*) > 1 AND any(place < short_prefix) AS may_link")
     )
-    return skew_join(entries, buckets.where("may_link"), "shingle").select("pivot", "node", "load").distinct()
+    filed = skew_join(entries, buckets.where("may_link").hint("merge"), "shingle")
+    return filed.select("pivot", "node", "load").distinct()
 
 
 def _tile_pairs(members: DataFrame) -> DataFrame:
@@ -218,5 +221,5 @@ def _verified_links(tasks: DataFrame, sets: DataFrame, threshold: Fraction) -> D
             if (moved := labels != after[firsts]).any():
                 yield pa.record_batch({"a": labels[moved], "b": after[firsts][moved]})
 
-    dealt = skew_join(tasks, sets, "node").repartition(shuffle_partitions(sets.sparkSession), "task")
+    dealt = skew_join(tasks, sets.hint("merge"), "node").repartition(shuffle_partitions(sets.sparkSession), "task")
     return dealt.sortWithinPartitions("task", "node").mapInArrow(compare, "a long, b long")
