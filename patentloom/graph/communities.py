@@ -11,9 +11,10 @@ from patentloom.graph.components import name_groups, relabel
 from patentloom.operators.joins import skew_join
 from patentloom.operators.pairs import pairs_within
 from patentloom.operators.totals import count_by
-from patentloom.scratch import Snapshot, materialize
+from patentloom.scratch import Snapshot, keeps_only_result, materialize
 
 
+@keeps_only_result
 def team_communities(members: DataFrame, team: str, node: str, min_gain: float = 0.02) -> DataFrame:
     """(``node``, ``group_id``, ``group_size``) from the distinct (team, node) rows of ``members``.
 

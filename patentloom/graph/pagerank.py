@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from patentloom.graph.adjacency import STEPS_PER_WRITE, Adjacency
 from patentloom.operators.joins import union_all
-from patentloom.scratch import Snapshot
+from patentloom.scratch import Snapshot, keeps_only_result
 
 
+@keeps_only_result
 def pagerank(edges: DataFrame, start: str, end: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """(``node``, ``score``) for both ends of the distinct ``edges``, after exactly ``iterations`` steps.
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -15,10 +16,12 @@ from patentloom.llm.rows import text_of
 
 BATCH_BYTES = 8 << 20
 WORDS_PER_CALL = 256
+REMEMBERED_WORDS = 1_000_000
 TOKEN_ID = np.dtype("<u4")
 
 # The bytes with which a white space character other than ASCII can start in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_WORD_ENDINGS = ".,;:!?\n"
 
 
 def tokenize_pieces(
@@ -62,10 +65,11 @@ def tokenize_pieces(
 
 
 class BatchEncoder:
-    """Gives the ids of ``tokenizer`` without its special tokens, tokenizing each distinct word of a batch only once.
+    """Gives the ids of ``tokenizer`` without its special tokens, tokenizing each distinct word only once.
 
     A plain byte-level tokenizer always starts a token at a space that is followed by something else than
-    white space. Texts can be cut there and the parts tokenized apart. Other tokenizers get whole texts.
+    white space, and at punctuation after a letter. Texts can be cut there and the parts tokenized apart.
+    Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -78,8 +82,10 @@ class BatchEncoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
-            and not any(" " in token.content or token.lstrip or token.rstrip for token in added.values())
+            and not any(token.lstrip or token.rstrip for token in added.values())
+            and not any(cut in token.content for token in added.values() for cut in f" {_WORD_ENDINGS}")
         )
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added.values())]] = False
         # A byte-level vocabulary spells each byte as one character.
@@ -92,19 +98,30 @@ class BatchEncoder:
             return self._encode_whole(texts)
         data, text_offsets = utf8_bytes(texts)
         is_cut = self._word_starts(data)
-        is_cut[text_offsets] = True
+        endings = np.flatnonzero(np.isin(data[1:], np.frombuffer(_WORD_ENDINGS.encode(), np.uint8), kind="sort")) + 1
+        is_cut[endings[np.char.isalpha(data[endings - 1].view("S1"))]] = is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        ids, offsets = utf8_bytes(self._encode_words(words.dictionary).take(words.indices))
+        ids, offsets = utf8_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(TOKEN_ID), offsets[np.searchsorted(cuts, text_offsets)] // TOKEN_ID.itemsize
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        starts = np.zeros(len(data) + 1, bool)
-        starts[:-2] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
+        starts, spaces = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] == ord(" "))
+        starts[spaces] = self._opens_word[data[spaces + 1]]
         return starts
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each distinct word as a binary value. The words met first are remembered for later batches."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        self._known_words = pa.concat_arrays([self._known_words, new_words])[:REMEMBERED_WORDS]
+        self._known_ids = ids[:REMEMBERED_WORDS]
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The ids of each word as a binary value. Words that may be joined go to the tokenizer together."""
+        """Words that may be joined go to the tokenizer together."""
         data, offsets = utf8_bytes(words)
         joinable = self._word_starts(data)[offsets] & (np.diff(offsets, append=offsets[-1]) > 1)
         joinable[::WORDS_PER_CALL] = False
@@ -112,5 +129,6 @@ class BatchEncoder:
         return binary_array(ids, np.searchsorted(starts_of(self._token_bytes[ids]), offsets))
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        encode = self._tokenizer.encode_batch_fast
+        encoded = [encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(encoded), TOKEN_ID), starts_of([len(ids) for ids in encoded])

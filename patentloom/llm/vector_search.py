@@ -28,6 +28,7 @@ FILING_BEAM = 16
 MIN_SAMPLES_PER_LIST = 16
 TRIAL_QUERIES = 256
 QUERIES_PER_PRODUCT = 64
+MATCHES_PER_MERGE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -173,7 +174,7 @@ def _tiles(filed: DataFrame, probes: DataFrame, shard_size: int) -> DataFrame:
 
 
 def _scan_lists(tiles: DataFrame, k: int) -> DataFrame:
-    """(``query_id``, ``vec_id``, ``score``): the exact ``k`` nearest of each query in each of its tiles."""
+    """(``query_id``, ``vec_id``, ``score``): the exact ``k`` nearest of each query in the tiles of each task."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, pieces in grouped_batches(batches, "tile"):
@@ -187,9 +188,31 @@ def _scan_lists(tiles: DataFrame, k: int) -> DataFrame:
                     {"query_id": tile["id"].take(first + query), "vec_id": tile["id"].take(found), "score": scores}
                 )
 
+    def scan_and_merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, count = [], 0
+        for matches in scan(batches):
+            waiting.append(matches)
+            if (count := count + len(matches)) >= MATCHES_PER_MERGE:
+                yield from _best_per_query(waiting, k)
+                waiting, count = [], 0
+        if count:
+            yield from _best_per_query(waiting, k)
+
     id_type = dict(tiles.dtypes)["id"]
     dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), "tile").sortWithinPartitions("tile", "is_query", "id")
-    return dealt.mapInArrow(scan, f"query_id {id_type}, vec_id {id_type}, score double")
+    return dealt.mapInArrow(scan_and_merge, f"query_id {id_type}, vec_id {id_type}, score double")
+
+
+def _best_per_query(matches: list[pa.RecordBatch], k: int) -> list[pa.RecordBatch]:
+    table = pa.Table.from_batches(matches)
+    distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
+    ordered = distinct.sort_by([(name, "ascending") for name in ("query_id", "score", "vec_id")])
+    query = ordered["query_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    return ordered.filter(_place_in_run(query) < k).to_batches()
+
+
+def _place_in_run(ascending: np.ndarray) -> np.ndarray:
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
 
 def _exact_nearest(
@@ -202,5 +225,5 @@ def _exact_nearest(
     query, found = np.nonzero(allowed & (rough <= (np.partition(rough, last, axis=1)[:, last] + error)[:, None]))
     scores = np.sqrt(((queries[query] - vectors[found]) ** 2).sum(axis=1))
     order = np.lexsort((found, scores, query))
-    best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+    best = order[_place_in_run(query) < k]
     return query[best], found[best], scores[best]

@@ -11,9 +11,10 @@ from patentloom.operators.neighbours import nearest_neighbours, unit_vectors
 from patentloom.operators.totals import count_by, count_distinct_by
 from patentloom.plans.companies import class_counts
 from patentloom.register import Register
-from patentloom.scratch import Snapshot, materialize
+from patentloom.scratch import Snapshot, keeps_only_result, materialize
 
 
+@keeps_only_result
 def similar_company_portfolios(register: Register, k: int = 5, window: int = 1024) -> DataFrame:
     """Each company's ``k`` closest technological rivals, by the cosine of their patents per class.
 
@@ -23,6 +24,7 @@ def similar_company_portfolios(register: Register, k: int = 5, window: int = 102
     return nearest_neighbours(profiles, "company_id", k, window).withColumnRenamed("neighbour", "rival_id")
 
 
+@keeps_only_result
 def company_segments(register: Register, segments: int = 12, seed: int = 0) -> DataFrame:
     """k-means segments of the companies' unit-length class profiles, with the distance to the segment's mean."""
     classed = materialize(skew_join(register.company_patents, register.patent_classes, "patent_id"))

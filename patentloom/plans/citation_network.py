@@ -11,7 +11,7 @@ from patentloom.operators.ranking import top_k
 from patentloom.operators.set_similarity import similar_sets
 from patentloom.operators.totals import count_by
 from patentloom.register import Register
-from patentloom.scratch import materialize
+from patentloom.scratch import keeps_only_result, materialize
 
 
 def citation_pagerank(register: Register, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -44,6 +44,7 @@ def citation_chain_depth(register: Register) -> DataFrame:
     return dates.select("patent_id").join(depths, "patent_id", "left").fillna(0)
 
 
+@keeps_only_result
 def cocited_patents(register: Register, at_least: int = 3) -> DataFrame:
     """Pairs that ``at_least`` patents cite together; ``strength`` is the cosine of their sets of citers."""
     return co_occurrence(materialize(register.edges), "citing", "cited", at_least).selectExpr(
@@ -54,6 +55,7 @@ def cocited_patents(register: Register, at_least: int = 3) -> DataFrame:
     )
 
 
+@keeps_only_result
 def shared_reference_pairs(register: Register, min_similarity: float = 0.5, min_shared: int = 3) -> DataFrame:
     """Pairs of patents that cite mostly the same patents: likely continuations and close rivals."""
     pairs = similar_sets(register.edges, "citing", "cited", min_similarity, min_shared)

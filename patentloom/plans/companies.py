@@ -13,7 +13,7 @@ from patentloom.operators.ranking import change_from_previous, with_ranks
 from patentloom.operators.spelling import one_edit_edges
 from patentloom.operators.totals import count_by, count_distinct_by, with_subtotal
 from patentloom.register import Register
-from patentloom.scratch import materialize
+from patentloom.scratch import keeps_only_result, materialize
 
 
 def class_counts(register: Register) -> DataFrame:
@@ -85,6 +85,7 @@ def assignee_type_mix(register: Register, years: YearRange = REPORT_YEARS) -> Da
     return mix.select("year", "owner_type", "patents", percent("patents", "subtotal").alias("share_pct"))
 
 
+@keeps_only_result
 def company_name_groups(register: Register) -> DataFrame:
     """Companies of one country whose names are linked by chains of single typing errors, with their joint patents.
 
