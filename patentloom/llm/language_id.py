@@ -4,6 +4,9 @@ The blended-spectrum presence kernel of two texts is the number of distinct byte
 that both contain, normalised to a cosine. One-versus-rest kernel ridge regression is solved in the span of
 a few hundred landmark texts, as in the Nyström method. N-grams are hashed into a fixed number of columns,
 so that a block of kernel values is one matrix product.
+
+In a text of several passages, an n-gram weighs the square root of the number of passages in which it is present.
+Otherwise a short quotation would count as much as the text around it, and a book would fill every column alike.
 """
 
 import math
@@ -23,6 +26,7 @@ from patentloom.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
+PASSAGE_BYTES = 256
 FEATURE_BITS = 16
 BATCH_BYTES = 4 << 20
 TEXTS_PER_PRODUCT = 64
@@ -60,15 +64,9 @@ def presence_blocks(texts: pa.Array) -> Iterator[np.ndarray]:
     for first in range(0, len(texts), TEXTS_PER_PRODUCT):
         block = np.zeros((min(TEXTS_PER_PRODUCT, len(texts) - first), 1 << FEATURE_BITS), np.float32)
         for row, start, end in zip(block, offsets[first:], offsets[first + 1 :]):
-            # Spaces around the text make its first and last word look like any other.
-            padded = np.full(end - start + 2, ord(" "), np.uint32)
-            padded[1:-1] = data[start:end]
-            grams, present = padded, np.zeros(len(row), bool)
-            for length in range(1, LONGEST_GRAM + 1):
-                present[(grams * _MULTIPLIER) >> np.uint32(32 - FEATURE_BITS)] = True
-                grams = (grams[:-1] << np.uint32(8)) | padded[length:]
-            columns = np.flatnonzero(present)
-            row[columns] = len(columns) ** -0.5
+            columns = _passage_columns(data[start:end])
+            np.add.at(row, columns, np.float32(1))
+            row[columns] = np.sqrt(row[columns] / len(columns))
         yield block
 
 
@@ -126,6 +124,27 @@ def keep_identified(
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
+def _passage_columns(text: np.ndarray) -> np.ndarray:
+    """The column of each n-gram of a text, once for every passage in which it starts."""
+    # Spaces around the text make its first and last word look like any other, and fill up the last passage.
+    size = len(text) + 2
+    padded = np.full(size, ord(" "), np.uint32)
+    padded[1:-1] = text
+    table = np.full((size + -size % PASSAGE_BYTES, LONGEST_GRAM), ord(" "), np.uint32)
+    grams = padded
+    for length in range(1, LONGEST_GRAM + 1):
+        table[: len(grams), length - 1] = grams
+        grams = (grams[:-1] << np.uint32(8)) | padded[length:]
+
+    columns = table.reshape(-1, PASSAGE_BYTES * LONGEST_GRAM)
+    columns *= _MULTIPLIER
+    columns >>= np.uint32(32 - FEATURE_BITS)
+    columns.sort(axis=1)
+    is_first = np.ones(columns.shape, bool)
+    is_first[:, 1:] = columns[:, 1:] != columns[:, :-1]
+    return np.extract(is_first, columns).astype(np.intp)
+
+
 def _landmark_bits(examples: DataFrame, per_language: int) -> np.ndarray:
     """The distinct n-gram sets of a few examples of each language, as rows of packed bits."""
 

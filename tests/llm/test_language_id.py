@@ -24,6 +24,11 @@ def examples():
     return [(n, " ".join(made_up_words(rng, 30, SYLLABLES[lang])), lang, "web") for n, lang in enumerate(languages, 10)]
 
 
+@pytest.fixture(scope="module")
+def model(spark, examples):
+    return fit_language_model(table(spark, examples))
+
+
 def test_the_kernel_is_the_cosine_of_the_n_gram_sets():
     texts = ["The quick brown fox", "the quiet brown ox, the ox"]
     a, b = ({f" {t.lower()} "[at : at + n] for n in range(1, 5) for at in range(len(t) + 3 - n)} for t in texts)
@@ -56,6 +61,14 @@ def test_odd_rows_and_whole_texts(spark, examples):
     assert dict(found)[9].lang_pred == "cc"
 
 
+@pytest.mark.parametrize(("main", "quoted"), [("aa", "cc"), ("cc", "aa"), ("bb", "aa")])
+def test_a_quotation_does_not_change_the_language_of_a_long_text(model, main, quoted):
+    rng = random.Random(3)
+    words = [*made_up_words(rng, 100, SYLLABLES[quoted]), *made_up_words(rng, 5000, SYLLABLES[main])]
+    (language,), (score,) = model.predict(pa.array([" ".join(words)]))
+    assert language == main and score > 0.75
+
+
 def test_the_filter_keeps_clear_texts_and_rejects_the_rest(spark, examples):
     mixed = " ".join(next(text for _, text, lang, _ in examples if lang == wanted) for wanted in SYLLABLES)
     docs = table(spark, [*examples, (1, None, None, None), (2, "123", "aa", "a"), (3, mixed, None, "a")])
