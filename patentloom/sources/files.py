@@ -1,5 +1,7 @@
 """File access through Hadoop's file system API, so any path that Spark can read works here too."""
 
+import random
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -39,6 +41,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files to a folder, without committing any that a killed job left staged there."""
+    # Jobs stage their files under their attempt id, which is 0 unless set.
+    attempt = random.SystemRandom().randrange(1, 1 << 31)
+    return rows.write.option("mapreduce.job.application.attempt.id", attempt).mode("append")
+
+
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that may replace ``folder``, provided that all it holds is the output of an earlier write.
 

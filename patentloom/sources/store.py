@@ -1,11 +1,9 @@
 """The loaded tables as Parquet folders under one root."""
 
-import random
-
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.schemas import STORED
-from patentloom.sources.files import exists, replacing
+from patentloom.sources.files import appending, exists, replacing
 
 
 class TableStore:
@@ -34,11 +32,7 @@ class TableStore:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table, leaving its files as they are."""
-        # Jobs stage their files under their attempt id, which is 0 unless set. With an id of its
-        # own, this job cannot commit files that a killed job left staged.
-        attempt = random.SystemRandom().randrange(1, 1 << 31)
-        writer = rows.to(STORED[name]).write.option("mapreduce.job.application.attempt.id", attempt)
-        writer.parquet(self.path(name), mode="append")
+        appending(rows.to(STORED[name])).parquet(self.path(name))
 
     def create_empty(self) -> None:
         """Reset every table to no rows."""
