@@ -27,9 +27,12 @@ def row_key(id_column: str, *content: str) -> Column:
 
 
 def take_rows(table: DataFrame, key: Column, wanted: DataFrame, copies: Column | None = None) -> DataFrame:
-    """For each distinct ``row_key`` of ``wanted``, one row of ``table`` with that key, or ``copies`` of it."""
+    """For each distinct ``row_key`` of ``wanted``, one row of ``table`` with that key, or ``copies`` of it.
+
+    Each task reduces the repeats of a row to one before the only shuffle of whole rows, which the join reuses.
+    """
     counts = wanted.select("row_key", (F.lit(1) if copies is None else copies).cast("int").alias("copies"))
-    keyed = table.select(key, F.struct("*").alias("row")).join(counts.where("copies > 0"), "row_key")
     among_repeats = Window.partitionBy("row_key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    chosen = keyed.withColumn("repeat", F.row_number().over(among_repeats)).where("repeat = 1")
+    keyed = table.select(key, F.struct("*").alias("row")).withColumn("repeat", F.row_number().over(among_repeats))
+    chosen = keyed.where("repeat = 1").join(counts.where("copies > 0"), "row_key")
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
