@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the last return rows of ``documents`` unchanged, so the result of any stage can be stored and inspected.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +14,11 @@ from patentloom.llm.exact_dedup import drop_exact_duplicates
 from patentloom.llm.jaccard_join import drop_near_duplicates
 from patentloom.llm.language_id import fit_language_model, keep_identified
 from patentloom.llm.mixing import mix_sources, prose_quality
-from patentloom.llm.packing import pack_pieces
+from patentloom.llm.packing import assemble_sequences, pack_pieces
 from patentloom.llm.queries import MIXTURE, SEQUENCE, document_pieces, read_table
+from patentloom.llm.stages import store_stages
 from patentloom.scratch import keeps_only_result
+from patentloom.session import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +61,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = keeps_only_result(stage)(spark, docs, sf_dir)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Store the result of every stage and the assembled sequences. Run it again to carry on after a stop."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="where each stage gets a folder of its name")
+    options = parser.parse_args(arguments)
+
+    docs = read_table(build_session(), options.folder, "documents")
+    stages = [*STAGES, ("sequences", lambda spark, pieces, folder: assemble_sequences(pieces))]
+    for name, rows in {"documents": docs, **store_stages(stages, docs, options.folder, options.out)}.items():
+        print(f"{name:<20}{rows.count():>16,} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -4,7 +4,7 @@ from collections import Counter
 
 import corpus_pipeline
 from patentloom.scratch import materialize
-from tests.llm.support import ODD_DOCUMENTS, given_rows, table
+from tests.llm.support import ODD_DOCUMENTS, given_rows, table, texts_table
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, data_root):
@@ -34,6 +34,18 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     assert {4, 5, 7, None} <= ids and not ids & {1, 2, 3}
 
 
+def test_the_command_stores_sequences_that_hold_every_packed_token(spark, tmp_path, capsys):
+    texts_table(spark, ["one short text", "one short text", "and another", "123"]).write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
+    corpus_pipeline.main([str(tmp_path), "--out", str(tmp_path / "out")])
+    counts = {name: int(rows) for name, rows, _ in map(str.split, capsys.readouterr().out.splitlines())}
+    assert [counts[name] for name in ("documents", "language_id", "exact_dedup", "sequences")] == [4, 3, 2, 1]
+
+    pieces = spark.read.parquet(str(tmp_path / "out" / "best_fit_packing")).orderBy("offset").collect()
+    assert spark.read.parquet(str(tmp_path / "out" / "sequences")).first().ids == b"".join(row.ids for row in pieces)
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
