@@ -1,6 +1,9 @@
 """Arrow batches as the flat NumPy arrays that tasks compute on."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -12,6 +15,22 @@ _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function over batches hand its freed memory back to the system when it ends.
+
+    Python workers outlive their tasks, and their allocators would keep it while later stages fill the JVM's heap.
+    """
+
+    @wraps(task)
+    def tidy_task(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    return tidy_task
+
+
 def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the ``text`` of each, without that of its last row, is under ``max_bytes``."""
     for batch in batches:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patentloom.graph.components import component_labels, relabel
-from patentloom.llm.batches import bounded_batches, grouped_batches, list_array
+from patentloom.llm.batches import bounded_batches, grouped_batches, list_array, releasing_memory
 from patentloom.llm.rows import row_key, take_rows, text_of
 from patentloom.llm.shingles import merge_similar, share_of, shingle_sets
 from patentloom.operators.joins import skew_join
@@ -103,6 +103,7 @@ def drop_near_duplicates(
 def _signatures(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """(``row_key``, ``size``, ``digest``, ``prefix``): each text's set, by its extended prefix under hash order."""
 
+    @releasing_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES):
             sets = shingle_sets(batch["text"], width)
@@ -137,6 +138,7 @@ def _pass_hash_order(signatures: DataFrame, threshold: Fraction) -> DataFrame:
 def _rarest_first(texts: DataFrame, suspects: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """(``node``, ``size``, ``shared``): the shingles that each suspect shares with another, if they are enough."""
 
+    @releasing_memory
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES):
             yield pa.record_batch({"node": batch["node"], "shingles": list_array(shingle_sets(batch["text"], width))})
@@ -211,6 +213,7 @@ def _tile_pairs(members: DataFrame) -> DataFrame:
 def _verified_links(tasks: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Links (``a``, ``b``) between labels, fewer per task than it has sets."""
 
+    @releasing_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, pieces in grouped_batches(batches, "task"):
             tile = pa.concat_batches(list(pieces))

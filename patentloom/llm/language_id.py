@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patentloom.llm.batches import bounded_batches, bounded_texts, utf8_bytes
+from patentloom.llm.batches import bounded_batches, bounded_texts, releasing_memory, utf8_bytes
 from patentloom.llm.rows import text_of, uniform
 from patentloom.llm.training import labelled_sample
 from patentloom.scratch import materialize, scratch_scope
@@ -109,6 +109,7 @@ def language_of(model: LanguageModel, text_column: str = "text") -> Column:
     to the language that sorts first. The answer depends on nothing but the text, so repeated rows agree.
     """
 
+    @releasing_memory
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in bounded_texts(batches, BATCH_BYTES):
             yield pa.StructArray.from_arrays(model.predict(texts), ["lang_pred", "score"])
@@ -148,6 +149,7 @@ def _passage_columns(text: np.ndarray) -> np.ndarray:
 def _landmark_bits(examples: DataFrame, per_language: int) -> np.ndarray:
     """The distinct n-gram sets of a few examples of each language, as rows of packed bits."""
 
+    @releasing_memory
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES):
             for block in presence_blocks(batch["text"]):
@@ -162,6 +164,7 @@ def _landmark_bits(examples: DataFrame, per_language: int) -> np.ndarray:
 def _kernel_products(examples: DataFrame, marks: np.ndarray, languages: list[str]) -> np.ndarray:
     """K'K beside K'Y, for the kernel matrix K of examples by landmarks and the one-hot labels Y."""
 
+    @releasing_memory
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         basis, total = _unit_rows(marks), np.zeros((len(marks), len(marks) + len(languages)))
         for batch in bounded_batches(batches, BATCH_BYTES):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patentloom.llm.batches import grouped_batches
+from patentloom.llm.batches import grouped_batches, releasing_memory
 from patentloom.session import shuffle_partitions
 
 DOCUMENTS_PER_POOL = 8192
@@ -101,6 +101,7 @@ def pack_pieces(
     """
     pools = max(1, math.ceil(documents / documents_per_pool))
 
+    @releasing_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, members in grouped_batches(batches, "pool"):
             sequences = OpenSequences(capacity)

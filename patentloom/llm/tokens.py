@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from patentloom.llm.batches import binary_array, bounded_batches, ranges, starts_of, utf8_bytes
+from patentloom.llm.batches import binary_array, bounded_batches, ranges, releasing_memory, starts_of, utf8_bytes
 from patentloom.llm.rows import text_of
 
 BATCH_BYTES = 8 << 20
@@ -41,6 +41,7 @@ def tokenize_pieces(
     """
     definition = Path(tokenizer_file).read_text("utf-8")
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BatchEncoder(Tokenizer.from_str(definition))
         for batch in bounded_batches(batches, BATCH_BYTES):
