@@ -5,15 +5,19 @@ A vector is filed in the list of its nearest centroid, and a vector near a bound
 reads only the lists whose centroids are at most a certain ratio farther than its nearest. That ratio and the
 width of the graph search are set on the sample, against brute force, to reach a wanted recall.
 
-A list that outgrows a task is cut into shards that are all searched, and so are a list's many queries.
+One sample supports only so many centroids. So a long list gets centroids and a graph of its own, fitted in a
+task, and is split by them in the same way. A list that still outgrows a task is cut into shards that are all
+searched, and so are a list's many queries.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
@@ -21,15 +25,20 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from patentloom.llm.batches import grouped_batches, starts_of
 from patentloom.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
 from patentloom.llm.rows import uniform
+from patentloom.operators.joins import skew_join
 from patentloom.scratch import Snapshot, keeps_only_result, materialize
 from patentloom.session import shuffle_partitions
 
 FILING_BEAM = 16
+MIN_BEAM = 4
 MIN_SAMPLES_PER_LIST = 16
 TRIAL_QUERIES = 256
 QUERIES_PER_PRODUCT = 64
 MATCHES_PER_MERGE = 1 << 20
 
+# For each row of a matrix, its nearest lists and which of them are chosen.
+_Choice = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -38,6 +47,9 @@ class IndexSettings:
     Centroids are fitted on at most ``sample_size`` vectors, on the driver. There is one list per ``list_size``
     vectors, as far as the sample can support. A vector is filed under at most ``replicas`` centroids, those within
     ``boundary_ratio`` times the distance of its nearest. A task meets about ``shard_size`` vectors and queries.
+
+    A list of over ``split_size`` vectors is split again, down to ``levels`` levels. Each level aims at ``recall``,
+    so their losses add up. Only the first replicates, so the index holds no vector more than ``replicas`` times.
     """
 
     sample_size: int = 32_768
@@ -46,6 +58,8 @@ class IndexSettings:
     boundary_ratio: float = 1.1
     recall: float = 0.98
     shard_size: int = 8192
+    split_size: int = 1 << 18
+    levels: int = 3
 
 
 @dataclass(frozen=True)
@@ -95,7 +109,7 @@ def nearest_neighbours(
     # Of equal vectors, only the k + 1 with the smallest ids can be anyone's answer.
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     indexed = Snapshot(vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place"))
-    router = _fit_router(indexed, k, settings)
+    router = _fit_router(_sample(indexed, settings.sample_size), indexed.count, k, settings)
     filed = indexed.replaced_by(_with_lists(indexed.rows, router.filing)).rows
 
     list_sizes = np.zeros(len(router.graph.centroids), np.int64)
@@ -103,12 +117,29 @@ def nearest_neighbours(
         list_sizes[home] = size
     probes = materialize(_with_lists(queries, lambda block: router.probing(block, list_sizes, k)))
 
-    found = _scan_lists(_tiles(filed, probes, settings.shard_size), k)
+    sides = filed.withColumn("is_query", F.lit(False)).union(probes.withColumn("is_query", F.lit(True)))
+    entries = sides.select(F.explode(F.col("lists").cast("array<long>")).alias("list"), "is_query", "id", "vector")
+    found = _scan_lists(_tiles(split_long_lists(entries, k, settings), settings.shard_size), k)
     nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return nearest.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def split_long_lists(entries: DataFrame, k: int, settings: IndexSettings) -> DataFrame:
+    """Refile the entries (``list``, ``is_query``, ``id``, ``vector``) of each long list that a query reads.
+
+    A vector moves to one sublist, and a query to those in which its ``k`` nearest are likely to be.
+    """
+    entries = entries.select("list", "is_query", "id", "vector")
+    for _ in range(settings.levels - 1):
+        long_lists = Snapshot(_read_lists(entries).where(F.col("vectors") > settings.split_size))
+        if not long_lists.count:
+            break
+        refiled = _sublists(skew_join(entries, long_lists.rows, "list"), k, replace(settings, replicas=1))
+        entries = materialize(refiled.unionByName(skew_join(entries, long_lists.rows, "list", "left_anti")))
+    return entries
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     vectors = rows.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value.cast("double")) < float("inf"))
@@ -119,56 +150,108 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
-def _fit_router(vectors: Snapshot, k: int, settings: IndexSettings) -> _Router:
-    """Build the graph on a sample, then widen the search until it finds the sample's true neighbours."""
+def _sample(vectors: Snapshot, size: int) -> np.ndarray:
     draw = uniform("id", "vector")
-    drawn = vectors.rows.where(draw * vectors.count < 1.25 * settings.sample_size).orderBy(draw, "id")
-    sample = _matrix(drawn.limit(settings.sample_size).toArrow()["vector"].combine_chunks())
-    lists = max(1, min(vectors.count // settings.list_size, len(sample) // MIN_SAMPLES_PER_LIST))
+    drawn = vectors.rows.where(draw * vectors.count < 1.25 * size).orderBy(draw, "id")
+    return _matrix(drawn.limit(size).toArrow()["vector"].combine_chunks())
+
+
+def _fit_router(sample: np.ndarray, total: int, k: int, settings: IndexSettings) -> _Router:
+    """Build the graph on a sample of ``total`` vectors, and set the search to just find their true neighbours."""
+    lists = max(1, min(total // settings.list_size, len(sample) // MIN_SAMPLES_PER_LIST))
     router = _Router(CentroidGraph.over(balanced_centroids(sample, lists)), settings)
     if lists == 1:
         return router
 
+    # A query's k nearest of all vectors lie about as far out as this many of the sample.
+    near = math.ceil(k * len(sample) / total)
     trials = sample[:TRIAL_QUERIES]
     blocks = np.array_split(trials, -(-len(trials) // QUERIES_PER_PRODUCT))
-    truth = np.concatenate([np.argsort(squared_distances(block, sample), axis=1)[:, 1 : k + 1].copy() for block in blocks])
+    truth = np.concatenate([squared_distances(block, sample).argsort(axis=1)[:, 1 : near + 1].copy() for block in blocks])
     homes, is_filed = (part.reshape(*truth.shape, -1) for part in router.filing(sample[truth.ravel()]))
-    while router.beam < 16 * lists:
+
+    def finds_enough(tried: _Router) -> bool:
         reads = np.zeros((len(trials), lists), bool)
-        np.put_along_axis(reads, *router.probing(trials, np.full(lists, len(sample) // lists), k), axis=1)
-        if (reads[np.arange(len(trials))[:, None, None], homes] & is_filed).any(axis=2).mean() >= settings.recall:
-            break
+        np.put_along_axis(reads, *tried.probing(trials, np.full(lists, len(sample) // lists), near), axis=1)
+        return (reads[np.arange(len(trials))[:, None, None], homes] & is_filed).any(axis=2).mean() >= settings.recall
+
+    while router.beam < 16 * lists and not finds_enough(router):
         router = replace(router, beam=router.beam * 5 // 4, ratio=1 + (router.ratio - 1) * 1.15)
+    # A query close to a centroid needs a large ratio, but not the wide search that grew with it.
+    router = replace(router, beam=min(router.beam, lists))
+    while router.beam > MIN_BEAM and finds_enough(narrower := replace(router, beam=router.beam * 4 // 5)):
+        router = narrower
     return router
 
 
-def _with_lists(rows: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            lists, chosen = choose(_matrix(batch["vector"]))
-            offsets = starts_of(chosen.sum(axis=1)).astype(np.int32)
-            yield batch.append_column("lists", pa.ListArray.from_arrays(offsets, lists[chosen]))
+def _routed(batches: Iterable[pa.RecordBatch], choose: _Choice) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        lists, chosen = choose(_matrix(batch["vector"]))
+        offsets = starts_of(chosen.sum(axis=1)).astype(np.int32)
+        yield batch.append_column("lists", pa.ListArray.from_arrays(offsets, lists[chosen]))
 
-    return rows.mapInArrow(route, StructType([*rows.schema]).add("lists", ArrayType(IntegerType())))
 
+def _routed_schema(rows: DataFrame) -> StructType:
+    return StructType([*rows.schema]).add("lists", ArrayType(IntegerType()))
 
-def _tiles(filed: DataFrame, probes: DataFrame, shard_size: int) -> DataFrame:
+
+def _with_lists(rows: DataFrame, choose: _Choice) -> DataFrame:
+    return rows.mapInArrow(lambda batches: _routed(batches, choose), _routed_schema(rows))
+
+
+def _read_lists(entries: DataFrame) -> DataFrame:
+    """(``list``, ``vectors``, ``queries``): how many of each there are, in the lists that have both."""
+    sizes = entries.groupBy("list").agg(
+        F.count_if(~F.col("is_query")).alias("vectors"), F.count_if("is_query").alias("queries")
+    )
+    return sizes.where("vectors > 0 AND queries > 0")
+
+
+def _sublists(members: DataFrame, k: int, settings: IndexSettings) -> DataFrame:
+    """Each list's router is fitted on a sample in one task, and a copy of it meets each part of the list."""
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        sample = _matrix(drawn.sort_by("draw")["vector"][: settings.sample_size].combine_chunks())
+        router = _fit_router(sample, drawn["vectors"][0].as_py(), k, settings)
+        least_sizes = np.bincount(router.filing(sample)[0][:, 0], minlength=len(router.graph.centroids))
+        fitted = pa.array([cloudpickle.dumps((router, least_sizes))])
+        return drawn.select(["list", "parts"])[:1].append_column("router", fitted)
+
+    def refile(part: pa.Table, fitted: pa.Table) -> pa.Table:
+        router, least_sizes = cloudpickle.loads(fitted["router"][0].as_py())
+        vectors, queries = (part.filter(pc.equal(part["is_query"], side)).to_batches() for side in (False, True))
+        filed = _routed(vectors, router.filing)
+        probes = _routed(queries, lambda block: router.probing(block, least_sizes, k))
+        return pa.Table.from_batches([*filed, *probes], part.schema.append(pa.field("lists", pa.list_(pa.int32()))))
+
+    members = members.withColumn("parts", F.ceil((F.col("vectors") + F.col("queries")) / settings.shard_size))
+    drawn = members.where("NOT is_query").withColumn("draw", uniform("list", "id", "vector"))
+    thinned = drawn.where(F.col("draw") * F.col("vectors") < 1.25 * settings.sample_size + 50)
+    routers = materialize(thinned.groupBy("list").applyInArrow(fit, "list long, parts long, router binary"))
+
+    copies = routers.select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "router")
+    part = F.pmod(F.xxhash64("id", "vector"), F.col("parts")).alias("part")
+    dealt = members.select("list", part, "is_query", "id", "vector")
+    paired = dealt.groupBy("list", "part").cogroup(copies.groupBy("list", "part"))
+    refiled = paired.applyInArrow(refile, _routed_schema(dealt)).withColumn("sublist", F.explode("lists"))
+    return refiled.select(F.xxhash64("list", "sublist").alias("list"), "is_query", "id", "vector")
+
+
+def _tiles(entries: DataFrame, shard_size: int) -> DataFrame:
     """(``tile``, ``is_query``, ``id``, ``vector``): each shard of a list with each shard of its queries."""
-    sides = filed.withColumn("is_query", F.lit(False)).union(probes.withColumn("is_query", F.lit(True)))
-    entries = sides.withColumn("list", F.explode("lists"))
     is_query = F.col("is_query")
 
     def by_side(for_query: Column, for_vector: Column) -> Column:
         return F.when(is_query, for_query).otherwise(for_vector)
 
-    # One row per centroid, so the sample size bounds this broadcast.
-    shards = entries.groupBy("list").agg(
-        F.ceil(F.count_if(is_query) / shard_size).alias("query_shards"),
-        F.ceil(F.count_if(~is_query) / shard_size).alias("vector_shards"),
+    shards = materialize(_read_lists(entries)).select(
+        "list",
+        F.ceil(F.col("queries") / shard_size).alias("query_shards"),
+        F.ceil(F.col("vectors") / shard_size).alias("vector_shards"),
     )
     own = F.pmod(F.xxhash64("id", "vector"), by_side(F.col("query_shards"), F.col("vector_shards")))
     others = F.sequence(F.lit(0), by_side(F.col("vector_shards"), F.col("query_shards")) - 1)
-    met = entries.join(F.broadcast(shards.where("query_shards * vector_shards > 0")), "list")
+    met = skew_join(entries, shards, "list")
     tile = F.xxhash64("list", by_side(own, F.col("other")), by_side(F.col("other"), own))
     return met.withColumn("other", F.explode(others)).select(tile.alias("tile"), "is_query", "id", "vector")
 

@@ -1,14 +1,14 @@
 """Nearest neighbours against brute force."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from patentloom.llm import queries
 from patentloom.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
-from patentloom.llm.vector_search import IndexSettings, nearest_neighbours
+from patentloom.llm.vector_search import IndexSettings, nearest_neighbours, split_long_lists
 from tests.llm.support import given_rows, table
 from tests.support import assert_same_rows, rows_of
 
@@ -49,6 +49,36 @@ def test_recall_with_a_small_sample_sharded_lists_and_a_hot_vector(spark, spread
     assert recall_of(found.collect(), vectors, range(0, 6000, 20)) >= 0.95
 
 
+@pytest.mark.parametrize("spread", [0, 5], ids=["uniform", "clustered"])
+def test_recall_through_three_levels_of_lists(spark, spread):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(6000, 16)) + spread * rng.normal(size=(30, 16))[rng.integers(30, size=6000)]
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    settings = IndexSettings(sample_size=128, list_size=16, split_size=100, shard_size=256)
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), settings=settings)
+    assert recall_of(found.collect(), vectors, range(0, 6000, 20)) >= 0.9
+
+
+def test_splitting_keeps_each_vector_once_spares_short_lists_and_cuts_the_work(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    vectors = np.random.default_rng(3).normal(size=(4000, 4)).tolist()
+    long_list = [(0, False, number, vector) for number, vector in enumerate(vectors)]
+    its_queries = [(0, True, number, vectors[number]) for number in range(100)]
+    short_list = [(1, False, 4000, vectors[0]), (1, True, 4001, vectors[1])]
+    entries = table(
+        spark, long_list + its_queries + short_list, "list long, is_query boolean, id long, vector array<double>"
+    )
+    settings = IndexSettings(sample_size=256, list_size=16, split_size=100, shard_size=512)
+    rows = split_long_lists(entries, 10, settings).collect()
+
+    assert sorted(row.id for row in rows if not row.is_query) == list(range(4001))
+    assert {row.id for row in rows if row.is_query} == {*range(100), 4001}
+    assert sorted(tuple(row) for row in rows if row.list == 1) == short_list
+    sizes = Counter(row.list for row in rows if not row.is_query)
+    assert max(sizes.values()) <= settings.split_size
+    assert sum(sizes[row.list] for row in rows if row.is_query) < len(long_list) * len(its_queries) / 5
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [1.0, 2.0]), (3, [1.0, -2.0]), (2, [1.0, 0.0]), (4, [9.0, 9.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
