@@ -13,7 +13,7 @@ import pytest
 
 from patentloom import open_register
 from patentloom.functions.text import words
-from patentloom.models import topics
+from patentloom.models import identity, topics
 from patentloom.models.suggestions import suggest_classes
 from patentloom.queries import analyses
 from patentloom.scratch import Snapshot
@@ -258,6 +258,48 @@ def test_split_identities_are_merged_and_namesakes_are_not(spark, tmp_path, resp
     assert {(row.person_ids, row.person_patents) for row in right} == {(2, 4)}
 
 
+def test_two_ids_are_merged_although_each_of_their_facts_has_a_better_documented_namesake(spark, tmp_path):
+    # Made-up people, as (id, first name, place, owner, class): ten to each name, every fourth under two ids.
+    filings = [
+        (f"{person}{alias}", "Ann" + "a" * (person % 20), f"L{person}", f"C{person}", f"K{person}")
+        for person in range(200)
+        for alias in ("ab" if person % 4 == 0 else "a")
+    ]
+    for kind, fact in enumerate(["L0", "C0", "K0"]):
+        for number in range(3):
+            facts = [fact if other == kind else f"own {kind} {number}" for other in range(3)]
+            filings.append((f"busy{kind}", "Ann", *facts))
+    folder = write_parquet_extracts(
+        tmp_path,
+        raw_inventors=[(f"P{n}", key, first, "Lee", place) for n, (key, first, place, _, _) in enumerate(filings)],
+        raw_assignees=[(f"P{n}", row[3], "Firm", None, None, "2", None) for n, row in enumerate(filings)],
+        raw_classes=[(f"P{n}", row[4], None) for n, row in enumerate(filings)],
+        raw_locations=[(row[2], "Town", None, "US") for row in filings],
+    )
+    rows = analyses.inventor_identity_resolution(spark, folder).collect()
+    merged = {row.inventor_id: (row.person_id, row.person_patents) for row in rows if row.person_id != row.inventor_id}
+    assert merged == {f"{person}b": (f"{person}a", 2) for person in range(0, 200, 4)}
+
+
+def test_all_namesakes_are_counted_and_those_with_a_common_fact_meet_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(identity, "TILE", 3)
+    rng = random.Random(4)
+    names = {key: {name: rng.random() < 0.5 for name in rng.sample("wxyz", 2)} for key in range(60)}
+    facts = {key: {(rng.choice([1, 2, 4, 8]), rng.randrange(2)) for _ in range(3)} for key in names}
+    pairs = [
+        (a, b, sum({bit for bit, _ in facts[a] & facts[b]}))
+        for a, b in itertools.combinations(names, 2)
+        if any(names[a][name] or names[b][name] for name in names[a].keys() & names[b].keys())
+    ]
+    named = [(key, *name, 1) for key in names for name in names[key].items()]
+    namesakes = literal_table(spark, named, "inventor_id int, name_key string, is_borne boolean, rivals int")
+    known = [(key, *fact, 0.0) for key in facts for fact in facts[key]]
+    evidence = literal_table(spark, known, "inventor_id int, bit int, value int, rarity double")
+    compared = identity._compare(identity._shared_facts(namesakes, evidence))
+    assert_same_rows(rows_of(compared.select("a", "b", "pattern")), [pair for pair in pairs if pair[2]])
+    assert identity._count_pairs(namesakes) == len(pairs)
+
+
 def test_people_partition_the_inventors(spark, folder):
     rows = analyses.inventor_identity_resolution(spark, folder).collect()
     assert_same_rows([row[:2] for row in rows], loaded_rows(folder, "SELECT inventor_id, name FROM inventors"))
