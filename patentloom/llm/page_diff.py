@@ -1,17 +1,20 @@
 """The main text of web pages, by differencing each page with its nearest neighbour on the same host.
 
-Pages are sorted by host and path. A page's partner is the page before or after it, whichever shares more
-of its path. Their lines are aligned by longest common subsequence, and the shared lines, which the site's
-template put there, are deleted.
+Pages are sorted by host and path, and copies that follow each other form a run. A page's partner is the page
+before or after its run, whichever shares more of its path. Their lines are aligned by longest common
+subsequence, and the shared lines, which the site's template put there, are deleted.
 
 The difference is then checked against the markup, because it errs in two ways: adverts and comments differ
 from page to page, and two articles may well share a paragraph. So a line that the markup calls furniture
 goes even if it is not shared, and prose inside a declared article stays even if it is.
 """
 
-from collections.abc import Iterator
-from itertools import chain, islice
+import pickle
+import re
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, islice, pairwise
 from os.path import commonprefix
+from tempfile import SpooledTemporaryFile
 from typing import NamedTuple
 
 import numpy as np
@@ -30,8 +33,12 @@ from patentloom.llm.url_filter import url_host, url_path
 BATCH_BYTES = 4 << 20
 PAGES_PER_BATCH = 256
 
-# A neighbour that shares this much of a page's text is a copy of the page, and says nothing about the template.
-COPY_SHARE = 0.9
+# A line is an aside, such as an advert, if it is this many times shorter than a paragraph that two pages share.
+ASIDE_RATIO = 4
+
+_NUMBER = re.compile(r"\d+")
+_DATE_OR_TIME = re.compile(r"\d{1,4}([-./])\d\d?\1\d{1,4}|\d\d?(?::\d\d)+")
+_ORDER = ("host", "path", "page_id", "url", "lines", "marks")
 
 
 class _Page(NamedTuple):
@@ -39,6 +46,7 @@ class _Page(NamedTuple):
     url: str | None
     host: str
     path: str
+    block: int
     is_guest: bool
     lines: list[str]
     marks: list[int]
@@ -50,8 +58,8 @@ def extract_main_text(
     """(``page_id``, ``url``, ``lines``, ``partner_url``, ``shared_lines``) for every row.
 
     ``lines`` are the blocks of the main text in page order, with character references decoded and white
-    space collapsed; null or empty HTML has none. A page without a host, alone on its host or between copies
-    of itself has no partner, and only its markup decides. Pages with one path are ordered by id. Repeated rows
+    space collapsed; null or empty HTML has none. A page without a host, or with nothing but copies of itself on
+    its host, has no partner, and only its markup decides. Pages with one path are ordered by id. Repeated rows
     are all returned, and no rows give no rows. Only visible text is shuffled, and only once.
     """
     url = F.col(url_column)
@@ -64,35 +72,28 @@ def extract_main_text(
     )
     key = F.struct("host", "path", "page_id")
     splitters = Splitters.sample(located, key)
-    blocked = located.withColumn("block", splitters.block_of(key))
-
-    # The pages at either end of a block are also guests in the block beside it, so no pair is lost at a border.
-    ends = blocked.groupBy("block").agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"))
-    shifts = F.array(F.lit(0), F.when(key == F.col("first_key"), -1), F.when(key == F.col("last_key"), 1))
-    dealt = (
-        blocked.join(F.broadcast(ends), "block")
-        .withColumn("shift", F.explode(F.array_compact(shifts)))
-        .selectExpr(*located.columns, "shift <> 0 AS is_guest", "block + shift AS block")
-        .where(F.col("block").between(0, splitters.blocks - 1))
-    )
-    parsed_schema = StructType([field for field in dealt.schema if field.name != "text"])
-    parsed_schema.add("lines", ArrayType(StringType())).add("marks", ArrayType(ByteType()))
-    in_order = splitters.shuffle(dealt.mapInArrow(_parse, parsed_schema)).sortWithinPartitions(
-        "host", "path", "page_id", "url", "lines"
+    blocked = located.withColumns({"block": splitters.block_of(key), "is_guest": F.lit(False)})
+    page_schema = StructType([field for field in blocked.schema if field.name != "text"])
+    page_schema.add("lines", ArrayType(StringType())).add("marks", ArrayType(ByteType()))
+    dealt = splitters.shuffle(blocked.mapInArrow(_parse, page_schema))
+
+    # Four pages of each block are enough to follow the runs across all borders. The pages that lie beyond a
+    # block's first and last run become its guests, and the first row of its partition brings them in.
+    ends_schema = StructType.fromDDL("block int").add("ends", ArrayType(page_schema))
+    guests_schema = StructType.fromDDL("invited_to int").add("guests", ArrayType(page_schema))
+    ends = _map_rows(dealt.sortWithinPartitions(*_ORDER), _block_ends, ends_schema)
+    guests = _map_rows(ends.repartition(1).sortWithinPartitions("block"), _guests, guests_schema)
+    invited_to = F.when(F.monotonically_increasing_id() % (1 << 33) == 0, F.col("block"))
+    with_guests = (
+        dealt.withColumn("invited_to", invited_to)
+        .join(F.broadcast(guests), "invited_to", "left")
+        .select(F.inline(F.concat(F.array(F.struct(*_Page._fields)), F.coalesce("guests", F.array()))))
     )
 
     schema = StructType.fromDDL(
         f"page_id {located.dtypes[0][1]}, url string, lines array<string>, partner_url string, shared_lines int"
     )
-    arrow_schema = to_arrow_schema(schema)
-
-    def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        small = (batch[at : at + PAGES_PER_BATCH] for batch in batches for at in range(0, len(batch), PAGES_PER_BATCH))
-        results = _difference_in_turn(_Page(**row) for batch in small for row in batch.to_pylist())
-        while rows := list(islice(results, PAGES_PER_BATCH)):
-            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
-
-    return in_order.select(*_Page._fields).mapInArrow(difference, schema)
+    return _map_rows(with_guests.sortWithinPartitions(*_ORDER), _difference_in_turn, schema)
 
 
 def common_lines(lines: list[str], other: list[str]) -> set[int]:
@@ -111,28 +112,130 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield with_lines.append_column("marks", pa.array(marks, pa.list_(pa.int8())))
 
 
-def _difference_in_turn(pages: Iterator[_Page]) -> Iterator[tuple]:
-    before = page = None
-    for after in chain(pages, [None]):
-        if page and not page.is_guest:
-            partner_url, shared = _template_lines(page, [before, after])
-            kept = [
-                line
-                for position, (line, mark) in enumerate(zip(page.lines, page.marks))
-                if mark == ARTICLE or (mark == UNMARKED and position not in shared)
-            ]
-            yield page.page_id, page.url, kept, partner_url, len(shared)
-        before, page = page, after
+def _map_rows(rows: DataFrame, task: Callable[[Iterator[dict]], Iterator[tuple]], schema: StructType) -> DataFrame:
+    """Stream each partition through ``task``, with only a small batch as Python objects at a time."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small = (batch[at : at + PAGES_PER_BATCH] for batch in batches for at in range(0, len(batch), PAGES_PER_BATCH))
+        results = task(row for batch in small for row in batch.to_pylist())
+        while some := list(islice(results, PAGES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+
+    return rows.mapInArrow(over_batches, schema)
+
+
+def _content(page: _Page) -> set[str]:
+    return {line for line, mark in zip(page.lines, page.marks) if mark != FURNITURE}
+
+
+def _are_copies(earlier: _Page, later: _Page) -> bool:
+    """Whether the lines in which two pages of a host differ are no text of their own.
+
+    Furniture, dates and times of day never are. Nor are lines that only one of the two adds, if one path extends
+    the other, as that of a print version does. Under the same path, numbers and one aside may change too.
+    """
+    if earlier.host != later.host:
+        return False
+    ours, theirs = _content(earlier), _content(later)
+    shared, same_path = ours & theirs, earlier.path == later.path
+    extends = later.path.startswith(earlier.path)
+    if len(ours) != len(theirs) and not extends:
+        return False
+    changing = _NUMBER if same_path else _DATE_OR_TIME
+    ours, theirs = ({changing.sub("0", line) for line in lines - shared} for lines in (ours, theirs))
+    if ours == theirs or (extends and (ours < theirs or theirs < ours)):
+        return True
+    one_line = len(ours - theirs) == len(theirs - ours) == 1
+    return same_path and one_line and ASIDE_RATIO * max(map(len, ours ^ theirs)) <= max(map(len, shared), default=0)
+
+
+def _numbered_by_run(rows: Iterable[dict]) -> Iterator[tuple[int | None, _Page]]:
+    """Each page with the number of its run. A page without content is in none, and a guest is a run by itself."""
+    run, previous = 0, None
+    for page in (_Page(**row) for row in rows):
+        if not page.host or all(mark == FURNITURE for mark in page.marks):
+            yield None, page
+            continue
+        if previous and (previous.is_guest or page.is_guest or not _are_copies(previous, page)):
+            run += 1
+        yield run, page
+        previous = page
+
+
+def _block_ends(rows: Iterator[dict]) -> Iterator[tuple]:
+    """A block's first page, the page after its first run, the page before its last run, and its last page."""
+    first = after_first = before_last = last = None
+    in_runs = (entry for entry in _numbered_by_run(rows) if entry[0] is not None)
+    for run, entries in groupby(in_runs, lambda entry: entry[0]):
+        before_last = last
+        for _, last in entries:
+            first = first or last
+            after_first = after_first or (last if run else None)
+    if first:
+        yield first.block, [first, after_first, before_last, last]
+
+
+def _guests(rows: Iterator[dict]) -> Iterator[tuple]:
+    """For each block, the page before its first run and the one after its last, however many blocks away."""
+    ends = [[page and _Page(**page)._replace(is_guest=True) for page in row["ends"]] for row in rows]
+    borders = [(left[2], left[3], right[0], right[1]) for left, right in pairwise(ends)]
+    before, after = {}, {}
+    for before_last, last, first, _ in borders:
+        before[first.block] = (before_last or before.get(last.block)) if _are_copies(last, first) else last
+    for _, last, first, after_first in reversed(borders):
+        after[last.block] = (after_first or after.get(first.block)) if _are_copies(last, first) else first
+    for block in before | after:
+        yield block, [page for page in (before.get(block), after.get(block)) if page]
+
+
+def _difference_in_turn(rows: Iterator[dict]) -> Iterator[tuple]:
+    before = last = current = None
+    waiting = 0
+    # The pages of a run wait for the page after it, on disk if they are many.
+    with SpooledTemporaryFile(BATCH_BYTES) as spool:
+        for run, page in chain(_numbered_by_run(rows), [(-1, None)]):
+            if run is None:
+                yield _difference(page, [])
+                continue
+            if run == current:
+                pickle.dump(tuple(last), spool)
+                waiting += 1
+            elif last:
+                spool.seek(0)
+                earlier = (_Page(*pickle.load(spool)) for _ in range(waiting))
+                for member in chain(earlier, [] if last.is_guest else [last]):
+                    yield _difference(member, [before, page])
+                spool.seek(0)
+                before, waiting = last, 0
+            current, last = run, page
+
+
+def _difference(page: _Page, neighbours: list[_Page | None]) -> tuple:
+    partner_url, shared = _template_lines(page, neighbours)
+    kept = [
+        line
+        for position, (line, mark) in enumerate(zip(page.lines, page.marks))
+        if mark == ARTICLE or (mark == UNMARKED and position not in shared)
+    ]
+    return page.page_id, page.url, kept, partner_url, len(shared)
 
 
 def _template_lines(page: _Page, neighbours: list[_Page | None]) -> tuple[str | None, set[int]]:
-    """The URL of the nearest neighbour that is no copy of the page, and the lines that the two share."""
-    same_site = [other for other in neighbours if other and page.host and other.host == page.host]
-    sizes = [0 if mark == FURNITURE else len(line) for line, mark in zip(page.lines, page.marks)]
-    for other in sorted(same_site, key=lambda other: -len(commonprefix([page.path, other.path]))):
-        shared = common_lines(page.lines, other.lines)
-        if sum(sizes[position] for position in shared) < COPY_SHARE * sum(sizes):
-            return other.url, shared
+    """The URL of the nearest neighbour on the page's host, and the lines that the two share.
+
+    If one of two pages holds all the other's text, it may be a longer version, so the other neighbour comes first.
+    """
+    ours = _content(page)
+
+    def distance(other: _Page) -> tuple[bool, int]:
+        theirs = _content(other)
+        return ours <= theirs or theirs <= ours, -len(commonprefix([page.path, other.path]))
+
+    same_site = [other for other in neighbours if other and other.host == page.host]
+    for other in sorted(same_site, key=distance):
+        if not ours.issubset(other.lines):
+            return other.url, common_lines(page.lines, other.lines)
     return None, set()
 
 

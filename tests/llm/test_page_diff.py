@@ -75,8 +75,38 @@ def test_a_copy_is_no_template(spark):
     urls = ["http://a.net/x", "http://a.net/x?ref", "http://a.net/y"]
     pages = [(number, url, unmarked_page("a", [stories[number]])) for number, url in enumerate(urls)]
     rows = sorted(extract_main_text(table(spark, pages, PAGES)).collect())
-    assert "The same story" in rows[0].lines and rows[0].partner_url is None
-    assert [row.lines for row in rows[1:]] == [["The same story"], ["A different tale"]]
+    assert [row.lines for row in rows] == [[story] for story in stories]
+    assert [row.partner_url for row in rows] == [urls[2], urls[2], urls[1]]
+
+
+@pytest.mark.parametrize("other_path", ["/a", "/z"], ids=["before", "after"])
+def test_a_run_of_copies_over_many_blocks_is_differenced_with_the_page_outside_it(spark, other_path):
+    urls = [f"http://a.net{other_path}", *(f"http://a.net/m?ref={number}" for number in range(600))]
+    stories = ["A different tale"] + ["The same story"] * 600
+    pages = [(number, url, unmarked_page("a", [stories[number]])) for number, url in enumerate(urls)]
+    rows = sorted(extract_main_text(table(spark, [*pages, (601, "http://a.net/n", "")], PAGES)).collect())
+    assert [row.lines for row in rows] == [*([story] for story in stories), []]
+    assert {row.partner_url for row in rows[1:-1]} == {urls[0]}
+
+
+def test_short_articles_in_a_long_template_are_no_copies(spark):
+    notice, stories = "<div>" + "Terms apply. " * 100 + "</div>", ["Shop closed", "Rain ahead", "We won"]
+    pages = [(n, f"http://a.net/{n}", unmarked_page("a", [story]) + notice) for n, story in enumerate(stories)]
+    rows = sorted(extract_main_text(table(spark, pages, PAGES)).collect())
+    assert [row.lines for row in rows] == [[story] for story in stories]
+
+
+def test_copies_that_differ_in_a_counter_an_advert_a_time_or_an_added_line_keep_their_story(spark):
+    story = "The same story goes on. " * 10 + "It ends."
+    articles = {
+        **{f"a.net/x?{n}": [story, f"Seen {n} times", f"Buy {ware}"] for n, ware in enumerate(["hats", "tea", "ink"])},
+        **{f"b.net/{n}": [story, f"Served at 10:0{n}"] for n in range(3)},
+        **{"c.net/x": [story], "c.net/x/print": [story, "Print version"]},
+        **{f"{site}.net/y": ["A different tale"] for site in "abc"},
+    }
+    pages = [(n, f"http://{url}", unmarked_page("a", lines)) for n, (url, lines) in enumerate(articles.items())]
+    rows = sorted(extract_main_text(table(spark, pages, PAGES)).collect())
+    assert [row.lines for row in rows] == list(articles.values())
 
 
 def test_odd_rows(spark):
