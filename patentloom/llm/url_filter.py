@@ -2,8 +2,13 @@
 
 Trust is personalised PageRank from trusted hosts along links (Gyöngyi et al., "Combating web spam with
 TrustRank", 2004). Distrust flows from blocked hosts against the links, to those who link to them
-(Krishnan and Raj, "Web spam detection with Anti-Trust Rank", 2006). A host is blocked when its distrust
-passes a threshold and its trust does not outweigh it. A rule that fits a URL overrides that verdict.
+(Krishnan and Raj, "Web spam detection with Anti-Trust Rank", 2006).
+
+Both are split among all hosts that they reach, so they shrink as a seed gains links. Two scores that do not are
+carried along: a host's exposure is the damped mean of that of the hosts it links to, starting from the blocked
+seeds, and its backing that of the hosts that link to it, starting from the trusted ones. A host is blocked when
+its exposure passes a threshold and exceeds both its trust and its backing. A blocked seed stays blocked unless
+its trust outweighs its distrust. A rule that fits a URL overrides that verdict.
 """
 
 import re
@@ -16,6 +21,7 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.text import ascii_lower
 from patentloom.operators.joins import skew_join, union_all
+from patentloom.operators.totals import count_by
 from patentloom.scratch import Snapshot, keeps_only_result, materialize
 
 # Words that mark a host as gambling, pornography, pill selling, spam or advertising when they stand alone in its name.
@@ -37,8 +43,9 @@ class Rule(NamedTuple):
 class Propagation:
     """How scores spread and when they block.
 
-    Every seed starts with a mass of 1, so a threshold means the same in a crawl of any size. A host keeps
-    ``1 - damping`` of the mass that reaches it and passes on the rest in equal parts, for ``steps`` links.
+    Every seed starts with 1. A host keeps ``1 - damping`` of what reaches it and passes on the rest, for ``steps``
+    links. ``min_distrust`` is the least exposure that blocks. A host with a share s of its links to blocked seeds
+    has at least ``s * damping * (1 - damping)``, however many other hosts link to them.
     """
 
     damping: float = 0.85
@@ -63,32 +70,54 @@ def host_links(pages: DataFrame, url_column: str = "url", html_column: str = "ht
     return links.withColumn("target", ascii_lower(F.col("target"))).where("host NOT IN ('', target)").distinct()
 
 
-@keeps_only_result
 def host_standing(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
-    """(``host``, ``trust``, ``distrust``) for the ``seeds`` (``host``, ``verdict``) and all hosts that they reach.
+    """(``host``, ``trust``, ``distrust``): the two PageRanks of ``host_scores``."""
+    return host_scores(links, seeds, propagation).select("host", "trust", "distrust")
+
 
-    Both scores spread in the same joins, over one copy of the links each. Repeated seeds count once.
+@keeps_only_result
+def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
+    """(``host``, ``trust``, ``distrust``, ``backing``, ``exposure``, ``is_blocked_seed``).
+
+    There is a row for the ``seeds`` (``host``, ``verdict``) and all hosts that they reach. All scores spread in
+    the same joins, over one copy of the links for each direction. Repeated seeds count once.
     """
     directed = links.selectExpr("stack(2, 'allow', host, target, 'block', target, host) AS (verdict, host, target)")
-    routes = materialize(skew_join(directed, directed.groupBy("host", "verdict").count(), ["host", "verdict"]))
+    sending = skew_join(directed, count_by(directed, "host", "verdict", name="receivers"), ["host", "verdict"])
+    senders = count_by(directed, "target", "verdict", name="senders")
+    routes = materialize(skew_join(sending, senders, ["target", "verdict"]))
 
-    start = seeds.select("host", "verdict").dropna().distinct().selectExpr("*", "1D AS arriving", "1D AS received")
+    amounts = ("arriving", "received", "mean_arriving", "mean_received", "seeded")
+    start = seeds.select("host", "verdict").dropna().distinct().withColumns(dict.fromkeys(amounts, F.lit(1.0)))
     moving = F.count_if(F.col("arriving") > 0)
     state = Snapshot(start, moving=moving)
     for _ in range(propagation.steps):
         if not state.aggregates["moving"]:
             break
-        share = propagation.damping * F.col("arriving") / F.col("count")
+        share = propagation.damping * F.col("arriving") / F.col("receivers")
+        mean = propagation.damping * F.col("mean_arriving") / F.col("senders")
         sent = skew_join(routes, state.rows.where("arriving > 0"), ["host", "verdict"]).select(
-            F.col("target").alias("host"), "verdict", share.alias("arriving"), share.alias("received")
+            F.col("target").alias("host"),
+            "verdict",
+            share.alias("arriving"),
+            share.alias("received"),
+            mean.alias("mean_arriving"),
+            mean.alias("mean_received"),
         )
-        totals = union_all([sent, state.rows.drop("arriving")]).groupBy("host", "verdict").sum("arriving", "received")
+        held = state.rows.drop("arriving", "mean_arriving")
+        totals = union_all([sent, held]).groupBy("host", "verdict").sum(*amounts)
         state = state.replaced_by(totals.toDF(*start.columns), moving=moving)
 
-    def score(verdict: str) -> Column:
-        return (1 - propagation.damping) * F.sum(F.when(F.col("verdict") == verdict, F.col("received")).otherwise(0.0))
+    def score(verdict: str, amount: str) -> Column:
+        return (1 - propagation.damping) * F.sum(F.when(F.col("verdict") == verdict, F.col(amount)).otherwise(0.0))
 
-    return state.rows.groupBy("host").agg(score("allow").alias("trust"), score("block").alias("distrust"))
+    return state.rows.groupBy("host").agg(
+        score("allow", "received").alias("trust"),
+        score("block", "received").alias("distrust"),
+        score("allow", "mean_received").alias("backing"),
+        score("block", "mean_received").alias("exposure"),
+        (score("block", "seeded") > 0).alias("is_blocked_seed"),
+    )
 
 
 def judge_urls(
@@ -123,8 +152,11 @@ def judge_urls(
 
     rule = _fitting_rule(rules, F.col("host"), F.col("path"))
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
-    by_standing = F.when((distrust >= propagation.min_distrust) & (distrust >= trust), "block").otherwise("allow")
-    return skew_join(urls, host_standing(links, all_seeds, propagation), "host", "left").select(
+    # Rounded, so that the order in which equal parts were summed decides no tie.
+    exposure, support = F.round("exposure", 12), F.round(F.greatest("trust", "backing"), 12)
+    outweighs = F.when(F.col("is_blocked_seed"), distrust >= trust).otherwise(exposure > support)
+    by_standing = F.when((exposure >= propagation.min_distrust) & outweighs, "block").otherwise("allow")
+    return skew_join(urls, host_scores(links, all_seeds, propagation), "host", "left").select(
         *urls.columns,
         rule["name"].alias("rule"),
         F.coalesce(rule["verdict"], by_standing).alias("verdict"),

@@ -87,6 +87,19 @@ def test_linking_to_blocked_hosts_blocks_unless_trust_outweighs_it(spark):
     assert blocked == {"bad.net", "farm.net", "feeder.net", "shill.net"}
 
 
+@pytest.mark.parametrize("size", [10, 1000])
+def test_a_farm_gets_the_same_verdict_at_any_size(spark, size):
+    farm = [page(f"farm{number}.net", "bad.net") for number in range(size)]
+    feeders = [page(f"feeder{number}.net", "farm0.net") for number in range(size)]
+    harmless = [f"shop{number}.net" for number in range(30)]
+    # The directory passes a little trust to one host of the farm, and one link in thirty does not block it.
+    others = [page("library.org", "directory.net"), page("directory.net", "farm1.net", *harmless)]
+    rules = [Rule("allow", "org"), Rule("block", "bad.net")]
+    rows = judge_urls(table(spark, farm + feeders + others, PAGES), rules).collect()
+    assert Counter(row.verdict for row in rows) == {"block": 2 * size, "allow": 2}
+    assert {row.host for row in rows if row.verdict == "allow"} == {"library.org", "directory.net"}
+
+
 def test_the_query_judges_every_page(spark, given_folder):
     rows = queries.url_verdicts(spark, given_folder).collect()
     assert sorted(row.page_id for row in rows) == sorted(row["page_id"] for row in given_rows(given_folder, "pages"))
