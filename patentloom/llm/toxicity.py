@@ -9,12 +9,14 @@ after Wang and Manning (2012), which lets a few hundred labelled documents suffi
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from patentloom.llm.batches import bounded_texts
@@ -75,32 +77,21 @@ def fit_toxicity_model(
     """Learn from the documents that ``labels`` marks with 0 or 1.
 
     Other labels, null ids and ids without a document are ignored, and an id with both labels is toxic. Tasks
-    train on shards of a few megabytes, and their models are averaged. With one class alone, every text gets about
-    that class's score; without any label, every text scores 0.5.
+    sum counts and gradients over shards of a few megabytes, so one model is fitted at every size. With one class
+    alone, every text gets about that class's score; without any label, every text scores 0.5.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), text_of(text_column))
     marks = labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).try_cast("int").alias("label"))
     known = marks.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").cast("string").alias("label"))
 
-    def train(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("doc_id")
-        passages = Passages(shard["text"].combine_chunks())
-        buckets = passages.compact()
-        log_odds, bias = _train(passages, shard["label"].cast(pa.int64()).to_numpy(), len(buckets), training)
-        return pa.table({"bucket": np.append(buckets, BUCKETS), "weight": np.append(log_odds.astype(float), bias)})
-
     with scratch_scope():
         sample = labelled_sample(texts, known.join(texts, "doc_id", "left_semi"), training.examples_per_class)
         examples = Snapshot(sample, size=F.zeroifnull(F.sum(F.octet_length("text"))))
+        if not examples.count:
+            return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0)
         shards = max(1, min(math.ceil(examples.aggregates["size"] / SHARD_BYTES), examples.count))
-        sharded = examples.rows.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
-        by_shard = sharded.repartitionById(shards, "shard").groupBy("shard")
-        models = by_shard.applyInArrow(train, "bucket long, weight double")
-        totals = models.groupBy("bucket").agg(F.sum("weight").alias("weight")).toArrow()
-
-    weights = np.zeros(BUCKETS + 1, np.float32)
-    weights[totals["bucket"].to_numpy()] = totals["weight"].to_numpy() / shards
-    return ToxicityModel(weights[:BUCKETS], float(weights[BUCKETS]))
+        with _summing_over_shards(examples.rows, shards) as total:
+            return _train(total, training)
 
 
 def toxicity_of(model: ToxicityModel, text_column: str = "text") -> Column:
@@ -117,48 +108,97 @@ def toxicity_of(model: ToxicityModel, text_column: str = "text") -> Column:
     return F.arrow_udf(score, "double")(text_of(text_column))
 
 
-def _train(passages: Passages, labels: np.ndarray, buckets: int, training: Training) -> tuple[np.ndarray, float]:
+class _Shard:
+    """Some of the examples, cut into passages once, and their part of each sum that training needs."""
+
+    def __init__(self, rows: list[Row]):
+        self._labels = np.array([int(row.label) for row in rows])
+        self._passages = Passages(pa.array([row.text for row in rows]))
+        self._buckets = self._passages.compact()
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The documents of each class: in all, and by the buckets that they hold."""
+        counts = np.zeros((2, BUCKETS), np.int32)
+        for text, label in enumerate(self._labels):
+            counts[label][self._buckets[self._passages.buckets_of(text)]] += 1
+        return np.bincount(self._labels, minlength=2), counts
+
+    def gradients(self, buckets: np.ndarray, weights: np.ndarray, bias: float, noise: float) -> tuple:
+        """The gradient of the summed loss by the ``weights`` of the ``buckets``, and by the bias."""
+        passages, places = self._passages, np.searchsorted(buckets, self._buckets)
+        firsts, counts = passages.text_passages[:-1], np.diff(passages.text_passages)
+        margins = passages.average(weights[places])
+        worst = np.maximum.reduceat(margins, firsts)
+        log_odds = worst + bias
+        truly_toxic = self._labels * _sigmoid(log_odds - math.log(noise))
+        errors = _sigmoid(log_odds) - truly_toxic
+        # Passages share the blame by softmax: evenly at first, and later nearly all on the worst one.
+        blame = np.exp(margins - np.repeat(worst, counts))
+        blame *= np.repeat(errors / np.add.reduceat(blame, firsts), counts)
+        per_bucket = np.zeros(len(buckets))
+        per_bucket[places] = passages.spread(blame, len(places))
+        return per_bucket, errors.sum()
+
+
+@contextmanager
+def _summing_over_shards(examples: DataFrame, count: int) -> Iterator[Callable[..., tuple]]:
+    """A function that calls a method of ``_Shard`` on each of ``count`` shards, and sums the results part by part."""
+    dealt = examples.repartitionById(count, F.pmod(F.hash("doc_id"), F.lit(count))).sortWithinPartitions("doc_id")
+    if count == 1:
+        # The sums are the same, without a job for every epoch.
+        only = _Shard(dealt.collect())
+        yield lambda method, *arguments: method(only, *arguments)
+        return
+    shards = dealt.rdd.glom().filter(len).map(_Shard).persist(StorageLevel.DISK_ONLY)
+
+    def total(method: Callable[..., tuple], *arguments: object) -> tuple:
+        sent = shards.context.broadcast(arguments)
+        results = shards.map(lambda shard: method(shard, *sent.value))
+        sums = results.treeReduce(lambda ours, theirs: tuple(a + b for a, b in zip(ours, theirs)))
+        sent.destroy()
+        return sums
+
+    try:
+        yield total
+    finally:
+        shards.unpersist()
+
+
+def _train(total: Callable[..., tuple], training: Training) -> ToxicityModel:
     """Full-batch Adam on the embeddings, the output layer and its bias; returns them multiplied out."""
+    documents, counts = total(_Shard.counts)
+    buckets = np.union1d(np.flatnonzero(counts.any(axis=0)), [NO_GRAM])
     random = np.random.default_rng(training.seed)
-    scales = _evidence_scales(passages, labels, buckets)
-    embeddings = random.normal(0, 0.01, (buckets, training.dimensions)).astype(np.float32)
+    scales = _evidence_scales(documents, counts[:, buckets])
+    embeddings = random.normal(0, 0.01, (len(buckets), training.dimensions)).astype(np.float32)
     output = random.normal(0, 1, (training.dimensions, 2)).astype(np.float32)
-    bias = np.log(np.bincount(labels, minlength=2) + 1).astype(np.float32)
+    bias = np.log(documents + 1).astype(np.float32)
     optimisers = [_Adam(values, training) for values in (embeddings, output, bias)]
     # A softmax over two classes depends only on this difference of its two inputs.
     contrast = np.array([-1, 1], np.float32)
 
-    firsts, counts = passages.text_passages[:-1], np.diff(passages.text_passages)
     for _ in range(training.epochs):
         direction = output @ contrast
-        margins = passages.average(scales * (embeddings @ direction))
-        worst = np.maximum.reduceat(margins, firsts)
-        log_odds = worst + bias @ contrast
-        truly_toxic = labels * _sigmoid(log_odds - math.log(training.label_noise))
-        errors = (_sigmoid(log_odds) - truly_toxic) / len(labels)
-        # Passages share the blame by softmax: evenly at first, and later nearly all on the worst one.
-        blame = np.exp(margins - np.repeat(worst, counts))
-        blame *= np.repeat(errors / np.add.reduceat(blame, firsts), counts)
-        per_bucket = scales * passages.spread(blame, buckets).astype(np.float32)
+        weights = scales * (embeddings @ direction)
+        by_weight, by_bias = total(_Shard.gradients, buckets, weights, bias @ contrast, training.label_noise)
+        per_bucket = scales * (by_weight / documents.sum()).astype(np.float32)
         gradients = (
             np.outer(per_bucket, direction),
             np.outer(per_bucket @ embeddings, contrast),
-            errors.sum() * contrast,
+            by_bias / documents.sum() * contrast,
         )
         for optimiser, gradient in zip(optimisers, gradients):
             optimiser.step(gradient)
-    return scales * (embeddings @ (output @ contrast)), float(bias @ contrast)
+    log_odds = np.zeros(BUCKETS, np.float32)
+    log_odds[buckets] = scales * (embeddings @ (output @ contrast))
+    return ToxicityModel(log_odds, float(bias @ contrast))
 
 
-def _evidence_scales(passages: Passages, labels: np.ndarray, buckets: int) -> np.ndarray:
+def _evidence_scales(documents: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The squared, smoothed log ratio of each bucket's share of toxic documents to its share of clean ones."""
-    documents = np.bincount(labels, minlength=2)
     if not documents.all():
-        return np.zeros(buckets, np.float32)
-    counts = np.zeros((2, buckets), np.float32)
-    for text, label in enumerate(labels):
-        counts[label][passages.buckets_of(text)] += 1
-    clean, toxic = counts / documents[:, None] + PRIOR_DOCUMENTS / len(labels)
+        return np.zeros(counts.shape[1], np.float32)
+    clean, toxic = counts / documents[:, None] + PRIOR_DOCUMENTS / documents.sum()
     scales = np.log(toxic / clean) ** 2
     scales[NO_GRAM] = 0
     return (LARGEST_SCALE * scales / max(scales.max(), 1e-12)).astype(np.float32)

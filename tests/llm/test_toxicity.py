@@ -46,6 +46,17 @@ def test_held_out_precision_and_recall(spark, data_root):
     assert predicted @ toxic >= 0.9 * predicted.sum() and predicted @ toxic >= 0.8 * toxic.sum()
 
 
+def test_shards_change_no_score_even_of_a_rare_insult(spark, monkeypatch):
+    rng = random.Random(11)
+    insults = [[INSULTS[1]]] * 3 + [[INSULTS[0]]] * 20 + [[]] * 100
+    docs = texts_table(spark, [prose(rng, 20, *words) for words in insults])
+    labels = table(spark, [(number, len(words)) for number, words in enumerate(insults)], LABELS)
+    unseen = pa.array([prose(rng, 20), *(prose(rng, 20, word) for word in INSULTS)])
+    together = fit_toxicity_model(docs, labels).predict(unseen)
+    monkeypatch.setattr(toxicity, "SHARD_BYTES", 6000)
+    assert fit_toxicity_model(docs, labels).predict(unseen) == pytest.approx(together, abs=1e-4)
+
+
 def test_unseen_misspellings_are_caught(model):
     rng = random.Random(9)
     misspelt = [prose(rng, 40, word) for word in ("GROBNITZERS!!", "grobnitzr", "wuzzlefujj", "you-wuzzlefuj")]
