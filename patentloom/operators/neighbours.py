@@ -6,7 +6,7 @@ features lie together, and each entry is compared with a fixed number of entries
 work is linear in the number of vectors, and even over tasks however popular one feature is.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from patentloom.functions.text import digest
 from patentloom.operators.joins import skew_join
 from patentloom.operators.ranking import top_per_group
+from patentloom.operators.running import OrderedRows
 from patentloom.scratch import Snapshot, materialize
 from patentloom.session import shuffle_partitions
 
+# The sorted entries are searched in ranges of this many windows.
+WINDOWS_PER_RANGE = 8
+
 
 def unit_vectors(counts: DataFrame, key: str, feature: str, count: str) -> DataFrame:
     """(``key``, ``vector``): positive counts scaled to length 1, as (weight, feature) from the heaviest down."""
@@ -42,15 +46,17 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int, window: int = 1024)
     delegates = Snapshot(top_per_group(keyed.withColumn("tied", F.lit(0)), "shape", "tied", key, k + 1))
     shapes = delegates.rows.where("position = 1").select("shape", "vector")
 
-    # Windows do not reach across partitions, so no partition should be only a window or two long.
-    partitions = min(shuffle_partitions(vectors.sparkSession), delegates.count // window + 1)
-    order = ("feature", "companions", "weight", "shape")
+    entries = OrderedRows.of(_file_by_feature(shapes).drop("vector"), "feature", "companions", "weight", "shape")
+    places = entries.sum_before("place", F.lit(1)).rows.select("shape", "place")
+    # The last window of each range is also the first of the next, so no pair is lost at a border.
+    span = WINDOWS_PER_RANGE * window
+    ranges = F.expr(f"sequence(greatest(place - {window}, 0) DIV {span}, place DIV {span})")
     found = (
-        _file_by_feature(shapes)
-        .repartitionByRange(partitions, *order)
-        .sortWithinPartitions(*order)
-        .select("shape", "vector")
-        .mapInArrow(_window_search(k, window), "shape binary, other binary, similarity double")
+        skew_join(places, shapes, "shape")
+        .withColumn("range", F.explode(ranges))
+        .repartition(shuffle_partitions(vectors.sparkSession), "range")
+        .groupBy("range")
+        .applyInArrow(_window_search(k, window), "shape binary, other binary, similarity double")
     )
     itself = shapes.selectExpr("shape", "shape AS other", "1D AS similarity")
     near_shapes = found.unionByName(itself).groupBy("shape", "other").agg(F.max("similarity").alias("similarity"))
@@ -76,7 +82,7 @@ def _file_by_feature(shapes: DataFrame) -> DataFrame:
     return entries.withColumn("companions", F.explode(F.array(companions, F.lit(None))))
 
 
-def _window_search(k: int, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _window_search(k: int, window: int) -> Callable[[pa.Table], pa.Table]:
     """The task function. It is a closure so that executors need not have this package installed."""
 
     def best_matches(block: pa.Table) -> pa.RecordBatch:
@@ -95,16 +101,10 @@ def _window_search(k: int, window: int) -> Callable[[Iterator[pa.RecordBatch]],
         matches = {"shape": shapes.take(rows), "other": shapes.take(best), "similarity": similarity}
         return pa.record_batch(matches).filter(similarity > 0)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(entries: pa.Table) -> pa.Table:
         # Blocks of two windows overlap by one, so entries less than a window apart always meet.
-        pending: list[pa.RecordBatch] = []
-        for batch in batches:
-            rest = pa.Table.from_batches([*pending, batch])
-            while rest.num_rows > 2 * window:
-                yield best_matches(rest.slice(0, 2 * window))
-                rest = rest.slice(window)
-            pending = rest.to_batches()
-        if pending:
-            yield best_matches(pa.Table.from_batches(pending))
+        in_order = entries.sort_by("place").select(["shape", "vector"])
+        starts = range(0, max(len(in_order) - window, 1), window)
+        return pa.Table.from_batches([best_matches(in_order.slice(start, 2 * window)) for start in starts])
 
     return search

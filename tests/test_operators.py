@@ -194,3 +194,12 @@ def test_neighbours_have_high_recall_with_a_window_far_smaller_than_the_data(spa
         assert np.allclose(similarities, cosines[key, [row.neighbour for row in rows]], rtol=0, atol=1e-12)
         hits += sum(similarity >= np.sort(cosines[key])[-5] - 1e-9 for similarity in similarities)
     assert hits >= 0.95 * 5 * len(units)
+
+
+def test_adjacent_vectors_are_compared_across_every_border(spark):
+    # Evenly spaced on an arc, so the two nearest of each vector lie right beside it in every pass.
+    angles = np.linspace(0.1, 0.7, 200).tolist()
+    rows = [(key, [(float(np.cos(angle)), "x"), (float(np.sin(angle)), "y")]) for key, angle in enumerate(angles)]
+    vectors = literal_table(spark, rows, "id int, vector array<struct<weight: double, feature: string>>")
+    found = {(row.id, row.neighbour) for row in nearest_neighbours(vectors, "id", k=2, window=2).collect()}
+    assert {(key, key + step) for key in range(1, 199) for step in (-1, 1)} - found == set()
