@@ -1,30 +1,35 @@
 """Proposing a technology class from a patent's title.
 
 The model is a table of votes, so its vocabulary is as large as the data make it. A word votes for a
-class by how much likelier the class is given the word than overall. All counts vote, and a word carries its
-votes as one vector, so a word that is in every kind of title adds no rows to any shuffle.
+class by how much likelier the class is given the word than overall. All counts vote. Titles are scored in
+blocks, and a word's votes travel once to each block that uses it, however many of its titles do.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions.numbers import fixed_point
+from patentloom.functions.ranges import entries, portions, positions
 from patentloom.functions.text import words
 from patentloom.models.holdout import is_held_out
 from patentloom.operators.cleaning import drop_blank
 from patentloom.operators.joins import skew_join
-from patentloom.operators.ranking import top_per_group
 from patentloom.operators.totals import count_by, grand_total, row_count
 from patentloom.register import Register
-from patentloom.scratch import keeps_only_result, materialize
-from patentloom.session import shuffle_partitions
+from patentloom.scratch import Snapshot, keeps_only_result, materialize
+
+TITLES_PER_BLOCK = 65_536
 
 
 @dataclass(frozen=True)
 class TitleClassifier:
-    """``votes`` is (word, certainty, classes), with a likelihood per class; ``priors`` is (lead_class, prior)."""
+    """``priors`` is (lead_class, prior, code). ``votes`` is (word, certainty, codes, likelihoods), in millionths."""
 
     votes: DataFrame
     priors: DataFrame
@@ -33,31 +38,31 @@ class TitleClassifier:
     def fit(cls, examples: DataFrame) -> "TitleClassifier":
         """Learn from rows with a ``title`` and a ``lead_class``."""
         sizes = count_by(examples, "lead_class", name="examples")
-        priors = materialize(sizes.select("lead_class", (F.col("examples") / row_count(examples)).alias("prior")))
+        prior = (F.col("examples") / row_count(examples)).alias("prior")
+        code = (F.row_number().over(Window.orderBy("lead_class")) - 1).alias("code")
+        priors = materialize(sizes.select("lead_class", prior, code))
         together = count_by(examples.select("lead_class", _each_word()), "word", "lead_class", name="together")
-        entry = F.struct("lead_class", "together", "prior")
         vectors = skew_join(together, priors, "lead_class").groupBy("word").agg(
-            F.collect_list(entry).alias("seen"), F.sum("together").alias("titles")
+            F.collect_list(F.struct("code", "together")).alias("seen"), F.sum("together").alias("titles")
         )
         # One imagined title without a class keeps a word that was seen once from being certain.
-        classes = F.transform("seen", lambda seen: seen.withField("likelihood", seen.together / (F.col("titles") + 1)))
-        votes = vectors.select("word", F.expr("titles / (titles + 1) AS certainty"), classes.alias("classes"))
+        votes = vectors.withColumn("certainty", F.expr("titles / (titles + 1)")).select(
+            "word",
+            fixed_point("certainty").alias("certainty"),
+            F.col("seen.code").alias("codes"),
+            F.expr("transform(seen.together, together -> int(together / (titles + 1) * 1000000)) AS likelihoods"),
+        )
         return cls(materialize(votes), priors)
 
     def predict(self, patents: DataFrame) -> DataFrame:
         """Add ``predicted_class``: the highest prior plus votes, and so the commonest class for unknown words."""
-        known = skew_join(patents.select("patent_id", _each_word()), self.votes, "word")
-        ballots = known.repartition(shuffle_partitions(patents.sparkSession), "patent_id").withColumn(
-            "certainties", F.sum(fixed_point("certainty")).over(Window.partitionBy("patent_id")) / 1_000_000
-        )
-        # Each word adds its likelihood to a class, and takes away the prior as far as it is certain.
-        scores = (
-            ballots.select("patent_id", "certainties", F.inline("classes"))
-            .withColumn("baseline", F.col("prior") * (1 - F.col("certainties")))
-            .groupBy("patent_id", "lead_class")
-            .agg((F.sum(fixed_point("likelihood")) + F.max(fixed_point("baseline"))).alias("score"))
-        )
-        voted = top_per_group(scores, "patent_id", "score", "lead_class").selectExpr("patent_id", "lead_class AS voted")
+        titles = Snapshot(patents.select("patent_id", words("title").alias("words")))
+        block = F.pmod(F.xxhash64("patent_id"), F.lit(titles.count // TITLES_PER_BLOCK + 1))
+        used = titles.rows.select(block.alias("block"), F.explode("words").alias("word")).distinct()
+        ballots = skew_join(used, self.votes, "word").groupBy("block")
+        blocks = titles.rows.withColumn("block", block).groupBy("block").cogroup(ballots)
+        schema = f"patent_id {dict(patents.dtypes)['patent_id']}, voted string"
+        voted = blocks.applyInArrow(_election(self.priors.orderBy("code").collect()), schema)
         commonest = grand_total(self.priors, F.max(F.struct("prior", "lead_class")))["lead_class"]
         predicted = F.coalesce("voted", commonest).alias("predicted_class")
         return patents.join(voted, "patent_id", "left").select(*patents.columns, predicted)
@@ -75,3 +80,34 @@ def title_class_model(register: Register) -> DataFrame:
 
 def _each_word() -> Column:
     return F.explode(words("title")).alias("word")
+
+
+def _election(classes: list[Row]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The task function: the best class among those seen with a title's words. A tie goes to the smallest."""
+    names = pa.array([row.lead_class for row in classes], pa.string())
+    priors = np.array([row.prior for row in classes])
+
+    def elect(titles: pa.Table, votes: pa.Table) -> pa.Table:
+        title, spelt = entries(titles["words"])
+        word = pc.index_in(spelt, votes["word"].combine_chunks()).fill_null(-1).to_numpy()
+        voters, title = np.unique(title[word >= 0], return_inverse=True)
+        word = word[word >= 0]
+        owner, codes = entries(votes["codes"])
+        codes, likelihoods = codes.to_numpy(), entries(votes["likelihoods"])[1].to_numpy()
+        starts, widths = np.searchsorted(owner, word), np.bincount(owner)[word]
+        certainty = votes["certainty"].to_numpy()[word]
+
+        winners = np.zeros(len(voters), int)
+        for part in portions(title, widths + len(priors)):
+            first = title[part.start]
+            row, at = title[part] - first, positions(starts[part], widths[part])
+            cell = np.repeat(row * len(priors), widths[part]) + codes[at]
+            # Each word adds its likelihood to a class, and takes away the prior as far as it is certain.
+            certainties = np.bincount(row, certainty[part])[:, None] / 1_000_000
+            baseline = np.trunc(priors * (1 - certainties) * 1_000_000)
+            scores = baseline.ravel() + np.bincount(cell, likelihoods[at], baseline.size)
+            scores[np.bincount(cell, minlength=baseline.size) == 0] = -np.inf
+            winners[first : first + len(baseline)] = scores.reshape(baseline.shape).argmax(axis=1)
+        return pa.table({"patent_id": titles["patent_id"].take(voters), "voted": names.take(winners)})
+
+    return elect

@@ -1,6 +1,7 @@
 """Writing test extracts, reading them with DuckDB, and comparing results."""
 
 import csv
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -114,3 +115,19 @@ def final_plan(frame):
     """The physical plan as it was after running."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def shuffling_less_than(spark, limit):
+    """Fail if the block leaves ``limit`` bytes of new shuffle files, or more."""
+    folders = [Path(folder.getPath()) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    before, written = files(), 0
+    yield
+    for file in files() - before:
+        with suppress(FileNotFoundError):
+            written += file.stat().st_size
+    assert written < limit, f"{written} bytes were shuffled"
