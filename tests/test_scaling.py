@@ -1,7 +1,7 @@
 """What is shuffled, stored or held in one task stays in proportion to the input."""
 
-from patentloom.models import title_classes
-from tests.support import shuffling_less_than
+from patentloom.models import identity, title_classes
+from tests.support import rows_of, shuffling_less_than
 
 
 def test_the_votes_of_a_common_word_are_not_copied_to_every_title(spark, monkeypatch):
@@ -12,3 +12,12 @@ def test_the_votes_of_a_common_word_are_not_copied_to_every_title(spark, monkeyp
     classifier = title_classes.TitleClassifier.fit(patents)
     with shuffling_less_than(spark, 3_000_000):
         assert classifier.predict(patents).where("predicted_class = lead_class").count() == 10_000
+
+
+def test_the_pairs_of_a_common_name_are_not_shuffled(spark):
+    ids = spark.range(1500).toDF("inventor_id")
+    namesakes = ids.selectExpr("*", "'ann lee' AS name_key", "true AS is_borne", "1499 AS rivals")
+    facts = ids.selectExpr("*", "explode(array(1, 4)) AS bit", "0 AS value", "0D AS rarity")
+    with shuffling_less_than(spark, 1_000_000):
+        compared = identity._compare(identity._shared_facts(namesakes, facts))
+        assert rows_of(compared.groupBy("pattern").count()) == [(5, 1500 * 1499 // 2)]
