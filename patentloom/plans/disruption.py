@@ -2,22 +2,37 @@
 
 The costly part is counting a patent's followers that cite any of its references, because a reference with
 n citers couples n² patents. The few most cited references are therefore never expanded: each patent gets
-one bit for each of them, and followers are counted per bit pattern and day, by running sums.
+one bit for each of them, and followers are counted per bit pattern and day, by running sums. For the other
+references, patents are cut into blocks by date, and each follower's list goes once to each block within its
+reach. Coupled pairs are formed and counted there, a portion at a time, and are never shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patentloom.functions.numbers import or_zero
+from patentloom.functions.ranges import entries, find, portions, positions
 from patentloom.operators.cleaning import drop_nulls
-from patentloom.operators.joins import skew_join
+from patentloom.operators.joins import skew_join, union_all
 from patentloom.operators.ranking import top_k, with_position
-from patentloom.operators.totals import count_by, count_distinct_by
+from patentloom.operators.totals import count_by
 from patentloom.register import Register
-from patentloom.scratch import keeps_only_result, materialize
-from patentloom.session import shuffle_partitions
+from patentloom.scratch import Snapshot, keeps_only_result, materialize, numbered
 
 HUBS = 8
 
+# A block holds at most about this many patents and references together.
+BLOCK_ENTRIES = 4_000_000
+
+# Smaller registers are still spread over this many tasks.
+MIN_BLOCKS = 16
+
 
 @keeps_only_result
 def disruption_index(register: Register, years: int = 5, hubs: int = HUBS) -> DataFrame:
@@ -26,27 +41,9 @@ def disruption_index(register: Register, years: int = 5, hubs: int = HUBS) -> Da
     Followers are the patents granted on a later day, in a year at most ``years`` after. ``disruption`` runs from
     -1, always cited along with its references, to 1, cited instead of them. ``hubs`` does not change the result.
     """
-    dates = materialize(drop_nulls(register.grants, "grant_date").select("patent_id", "grant_date"))
-    references = materialize(skew_join(register.edges.toDF("patent_id", "cited"), dates, "patent_id"))
-    most_cited = with_position(top_k(count_by(references, "cited", name="citers"), "citers", "cited", hubs))
-    bits = materialize(most_cited.selectExpr("cited", "shiftleft(1, int(position) - 1) AS bit"))
-    references = references.join(F.broadcast(bits), "cited", "left")
-    citers = materialize(
-        references.groupBy("patent_id", "grant_date").agg(
-            F.zeroifnull(F.bit_or("bit")).alias("pattern"), F.count("*").alias("degree")
-        )
-    )
-
-    cited_dates = dates.toDF("cited", "cited_date")
-    followings = skew_join(references, cited_dates, "cited").where(_follows("grant_date", "cited_date", years))
-    followings = materialize(followings.selectExpr("cited AS patent_id", "patent_id AS follower"))
-    counts = (
-        dates.join(count_by(followings, "patent_id", name="citing"), "patent_id", "left")
-        .join(_citing_both(followings, references, citers), "patent_id", "left")
-        .join(_coupled_by_hubs(citers, years, hubs), "patent_id", "left")
-        .join(_coupled_otherwise(references.where("bit IS NULL"), citers, years), "patent_id", "left")
-        .fillna(0)
-    )
+    patents = _reference_lists(register, hubs)
+    by_hubs = _coupled_by_hubs(patents.where("pattern <> 0"), years, hubs)
+    counts = _count_in_blocks(patents, years).join(by_hubs, "patent_id", "left").fillna(0)
     return counts.selectExpr(
         "patent_id",
         "citing - citing_both AS patent_only",
@@ -56,23 +53,24 @@ def disruption_index(register: Register, years: int = 5, hubs: int = HUBS) -> Da
     )
 
 
-def _follows(later: str, earlier: str, years: int) -> Column:
-    return (F.col(later) > F.col(earlier)) & (F.year(later) <= F.year(earlier) + years)
-
+def _reference_lists(register: Register, hubs: int) -> DataFrame:
+    """Each dated patent with its hub ``pattern``, the numbers that it has ``cited``, and its own ``number`` if cited.
 
-def _citing_both(followings: DataFrame, references: DataFrame, citers: DataFrame) -> DataFrame:
-    """The followers that cite a patent and share a reference with it. The shorter of the two lists is looked up."""
-    for end in ("patent_id", "follower"):
-        followings = skew_join(followings, citers.selectExpr(f"patent_id AS {end}", f"degree AS {end}_degree"), end)
-    ordered = followings.selectExpr(
-        "patent_id",
-        "follower",
-        "IF(patent_id_degree < follower_degree, patent_id, follower) AS shorter",
-        "IF(patent_id_degree < follower_degree, follower, patent_id) AS longer",
+    The numbers of the hubs are negative.
+    """
+    edges = materialize(register.edges)
+    cited = numbered(count_by(edges, "cited", name="citers"))
+    most_cited = materialize(with_position(top_k(cited, "citers", "cited", hubs)).select("cited", "position"))
+    numbers = cited.join(F.broadcast(most_cited), "cited", "left").selectExpr(
+        "cited", "coalesce(-position, number) AS number"
+    )
+    lists = skew_join(edges, numbers, "cited").groupBy(F.col("citing").alias("patent_id")).agg(
+        F.collect_list("number").alias("cited"),
+        F.expr("bit_or(IF(number < 0, shiftleft(1, int(-number) - 1), 0)) AS pattern"),
     )
-    listed = skew_join(ordered, references.selectExpr("patent_id AS shorter", "cited"), "shorter")
-    shared = skew_join(listed, references.selectExpr("patent_id AS longer", "cited"), ["longer", "cited"], "left_semi")
-    return count_distinct_by(shared, "patent_id", citing_both="follower")
+    dates = drop_nulls(register.grants, "grant_date").select("patent_id", "grant_date")
+    patents = dates.join(lists, "patent_id", "left").join(numbers.toDF("patent_id", "number"), "patent_id", "left")
+    return materialize(patents.withColumns({"cited": F.coalesce("cited", F.array()), "pattern": or_zero("pattern")}))
 
 
 def _coupled_by_hubs(citers: DataFrame, years: int, hubs: int) -> DataFrame:
@@ -88,15 +86,80 @@ def _coupled_by_hubs(citers: DataFrame, years: int, hubs: int) -> DataFrame:
     return counted.select("patent_id", "by_hubs")
 
 
-def _coupled_otherwise(references: DataFrame, citers: DataFrame, years: int) -> DataFrame:
-    """The followers that share no hub with a patent but another reference. Only citers of adjacent eras meet."""
-    rows = skew_join(references.select("patent_id", "cited"), citers.drop("degree"), "patent_id")
-    first_era, last_era = (F.floor((F.year("grant_date") + ahead) / (years + 1)) for ahead in (0, years))
-    earlier = rows.withColumn("era", F.explode(F.sequence(first_era, last_era)))
-    later = rows.withColumn("era", first_era).withColumnsRenamed(
-        {"patent_id": "follower", "grant_date": "later_date", "pattern": "later_pattern"}
-    )
-    # Spread out by hand, because each row becomes many.
-    pairs = skew_join(earlier.repartition(shuffle_partitions(rows.sparkSession), "patent_id"), later, ["cited", "era"])
-    coupled = pairs.where(_follows("later_date", "grant_date", years)).where("pattern & later_pattern = 0")
-    return count_distinct_by(coupled, "patent_id", otherwise="follower")
+def _count_in_blocks(patents: DataFrame, years: int) -> DataFrame:
+    """Per patent, the followers ``citing`` it, ``citing_both`` it and a reference, and coupled ``otherwise``.
+
+    The last share a reference with it, but no hub. The windows see one row per day, and a busy day spans
+    several blocks.
+    """
+    daily = patents.groupBy("grant_date").agg(F.sum(F.size("cited") + 1).alias("weight"))
+    out_of_reach = Window.orderBy(F.year("grant_date")).rangeBetween(Window.unboundedPreceding, -years - 1)
+    running = {
+        "before": F.sum("weight").over(Window.orderBy("grant_date")) - F.col("weight"),
+        "too_old": F.zeroifnull(F.sum("weight").over(out_of_reach)),
+    }
+    days = Snapshot(daily.withColumns(running), total=F.zeroifnull(F.sum("weight")))
+    total = days.aggregates["total"]
+    blocks = max(total // BLOCK_ENTRIES + 1, MIN_BLOCKS)
+    size = total // blocks + 1
+
+    placed = skew_join(patents, days.rows, "grant_date")
+    listed = ["unix_date(grant_date) AS day", "year(grant_date) AS year", "pattern", "cited"]
+    home = f"(before + pmod(xxhash64(patent_id), weight)) DIV {size} AS block"
+    in_reach = f"explode(sequence(too_old DIV {size}, (before - 1) DIV {size})) AS block"
+    sides = [
+        placed.selectExpr(*listed, home, "false AS follows", "patent_id", "number"),
+        placed.where("too_old < before AND size(cited) > 0").selectExpr(*listed, in_reach, "true AS follows"),
+    ]
+    dealt = union_all(sides).repartitionById(blocks, F.col("block").cast("int")).sortWithinPartitions("follows")
+    return dealt.mapInArrow(_block_counts(years), "patent_id string, citing long, citing_both long, otherwise long")
+
+
+def _block_counts(years: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task function. It indexes the block's own patents, which come first, and streams their followers past."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = []
+        for batch in batches:
+            own.append(batch.filter(pc.invert(batch["follows"])))
+            if len(own[-1]) < len(batch):
+                batches = chain([batch.filter(batch["follows"])], batches)
+                break
+        if not (size := sum(map(len, own))):
+            return
+        block = pa.Table.from_batches(own).sort_by("day")
+        day, year, pattern = (block[name].to_numpy() for name in ("day", "year", "pattern"))
+        by_number = pc.sort_indices(block["number"]).to_numpy().astype(int)[: size - block["number"].null_count]
+        numbers, by_number = block["number"].take(by_number).to_numpy(), np.append(by_number, -1)
+        citer, cited = entries(block["cited"])
+        is_ordinary = cited.to_numpy() >= 0
+        references, code = np.unique(cited.to_numpy()[is_ordinary], return_inverse=True)
+        index = np.sort(code * size + citer[is_ordinary])
+        citer = index % size
+
+        citing, citing_both, otherwise = np.zeros((3, size), int)
+        for batch in batches:
+            follower, cited = entries(batch["cited"])
+            cited, later_pattern = cited.to_numpy(), batch["pattern"].to_numpy()
+            low = np.searchsorted(year, batch["year"].to_numpy() - years)[follower]
+            high = np.searchsorted(day, batch["day"].to_numpy())[follower]
+            base = find(references, cited) * size
+            starts = np.searchsorted(index, base + low)
+            lengths = np.searchsorted(index, base + high) - starts
+            target = by_number[find(numbers, cited)]
+            is_followed = (low <= target) & (target < high)
+            for part in portions(follower, lengths):
+                met = np.repeat(follower[part] << 32, lengths[part]) | citer[positions(starts[part], lengths[part])]
+                met.sort()
+                pairs = met[np.diff(met, prepend=-1) > 0]
+                later, earlier = pairs >> 32, pairs & 0xFFFFFFFF
+                np.add.at(otherwise, earlier[(pattern[earlier] & later_pattern[later]) == 0], 1)
+
+                later, earlier = follower[part][is_followed[part]], target[part][is_followed[part]]
+                shares_hub = (pattern[earlier] & later_pattern[later]) != 0
+                np.add.at(citing, earlier, 1)
+                np.add.at(citing_both, earlier[shares_hub | (find(pairs, later << 32 | earlier) >= 0)], 1)
+        counts = {"patent_id": block["patent_id"], "citing": citing, "citing_both": citing_both, "otherwise": otherwise}
+        yield from pa.table(counts).to_batches()
+
+    return count

@@ -1,7 +1,11 @@
 """What is shuffled, stored or held in one task stays in proportion to the input."""
 
+from datetime import date, timedelta
+
+from patentloom import open_register
 from patentloom.models import identity, title_classes
-from tests.support import rows_of, shuffling_less_than
+from patentloom.plans.disruption import disruption_index
+from tests.support import assert_same_rows, rows_of, shuffling_less_than, write_parquet_extracts
 
 
 def test_the_votes_of_a_common_word_are_not_copied_to_every_title(spark, monkeypatch):
@@ -21,3 +25,16 @@ def test_the_pairs_of_a_common_name_are_not_shuffled(spark):
     with shuffling_less_than(spark, 1_000_000):
         compared = identity._compare(identity._shared_facts(namesakes, facts))
         assert rows_of(compared.groupBy("pattern").count()) == [(5, 1500 * 1499 // 2)]
+
+
+def test_the_patents_that_a_reference_couples_are_not_shuffled_in_pairs(spark, tmp_path):
+    sizes = {"hub": 1600, "other": 1500}
+    citers = [(cited, day) for cited, size in sizes.items() for day in range(size)]
+    folder = write_parquet_extracts(
+        tmp_path,
+        raw_patents=[(f"{cited}{day}", None, str(date(2000, 1, 1) + timedelta(day))) for cited, day in citers],
+        raw_citations=[(f"{cited}{day}", cited, None) for cited, day in citers],
+    )
+    with shuffling_less_than(spark, 2_000_000):
+        rows = rows_of(disruption_index(open_register(spark, folder), hubs=1))
+    assert_same_rows(rows, [(f"{c}{d}", 0, 0, sizes[c] - d - 1, 0.0 if d + 1 < sizes[c] else None) for c, d in citers])
