@@ -7,6 +7,8 @@ from patentloom.functions.text import clean
 from patentloom.operators.cleaning import drop_nulls
 from patentloom.operators.joins import union_all
 from patentloom.register import Register
+from patentloom.scratch import materialize
+from patentloom.sizing import small_tasks
 
 PRIMARY_KEYS = {"patents_pk": "patent_id", "inventors_pk": "inventor_id", "companies_pk": "company_id"}
 NAME_RULES = {"inventors_name": "inventor_id", "companies_name": "company_id"}
@@ -70,7 +72,10 @@ def yearly_coverage(register: Register) -> DataFrame:
 
 
 def _id_uses(register: Register) -> DataFrame:
-    """Per ``key`` and ``id``, in one aggregation: its ``copies`` and ``nameless`` rows, and those that refer to it."""
+    """Per ``key`` and ``id`` that breaks a rule: its ``copies`` and ``nameless`` rows, and those that refer to it.
+
+    All ids are counted in one aggregation, whose tasks each hold a bounded share of them.
+    """
     parents = [
         register.grants.selectExpr("'patent_id' AS key", "patent_id AS id", "1 AS copies"),
         *(
@@ -87,4 +92,6 @@ def _id_uses(register: Register) -> DataFrame:
         ),
     ]
     uses = union_all([*parents, drop_nulls(union_all(references), "id")])
-    return uses.groupBy("key", "id").sum().toDF(*uses.columns)
+    totals = uses.groupBy("key", "id").sum().toDF(*uses.columns)
+    with small_tasks(uses):
+        return materialize(totals.where("id IS NULL OR copies IS DISTINCT FROM 1 OR nameless > 0"))

@@ -1,6 +1,7 @@
 """File access through Hadoop's file system API, so any path that Spark can read works here too."""
 
 import random
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -26,6 +27,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from."""
+    files = (resolve(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+    return sum(file_system.getFileStatus(path).getLen() for file_system, path in files)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a short ``text`` the whole content of one plain UTF-8 file."""
     file_system, hadoop_path = resolve(spark, path)

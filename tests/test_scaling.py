@@ -2,8 +2,11 @@
 
 from datetime import date, timedelta
 
-from patentloom import open_register
+import pytest
+
+from patentloom import open_register, sizing
 from patentloom.models import identity, title_classes
+from patentloom.plans import audits
 from patentloom.plans.disruption import disruption_index
 from tests.support import assert_same_rows, rows_of, shuffling_less_than, write_parquet_extracts
 
@@ -38,3 +41,20 @@ def test_the_patents_that_a_reference_couples_are_not_shuffled_in_pairs(spark, t
     with shuffling_less_than(spark, 2_000_000):
         rows = rows_of(disruption_index(open_register(spark, folder), hubs=1))
     assert_same_rows(rows, [(f"{c}{d}", 0, 0, sizes[c] - d - 1, 0.0 if d + 1 < sizes[c] else None) for c, d in citers])
+
+
+@pytest.fixture
+def outgrown_register(spark, tmp_path, configure, monkeypatch):
+    """A made-up register that is worth several tasks, in a session with a single shuffle partition."""
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    monkeypatch.setattr(sizing, "TASK_BYTES", 8192)
+    inventors = [(f"P{number}", f"I{number}", "Ann", "Lee", None) for number in range(2000)]
+    return open_register(spark, write_parquet_extracts(tmp_path, raw_inventors=inventors))
+
+
+def test_the_audit_takes_more_tasks_for_more_ids_and_restores_the_session(spark, outgrown_register):
+    before = spark.conf.getAll
+    audit = audits.audit_constraints(outgrown_register)
+    assert rows_of(audit.where("violations > 0")) == [("links_patent_fk", 2000)]
+    assert max(spark.read.parquet(file).count() for file in audit.inputFiles()) < 1000
+    assert spark.conf.getAll == before
