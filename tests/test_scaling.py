@@ -1,5 +1,6 @@
 """What is shuffled, stored or held in one task stays in proportion to the input."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -58,3 +59,9 @@ def test_the_audit_takes_more_tasks_for_more_ids_and_restores_the_session(spark,
     assert rows_of(audit.where("violations > 0")) == [("links_patent_fk", 2000)]
     assert max(spark.read.parquet(file).count() for file in audit.inputFiles()) < 1000
     assert spark.conf.getAll == before
+
+
+def test_no_task_holds_most_of_the_orphans(outgrown_register):
+    orphans = audits.orphan_ids(outgrown_register)
+    assert_same_rows(rows_of(orphans), [("links_patent_fk", f"P{number}", 1, False) for number in range(2000)])
+    assert max(Counter(rows_of(orphans.selectExpr("spark_partition_id()", "input_file_name()"))).values()) < 1000
