@@ -4,7 +4,9 @@ Both advance a frontier a few steps per job. Only the frontier is joined with th
 that it has passed are written out and not touched again, and the edges shrink at every write.
 """
 
+import math
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,10 @@ from patentloom.graph.adjacency import STEPS_PER_WRITE
 from patentloom.operators.joins import skew_join, union_all
 from patentloom.scratch import Snapshot, keeps_only_result, materialize
 
+# A dated graph is cut into periods with equal numbers of edges, unless they would be too small to pay for their jobs.
+PERIODS = 8
+MIN_PERIOD_EDGES = 500_000
+
 
 @keeps_only_result
 def nearest_sources(sources: DataFrame, edges: DataFrame, start: str, end: str) -> DataFrame:
@@ -35,21 +41,52 @@ def nearest_sources(sources: DataFrame, edges: DataFrame, start: str, end: str)
 
 
 @keeps_only_result
-def longest_chains(edges: DataFrame, start: str, end: str) -> DataFrame:
+def longest_dated_chains(edges: DataFrame, start: str, end: str, start_date: str, end_date: str) -> DataFrame:
+    """``longest_chains`` for the nodes that an edge enters, where each node has a date and no edge leads back in time.
+
+    Periods are settled one after the other. An edge from an earlier period is followed just once, with its
+    final depth, so only the few edges inside a period take part in the iteration.
+    """
+    graph = Snapshot(
+        edges.select(start, end, F.unix_date(start_date), F.unix_date(end_date)).toDF("node", "target", "since", "day")
+    )
+    periods = min(PERIODS, graph.count // MIN_PERIOD_EDGES)
+    shares = [period / periods for period in range(1, periods)]
+    borders = sorted(set(graph.rows.approxQuantile("day", shares, 0.01))) if shares else []
+    settled = []
+    for after, until in pairwise([-math.inf, *borders, math.inf]):
+        entering, heads = graph.rows.where((F.col("day") > after) & (F.col("day") <= until)), None
+        if settled:
+            offers = skew_join(entering.where(F.col("since") <= after), union_all(settled), "node", "left")
+            heads = offers.groupBy(F.col("target").alias("node")).agg(F.expr("zeroifnull(max(depth)) + 1 AS head"))
+        settled.append(longest_chains(entering.where(F.col("since") > after), "node", "target", heads))
+    return union_all(settled).where("depth > 0")
+
+
+@keeps_only_result
+def longest_chains(edges: DataFrame, start: str, end: str, heads: DataFrame | None = None) -> DataFrame:
     """(``node``, ``depth``): the edges on the longest chain that ends at each node of the graph.
 
     Stretches without a junction are first folded into single, longer edges. The nodes at the end of
     k + 1 edges are then the successors of those at the end of k, a frontier that shrinks with every
     step. A cycle, on which it would not, is an error.
+
+    ``heads`` is (``node``, ``head``), for the nodes at which a chain of that length arrives from outside the graph.
     """
     edges = materialize(edges.select(start, end).toDF("node", "target"))
-    stems = _stems(edges)
-    junctions = stems.where("length = 0")
+    ends = edges.selectExpr("stack(2, target, node, node, NULL) AS (node, before)", "0 AS head")
+    nodes = materialize(
+        union_all([ends] if heads is None else [ends, heads])
+        .groupBy("node")
+        .agg(F.min("before").alias("before"), F.count("before").alias("entering"), F.max("head").alias("head"))
+    )
+    stems = _stems(nodes)
+    junctions = nodes.where("entering <> 1 OR head > 0")
     into_junctions = skew_join(edges, junctions.selectExpr("node AS target"), "target", "left_semi")
     folded = skew_join(into_junctions, stems, "node")
     graph = Snapshot(folded.selectExpr("root AS node", "target", "length + 1 AS length"))
 
-    reached = [Snapshot(junctions.selectExpr("node", "0 AS value", "true AS is_frontier"), frontier=F.count("*"))]
+    reached = [Snapshot(junctions.selectExpr("node", "head AS value", "true AS is_frontier"), frontier=F.count("*"))]
     while graph.count:
         reached.append(_advance(reached[-1].rows, graph.rows, F.col("value") + F.col("length"), F.max))
         if reached[-1].aggregates["frontier"] == reached[-2].aggregates["frontier"]:
@@ -73,13 +110,13 @@ def _advance(reached: DataFrame, edges: DataFrame, offer: Column, best: Callable
     return Snapshot(nodes, frontier=F.count_if("is_frontier"))
 
 
-def _stems(edges: DataFrame) -> DataFrame:
-    """(``node``, ``root``, ``length``): the way back from each node to the first without exactly one predecessor.
+def _stems(nodes: DataFrame) -> DataFrame:
+    """(``node``, ``root``, ``length``): the way back from each node to the first junction.
 
-    Every pass doubles the distance that is looked back, so a stretch of n edges takes log n passes.
+    That is a node with a head, or without exactly one predecessor. Every pass doubles the distance that is
+    looked back, so a stretch of n edges takes log n passes.
     """
-    ends = edges.selectExpr("stack(2, target, node, node, NULL) AS (node, before)").groupBy("node")
-    stems = ends.agg(F.min("before").alias("before"), (F.count("before") == 1).alias("is_open")).selectExpr(
+    stems = nodes.withColumn("is_open", F.expr("entering = 1 AND head = 0")).selectExpr(
         "node", "IF(is_open, before, node) AS root", "int(is_open) AS length", "is_open"
     )
     state = Snapshot(stems, open=F.count_if("is_open"))

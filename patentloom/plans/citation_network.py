@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from patentloom.graph.pagerank import pagerank
-from patentloom.graph.paths import longest_chains, nearest_sources
+from patentloom.graph.paths import longest_dated_chains, nearest_sources
 from patentloom.operators.cleaning import drop_nulls
 from patentloom.operators.joins import skew_join
 from patentloom.operators.pairs import co_occurrence
@@ -40,7 +40,8 @@ def citation_chain_depth(register: Register) -> DataFrame:
     dated = register.edges
     for end in ("citing", "cited"):
         dated = skew_join(dated, dates.toDF(end, f"{end}_date"), end)
-    depths = longest_chains(dated.where("cited_date < citing_date"), "cited", "citing").toDF("patent_id", "depth")
+    kept = dated.where("cited_date < citing_date")
+    depths = longest_dated_chains(kept, "cited", "citing", "cited_date", "citing_date").toDF("patent_id", "depth")
     return dates.select("patent_id").join(depths, "patent_id", "left").fillna(0)
 
 

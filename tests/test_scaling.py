@@ -1,14 +1,17 @@
 """What is shuffled, stored or held in one task stays in proportion to the input."""
 
+import random
 from collections import Counter
 from datetime import date, timedelta
 
 import pytest
 
 from patentloom import open_register, sizing
+from patentloom.graph import paths
 from patentloom.models import identity, title_classes
 from patentloom.plans import audits
 from patentloom.plans.disruption import disruption_index
+from patentloom.session import literal_table
 from tests.support import assert_same_rows, rows_of, shuffling_less_than, write_parquet_extracts
 
 
@@ -65,3 +68,16 @@ def test_no_task_holds_most_of_the_orphans(outgrown_register):
     orphans = audits.orphan_ids(outgrown_register)
     assert_same_rows(rows_of(orphans), [("links_patent_fk", f"P{number}", 1, False) for number in range(2000)])
     assert max(Counter(rows_of(orphans.selectExpr("spark_partition_id()", "input_file_name()"))).values()) < 1000
+
+
+def test_chains_carry_on_from_period_to_period(spark, monkeypatch):
+    monkeypatch.setattr(paths, "MIN_PERIOD_EDGES", 25)
+    rng = random.Random(5)
+    edges = [(start, end) for end in range(4, 48) for start in rng.sample(range(end), 1 + end % 3)]
+    depths = Counter()
+    for start, end in edges:
+        depths[end] = max(depths[end], depths[start] + 1)
+    dated = literal_table(spark, edges, "s int, t int").selectExpr(
+        "*", "date_from_unix_date(s) AS since", "date_from_unix_date(t) AS until"
+    )
+    assert_same_rows(rows_of(paths.longest_dated_chains(dated, "s", "t", "since", "until")), depths.items())
