@@ -5,13 +5,15 @@ for a few similar pairs among many belong in ``set_similarity``, ``spelling`` an
 which never enumerate a group.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import skew_join
+from patentloom.operators.joins import skew_join, union_all
 from patentloom.operators.ranking import top_per_group
 from patentloom.operators.totals import count_by
-from patentloom.scratch import Snapshot, materialize
+from patentloom.scratch import Snapshot, materialize, numbered
 from patentloom.session import shuffle_partitions
 
 # A group with more members is cut into tiles of about this size, and each pair of tiles is paired
@@ -45,53 +47,84 @@ def co_occurrence(members: DataFrame, group: str, item: str, at_least: int = 1,
     (group, item) once and is read several times.
     """
     totals = count_by(members, item, name="groups").where(F.col("groups") >= at_least)
-    if at_least > 1:
-        frequent = skew_join(members, totals, item, "left_semi").select(group, item)
-        shared = _frequent_pairs(materialize(frequent.toDF("group", "item")), at_least, tile)
-    else:
+    if at_least <= 1:
         shared = count_by(pairs_within(members, group, item, tile), "a", "b", name="shared")
+        for side in "ab":
+            shared = skew_join(shared, totals.toDF(side, f"groups_{side}"), side, "left")
+        return shared.select("a", "b", "shared", "groups_a", "groups_b")
+
+    items = numbered(totals.toDF("item", "groups").orderBy("groups", "item"))
+    frequent = skew_join(members.select(group, item).toDF("group", "item"), items, "item")
+    shared = _frequent_pairs(materialize(frequent.selectExpr("group", "number AS item")), at_least, tile)
     for side in "ab":
-        shared = skew_join(shared, totals.toDF(side, f"groups_{side}"), side, "left")
-    return shared.select("a", "b", "shared", "groups_a", "groups_b")
+        shared = skew_join(shared, items.selectExpr(f"number AS {side}", f"(item, groups) AS _{side}"), side)
+    return shared.selectExpr("least(_a, _b) AS a", "greatest(_a, _b) AS b", "shared").selectExpr(
+        "a.item AS a", "b.item AS b", "shared", "a.groups AS groups_a", "b.groups AS groups_b"
+    )
 
 
 def _frequent_pairs(members: DataFrame, at_least: int, tile: int) -> DataFrame:
     """Exact counts of the pairs in ``at_least`` groups, without expanding the largest groups.
 
+    Items are numbers that ascend from the rarest to the commonest.
+
     Each item is set aside from its ``at_least - 1`` largest oversized groups. A frequent pair
     still meets in the smallest group it shares, and the groups set aside are then checked for the
     pairs that did meet. So one group that holds a third of all rows produces no pairs at all.
     """
     large = _large_groups(members, "group", tile)
     if not large.count:
-        pairs = _pairs_inside(_collect(members, ["group"], ["group"], "item"), [])
-        return count_by(pairs, "a", "b", name="shared").where(F.col("shared") >= at_least)
-
-    largest = top_per_group(skew_join(members, large.rows, "group"), "item", "_size", "group", at_least - 1)
-    aside = largest.groupBy("item").agg(F.sort_array(F.collect_list("group")).alias("aside"))
-    kept = (
-        skew_join(members, aside, "item", "left")
-        .withColumn("aside", F.coalesce("aside", F.array()))
-        .where(~F.array_contains("aside", F.col("group")))
-        .select("group", F.struct("item", "aside").alias("item"))
-    )
-    met = count_by(pairs_within(materialize(kept), "group", "item", tile), "a", "b", name="shared")
-    most_missed = F.least(F.size("a.aside"), F.size("b.aside"))
-    candidates = materialize(
-        met.where(F.col("shared") + most_missed >= at_least).select(
-            F.col("a.item").alias("a"),
-            F.col("b.item").alias("b"),
-            "shared",
-            F.when(most_missed > 0, F.array_union("a.aside", "b.aside")).alias("unchecked"),
-        )
+        return _count_partners(_partners(members), lambda b: F.lit(at_least))
+
+    in_large = materialize(skew_join(members, large.rows, "group"))
+    aside = materialize(top_per_group(in_large, "item", "_size", "group", at_least - 1).select("group", "item"))
+    absences = materialize(count_by(aside, "item", name="absences"))
+
+    def marked(rows: DataFrame) -> DataFrame:
+        """The item gets a last digit, to the base ``at_least``, that tells from how many groups it is set aside."""
+        digits = f"item * {at_least} + zeroifnull(absences) AS item"
+        return skew_join(rows, absences, "item", "left").selectExpr("group", digits)
+
+    in_small = marked(skew_join(members, large.rows, "group", "left_anti"))
+    kept = materialize(marked(in_large.join(aside, ["group", "item"], "left_anti")))
+    tiled = pairs_within(kept, "group", "item", tile).select("a", F.array("b").alias("partners"))
+
+    def most_missed(b: Column) -> Column:
+        return F.least(F.col("a") % at_least, b % at_least).cast("int")
+
+    met = _count_partners(_partners(in_small).union(tiled), lambda b: at_least - most_missed(b))
+    unmarked = (F.expr(f"{side} DIV {at_least} AS {side}") for side in "ab")
+    candidates = materialize(met.select(*unmarked, "shared", (most_missed(F.col("b")) > 0).alias("is_open")))
+    unchecked = (skew_join(candidates.where("is_open"), aside.toDF("group", side), side) for side in "ab")
+    missed = union_all(
+        skew_join(rows, in_large.withColumnRenamed("item", other), [other, "group"], "left_semi")
+        for rows, other in zip(unchecked, "ba")
     )
-    missed = candidates.select("a", "b", F.explode("unchecked").alias("group"))
-    for side in "ab":
-        missed = skew_join(missed, members.withColumnRenamed("item", side), [side, "group"], "left_semi")
-    counts = candidates.drop("unchecked").unionByName(missed.select("a", "b", F.lit(1).alias("shared")))
+    once = missed.select("a", "b", "group").distinct().select("a", "b", F.lit(1).alias("shared"))
+    counts = candidates.drop("is_open").unionByName(once)
     return counts.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= at_least)
 
 
+def _partners(members: DataFrame) -> DataFrame:
+    """Per group and item ``a``, the greater items as one list of ``partners``."""
+    lists = _collect(members, ["group"], ["group"], "item")
+    firsts = lists.select("_items", F.posexplode("_items").alias("_index", "a")).where("_index + 1 < size(_items)")
+    return firsts.select("a", F.slice("_items", F.col("_index") + 2, F.size("_items")).alias("partners"))
+
+
+def _count_partners(lists: DataFrame, needed: Callable[[Column], Column]) -> DataFrame:
+    """(``a``, ``b``, ``shared``) for each ``b`` that is on at least ``needed(b)`` of the lists of ``a``.
+
+    A pair is counted at its rarer item, so the commonest items gather next to nothing, and the many pairs
+    that meet too seldom never become rows.
+    """
+    spread = lists.repartition(shuffle_partitions(lists.sparkSession), "a")
+    gathered = spread.groupBy("a").agg(F.sort_array(F.flatten(F.collect_list("partners"))).alias("partners"))
+    repeated = F.filter("partners", lambda b, index: F.get("partners", index + needed(b) - 1) == b)
+    surplus = count_by(gathered.select("a", F.explode(repeated).alias("b")), "a", "b", name="shared")
+    return surplus.withColumn("shared", F.col("shared") + needed(F.col("b")) - 1)
+
+
 def _large_groups(members: DataFrame, group: str, tile: int) -> Snapshot:
     return Snapshot(count_by(members, group, name="_size").where(F.col("_size") > tile))
 

@@ -9,6 +9,7 @@ import pytest
 from patentloom import open_register, sizing
 from patentloom.graph import paths
 from patentloom.models import identity, title_classes
+from patentloom.operators.pairs import co_occurrence
 from patentloom.plans import audits
 from patentloom.plans.disruption import disruption_index
 from patentloom.session import literal_table
@@ -81,3 +82,10 @@ def test_chains_carry_on_from_period_to_period(spark, monkeypatch):
         "*", "date_from_unix_date(s) AS since", "date_from_unix_date(t) AS until"
     )
     assert_same_rows(rows_of(paths.longest_dated_chains(dated, "s", "t", "since", "until")), depths.items())
+
+
+def test_pairs_that_meet_too_seldom_are_not_shuffled_as_rows(spark):
+    """Two cells of a square share at most one of its rows, columns and diagonals."""
+    lines = "explode(array(id % 100, 100 + id div 100, 200 + (id + id div 100) % 100)) AS g"
+    with shuffling_less_than(spark, 12_000_000):
+        assert co_occurrence(spark.range(10_000).selectExpr(lines, "id"), "g", "id", at_least=3).count() == 0
