@@ -15,7 +15,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.sources.files import resolve
+from patentloom.sources.files import COMPRESSION, resolve
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -133,7 +133,7 @@ def _make_run_folder(spark: SparkSession) -> str:
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

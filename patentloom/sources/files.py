@@ -6,6 +6,9 @@ from urllib.parse import unquote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# For scratch and stored tables. Ids repeat little, so only a codec with entropy coding shrinks them.
+COMPRESSION = "zstd"
+
 _OUTPUT_FILES = "{part-*,.*.crc,_SUCCESS,_temporary,.spark-staging-*,bucket=*}"
 
 

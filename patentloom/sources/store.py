@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.schemas import STORED
-from patentloom.sources.files import appending, exists, replacing
+from patentloom.sources.files import COMPRESSION, appending, exists, replacing
 
 
 class TableStore:
@@ -28,11 +28,11 @@ class TableStore:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        replacing(rows.to(STORED[name]), self.path(name)).parquet(self.path(name))
+        replacing(rows.to(STORED[name]), self.path(name)).parquet(self.path(name), compression=COMPRESSION)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table, leaving its files as they are."""
-        appending(rows.to(STORED[name])).parquet(self.path(name))
+        appending(rows.to(STORED[name])).parquet(self.path(name), compression=COMPRESSION)
 
     def create_empty(self) -> None:
         """Reset every table to no rows."""

@@ -6,13 +6,14 @@ from datetime import date, timedelta
 
 import pytest
 
-from patentloom import open_register, sizing
+from patentloom import TableStore, open_register, sizing
 from patentloom.graph import paths
 from patentloom.models import identity, title_classes
 from patentloom.operators.pairs import co_occurrence
 from patentloom.plans import audits
 from patentloom.plans.disruption import disruption_index
 from patentloom.session import literal_table
+from patentloom.sources.files import input_bytes
 from tests.support import assert_same_rows, rows_of, shuffling_less_than, write_parquet_extracts
 
 
@@ -89,3 +90,10 @@ def test_pairs_that_meet_too_seldom_are_not_shuffled_as_rows(spark):
     lines = "explode(array(id % 100, 100 + id div 100, 200 + (id + id div 100) % 100)) AS g"
     with shuffling_less_than(spark, 12_000_000):
         assert co_occurrence(spark.range(10_000).selectExpr(lines, "id"), "g", "id", at_least=3).count() == 0
+
+
+def test_stored_tables_take_less_room_than_their_ids(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.replace("lead_classes", spark.range(20_000).selectExpr("md5(string(id)) AS patent_id", "'417' AS lead_class"))
+    assert store.read("lead_classes").count() == 20_000
+    assert input_bytes(store.read("lead_classes")) < 0.7 * 32 * 20_000
