@@ -19,7 +19,7 @@ SALTS_PER_SHARE = 8
 
 
 class Adjacency:
-    """A directed graph whose edges are cached, partitioned and sorted by their start; a context manager.
+    """A directed graph whose edges are cached as lists, partitioned and sorted by their start; a context manager.
 
     A step, ``follow(state).groupBy("node")``, leaves the state partitioned like the edges, so a
     chain of steps shuffles only the messages. A hub, a node with more edges than a partition's
@@ -42,11 +42,15 @@ class Adjacency:
         self._salts = self._hub_salts(fair_share=self.edges.count / partitions)
         self._keys = ["node", "salt"] if self._salts else ["node"]
 
-        loops = self.nodes.rows.selectExpr("node", "node AS target", "true AS stays")
+        loops = self.nodes.rows.selectExpr("node", "NULL AS target", "true AS stays")
         routes = self.edges.rows.selectExpr("*", "false AS stays").union(loops)
         if self._salts:
             routes = routes.withColumn("salt", F.pmod(F.hash("target"), self._salt_count()))
-        self._routes = routes.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys).persist()
+        lists = routes.repartition(partitions, *self._keys).groupBy(*self._keys).agg(
+            F.collect_list("target").alias("targets"), F.max("stays").alias("has_loop")
+        )
+        with_loop = F.expr("IF(has_loop, concat(array(node), targets), targets)")
+        self._routes = lists.withColumn("targets", with_loop).sortWithinPartitions(*self._keys).persist()
         self._routes.count()
 
     def __enter__(self) -> "Adjacency":
@@ -64,7 +68,9 @@ class Adjacency:
         if self._salts:
             state = state.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
         sent = self._routes.join(state.hint("merge"), self._keys)
-        return sent.drop(*self._keys).withColumnRenamed("target", "node")
+        carried = [name for name in state.columns if name not in self._keys]
+        received = sent.select(*carried, "has_loop", F.posexplode("targets").alias("_index", "node"))
+        return received.select("node", F.expr("has_loop AND _index = 0 AS stays"), *carried)
 
     def _hub_salts(self, fair_share: float) -> dict[object, int]:
         if self.nodes.aggregates["highest_degree"] <= fair_share:

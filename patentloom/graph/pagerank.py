@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.graph.adjacency import STEPS_PER_WRITE, Adjacency
-from patentloom.operators.joins import union_all
-from patentloom.scratch import Snapshot, keeps_only_result
+from patentloom.operators.joins import skew_join, union_all
+from patentloom.scratch import Snapshot, keeps_only_result, materialize, numbered
 
 
 @keeps_only_result
@@ -21,7 +21,11 @@ def pagerank(edges: DataFrame, start: str, end: str, iterations: int = 20, dampi
 
     Scores start equal and always sum to 1: what the dead ends hold is spread over all nodes.
     """
-    with Adjacency(edges, start, end) as graph:
+    edges = materialize(edges.select(start, end).toDF("start", "end"))
+    ids = numbered(edges.selectExpr("explode(array(start, end)) AS id").distinct(), "node")
+    for side in ("end", "start"):
+        edges = skew_join(edges, ids.toDF(side, f"{side}_node"), side).drop(side)
+    with Adjacency(edges, "start_node", "end_node") as graph:
         walks = graph.nodes.rows.withColumn("walk_0", F.lit(1.0))
         tables, at_dead_ends = {range(1): walks}, [graph.nodes.aggregates["dead_ends"]]
         for first in range(1, iterations + 1, STEPS_PER_WRITE):
@@ -35,16 +39,22 @@ def pagerank(edges: DataFrame, start: str, end: str, iterations: int = 20, dampi
         table.select("node", sum(F.col(f"walk_{length}") * weights[length] for length in lengths).alias("score"))
         for lengths, table in tables.items()
     )
-    return parts.groupBy("node").agg(F.sum("score").alias("score"))
+    scores = parts.groupBy("node").agg(F.sum("score").alias("score"))
+    return scores.join(ids, "node").selectExpr("id AS node", "score")
 
 
 def _longer_walks(graph: Adjacency, walks: DataFrame, lengths: range) -> Snapshot:
-    """The walks of the given ``lengths`` from the one before them, and how much of each is at dead ends."""
+    """The walks of the given ``lengths`` from the one before them, and how much of each is at dead ends.
+
+    Where no walk of some length ends, no longer one does. Such a node sends nothing, and drops out at the next write.
+    """
     kept = ["degree"]
+    walks = walks.where(f"walk_{lengths[0] - 1} > 0")
     for length in lengths:
         moved = f"sum(IF(stays, 0, walk_{length - 1} / degree)) AS walk_{length}"
         own = (f"max(IF(stays, {name}, NULL)) AS {name}" for name in kept)
-        walks = graph.follow(walks).groupBy("node").agg(*map(F.expr, own), F.expr(moved))
+        sent = graph.follow(walks).where(f"stays OR walk_{length - 1} > 0")
+        walks = sent.groupBy("node").agg(*map(F.expr, own), F.expr(moved))
         kept.append(f"walk_{length}")
     return Snapshot(walks, **{name: F.expr(f"zeroifnull(sum(IF(degree = 0, {name}, 0)))") for name in kept[1:]})
 

@@ -8,6 +8,7 @@ import pytest
 
 from patentloom import TableStore, open_register, sizing
 from patentloom.graph import paths
+from patentloom.graph.pagerank import pagerank
 from patentloom.models import identity, title_classes
 from patentloom.operators.pairs import co_occurrence
 from patentloom.plans import audits
@@ -97,3 +98,13 @@ def test_stored_tables_take_less_room_than_their_ids(spark, tmp_path):
     store.replace("lead_classes", spark.range(20_000).selectExpr("md5(string(id)) AS patent_id", "'417' AS lead_class"))
     assert store.read("lead_classes").count() == 20_000
     assert input_bytes(store.read("lead_classes")) < 0.7 * 32 * 20_000
+
+
+def test_long_ids_do_not_travel_with_every_step_of_pagerank(spark):
+    def long_id(number):
+        return f"array_join(transform(sequence(1, 16), part -> sha2(concat({number}, '-', part), 256)), '')"
+
+    ring = spark.range(1000).selectExpr(f"{long_id('id')} AS s", f"{long_id('(id + 1) % 1000')} AS t")
+    with shuffling_less_than(spark, 6_000_000):
+        scores = pagerank(ring, "s", "t", iterations=5)
+    assert [row.score for row in scores.collect()] == pytest.approx([0.001] * 1000)
