@@ -14,6 +14,7 @@ from patentloom.operators.ranking import with_ranks
 from patentloom.operators.totals import count_distinct_by
 from patentloom.register import Register
 from patentloom.scratch import keeps_only_result, materialize
+from patentloom.sizing import small_tasks
 from patentloom.sources.batches import KeyedTable
 from patentloom.sources.extracts import Extracts
 
@@ -31,7 +32,7 @@ class Leaderboards:
         """Count all entries, as revision 0 of a new folder."""
         if any(self._table.batches()):
             raise FileExistsError(f"{self._table.folder} holds later revisions; start a new load's boards elsewhere")
-        self._table.write(count_distinct_by(self._credits(), "entry", patents="patent_id"), 0)
+        self._store_counts(self._credits(), 0)
 
     def refresh(self, delivery: Extracts, revision: int) -> None:
         """Store the revision, numbered from 1, for a delivery that the register already includes."""
@@ -48,8 +49,7 @@ class Leaderboards:
             _entries(homes, "country", "country"),
         ]
         touched = union_all(rows.select("entry") for rows in named).distinct()
-        credits = skew_join(self._credits(), touched, "entry", "left_semi")
-        self._table.write(count_distinct_by(credits, "entry", patents="patent_id"), revision)
+        self._store_counts(skew_join(self._credits(), touched, "entry", "left_semi"), revision)
 
     @keeps_only_result
     def moves(self, revision: int) -> DataFrame:
@@ -62,6 +62,11 @@ class Leaderboards:
         both = standings(revision + 1, "after").join(standings(revision, "before"), ["board", "entity_id"], "left")
         return both.select("board", "entity_id", "patents_before", "patents_after", "rank_before", "rank_after")
 
+    def _store_counts(self, credits: DataFrame, revision: int) -> None:
+        # A task remembers each distinct credit that it reads.
+        with small_tasks(credits):
+            self._table.write(count_distinct_by(credits, "entry", patents="patent_id"), revision)
+
     def _credits(self) -> DataFrame:
         register = self._register
         by_inventor = skew_join(register.inventor_credits, register.inventors, "inventor_id")

@@ -9,6 +9,7 @@ import pytest
 from patentloom import TableStore, open_register, sizing
 from patentloom.graph import paths
 from patentloom.graph.pagerank import pagerank
+from patentloom.jobs.leaderboards import Leaderboards
 from patentloom.models import identity, title_classes
 from patentloom.operators.pairs import co_occurrence
 from patentloom.plans import audits
@@ -108,3 +109,10 @@ def test_long_ids_do_not_travel_with_every_step_of_pagerank(spark):
     with shuffling_less_than(spark, 6_000_000):
         scores = pagerank(ring, "s", "t", iterations=5)
     assert [row.score for row in scores.collect()] == pytest.approx([0.001] * 1000)
+
+
+def test_no_task_counts_most_of_a_leaderboard(spark, outgrown_register, tmp_path):
+    Leaderboards(outgrown_register, str(tmp_path / "boards")).create()
+    stored = spark.read.parquet(str(tmp_path / "boards"))
+    assert rows_of(stored.groupBy("entry.board", "patents").count()) == [("inventor", 1, 2000)]
+    assert max(Counter(rows_of(stored.selectExpr("input_file_name()"))).values()) < 1000
