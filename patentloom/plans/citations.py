@@ -13,7 +13,7 @@ from patentloom.operators.joins import skew_join
 from patentloom.operators.ranking import top_per_group, with_ranks
 from patentloom.operators.totals import count_by, distribution
 from patentloom.register import Register
-from patentloom.scratch import materialize
+from patentloom.scratch import materialize, numbered
 
 EXAMINER_CATEGORY = "cited by examiner"
 
@@ -126,15 +126,21 @@ def technology_cycle_times(register: Register) -> DataFrame:
 
 def company_citation_flows(register: Register) -> DataFrame:
     """Citations between the portfolios of loaded companies, self-citation included, as shares per citing company."""
-    owners = materialize(register.company_patents.select("patent_id", "company_id"))
-    outgoing = skew_join(register.edges, owners.toDF("citing", "citing_company_id"), "citing")
-    per_patent = count_by(outgoing, "citing_company_id", "cited", name="edges")
+    owned = materialize(register.company_patents.select("patent_id", "company_id"))
+    # Every edge carries its owners through three shuffles, so they go as numbers and not as their long ids.
+    companies = numbered(owned.select("company_id").distinct())
+    owners = materialize(skew_join(owned, companies, "company_id").select("patent_id", "number"))
+    outgoing = skew_join(register.edges, owners.toDF("citing", "citing_company"), "citing")
+    per_patent = count_by(outgoing, "citing_company", "cited", name="edges")
     flows = materialize(
-        skew_join(per_patent, owners.toDF("cited", "cited_company_id"), "cited")
-        .groupBy("citing_company_id", "cited_company_id")
+        skew_join(per_patent, owners.toDF("cited", "cited_company"), "cited")
+        .groupBy("citing_company", "cited_company")
         .agg(F.sum("edges").alias("citations"), F.count("*").alias("cited_patents"))
     )
-    totals = flows.groupBy("citing_company_id").agg(F.sum("citations").alias("total"))
-    return skew_join(flows, totals, "citing_company_id").select(
-        *flows.columns, percent("citations", "total").alias("share_pct")
+    totals = flows.groupBy("citing_company").agg(F.sum("citations").alias("total"))
+    citers = totals.join(companies.toDF("citing_company_id", "citing_company"), "citing_company")
+    named = skew_join(flows, companies.toDF("cited_company_id", "cited_company"), "cited_company")
+    share = percent("citations", "total").alias("share_pct")
+    return skew_join(named, citers, "citing_company").select(
+        "citing_company_id", "cited_company_id", "citations", "cited_patents", share
     )

@@ -13,6 +13,7 @@ from patentloom.jobs.leaderboards import Leaderboards
 from patentloom.models import identity, title_classes
 from patentloom.operators.pairs import co_occurrence
 from patentloom.plans import audits
+from patentloom.plans.citations import company_citation_flows
 from patentloom.plans.disruption import disruption_index
 from patentloom.session import literal_table
 from patentloom.sources.files import input_bytes
@@ -116,3 +117,18 @@ def test_no_task_counts_most_of_a_leaderboard(spark, outgrown_register, tmp_path
     stored = spark.read.parquet(str(tmp_path / "boards"))
     assert rows_of(stored.groupBy("entry.board", "patents").count()) == [("inventor", 1, 2000)]
     assert max(Counter(rows_of(stored.selectExpr("input_file_name()"))).values()) < 1000
+
+
+def test_company_ids_do_not_travel_with_every_citation(spark, tmp_path):
+    # Made-up ids, too long for a shuffle to compress their repeats.
+    citing, cited = (random.Random(seed).randbytes(20_000).hex() for seed in range(2))
+    owners = {f"{side}{number}": key for side, key in (("A", citing), ("B", cited)) for number in range(10)}
+    others = [f"X{number}" for number in range(2000)]
+    folder = write_parquet_extracts(
+        tmp_path,
+        raw_inventors=[(patent, "I", None, None, None) for patent in owners],
+        raw_assignees=[(patent, key, "Firm", None, None, "2", None) for patent, key in owners.items()],
+        raw_citations=[("A0", patent, None) for patent in ["B0", "B1", *others]],
+    )
+    with shuffling_less_than(spark, 20_000_000):
+        assert rows_of(company_citation_flows(open_register(spark, folder))) == [(citing, cited, 2, 2, 100.0)]
