@@ -15,7 +15,9 @@ TASK_BYTES = 8 << 20
 PARTITIONS_PER_TASK = 2
 
 _SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Spark heeds the first only while adaptive execution merges partitions, and the second otherwise.
+_WIDTHS = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions")
 
 
 @contextmanager
@@ -26,11 +28,11 @@ def small_tasks(rows: DataFrame) -> Iterator[None]:
     that already asks for smaller tasks keeps them, and its settings are restored on exit.
     """
     spark = rows.sparkSession
-    before = {key: spark.conf.get(key, None) for key in (*_SIZES, _WIDTH)}
+    before = {key: spark.conf.get(key, None) for key in (*_SIZES, *_WIDTHS)}
     as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
     settings = {key: min(as_bytes(before[key] or str(TASK_BYTES)), TASK_BYTES) for key in _SIZES}
     needed = PARTITIONS_PER_TASK * input_bytes(rows) // TASK_BYTES
-    settings[_WIDTH] = max(int(before[_WIDTH] or shuffle_partitions(spark)), needed)
+    settings |= {key: max(int(before[key] or shuffle_partitions(spark)), needed) for key in _WIDTHS}
     try:
         for key, value in settings.items():
             spark.conf.set(key, str(value))

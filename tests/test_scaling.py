@@ -75,6 +75,16 @@ def test_no_task_holds_most_of_the_orphans(outgrown_register):
     assert max(Counter(rows_of(orphans.selectExpr("spark_partition_id()", "input_file_name()"))).values()) < 1000
 
 
+@pytest.mark.parametrize("switch", ["spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"])
+def test_the_orphans_are_spread_where_partitions_are_not_merged(spark, outgrown_register, configure, switch):
+    configure({switch: "false"})
+    before = spark.conf.getAll
+    orphans = audits.orphan_ids(outgrown_register)
+    assert_same_rows(rows_of(orphans), [("links_patent_fk", f"P{number}", 1, False) for number in range(2000)])
+    assert max(spark.read.parquet(file).count() for file in orphans.inputFiles()) < 1000
+    assert spark.conf.getAll == before
+
+
 def test_chains_carry_on_from_period_to_period(spark, monkeypatch):
     monkeypatch.setattr(paths, "MIN_PERIOD_EDGES", 25)
     rng = random.Random(5)
